@@ -17,22 +17,35 @@ from windrow.session import materialize
 from windrow.storage.store import Store
 from windrow.storage.table import Table
 
-_WINDOW = ["folder_id", "dataset", *BOUNDS]
+_ZONE = ["folder_id", "dataset"]
+_WINDOW = [*_ZONE, *BOUNDS]
 
 
-def convert_folders(files: DataFrame, output_dir: str) -> DataFrame:
+def convert_folders(
+    files: DataFrame, output_dir: str, file_per_window: bool = False
+) -> DataFrame:
     """Convert the CSV windows of all folders to typed Parquet, and return the new manifest.
 
     ``raw`` gets every sound record with its ``record_no``, and ``quarantine`` the others. The
     ``manifest`` is written last, from the Parquet as read back. It has a loaded entry per file,
     empty ones included, with the folder as ``store_id``, so the planning jobs and the request queue
     take it as it is. ``share_total`` is a control sum of ``float_share``.
+
+    The raw zone is laid out by folder, dataset and window. A window holds one response, a few
+    thousand rows at most, so by default the windows of a partition lie in order in shared files,
+    where Parquet statistics find them. ``file_per_window`` gives each a partition of its own.
     """
     spark = files.sparkSession
     windows = window_files(files).select(*_WINDOW, "content")
     records = read_records(windows, *EVENT_PRESETS)
     rejected = Table(spark, f"{output_dir}/quarantine").write(records.malformed).read()
-    written = Table(spark, f"{output_dir}/raw", partition_by=_WINDOW).write(records.sound).read()
+    raw = Table(
+        spark,
+        f"{output_dir}/raw",
+        partition_by=_WINDOW if file_per_window else _ZONE,
+        sort_by=["record_no"] if file_per_window else [*BOUNDS, "record_no"],
+    )
+    written = raw.write(records.sound).read()
 
     lines = union_by_name(
         [

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only at the start of a field. A lone CR is ordinary text.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
@@ -49,9 +49,10 @@ def has_unclosed_quote(fields: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text of a field."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field. Anything after its closing quote is kept as it stands."""
+    quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_BODY})"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def to_declared_type(text: Column, name: str, sql_type: str) -> Column:

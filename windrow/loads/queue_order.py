@@ -10,7 +10,6 @@ from __future__ import annotations
 import itertools
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BATCH = 10_000
 
+# Of a dataset that splits: its threshold, the days that have rows, and the rows before each day.
+_Volume = tuple[int, np.ndarray, np.ndarray]
+
 
 def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame) -> DataFrame:
     """Give valid requests an ``effective_start``, a ``run_seq`` and the mark they leave.
@@ -82,19 +84,6 @@ def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame
     )
 
 
-@dataclass(frozen=True)
-class _Volume:
-    """The days on which a splitting dataset has rows, and how many rows lie before each."""
-
-    threshold: int
-    days: np.ndarray
-    rows_before: np.ndarray
-
-    def is_full(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        since, until = np.searchsorted(self.days, [firsts, lasts + 1])
-        return self.rows_before[until] - self.rows_before[since] >= self.threshold
-
-
 def _volumes(counts: DataFrame) -> dict[str, _Volume]:
     """At most two numbers per calendar day and preset, which bounds the broadcast."""
     days = counts.withColumn("day", F.unix_date("day")).toArrow().to_pandas().sort_values("day")
@@ -103,7 +92,7 @@ def _volumes(counts: DataFrame) -> dict[str, _Volume]:
         if dataset.split_threshold is not None:
             own = days[days["dataset"] == dataset.name]
             totals = np.append(0, own["row_count"].cumsum())
-            volumes[dataset.name] = _Volume(dataset.split_threshold, own["day"].to_numpy(), totals)
+            volumes[dataset.name] = (dataset.split_threshold, own["day"].to_numpy(), totals)
     return volumes
 
 
@@ -137,5 +126,11 @@ def _windows(grain: str, first: int, last: int, volume: _Volume | None) -> Itera
     else:
         firsts = np.arange(first, last + 1, 7 if grain == "week" else 1)
     lasts = np.append(firsts[1:] - 1, last)
-    full = volume.is_full(firsts, lasts).tolist() if volume else itertools.repeat(False)
+    full = _is_full(firsts, lasts, volume).tolist() if volume else itertools.repeat(False)
     return zip(firsts.tolist(), lasts.tolist(), full)
+
+
+def _is_full(firsts: np.ndarray, lasts: np.ndarray, volume: _Volume) -> np.ndarray:
+    threshold, days, rows_before = volume
+    since, until = np.searchsorted(days, [firsts, lasts + 1])
+    return rows_before[until] - rows_before[since] >= threshold

@@ -50,9 +50,11 @@ def check_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
     )
     ranged = complete_ranges(requests, market_date("submitted_at")).withColumn("status", status)
     is_ok = F.col("status") == OK
-    refusal = F.raise_error(F.format_string("load request %s: %s", "request_id", "status"))
+    if strict:
+        refusal = F.format_string("load request %s: %s", "request_id", "status")
+        ranged = ranged.where(F.assert_true(is_ok, refusal).isNull())
     outcome = F.struct(
-        F.when(is_ok, OK).otherwise(refusal if strict else F.col("status")).alias("status"),
+        "status",
         F.coalesce("grain", default_grain).alias("grain"),
         F.when(is_ok, F.col("range_start")).alias("range_start"),
         F.when(is_ok, F.col("range_end")).alias("range_end"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,20 +34,32 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST"}, "parquet": {}}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
-    """Write rows to a folder that does not exist yet.
+    """Write rows to a folder that does not exist yet, each file in the order of ``sort_by``.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one is
     spread over as many tasks as its size calls for.
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(path)
+    if not partition_by:
+        writer.save(path)
+        return
+    # Small partitions cost per file and not per byte, so they must not be gathered in one task.
+    with _unless_configured(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        writer.partitionBy(*partition_by).save(path)
 
 
 def read_files(
@@ -59,13 +72,17 @@ def read_files(
     """Read a folder, or only the given ``folders`` below it, with declared types."""
     if folders is not None and not folders:
         return no_rows(spark, schema)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # Spark's default starts a task for every folder, which costs ten times the listing itself.
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     reader = spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format])
-    if folders is None:
-        return reader.load(path)
-    return reader.option("basePath", path).load([f"{path}/{folder}" for folder in folders])
+    paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
+    paths = [literal_pattern(each) for each in paths]
+    # By default Spark starts a task per folder, which costs ten times as much as the listing.
+    with _unless_configured(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return reader.option("basePath", path).load(paths)
+
+
+def literal_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -104,3 +121,16 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path for any location that Spark itself can reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the time of a block, unless the session has one of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

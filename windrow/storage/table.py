@@ -50,6 +50,7 @@ class Table:
     path: str
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def version(self) -> Version:
         """The current version. Its number is 0 if the table was never written."""
@@ -81,7 +82,8 @@ class Table:
     def stage(self, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers don't see until it is published."""
         folder = f"write=w{uuid.uuid4().hex[:16]}"
-        files.write_files(rows, f"{self.path}/{folder}", self.file_format, self.partition_by)
+        path = f"{self.path}/{folder}"
+        files.write_files(rows, path, self.file_format, self.partition_by, self.sort_by)
         return Part(self.file_format, rows.schema.jsonValue(), self._units(folder))
 
     def read_part(self, part: Part) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow.session import materialize
 from windrow.storage.files import read_text
 from windrow.storage.table import Notes, Table
 from windrow.storage.upsert import upsert
@@ -76,6 +77,10 @@ def start(
     checkpoint = f"{output_dir}/checkpoint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if output_mode != "append":
+            # An aggregation saves its state when the batch is computed. That must happen exactly
+            # once, also for a replayed batch that every sink skips.
+            batch = materialize(batch, "batch")
         identity = read_text(stream.sparkSession, f"{checkpoint}/metadata")
         for sink in sinks:
             sink.take(batch, {"stream": identity, "batch_id": batch_id})

@@ -9,6 +9,7 @@ import csv
 import io
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,22 @@ def test_a_store_continues_where_an_adopted_folder_ended(spark, folder_on_disk,
     consolidate(store, UNLOCKS)
     curated = store.curated_events(UNLOCKS)
     assert tuples(curated, "ts_code", "float_share") == [("001", 2.0), ("002", 3.0)]
+
+
+def test_a_parquet_folder_with_clashing_types_is_adopted(spark, tmp_path):
+    zone = tmp_path / "old" / "raw" / "share_float"
+    zone.mkdir(parents=True)
+    paths = [zone / f"share_float_2024010{day}_2024010{day}.parquet" for day in range(1, 5)]
+    pd.DataFrame({"ts_code": ["001", "001"], "float_share": [1, 2]}).to_parquet(paths[0])
+    pd.DataFrame({"float_share": [0.5], "ts_code": [None]}).to_parquet(paths[1])
+    pd.DataFrame().to_parquet(paths[2])
+    paths[3].write_bytes(b"PAR1 cut off")
+
+    store = Store(spark, str(tmp_path / "store"))
+    adopt_folder(store, read_folders(spark, str(tmp_path / "old"), "parquet"), UNLOCKS)
+    consolidate(store, UNLOCKS)
+    curated = store.curated_events(UNLOCKS)
+    assert tuples(curated, "ts_code", "float_share") == [(None, 0.5), ("001", 2.0)]
+    assert tuples(store.entries(UNLOCKS), "window_start") == [(jan(1),), (jan(2),), (jan(3),)]
+    quarantine = Table(spark, f"{store.root}/quarantine/share_float").read()
+    assert tuples(quarantine, "window_start", "fault") == [(jan(4), "unreadable_file")]

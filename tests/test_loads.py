@@ -70,7 +70,7 @@ def test_a_week_splits_on_its_count_before_repeats_are_removed(spark, store, tmp
         (jan(8), jan(14), "split", 5, None),
         (jan(9), jan(9), "loaded", 5, 1),
     ]
-    assert "may be truncated: ['2024-01-09_2024-01-09']" in caplog.text
+    assert "1 stored window(s) may be truncated: 2024-01-09_2024-01-09" in caplog.text
 
 
 def test_a_rerun_skips_stored_windows_but_asks_for_a_split_week_again(spark, store, tmp_path):

@@ -12,11 +12,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings, tuples
-from windrow import UNLOCKS
+from tests.helpers import frame, tuples
+from windrow import OFFICERS, UNLOCKS
 from windrow.curation.merge import merge_batch, monthly_table, read_with_actions
 from windrow.curation.ordering import read_with_positions, write_in_order
-from windrow.session import materialize, scratch_folder
+from windrow.session import materialize, scratch_folder, setting
 from windrow.storage.files import FORMATS, create_text
 from windrow.storage.table import Table
 
@@ -75,35 +75,45 @@ def test_a_table_can_be_rebuilt_from_itself_in_any_folder(spark, tmp_path, name)
     assert (before.count(), table.read().count()) == (3, 2)
 
 
+def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 6):
+        table.write(spark.range(number, number + 1, numPartitions=1), "append", {"n": number})
+        assert table.version().number == number
+    table.compact()
+    assert tuples(table.read()) == [(number,) for number in range(1, 6)]
+    assert (len(_live_folders(table)), table.version().notes) == (1, {"n": 5})
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
 
 
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
-    create_text(spark, str(tmp_path), "1.json", "first")
+    create_text(spark, str(tmp_path / "1.json"), "first")
     with pytest.raises(FileExistsError):
-        create_text(spark, str(tmp_path), "1.json", "second")
+        create_text(spark, str(tmp_path / "1.json"), "second")
     assert (tmp_path / "1.json").read_text() == "first"
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     partition = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100).alias("p")
     rows = spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("v"), partition)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
         Table(spark, str(tmp_path), partition_by=["p"]).write(rows)
     assert len(list(tmp_path.glob("*/p=0/*.parquet"))) > 2
 
 
 def test_files_in_name_order_give_the_rows_by_position(spark, tmp_path):
-    path = tmp_path / "ordered"
+    table = Table(spark, str(tmp_path))
     values = random.Random(4).sample(range(5000), 500)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_in_order(frame(spark, "v int", [(v,) for v in values]), str(path), ["v"])
-    files = sorted(path.glob("*.parquet"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_in_order(table, frame(spark, "v int", [(v,) for v in values]), ["v"])
+    files = sorted(tmp_path.glob("*/*.parquet"))
     assert len(files) > 1
     assert [v for file in files for v in pq.read_table(file)["v"].to_pylist()] == sorted(values)
-    assert tuples(read_with_positions(spark, str(path))) == list(enumerate(sorted(values), start=1))
+    assert tuples(read_with_positions(table)) == list(enumerate(sorted(values), start=1))
 
 
 def _unlocks(spark, *rows):
@@ -132,6 +142,13 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, curated):
     assert tuples(curated.read(), *UNLOCKS.stored_columns) == once
 
 
+def test_rows_that_are_all_key_can_only_be_repeated(spark, tmp_path):
+    table = monthly_table(spark, str(tmp_path))
+    for row_seq in (1, 2):
+        merge_batch(table, frame(spark, OFFICERS.schema(), [{"row_seq": row_seq}]), OFFICERS)
+    assert tuples(read_with_actions(table), "row_seq", "action") == [(2, "repeated")]
+
+
 def test_a_failed_merge_leaves_the_old_table_readable(spark, curated):
     before = tuples(curated.read())
     batch = materialize(_unlocks(spark, (1, "A", "20240105", 2.0)), "batch")

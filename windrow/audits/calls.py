@@ -49,7 +49,7 @@ def audit_pacing(call_log: DataFrame, policy: CallPolicy = CallPolicy()) -> Data
 
     Each call is a start, and an expiry one minute later. The expiries within a clock minute are
     exactly the starts of the minute before, so every minute of every store is swept on its own,
-    without a join and without sorting a store's calls in one task.
+    without a join. Calls at one instant are counted first, which bounds the rows of a minute.
     """
     calls = call_log.select("call_id", "store_id", "started_at").distinct()
     moments = (

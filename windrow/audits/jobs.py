@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.audits import calls, coverage, thin_windows
+from windrow.audits import calls, coverage, repairs, thin_windows
 from windrow.plans import manifest
 from windrow.sources.tables import read_table
 
@@ -39,6 +39,11 @@ def suspect_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return thin_windows.find_thin_windows(_manifest(spark, data_dir))
 
 
+def repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the load requests that would fill every gap and reload every suspect window."""
+    return repairs.plan_repairs(_manifest(spark, data_dir))
+
+
 def retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per store and dataset, the requests that needed retries or ran out of them."""
     return calls.audit_retries(read_table(spark, data_dir, "call_log"), _manifest(spark, data_dir))

@@ -81,6 +81,16 @@ FROM latest WHERE rows_fetched NOTNULL AND window_start <= window_end
 QUALIFY round(rows_per_day * 10 - median_per_day, 9) < 0
 """
 
+REPAIR_REQUESTS_SQL = f"""
+SELECT store_id, dataset, 'gap' AS reason, strftime(gap_start, '%Y%m%d') AS start_date,
+       strftime(gap_end, '%Y%m%d') AS end_date, NULL AS grain, false AS "force"
+FROM ({COVERAGE_GAPS_SQL})
+UNION ALL
+SELECT store_id, dataset, 'thin_window', strftime(window_start, '%Y%m%d'),
+       strftime(window_end, '%Y%m%d'), if(window_end - window_start < 7, 'week', 'month'), true
+FROM ({SUSPECT_WINDOWS_SQL})
+"""
+
 RETRY_AUDIT_SQL = """
 WITH requests AS (
     SELECT c.store_id, dataset, entry_id, count(*) AS calls, count(error) AS failures,

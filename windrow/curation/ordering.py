@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.storage.table import Table
 
-def write_in_order(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write Parquet files to a new folder that, read in name order, give the rows by ``order``.
 
-    The sort is range-partitioned, so every task writes one slice, as one file.
+def write_in_order(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
+    """Replace an unpartitioned Parquet table by files that, in name order, give rows by ``order``.
+
+    The sort is range-partitioned, so every task writes one slice of it.
     """
-    rows.orderBy(*order).write.option("maxRecordsPerFile", 0).parquet(path)
+    table.write(rows.orderBy(*order))
 
 
-def read_with_positions(spark: SparkSession, path: str) -> DataFrame:
+def read_with_positions(table: Table) -> DataFrame:
     """The rows of :func:`write_in_order`, with a ``position`` that counts from 1 without gaps.
 
     A position is the row's index in its file plus the rows of earlier files. Only one count per
     file is put in sequence and broadcast; the rows themselves aren't shuffled again.
     """
-    stored = spark.read.parquet(path)
+    stored = table.read()
     rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    sizes = stored.groupBy("_metadata.file_name").count()
     task_no = F.regexp_extract("file_name", r"\Apart-([0-9]+)", 1).cast("int")
-    rows_before = F.sum("count").over(Window.orderBy(task_no)) - F.col("count")
-    offsets = sizes.select("file_name", rows_before.alias("rows_before"))
+    rows_before = F.sum("count").over(Window.orderBy(task_no, "file_name")) - F.col("count")
+    offsets = rows.groupBy("file_name").count().withColumn("rows_before", rows_before)
     position = (F.col("rows_before") + F.col("row_index") + 1).alias("position")
-    return rows.join(F.broadcast(offsets), "file_name").select(position, *stored.columns)
+    placed = rows.join(F.broadcast(offsets.drop("count")), "file_name")
+    return placed.select(position, *stored.columns)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.folders.listing import window_files
+from windrow.folders.parquet_records import UNREADABLE_FILE
 from windrow.folders.records import read_records
 from windrow.functions.windows import BOUNDS, is_forward
 from windrow.loads.events import commit_run
 from windrow.loads.summary import RunSummary
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import LOADED, as_entries
+from windrow.plans.manifest import FAILED, LOADED, as_entries
 from windrow.session import materialize
 from windrow.storage.store import Store
 from windrow.storage.table import Table
@@ -24,7 +25,7 @@ _WINDOW = [*_ZONE, *BOUNDS]
 def convert_folders(
     files: DataFrame, output_dir: str, file_per_window: bool = False
 ) -> DataFrame:
-    """Convert the CSV windows of all folders to typed Parquet, and return the new manifest.
+    """Convert the raw windows of all folders to typed Parquet, and return the new manifest.
 
     ``raw`` gets every sound record with its ``record_no``, and ``quarantine`` the others. The
     ``manifest`` is written last, from the Parquet as read back. It has a loaded entry per file,
@@ -58,11 +59,12 @@ def convert_folders(
         F.count("record_no").alias("rows_written"),
         F.count("fault").alias("rows_rejected"),
         F.sum("float_share").alias("share_total"),
+        F.bool_or(F.col("fault") == UNREADABLE_FILE).alias("unreadable"),
     )
     run = {
         "store_id": F.col("folder_id"),
         "run_seq": F.lit(1).cast("bigint"),
-        "status": F.lit(LOADED),
+        "status": F.when(F.col("unreadable"), FAILED).otherwise(LOADED),
         "rows_fetched": F.col("rows_written") + F.col("rows_rejected"),
     }
     entries = as_entries(totals.withColumns(run), "rows_rejected", "share_total")
@@ -70,18 +72,24 @@ def convert_folders(
 
 
 def adopt_folder(store: Store, files: DataFrame, dataset: EventDataset) -> RunSummary:
-    """Commit the CSV windows of one folder to a store, as if a run had loaded them.
+    """Commit the raw windows of one folder to a store, as if a run had loaded them.
 
     Later loads skip those windows or resume after the last one, and consolidation ranks their
     records as it did in the folder. Malformed records go to ``quarantine/DATASET`` in the store.
+    The window of a file that can't be read at all is left out, so that a later load fetches it.
     """
-    windows = window_files(files, [dataset]).where(is_forward()).select(*BOUNDS, "content")
-    if windows.isEmpty():
-        return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
-    records = read_records(windows, dataset)
-    Table(store.spark, f"{store.root}/quarantine/{dataset.name}").write(records.malformed, "append")
+    found = window_files(files, [dataset]).where(is_forward()).select(*BOUNDS, "content")
+    records = read_records(found, dataset)
+    quarantine = Table(store.spark, f"{store.root}/quarantine/{dataset.name}")
+    rejected = quarantine.stage(records.malformed)
+    quarantine.publish(rejected, "append")
     rows = materialize(records.sound.withColumnRenamed("record_no", dataset.order[0]), "records")
 
+    unreadable = quarantine.read_part(rejected).where(F.col("fault") == UNREADABLE_FILE)
+    readable = found.select(*BOUNDS).join(unreadable, list(BOUNDS), "left_anti")
     sizes = rows.groupBy(*BOUNDS).agg(F.count("*").alias("rows_fetched"))
-    loaded = windows.select(*BOUNDS, F.lit(LOADED).alias("status")).join(sizes, list(BOUNDS), "left")
-    return commit_run(store, dataset, materialize(loaded.fillna({"rows_fetched": 0}), "windows"), rows)
+    sized = readable.join(sizes, list(BOUNDS), "left").fillna({"rows_fetched": 0})
+    windows = materialize(sized.withColumn("status", F.lit(LOADED)), "windows")
+    if windows.isEmpty():
+        return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
+    return commit_run(store, dataset, windows, rows)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.datasets import OFFICERS, UNLOCKS
+from windrow.datasets import OFFICERS, SECURITIES, UNLOCKS
 from windrow.folders import conversion, listing, merging, state_files
 from windrow.folders.records import read_records
 from windrow.functions.windows import BOUNDS
@@ -47,6 +47,14 @@ def folder_consolidate(
     return merging.consolidate_folders(_files(spark, data_dir), UNLOCKS, _output(spark, output_dir))
 
 
+def folder_snapshot_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild every folder's current securities list from its newest dated snapshot file."""
+    files = _files(spark, data_dir)
+    return merging.current_snapshots(files, SECURITIES, _output(spark, output_dir))
+
+
 def raw_zone_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,12 +22,14 @@ from windrow.functions.values import choose
 from windrow.operators.skew import scan_groups
 
 
-def read_folders(spark: SparkSession, pattern: str) -> DataFrame:
-    """The raw CSV and state files of the folders that a path or glob pattern names.
+def read_folders(spark: SparkSession, pattern: str, file_format: str = "csv") -> DataFrame:
+    """The raw and state files of the folders that a path or glob pattern names.
 
-    ``folder_id`` is a hash of ``folder``, the folder's location. Spark skips files of no bytes.
+    ``content`` is text for CSV folders and bytes for Parquet ones. ``folder_id`` is a hash of
+    ``folder``, the folder's location. Spark skips files of no bytes.
     """
-    found = spark.read.format("binaryFile").load(f"{pattern}/{{raw/*/*.csv,state/*.json}}")
+    wanted = f"{pattern}/{{raw/*/*.{file_format},state/*.json}}"
+    found = spark.read.format("binaryFile").load(wanted)
     layout = r"\A(.*)/(raw/[^/]+/[^/]+|state/[^/]+)\z"
     folder = F.regexp_extract("path", layout, 1)
     return found.select(
@@ -35,18 +37,23 @@ def read_folders(spark: SparkSession, pattern: str) -> DataFrame:
         F.xxhash64(folder).alias("folder_id"),
         folder.alias("folder"),
         F.regexp_extract("path", layout, 2).alias("path"),
-        F.col("content").cast("string").alias("content"),
+        F.col("content").cast("string" if file_format == "csv" else "binary").alias("content"),
     )
 
 
-def raw_files(files: DataFrame, datasets: Iterable[Dataset], extension: str = "csv") -> DataFrame:
+def format_of(files: DataFrame) -> str:
+    """The format of the raw files: CSV if their content is text, Parquet if it is bytes."""
+    return "parquet" if dict(files.dtypes)["content"] == "binary" else "csv"
+
+
+def raw_files(files: DataFrame, datasets: Iterable[Dataset]) -> DataFrame:
     """The files that a scan of these datasets' raw zones picks up.
 
     Adds ``dataset``; ``stem``, the name between the dataset's and the extension; ``kind``, which is
     ``window``, ``snapshot`` or ``undated``; and the name's ``first_date`` and ``last_date``.
     """
     names = [dataset.name for dataset in datasets]
-    layout = rf"\Araw/({'|'.join(map(re.escape, names))})/\1_([^/]*)\.{extension}\z"
+    layout = rf"\Araw/({'|'.join(map(re.escape, names))})/\1_([^/]*)\.{format_of(files)}\z"
     path, stem = F.col("path"), F.col("stem")
     # The pattern alone decides, but only the prefixes can be pushed down to the scan.
     in_a_zone = functools.reduce(operator.or_, (path.startswith(f"raw/{name}/") for name in names))
@@ -65,11 +72,9 @@ def raw_files(files: DataFrame, datasets: Iterable[Dataset], extension: str = "c
     )
 
 
-def window_files(
-    files: DataFrame, datasets: Iterable[Dataset] = EVENT_PRESETS, extension: str = "csv"
-) -> DataFrame:
+def window_files(files: DataFrame, datasets: Iterable[Dataset] = EVENT_PRESETS) -> DataFrame:
     """The raw files whose name holds two valid dates, as ``window_start`` and ``window_end``."""
-    windows = raw_files(files, datasets, extension).where(F.col("kind") == "window")
+    windows = raw_files(files, datasets).where(F.col("kind") == "window")
     return windows.withColumnsRenamed({"first_date": "window_start", "last_date": "window_end"})
 
 

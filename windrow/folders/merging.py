@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.datasets import EventDataset
-from windrow.folders.listing import raw_files
+from windrow.datasets import Dataset, EventDataset, SnapshotDataset
+from windrow.folders.listing import format_of, raw_files
 from windrow.folders.records import RECORD_ORDER, header_names, read_records
 from windrow.functions.csv_text import split_records
 from windrow.functions.dates import parse_day
@@ -21,9 +21,9 @@ def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str
 
     The table has one partition per folder that has records. Malformed ones go to ``quarantine``.
     """
-    raw, records = _sound_records(files, dataset, output_dir)
-    curated = Table(files.sparkSession, f"{output_dir}/curated", partition_by=["folder_id"])
-    return curated.write(last_records(records, raw, dataset)).read()
+    raw = _csv_files(files, dataset)
+    records = _sound_records(raw, dataset, output_dir)
+    return _curated(files, output_dir).write(last_records(records, raw, dataset)).read()
 
 
 def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) ->
     They keep their path and position, so consolidating them, alone or with newer files, gives the
     same rows as before. Returns the records and files per folder and month, before and after.
     """
-    raw, records = _sound_records(files, dataset, output_dir)
+    raw = _csv_files(files, dataset)
+    records = _sound_records(raw, dataset, output_dir)
     month = ["folder_id", "month_start"]
     records = records.withColumn("month_start", F.trunc(parse_day(dataset.date_column), "month"))
     records = materialize(records, "records")
@@ -53,6 +54,19 @@ def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) ->
     )
 
 
+def current_snapshots(files: DataFrame, dataset: SnapshotDataset, output_dir: str) -> DataFrame:
+    """Write the last record per key of each folder's newest snapshot to ``curated``, and return it.
+
+    Older snapshots aren't parsed. An empty newest snapshot leaves its folder without rows.
+    """
+    dated = raw_files(files, [dataset]).where(F.col("kind") == "snapshot")
+    dated = dated.select("folder_id", F.col("first_date").alias("run_date"), "path", "content")
+    newest = dated.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
+    records = _sound_records(dated.join(newest, newest.columns, "left_semi"), dataset, output_dir)
+    current = keep_last(records, ["folder_id", *dataset.key], RECORD_ORDER).drop(*RECORD_ORDER)
+    return _curated(files, output_dir).write(current).read()
+
+
 def last_records(records: DataFrame, raw: DataFrame, dataset: EventDataset) -> DataFrame:
     """The last record per folder and key, and all records of folders without any key column.
 
@@ -68,11 +82,18 @@ def last_records(records: DataFrame, raw: DataFrame, dataset: EventDataset) -> D
     return kept.select(*records.columns)
 
 
-def _sound_records(
-    files: DataFrame, dataset: EventDataset, output_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """The dataset's raw files and their sound records, after the others are quarantined."""
-    raw = raw_files(files, [dataset]).select("folder_id", "path", "content")
+def _csv_files(files: DataFrame, dataset: Dataset) -> DataFrame:
+    if format_of(files) != "csv":
+        raise ValueError("Parquet folders have no headers; adopt them into a store to consolidate")
+    return raw_files(files, [dataset]).select("folder_id", "path", "content")
+
+
+def _sound_records(raw: DataFrame, dataset: Dataset, output_dir: str) -> DataFrame:
+    """The files' sound records, after the others are quarantined."""
     records = read_records(raw, dataset)
-    Table(files.sparkSession, f"{output_dir}/quarantine").write(records.malformed)
-    return raw, records.sound
+    Table(raw.sparkSession, f"{output_dir}/quarantine").write(records.malformed)
+    return records.sound
+
+
+def _curated(files: DataFrame, output_dir: str) -> Table:
+    return Table(files.sparkSession, f"{output_dir}/curated", partition_by=["folder_id"])

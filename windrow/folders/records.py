@@ -1,4 +1,4 @@
-"""Read raw CSV files, each by its own header, with declared instead of guessed types."""
+"""Read raw files, each by its own header, with declared instead of guessed types."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset
+from windrow.folders.listing import format_of
+from windrow.folders.parquet_records import decode_files
 from windrow.functions import csv_text
 from windrow.functions.values import evaluated_once
 
@@ -18,11 +20,12 @@ RECORD_ORDER = ("path", "record_no")
 
 @dataclass(frozen=True)
 class Records:
-    """The records of some files. Both tables have the files' columns and ``record_no`` (from 1).
+    """The records of some files, with those files' columns and a ``record_no`` (from 1).
 
     Attributes:
         sound: With one typed column per declared field, null where the header or record lacks it.
-        malformed: With the ``record`` as text and a ``fault``: too many fields or an open quote.
+        malformed: With a ``fault``. For CSV these are single records, given as text, that have too
+            many fields or an open quote. For Parquet they are whole files that can't be read.
     """
 
     sound: DataFrame
@@ -38,6 +41,8 @@ def header_names(records: Column) -> Column:
 def read_records(files: DataFrame, *datasets: Dataset) -> Records:
     """Parse the ``content`` of each file. This needs no shuffle, and a task holds one file at once."""
     types = {name: d.type_of(name) for d in datasets for name in d.columns if name not in d.order}
+    if format_of(files) == "parquet":
+        return Records(*decode_files(files, types))
     described = files.drop("content").columns
     records = _split(files, described, list(types))
 

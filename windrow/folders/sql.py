@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from windrow.sql_parts import OFFICER_KEY, UNLOCK_FIELDS, UNLOCK_KEY, valid_day
+from windrow.sql_parts import (
+    OFFICER_KEY,
+    SECURITY_FIELDS,
+    UNLOCK_FIELDS,
+    UNLOCK_KEY,
+    last_per,
+    valid_day,
+)
 
 _RAW_FILES = f"""(
     SELECT *, CASE WHEN length(stem) = 8 AND day_one NOTNULL THEN 'snapshot'
@@ -141,3 +148,12 @@ FROM (SELECT *, {_typed("float_share")} FROM {_RECORDS})
 WHERE kind = 'window' AND dataset IN ('stk_managers', 'share_float')
 GROUP BY ALL
 """
+
+FOLDER_SNAPSHOT_IMPORT_SQL = f"""
+SELECT * EXCLUDE (record_no) FROM (
+    SELECT folder_id, day_one AS run_date, record_no, {_typed(SECURITY_FIELDS)}
+    FROM {_RECORDS} WHERE dataset = 'stock_basic' AND kind = 'snapshot'
+    QUALIFY sound AND day_one = max(day_one) OVER (PARTITION BY folder_id)
+)
+{last_per("folder_id, ts_code", "record_no DESC")}
+"""

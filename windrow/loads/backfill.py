@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import collections
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
 
+from pyspark import inheritable_thread_target
+
 from windrow.datasets import (
     COMPANIES,
     EVENT_PRESETS,
@@ -81,26 +85,40 @@ def backfill(
     """Load the chosen datasets from one source, or from a source each, and report every run.
 
     Unknown datasets or grains, bad dates and reversed ranges are a ``ValueError`` before anything
-    is written. Datasets load one after another, because they share a service's call budget.
+    is written. Datasets that share a source load one after another, since they share its call
+    budget. Different sources are loaded side by side, which keeps the cluster busy while one of
+    the loads plans or commits.
     """
     datasets = options.chosen_datasets()
     if not isinstance(sources, Mapping):
         sources = dict.fromkeys(PRESETS, sources)
     _require_known([dataset.name for dataset in datasets], sources)
-    events = [dataset for dataset in datasets if isinstance(dataset, EventDataset)]
-    if events:
-        bounds = (options.start_date, options.end_date, options.years, options.today)
-        span = resolve_range(store.spark, *bounds)
-
-    summaries = [load_snapshot(store, sources[d.name], d) for d in datasets if d not in events]
-    for dataset in events:
-        summary = load_events(
-            store, sources[dataset.name], dataset, span, resume=options.resume, force=options.force
-        )
-        if options.consolidate:
-            summary = replace(summary, curated_rows=consolidate(store, dataset))
-        summaries.append(summary)
-    return summaries
+    bounds = (options.start_date, options.end_date, options.years, options.today)
+    span = resolve_range(store.spark, *bounds)
+
+    queues = collections.defaultdict(list)
+    for dataset in datasets:
+        queues[id(sources[dataset.name])].append(dataset)
+
+    def load_in_turn(queue: list[Dataset]) -> list[RunSummary]:
+        return [_load(store, sources[d.name], d, span, options) for d in queue]
+
+    with ThreadPoolExecutor(len(queues)) as pool:
+        with_job_group = inheritable_thread_target(store.spark)
+        runs = [pool.submit(with_job_group(load_in_turn), queue) for queue in queues.values()]
+    summaries = {summary.dataset: summary for run in runs for summary in run.result()}
+    return [summaries[dataset.name] for dataset in datasets]
+
+
+def _load(
+    store: Store, source: Source, dataset: Dataset, span: DateRange, options: BackfillOptions
+) -> RunSummary:
+    if not isinstance(dataset, EventDataset):
+        return load_snapshot(store, source, dataset)
+    summary = load_events(store, source, dataset, span, resume=options.resume, force=options.force)
+    if options.consolidate:
+        summary = replace(summary, curated_rows=consolidate(store, dataset))
+    return summary
 
 
 def _require_known(names: Iterable[str], known: Iterable[str]) -> None:

@@ -7,6 +7,7 @@ rows per day of the range; the rows themselves are read once.
 from __future__ import annotations
 
 import logging
+import textwrap
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
@@ -90,7 +91,8 @@ def commit_run(
     windows = windows.withColumns({**run, WINDOW_LABEL: window_label()})
     empty, full = _empty_and_full_windows(windows, dataset.split_threshold)
     if full:
-        _log.warning("%s: these windows are full and may be truncated: %s", dataset.name, full)
+        named = textwrap.shorten(", ".join(full), 300)
+        _log.warning("%s: %d stored window(s) may be truncated: %s", dataset.name, len(full), named)
 
     raw = store.raw(dataset)
     labelled = rows.withColumns({"run_seq": run["run_seq"], WINDOW_LABEL: window_label()})

@@ -38,8 +38,9 @@ class VolumeModel:
 
         An unseen store gets its dataset's typical level, and an unseen dataset gets 0.
         """
+        dated = _with_calendar(windows)
         known = (
-            salted_join(_with_calendar(windows), self.levels, TARGET, "left", spread_by=BOUNDS)
+            salted_join(dated, self.levels, TARGET, "left", spread_by=windows.columns)
             .join(self.seasons, ["dataset", "month"], "left")
             .join(self.datasets, "dataset", "left")
         )
@@ -64,7 +65,7 @@ def fit(training: DataFrame) -> VolumeModel:
     residual = _clamp(F.col("log_rate") - F.col("level"), _MAX_RESIDUAL)
     elapsed = F.col("years") - F.col("mean_years")
     months = (
-        salted_join(observed, rough, TARGET, spread_by=BOUNDS)
+        salted_join(observed, rough, TARGET, spread_by=["entry_id"])
         .groupBy("dataset", "month")
         .agg(
             _median(residual).alias("residual"),

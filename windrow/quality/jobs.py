@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.datasets import PRESETS, SECURITIES, UNLOCKS
-from windrow.quality import profile, revisions, spellings, validation
+from windrow.datasets import COMPANIES, PRESETS, SECURITIES, UNLOCKS
+from windrow.quality import profile, revisions, shards, spellings, validation
 from windrow.session import scratch_folder
 from windrow.sources.tables import for_each_dataset, read_table
 from windrow.storage.table import Table
@@ -35,6 +35,11 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.find_orphans(codes, read_table(spark, data_dir, SECURITIES.name))
 
 
+def exchange_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that a pull has under several exchanges, and which exchange is kept."""
+    return shards.find_shard_clashes(read_table(spark, data_dir, COMPANIES.name), COMPANIES)
+
+
 def holder_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List holders with several spellings, whose repeated unlocks escape the business key."""
     return spellings.find_variants(_unlocks(spark, data_dir), "holder_name")

@@ -8,6 +8,7 @@ from windrow.sql_parts import (
     COMPANY_FIELDS,
     DATED_EVENTS,
     DATED_UNLOCKS,
+    EXCHANGE_RANK,
     OFFICER_KEY,
     SECURITY_FIELDS,
     UNLOCK_FIELDS,
@@ -69,6 +70,13 @@ SELECT *, CASE WHEN coalesce(ts_code, '') = '' THEN 'missing'
 FROM codes ANTI JOIN current_codes USING (ts_code)
 """
 
+EXCHANGE_CLASHES_SQL = f"""
+SELECT pulled_at, ts_code, string_agg(exchange, ',' ORDER BY {EXCHANGE_RANK}) AS shards,
+       arg_max(exchange, {EXCHANGE_RANK}) AS winning_shard, sum(n)::BIGINT AS row_count
+FROM (SELECT pulled_at, ts_code, exchange, count(*) AS n FROM stock_company GROUP BY ALL)
+WHERE {EXCHANGE_RANK} > 0 GROUP BY ALL HAVING count(*) > 1
+"""
+
 UNLOCK_REVISIONS_SQL = f"""
 SELECT row_seq, lag(row_seq) OVER versions AS previous_row_seq,
        row_number() OVER versions AS version_no, ts_code,

@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,23 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str, override: bool = True) -> Iterator[None]:
+    """Change a session setting for the time of a block; without ``override``, only if it is unset."""
+    before = spark.conf.get(key, None)
+    if before is not None and not override:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -7,11 +7,11 @@ commas between) as keywords, and returns a pandas DataFrame, an Arrow table, or
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,12 +20,10 @@ from pyspark.sql.types import StructType
 from windrow.datasets import Dataset
 from windrow.operators.dedup import keep_last
 from windrow.plans.manifest import FAILED, LOADED
-from windrow.sources import calls
-from windrow.sources.calls import CallPolicy
+from windrow.sources.calls import CallPolicy, answer_requests
 from windrow.storage.table import Table
 
-# Tasks receive the call logic itself, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(calls)
+_log = logging.getLogger(__name__)
 
 _OUTCOME_TYPE = "struct<attempts int, backoff_seconds double, rows_fetched bigint, error string>"
 
@@ -56,6 +54,8 @@ class RemoteScan:
             requests: The key columns and ``parameters``, a map of the client's keywords.
             stop_on_failure: Begin no further wave once a request has run out of attempts.
         """
+        if requests.sparkSession.conf.get("spark.speculation", "false") == "true":
+            _log.warning("spark.speculation is on, so slow lanes will repeat their requests")
         key = list(self.request_key)
         pending = requests.dropDuplicates(key)
         if self.log.exists():
@@ -91,7 +91,7 @@ class RemoteScan:
         logged = StructType.fromDDL(f"outcome {_OUTCOME_TYPE}, position bigint, row {row_type}")
         schema = StructType([*requests.select(*self.request_key).schema, *logged])
         call = functools.partial(
-            calls.answer_requests,
+            answer_requests,
             connect=self.connect,
             method=self.dataset.name,
             policy=self.policy,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from windrow.session import setting
+
 FORMATS = ("csv", "parquet")
 
 # Standard CSV: quotes are doubled and a backslash is ordinary. Naming the line separator keeps the
@@ -58,7 +60,7 @@ def write_files(
         writer.save(path)
         return
     # Small partitions cost per file and not per byte, so they must not be gathered in one task.
-    with _unless_configured(rows.sparkSession, _SMALLEST_TASK, "1k"):
+    with setting(rows.sparkSession, _SMALLEST_TASK, "1k", override=False):
         writer.partitionBy(*partition_by).save(path)
 
 
@@ -76,7 +78,7 @@ def read_files(
     paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
     paths = [literal_pattern(each) for each in paths]
     # By default Spark starts a task per folder, which costs ten times as much as the listing.
-    with _unless_configured(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism), override=False):
         return reader.option("basePath", path).load(paths)
 
 
@@ -91,6 +93,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], fields).limit(0)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -107,30 +115,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing one is an error."""
-    file_system, location = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
     if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{folder}/{name} was created by another writer")
+        raise FileExistsError(f"{path} was created by another writer")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path for any location that Spark itself can reach."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the time of a block, unless the session has one of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

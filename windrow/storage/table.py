@@ -8,6 +8,8 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -54,15 +56,15 @@ class Table:
 
     def version(self) -> Version:
         """The current version. Its number is 0 if the table was never written."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
+        number = self._latest_number()
+        if not number:
             return Version()
-        saved = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}"))
-        return Version(saved["number"], saved["notes"], [Part(**part) for part in saved["parts"]])
+        saved = json.loads(files.read_text(self.spark, self._version_file(number)))
+        return Version(number, saved["notes"], [Part(**part) for part in saved["parts"]])
 
     def exists(self) -> bool:
         """Whether anything was ever published, even if it had no rows."""
-        return self.version().number > 0
+        return files.exists(self.spark, self._version_file(1))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions, with the columns of all live writes."""
@@ -111,8 +113,12 @@ class Table:
             trimmed = [_keep_folders(part, lambda name: name not in gone) for part in kept]
             kept = [new for old, new in zip(kept, trimmed) if new.folders or not old.folders]
         published = Version(current.number + 1, dict(notes or {}), _add_part(kept, staged))
-        name = f"{published.number:012d}.json"
-        files.create_text(self.spark, f"{self.path}/_versions", name, json.dumps(asdict(published)))
+        content = json.dumps(asdict(published))
+        files.create_text(self.spark, self._version_file(published.number), content)
+
+    def compact(self) -> None:
+        """Rewrite the small files that many appends leave behind. Rows and notes stay."""
+        self.write(self.read(), notes=self.version().notes)
 
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use, for a retention job to expire."""
@@ -121,6 +127,18 @@ class Table:
         units = (unit for name in writes if name.startswith("write=") for unit in self._units(name))
         return [f"{self.path}/{unit}" for unit in units if unit not in live]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Versions count from 1 without gaps, so the latest is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = next(filter(is_missing, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(1, beyond), True, key=is_missing)
+
     def _units(self, folder: str) -> list[str]:
         """The separately replaceable folders of one write."""
         if not self.partition_by:

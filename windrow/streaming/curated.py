@@ -16,7 +16,7 @@ from windrow.folders.records import RECORD_ORDER, read_records
 from windrow.operators.dedup import keep_last, keep_last_with
 from windrow.plans.volumes import dated_events
 from windrow.storage.table import Table
-from windrow.storage.upsert import hash_partition
+from windrow.storage.upsert import DEFAULT_BUCKETS, hash_partition
 from windrow.streaming.runner import RunningStream, Sink, start
 
 
@@ -38,11 +38,15 @@ def consolidate_events(
 
 
 def ingest_raw_files(
-    files: DataFrame, dataset: EventDataset, output_dir: str, interval: str | None = None
+    files: DataFrame,
+    dataset: EventDataset,
+    output_dir: str,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> RunningStream:
     """Keep each folder's last CSV record per key in ``curated``, and bad ones in ``quarantine``."""
     spark = files.sparkSession
-    bucket = hash_partition("folder_id")
+    bucket = hash_partition(["folder_id"], buckets)
     sinks = [
         Sink(
             Table(spark, f"{output_dir}/quarantine"),
@@ -59,14 +63,18 @@ def ingest_raw_files(
 
 
 def track_dimension(
-    pulls: DataFrame, dataset: SnapshotDataset, output_dir: str, interval: str | None = None
+    pulls: DataFrame,
+    dataset: SnapshotDataset,
+    output_dir: str,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> RunningStream:
     """Keep the last known row of every non-null key, with ``first_seen`` and ``last_seen``."""
     sightings = pulls.dropna(subset=list(dataset.key)).select(
         *dataset.stored_columns,
         F.col(dataset.pull_column).alias("first_seen"),
         F.col(dataset.pull_column).alias("last_seen"),
-        hash_partition(*dataset.key).alias("bucket"),
+        hash_partition(dataset.key, buckets).alias("bucket"),
     )
     order = ["last_seen", *dataset.order]
     sink = Sink(

@@ -18,10 +18,13 @@ from windrow.operators.intervals import merge_spans
 from windrow.operators.skew import salted_join
 from windrow.plans.manifest import LOADED, TARGET, has_status
 from windrow.plans.volumes import dated_events
+from windrow.session import setting
 from windrow.storage.table import Table
-from windrow.storage.upsert import hash_partition, month_partition, rows_beside
+from windrow.storage.upsert import DEFAULT_BUCKETS, hash_partition, month_partition, rows_beside
 from windrow.streaming.runner import RunningStream, Sink, start
 
+_WEEK_STATE_STORES = "4"
+
 
 def count_weeks(
     events: DataFrame,
@@ -32,7 +35,8 @@ def count_weeks(
 ) -> RunningStream:
     """Count events per week of the grid that passes through ``anchor``, and flag full weeks.
 
-    The aggregation's state is one row per calendar week, so it needs no watermark.
+    The aggregation's state is one row per calendar week, so it needs no watermark, and only a few
+    state stores however many shuffle partitions the cluster uses otherwise.
     """
     week_start = F.date_sub("day", F.pmod(F.datediff("day", F.lit(anchor)), F.lit(7)))
     weeks = (
@@ -48,10 +52,13 @@ def count_weeks(
         Table(events.sparkSession, f"{output_dir}/weeks"),
         merge=lambda rows: keep_last(rows, BOUNDS, ["row_count"]),
     )
-    return start(weeks, [sink], output_dir, interval, output_mode="update")
+    with setting(events.sparkSession, "spark.sql.shuffle.partitions", _WEEK_STATE_STORES):
+        return start(weeks, [sink], output_dir, interval, output_mode="update")
 
 
-def track_progress(entries: DataFrame, output_dir: str, interval: str | None = None) -> RunningStream:
+def track_progress(
+    entries: DataFrame, output_dir: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> RunningStream:
     """Follow manifest entries, and keep each store's covered days and ``complete_through`` day.
 
     Each row remembers its disjoint ``spans``, at most one per two calendar days, so that a late
@@ -70,7 +77,9 @@ def track_progress(entries: DataFrame, output_dir: str, interval: str | None = N
         )
 
     loaded = entries.where(has_status(LOADED) & is_forward()).select(
-        *TARGET, hash_partition(*TARGET).alias("bucket"), F.array(F.struct(*BOUNDS)).alias("spans")
+        *TARGET,
+        hash_partition(TARGET, buckets).alias("bucket"),
+        F.array(F.struct(*BOUNDS)).alias("spans"),
     )
     table = Table(entries.sparkSession, f"{output_dir}/progress", partition_by=["bucket"])
     return start(loaded, [Sink(table, merge=merge)], output_dir, interval)

@@ -25,8 +25,12 @@ BAD_DAYS = [
 ]
 _EDGE_DAYS = ["20181231", "20190101", "20200229", "20230630", "20241231", "20250101", "20250314"]
 _CODES = [None, "", "1.sh", "1.SH ", "ß.SH", "7.SH\n", *(f"{n}.SH" for n in range(1, 13))]
-_NAMES = [None, "", " ", "甲", " 甲", "甲 乙", "甲\N{IDEOGRAPHIC SPACE}乙", "Ａｂ（一）", "ab(一)", "𠀀", "～", "NA"]
-_TEXTS = [None, "", "null", " a ", 'say "hi", twice', "a\r\nb", "a\rb", "a\n", "\\", '\\"', "#", "𠀀"]
+_NAMES = [
+    None, "", " ", "甲", " 甲", "甲 乙", "甲\N{IDEOGRAPHIC SPACE}乙", "Ａｂ（一）", "ab(一)", "𠀀", "～", "NA"
+]
+_TEXTS = [
+    None, "", "null", " a ", 'say "hi", twice', "a\r\nb", "a\rb", "a\n", "\\", '\\"', "#", "𠀀"
+]
 _AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1.0, 5.0, 5.0, 100.0, 100.5, 2.0**40]
 _PULLS = [
     datetime(2019, 1, 1, 15, 59, 59),
@@ -89,7 +93,9 @@ def _draw(rng: random.Random, **choices: list) -> dict:
 
 
 def _day(rng: random.Random) -> str | None:
-    ordinary = date(2022, 8, 1) + timedelta(days=rng.choice([0, 1, 2, 29, 30, 45, 90, 91, 180, 225]))
+    ordinary = date(2022, 8, 1) + timedelta(
+        days=rng.choice([0, 1, 2, 29, 30, 45, 90, 91, 180, 225])
+    )
     return rng.choice([rng.choice(BAD_DAYS), rng.choice(_EDGE_DAYS), *[f"{ordinary:%Y%m%d}"] * 4])
 
 
@@ -113,7 +119,9 @@ def _companies(rng: random.Random) -> Iterator[dict]:
     for _ in range(150):
         yield {
             **_draw(rng, ts_code=_CODES, exchange=["SSE", "SZSE", "BSE", "BSE", "sse", None]),
-            **_draw(rng, reg_capital=[math.nan, math.nan, None, math.inf, 1e-7], employees=[7, 7, None]),
+            **_draw(
+                rng, reg_capital=[math.nan, math.nan, None, math.inf, 1e-7], employees=[7, 7, None]
+            ),
             **_draw(rng, chairman=["甲"] * 30 + _TEXTS, business_scope=["采矿"] * 30 + _TEXTS),
             "pulled_at": rng.choice(_PULLS),
         }
@@ -141,7 +149,9 @@ def _unlocks(rng: random.Random) -> Iterator[dict]:
 
     for _ in range(3500):
         yield from versions(rng.choice([1, 2, 3]))
-    yield from versions(6200, ts_code="1.SH", holder_name="甲", share_type=None, float_date="20220915")
+    yield from versions(
+        6200, ts_code="1.SH", holder_name="甲", share_type=None, float_date="20220915"
+    )
     # A week with exactly the split threshold, some of whose rows are published late.
     for day in range(18, 23):
         for _ in range(100):
@@ -191,7 +201,9 @@ def _files(rng: random.Random) -> Iterator[dict]:
                 text = _csv_file(rng, keyless if folder_id % 3 == 1 else headers)
                 contents[path] = rng.choice([text] * 8 + ["", "\n"])
         for path, content in contents.items():
-            yield {"folder_id": folder_id, "path": path, "content": content, "modified_at": _PULLS[0]}
+            yield {
+                "folder_id": folder_id, "path": path, "content": content, "modified_at": _PULLS[0]
+            }
 
 
 def _requests(rng: random.Random) -> Iterator[dict]:
@@ -200,7 +212,9 @@ def _requests(rng: random.Random) -> Iterator[dict]:
     for _ in range(150):
         yield {
             **_draw(rng, store_id=[1, 1, 2, 3, 99], dataset=_DATASETS * 6 + [None, "SHARE_FLOAT"]),
-            **_draw(rng, start_date=starts, end_date=ends, years=[None, 0, 1, 4, -1, 3000, -(2**31)]),
+            **_draw(
+                rng, start_date=starts, end_date=ends, years=[None, 0, 1, 4, -1, 3000, -(2**31)]
+            ),
             **_draw(rng, grain=[None, None, None, "day", "week", "month", "Day", ""]),
             **_draw(rng, resume=[None, True, False], force=[None, False, False, True]),
             "submitted_at": datetime(2022, 10, rng.randint(1, 20), rng.choice([15, 16])),
@@ -209,10 +223,14 @@ def _requests(rng: random.Random) -> Iterator[dict]:
 
 def _entries(rng: random.Random) -> Iterator[dict]:
     for _ in range(400):
-        start = date(2022, 8, 1) + timedelta(days=rng.choice([7 * rng.randrange(12), rng.randrange(400)]))
+        start = date(2022, 8, 1) + timedelta(
+            days=rng.choice([7 * rng.randrange(12), rng.randrange(400)])
+        )
         yield {
             **_draw(rng, store_id=[1, 1, 1, 2, 3, 4, 5], dataset=[*_DATASETS, "other"]),
-            **_draw(rng, run_seq=[1, 2, 3, 5, 8], run_at=[datetime(2023, 1, 1), datetime(2024, 1, 1)]),
+            **_draw(
+                rng, run_seq=[1, 2, 3, 5, 8], run_at=[datetime(2023, 1, 1), datetime(2024, 1, 1)]
+            ),
             **_draw(rng, status=["loaded"] * 5 + ["skipped", "split", "failed", "LOADED"]),
             **_draw(rng, rows_fetched=[None, -1, 0, 10, 100, 100, 6000], rows_written=[None, 0, 9]),
             "window_start": start,
@@ -224,7 +242,9 @@ def _calls(rng: random.Random) -> Iterator[dict]:
     # The first burst falls into an hour that New York skips, the second spans two months.
     bursts = [datetime(2023, 3, 12, 2, 59), datetime(2023, 4, 30, 23, 59)]
     for call_id in range(1200):
-        delay = timedelta(milliseconds=100 * rng.randrange(1300), microseconds=rng.choice([0, 0, -1]))
+        delay = timedelta(
+            milliseconds=100 * rng.randrange(1300), microseconds=rng.choice([0, 0, -1])
+        )
         line = {
             **_draw(rng, store_id=[1] * 8 + [2, 3], attempt=[0, 1, 2, 5, 6, 7]),
             **_draw(rng, latency_ms=[None, 5, 900], error=[None, "", "timeout"]),

@@ -57,7 +57,9 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_every_unlock_lands_unchanged_in_exactly_one_table(spark, awkward_dir, tmp_path):
     validate_unlocks(spark, awkward_dir, str(tmp_path))
-    clean, quarantine = (Table(spark, str(tmp_path / name)).read() for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        Table(spark, str(tmp_path / name)).read() for name in ("clean", "quarantine")
+    )
     written = clean.unionByName(quarantine.drop("faults"))
     source = read_table(spark, awkward_dir, "share_float")
     assert not clean.isEmpty()

@@ -73,7 +73,8 @@ def test_very_long_fields_and_files_are_read_whole(spark):
 def test_malformed_records_are_numbered_and_quarantined(spark):
     content = '\N{BYTE ORDER MARK}name,title\r\n\r\nNA\r\na,b,c\r\n"x\ny",\r\nz,"open\r\nrest'
     records = read_records(_files(spark, [(1, "f", content)]), OFFICERS)
-    assert tuples(records.sound, "record_no", "name", "title") == [(1, "NA", None), (3, "x\ny", None)]
+    sound = tuples(records.sound, "record_no", "name", "title")
+    assert sound == [(1, "NA", None), (3, "x\ny", None)]
     assert tuples(records.malformed, "record_no", "fault", "record") == [
         (2, "too_many_fields", "a,b,c"),
         (4, "unclosed_quote", 'z,"open\r\nrest'),

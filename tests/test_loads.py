@@ -22,6 +22,7 @@ from windrow import (
     load_snapshot,
 )
 from windrow.functions.windows import BOUNDS
+from windrow.loads.consolidate import consolidated_rows
 from windrow.plans.manifest import high_water_marks
 from windrow.sources.tables import SCHEMAS
 from windrow.storage.files import FORMATS
@@ -109,7 +110,9 @@ def test_the_mark_follows_the_last_write_and_ignores_skips(spark, store):
 def test_the_later_window_wins_even_if_it_was_fetched_first(spark, tmp_path, file_format):
     store = Store(spark, str(tmp_path), file_format)
     load_events(store, readings(spark, ("001", 4, "first")), READINGS, january(3, 9))
-    load_events(store, readings(spark, ("001", 4, "second"), ("B", 1, "NA")), READINGS, january(1, 7))
+    load_events(
+        store, readings(spark, ("001", 4, "second"), ("B", 1, "NA")), READINGS, january(1, 7)
+    )
     for _ in range(2):
         assert consolidate(store, READINGS) == 2
         curated = store.curated_events(READINGS)
@@ -125,6 +128,31 @@ def test_a_stale_week_beats_only_the_first_day_of_its_forced_split(spark, store)
     assert tuples(curated, "on_date", "value") == [("20240101", "old"), ("20240102", "new")]
 
 
+@pytest.mark.parametrize(
+    ("dataset", "second_span", "keeps_files"),
+    [
+        (READINGS, january(8, 14), True),
+        (READINGS, january(2, 14), False),
+        (READINGS, january(1, 14), False),
+        (replace(READINGS, key=("code",)), january(8, 14), False),
+    ],
+    ids=["later days", "overlap", "rewritten window", "no date in the key"],
+)
+def test_consolidating_after_every_run_equals_one_rebuild(
+    spark, store, dataset, second_span, keeps_files
+):
+    load_events(store, readings(spark, ("A", 3, "old")), dataset, january(1, 7))
+    consolidate(store, dataset)
+    first_files = store.curated(dataset).version().folders
+
+    source = readings(spark, ("A", 3, "new"), ("A", 9, "new"), ("", 9, "x"), (None, 9, "y"))
+    load_events(store, source, dataset, second_span, force=True)
+    rebuilt = tuples(consolidated_rows(store.raw_windows(dataset), dataset))
+    assert consolidate(store, dataset) == len(rebuilt)
+    assert tuples(store.curated_events(dataset)) == rebuilt
+    assert (first_files < store.curated(dataset).version().folders) == keeps_files
+
+
 def test_an_emptied_raw_zone_leaves_the_curated_table_alone(spark, store):
     assert consolidate(store, READINGS) == 0
     assert store.raw_windows(READINGS).isEmpty() and not store.curated(READINGS).exists()

@@ -67,7 +67,9 @@ def test_the_forecast_beats_the_mean_rate_and_reports_both_errors(spark, sample_
 def test_held_out_outcomes_do_not_move_the_forecast(spark, awkward_dir, tmp_path):
     training, held_out = _answered(awkward_dir)
     altered = [{**entry, "rows_fetched": 10**6, "status": "split"} for entry in held_out.values()]
-    pq.write_table(arrow_table(MANIFEST_SCHEMA, training + altered), tmp_path / "load_manifest.parquet")
+    pq.write_table(
+        arrow_table(MANIFEST_SCHEMA, training + altered), tmp_path / "load_manifest.parquet"
+    )
     before, after = (
         dict(tuples(window_volume_forecast(spark, folder), "entry_id", "predicted_rows"))
         for folder in (awkward_dir, str(tmp_path))
@@ -114,6 +116,7 @@ def test_the_classifier_beats_the_commonest_label_and_reports_both(spark, sample
 
 
 _PROFILES = "ts_code string, subset string, industry string, description string"
+_ANSWER = ("predicted_industry", "confidence")
 
 
 def test_only_train_rows_are_learnt_from_and_texts_are_read_to_their_end(spark):
@@ -130,7 +133,7 @@ def test_only_train_rows_are_learnt_from_and_texts_are_read_to_their_end(spark):
 def test_one_label_is_always_the_answer_and_none_gives_null(spark):
     profiles = [("1", "unlabelled", None, ""), ("2", "train", "矿", "")]
     answers = [
-        set(tuples(industry.classify(frame(spark, _PROFILES, known)), "predicted_industry", "confidence"))
+        set(tuples(industry.classify(frame(spark, _PROFILES, known)), *_ANSWER))
         for known in (profiles[:1], profiles)
     ]
     assert answers == [{(None, None)}, {("矿", 1.0)}]

@@ -48,7 +48,9 @@ def test_without_any_key_column_only_identical_rows_go(spark):
 
 
 def test_parts_are_matched_by_column_name(spark):
-    parts = [frame(spark, "k int, v int", [(1, 2)]), frame(spark, "v int, k int, x int", [(4, 3, 5)])]
+    parts = [
+        frame(spark, "k int, v int", [(1, 2)]), frame(spark, "v int, k int, x int", [(4, 3, 5)])
+    ]
     assert tuples(union_by_name(parts)) == [(1, 2, None), (3, 4, 5)]
 
 
@@ -92,7 +94,9 @@ def test_a_sliced_scan_equals_a_sequential_one(spark, skewed, slice_size):
 def test_nested_overlapping_and_adjacent_stretches_merge(spark):
     stretches = [(1, 10), (2, 3), (5, 6), (11, 11), (13, 14), (13, 20)]
     rows = frame(spark, "g int, a date, b date", [(0, jan(a), jan(b)) for a, b in stretches])
-    assert tuples(merge_spans(rows, ["g"], "a", "b")) == [(0, jan(1), jan(11)), (0, jan(13), jan(20))]
+    assert tuples(merge_spans(rows, ["g"], "a", "b")) == [
+        (0, jan(1), jan(11)), (0, jan(13), jan(20))
+    ]
 
 
 def test_block_masks_hold_each_day_once_also_before_1970(spark):
@@ -104,8 +108,12 @@ def test_block_masks_hold_each_day_once_also_before_1970(spark):
 
 
 def test_a_fact_gets_the_version_of_its_day(spark):
-    facts = [(1, "A", jan(1)), (2, "A", jan(5)), (3, "A", jan(9)), (4, None, jan(9)), (5, "B", jan(9))]
-    versions = [("A", jan(5), 1, "x"), ("A", jan(5), 2, "y"), ("A", jan(8), 0, None), (None, jan(1), 3, "z")]
+    facts = [
+        (1, "A", jan(1)), (2, "A", jan(5)), (3, "A", jan(9)), (4, None, jan(9)), (5, "B", jan(9))
+    ]
+    versions = [
+        ("A", jan(5), 1, "x"), ("A", jan(5), 2, "y"), ("A", jan(8), 0, None), (None, jan(1), 3, "z")
+    ]
     joined = asof_join(
         frame(spark, "n int, key string, day date", facts),
         frame(spark, "key string, since date, rank int, value string", versions),

@@ -130,7 +130,8 @@ def test_a_failed_day_stops_the_mark_inside_its_week(service, source, store):
     with pytest.raises(SourceError):
         load_events(store, source, SMALL_UNLOCKS, january(1, 14))
     assert store.state(UNLOCKS).last_end_date == jan(6)
-    assert tuples(store.entries(UNLOCKS).groupBy("status").count()) == [("failed", 1), ("loaded", 6)]
+    statuses = store.entries(UNLOCKS).groupBy("status").count()
+    assert tuples(statuses) == [("failed", 1), ("loaded", 6)]
 
 
 def test_a_restarted_scan_repeats_no_answered_request(spark, service, tmp_path):
@@ -166,7 +167,8 @@ def test_a_backfill_passes_status_exchanges_and_fields_to_the_service(service, s
     )
     summaries = backfill(store, source, options)
 
-    assert [(s.dataset, s.row_count) for s in summaries] == [("stock_basic", 0), ("stock_company", 2)]
+    loaded = [(summary.dataset, summary.row_count) for summary in summaries]
+    assert loaded == [("stock_basic", 0), ("stock_company", 2)]
     assert service.calls()[0]["list_status"] == "D"
     assert service.calls()[1]["fields"] == "ts_code,city,employees,email"
     curated = tuples(store.curated(COMPANIES).read(), "ts_code", "city", "employees", "email")

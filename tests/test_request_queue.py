@@ -9,10 +9,10 @@ import pytest
 
 from tests.helpers import frame, jan, january, records_of, run_sql, sort_rows, tuples
 from windrow import OFFICERS, UNLOCKS, Store, TableSource, load_events
+from windrow.audits.sql import HIGH_WATER_MARK_SQL
 from windrow.loads.jobs import run_request_queue
 from windrow.loads.queue import SharedStores, run_queue
 from windrow.plans.sql import RESOLVE_RANGES_SQL
-from windrow.audits.sql import HIGH_WATER_MARK_SQL
 from windrow.sources.tables import SCHEMAS
 from windrow.storage.table import Table
 
@@ -59,7 +59,8 @@ def _brute_force(data_dir):
                 count.update(window_count=1)
                 continue
             size = {day: sizes.get((dataset.name, f"{day:%Y%m%d}"), (0, 0)) for day in window}
-            splits = dataset is UNLOCKS and len(window) > 1 and sum(n for n, _ in size.values()) >= 5500
+            is_full = sum(rows for rows, _ in size.values()) >= 5500
+            splits = is_full and dataset is UNLOCKS and len(window) > 1
             count.update(split_count=int(splits))
             for part in [[day] for day in window] if splits else [window]:
                 count.update(window_count=1)
@@ -106,7 +107,9 @@ def _requests(spark, *queued):
 
 
 def test_a_shared_store_holds_what_a_store_of_its_own_would(spark, tmp_path):
-    first_pass = [(1, january(1, 10), {}), (1, january(1, 20), {"resume": True}), (2, january(2, 2), {})]
+    first_pass = [
+        (1, january(1, 10), {}), (1, january(1, 20), {"resume": True}), (2, january(2, 2), {})
+    ]
     second_pass = [(1, january(1, 7), {"force": True})]
     shared = SharedStores(spark, str(tmp_path / "shared"))
     own = Store(spark, str(tmp_path / "own"), "parquet")
@@ -121,11 +124,14 @@ def test_a_shared_store_holds_what_a_store_of_its_own_would(spark, tmp_path):
     assert tuples(shared.raw_windows(1, UNLOCKS)) == tuples(own.raw_windows(UNLOCKS))
     compared = own.entries(UNLOCKS).drop("entry_id", "store_id", "run_at")
     assert tuples(shared.entries().where("store_id = 1"), *compared.columns) == tuples(compared)
-    assert tuples(shared.raw_windows(2, UNLOCKS), "float_date", "float_share") == [("20240102", 1.0)]
+    other_store = shared.raw_windows(2, UNLOCKS)
+    assert tuples(other_store, "float_date", "float_share") == [("20240102", 1.0)]
     assert tuples(shared.state.read(), "store_id", "last_end_date") == [(1, jan(7)), (2, jan(2))]
 
 
-def test_a_pass_that_stops_before_its_report_is_repeated_without_doubling(spark, tmp_path, monkeypatch):
+def test_a_pass_that_stops_before_its_report_is_repeated_without_doubling(
+    spark, tmp_path, monkeypatch
+):
     publish = Table.publish
 
     def stop_before_report(table, *arguments, **keywords):

@@ -21,16 +21,15 @@ from windrow.storage.files import FORMATS, create_text
 from windrow.storage.table import Table
 
 
-def _live_folders(table):
-    return {folder for part in table.version().parts for folder in part.folders}
-
-
 def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
     rng = random.Random(2)
     pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "null", "001", "股", "𠀀"]
-    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(2000)] + ["长" * 200_000]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(2000)]
+    texts.append("长" * 200_000)
     rows = sorted((text, str(n), text) for n, text in enumerate(texts))
-    table = Table(spark, str(tmp_path), "csv").write(frame(spark, "a string, n string, b string", rows))
+    table = Table(spark, str(tmp_path), "csv").write(
+        frame(spark, "a string, n string, b string", rows)
+    )
     assert tuples(table.read()) == rows
 
     csv.field_size_limit(1_000_000)
@@ -62,7 +61,9 @@ def test_partitions_are_replaced_even_by_nothing(spark, tmp_path, file_format):
 
 def test_writes_may_differ_in_format_and_columns(spark, tmp_path):
     Table(spark, str(tmp_path), "csv").write(frame(spark, "k string, v string", [("001", "a")]))
-    Table(spark, str(tmp_path), "csv").write(frame(spark, "v string, k string", [("b", "2")]), "append")
+    Table(spark, str(tmp_path), "csv").write(
+        frame(spark, "v string, k string", [("b", "2")]), "append"
+    )
     table = Table(spark, str(tmp_path)).write(frame(spark, "k string, x int", [("3", 7)]), "append")
     assert tuples(table.read()) == [("001", "a", None), ("2", "b", None), ("3", None, 7)]
 
@@ -82,7 +83,7 @@ def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, tmp_path):
         assert table.version().number == number
     table.compact()
     assert tuples(table.read()) == [(number,) for number in range(1, 6)]
-    assert (len(_live_folders(table)), table.version().notes) == (1, {"n": 5})
+    assert (len(table.version().folders), table.version().notes) == (1, {"n": 5})
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
@@ -124,18 +125,20 @@ def _unlocks(spark, *rows):
 @pytest.fixture
 def curated(spark, tmp_path):
     table = monthly_table(spark, str(tmp_path))
-    rows = _unlocks(spark, (7, "A", "20240105", 1.0), (8, "B", "20240105", 1.0), (9, "A", "20240205", 1.0))
+    rows = _unlocks(
+        spark, (7, "A", "20240105", 1.0), (8, "B", "20240105", 1.0), (9, "A", "20240205", 1.0)
+    )
     merge_batch(table, rows, UNLOCKS)
     return table
 
 
 def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, curated):
-    february = {folder for folder in _live_folders(curated) if folder.endswith("202402")}
+    february = {folder for folder in curated.version().folders if folder.endswith("202402")}
     batch = _unlocks(spark, (1, "A", "20240105", 2.0), (2, "C", "never", 1.0))
     merge_batch(curated, batch, UNLOCKS)
     actions = tuples(read_with_actions(curated), "row_seq", "action")
     assert actions == [(1, "updated"), (2, "inserted"), (8, "kept"), (9, "kept")]
-    assert february and february < _live_folders(curated)
+    assert february and february < curated.version().folders
 
     once = tuples(curated.read(), *UNLOCKS.stored_columns)
     merge_batch(curated, batch, UNLOCKS)

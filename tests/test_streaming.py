@@ -43,7 +43,9 @@ def _arrivals(awkward_dir, name, landing):
 
 
 @pytest.mark.parametrize("name", _STREAMED_TABLE)
-def test_restarts_and_a_stop_in_mid_batch_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_restarts_and_a_stop_in_mid_batch_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     take = Sink.take
 
     def take_and_stop(sink, batch, notes):

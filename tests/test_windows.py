@@ -55,7 +55,9 @@ def test_planned_windows_tile_any_range_and_agree_with_placement(spark):
             expected.append((number, window[0], window[-1]))
 
     grid = Grid(F.col("grain"), F.col("first"), F.col("last"))
-    planned = explode_windows(frame(spark, "n int, grain string, first date, last date", cases), grid)
+    planned = explode_windows(
+        frame(spark, "n int, grain string, first date, last date", cases), grid
+    )
     assert tuples(planned, "n", *BOUNDS) == expected
     for bound in BOUNDS:
         assert planned.where(grid.index_of(bound) != F.col("window_no") - 1).isEmpty()

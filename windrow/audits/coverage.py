@@ -21,7 +21,9 @@ def find_gaps(manifest: DataFrame) -> DataFrame:
     starts beyond the reach of all earlier ones.
     """
     earlier = (
-        Window.partitionBy(*TARGET).orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*TARGET)
+        .orderBy("window_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def last_end(status: str) -> Column:
@@ -61,8 +63,8 @@ def find_overlaps(manifest: DataFrame) -> DataFrame:
     neighbours = explode_blocks(losers, "loser_start", "loser_end").join(
         winners.withColumn("block", block_of("winner_start")), [*TARGET, "block"]
     )
-    start, rival_start = F.col("winner_start"), F.col("loser_start")
-    wins = (start > rival_start) | ((start == rival_start) & (F.col("winner_end") > F.col("loser_end")))
+    start = F.col("winner_start")
+    wins = F.array(start, "winner_end") > F.array("loser_start", "loser_end")
     return neighbours.where(wins & (start <= F.col("loser_end"))).select(
         *TARGET,
         "loser_start",
@@ -77,8 +79,8 @@ def find_overlaps(manifest: DataFrame) -> DataFrame:
 def failure_backlog(manifest: DataFrame) -> DataFrame:
     """Every window that failed, with the ``open_days`` that no later run has loaded.
 
-    Days are bits in blocks. Loaded windows are reduced to one row per distinct bit pattern, of which
-    a block has at most 528, before they meet the failed ones.
+    Days are bits in blocks. Loaded windows are reduced to one row per distinct bit pattern, of
+    which a block has at most 528, before they meet the failed ones.
     """
     entries = manifest.where(is_forward())
     failed = (
@@ -91,7 +93,8 @@ def failure_backlog(manifest: DataFrame) -> DataFrame:
         .groupBy(*TARGET, "block", F.col("mask").alias("loaded_mask"))
         .agg(F.max("run_seq").alias("run_seq"))
     )
-    loaded_later = F.when(F.col("run_seq") > F.col("last_run_seq"), F.col("loaded_mask")).otherwise(0)
+    is_later = F.col("run_seq") > F.col("last_run_seq")
+    loaded_later = F.when(is_later, F.col("loaded_mask")).otherwise(0)
     blocks = (
         explode_blocks(failed, *BOUNDS)
         .join(loads, [*TARGET, "block"], "left")

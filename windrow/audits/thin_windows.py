@@ -1,4 +1,4 @@
-"""Windows that were stored with far too few rows. Reruns skip them, so nothing else repairs them."""
+"""Windows that were stored with far too few rows, and that reruns would skip for good."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ def find_thin_windows(manifest: DataFrame, share_of_median: float = 0.1) -> Data
 
     The median is exact. Spark aggregates it as a count per distinct rate, also before the shuffle.
     """
-    latest = keep_last(manifest.where(has_status(LOADED)), [*TARGET, *BOUNDS], ["run_seq", "entry_id"])
+    latest = keep_last(
+        manifest.where(has_status(LOADED)), [*TARGET, *BOUNDS], ["run_seq", "entry_id"]
+    )
     rates = latest.where(F.isnotnull("rows_fetched") & is_forward()).select(
         "entry_id",
         *TARGET,

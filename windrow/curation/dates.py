@@ -22,7 +22,9 @@ def parse_date_columns(rows: DataFrame, columns: Sequence[str], strict: bool = F
         values = F.to_json(F.struct(*columns))
         complaint = F.format_string("unreadable date in %s: %s", bad_columns, values)
         rows = rows.where(F.assert_true(bad_columns.isNull(), complaint).isNull())
-    return rows.withColumns({**{name: parse_day(name) for name in columns}, "bad_columns": bad_columns})
+    return rows.withColumns(
+        {**{name: parse_day(name) for name in columns}, "bad_columns": bad_columns}
+    )
 
 
 def format_date_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

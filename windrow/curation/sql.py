@@ -37,7 +37,9 @@ FROM (
 """
 
 _DATES = ("ann_date", "begin_date", "end_date")
-_FAULTS = ", ".join(f"if(m.{c} <> '' AND {valid_day(f'm.{c}')} ISNULL, '{c}', NULL)" for c in _DATES)
+_FAULTS = ", ".join(
+    f"if(m.{c} <> '' AND {valid_day(f'm.{c}')} ISNULL, '{c}', NULL)" for c in _DATES
+)
 
 NORMALIZE_DATES_SQL = f"""
 SELECT row_seq, {", ".join(f"{valid_day(column)} AS {column}" for column in _DATES)},

@@ -1,8 +1,8 @@
 """The files of output folders, and what their paths say.
 
-A folder holds ``raw/DATASET/DATASET_START_END.csv`` per window, ``raw/DATASET/DATASET_DATE.csv`` per
-snapshot, ``state/DATASET.json``, and strays. All jobs of this package take the files of any number
-of folders as one table: ``file_id``, ``folder_id``, relative ``path`` and ``content``.
+A folder holds ``raw/DATASET/DATASET_START_END.csv`` per window, ``raw/DATASET/DATASET_DATE.csv``
+per snapshot, ``state/DATASET.json``, and strays. All jobs of this package take the files of any
+number of folders as one table: ``file_id``, ``folder_id``, relative ``path`` and ``content``.
 """
 
 from __future__ import annotations
@@ -67,7 +67,11 @@ def raw_files(files: DataFrame, datasets: Iterable[Dataset]) -> DataFrame:
         .withColumn("dataset", F.regexp_extract(path, layout, 1))
         .withColumn("stem", F.regexp_extract(path, layout, 2))
         .withColumns(
-            {"kind": kind, "first_date": F.when(is_dated, first), "last_date": F.when(is_dated, last)}
+            {
+                "kind": kind,
+                "first_date": F.when(is_dated, first),
+                "last_date": F.when(is_dated, last),
+            }
         )
     )
 
@@ -86,7 +90,10 @@ def inventory(files: DataFrame) -> DataFrame:
     # Paths in one zone differ only after the dataset's name, where the start date stands.
     start_date = F.substring("path", F.length("dataset") * 2 + len("raw//_") + 1, 8)
     numbered = scan_groups(
-        listed.select(*described, "size_bytes"), ["folder_id", "dataset"], "path", slice_by=start_date
+        listed.select(*described, "size_bytes"),
+        ["folder_id", "dataset"],
+        "path",
+        slice_by=start_date,
     )
     return numbered.select(*described, F.col("running").alias("read_order"), "size_bytes")
 

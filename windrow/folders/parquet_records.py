@@ -1,8 +1,8 @@
 """Read raw Parquet files whose column types were guessed file by file.
 
-A column that was empty in one response has no type there, and whole numbers are integers in one file
-and doubles in the next. Spark's Parquet reader refuses such a mix, so each file, which holds a single
-response, is cast to the declared types on its own.
+A column that was empty in one response has no type there, and whole numbers are integers in one
+file and doubles in the next. Spark's Parquet reader refuses such a mix, so each file, which holds a
+single response, is cast to the declared types on its own.
 """
 
 from __future__ import annotations

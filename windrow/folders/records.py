@@ -39,7 +39,7 @@ def header_names(records: Column) -> Column:
 
 
 def read_records(files: DataFrame, *datasets: Dataset) -> Records:
-    """Parse the ``content`` of each file. This needs no shuffle, and a task holds one file at once."""
+    """Parse the ``content`` of each file where it lies, without a shuffle."""
     types = {name: d.type_of(name) for d in datasets for name in d.columns if name not in d.order}
     if format_of(files) == "parquet":
         return Records(*decode_files(files, types))

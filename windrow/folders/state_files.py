@@ -27,7 +27,7 @@ def check_state_files(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", r"state/(.*)\.json", 1).alias("dataset"),
         evaluated_once(_whole_json(F.col("content"))).alias("state"),
     )
-    mark_text = F.try_variant_get("state", f"$.{_MARK}", "string")
+    mark_text = _member(_MARK, "string")
     sound = (
         F.schema_of_variant("state").startswith("OBJECT")
         & _is_absent_or(_MARK, "VOID", "STRING")
@@ -42,7 +42,7 @@ def check_state_files(files: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(sound, parse_day(mark_text)).alias(_MARK),
         *[
-            F.when(sound, F.zeroifnull(F.try_variant_get("state", f"$.{member}", "bigint"))).alias(name)
+            F.when(sound, F.zeroifnull(_member(member, "bigint"))).alias(name)
             for member, name in _COUNTERS.items()
         ],
     )
@@ -64,6 +64,10 @@ def _whole_json(text: Column) -> Column:
     return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
+def _member(name: str, sql_type: str) -> Column:
+    return F.try_variant_get("state", f"$.{name}", sql_type)
+
+
 def _is_absent_or(member: str, *json_types: str) -> Column:
-    value = F.try_variant_get("state", f"$.{member}", "variant")
+    value = _member(member, "variant")
     return value.isNull() | F.schema_of_variant(value).isin(*json_types)

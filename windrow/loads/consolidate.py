@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS
 from windrow.operators.dedup import available_key, keep_last
+from windrow.plans.volumes import day_text
 from windrow.storage.store import Store
+from windrow.storage.table import Notes
 
 
 def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
@@ -22,13 +24,45 @@ def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
 
 
 def consolidate(store: Store, dataset: EventDataset) -> int:
-    """Rebuild the curated table from the whole raw zone, and return its number of rows.
+    """Make the curated table the consolidation of the whole raw zone, and return its size.
+
+    The table is rebuilt and replaced whole, with one shortcut to the same result: if the raw zone
+    has only gained later days, as after a resumed run, just those are consolidated and added. So a
+    scheduled run costs what it loaded, not what all history would.
 
     A raw zone that is missing or has no rows leaves the curated table untouched, and gives 0.
     """
-    if not any(part.folders for part in store.raw(dataset).version().parts):
+    raw = store.raw(dataset).version()
+    if not raw.folders:
         return 0
+    curated = store.curated(dataset)
+    before = curated.version().notes
+    rules = [store.file_format, dataset.date_column, [*dataset.key], [*dataset.order]]
+    later = _later_windows(store, dataset, before) if before.get("rules") == rules else None
+    if later == []:
+        return before["rows"]
+
+    rows = consolidated_rows(store.raw_windows(dataset, later), dataset)
     written = Observation()
-    rows = consolidated_rows(store.raw_windows(dataset), dataset)
-    store.curated(dataset).write(rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+    measures = [F.count("*").alias("rows"), F.max(_key_day(rows, dataset)).alias("last_day")]
+    staged = curated.stage(rows.observe(written, *measures))
+    size = written.get["rows"] + (before["rows"] if later else 0)
+    notes = {**written.get, "rows": size, "rules": rules, "raw_version": raw.number}
+    curated.publish(staged, "append" if later else "replace", notes)
+    return size
+
+
+def _later_windows(store: Store, dataset: EventDataset, before: Notes) -> list[str] | None:
+    """The windows added since the last consolidation, if none of their keys can be curated yet."""
+    added = store.raw(dataset).partitions_added_since(before["raw_version"])
+    if not added:
+        return added
+    rows = store.raw_windows(dataset, added)
+    is_later = _key_day(rows, dataset) > F.lit(before["last_day"])
+    return added if rows.where(~is_later.eqNullSafe(True)).count() == 0 else None
+
+
+def _key_day(rows: DataFrame, dataset: EventDataset) -> Column:
+    """A row's event date if that is part of its key, so that other dates mean other keys."""
+    in_key = dataset.date_column in dataset.key and dataset.date_column in rows.columns
+    return day_text(dataset) if in_key else F.lit(None).cast("string")

@@ -1,8 +1,8 @@
 """Ready-made loads of the tables in a data folder.
 
 Each job loads into a store at ``output_dir``, by default a new scratch folder, and returns what it
-reads back from there. Jobs that promise unchanged values store Parquet, because CSV can't tell empty
-text from null.
+reads back from there. Jobs that promise unchanged values store Parquet, because CSV can't tell
+empty text from null.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def backfill_all(
     options: BackfillOptions = _SIX_YEAR_BACKFILL,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Load both dimensions and six years of both event tables, consolidate, and report the totals."""
+    """Load both dimensions and six years of both event tables, consolidate, and report the run."""
     store = _store(spark, output_dir, file_format)
     sources = {d.name: _source(spark, data_dir, d) for d in options.chosen_datasets()}
     return summary_table(spark, backfill(store, sources, options)).select(
@@ -101,7 +101,7 @@ def company_snapshot_load(
     output_dir: str | None = None,
     exchanges: Sequence[str] = COMPANIES.shards,
 ) -> DataFrame:
-    """Publish the latest pull's company profiles. A company on two exchanges takes the later one."""
+    """Publish the latest pull's company profiles. Of two exchanges, the later requested wins."""
     store = _store(spark, output_dir)
     options = BackfillOptions([COMPANIES.name], exchanges=exchanges)
     backfill(store, _source(spark, data_dir, COMPANIES), options)

@@ -110,7 +110,9 @@ def run_queue(
 
     distinct = windows.where(~has_status(SKIPPED)).select("dataset", *BOUNDS, "status").distinct()
     fetched = materialize(distinct, "fetched-windows")
-    stored = {d.name: _store_days(stores, d, tables[d.name], fetched, pass_no) for d in EVENT_PRESETS}
+    stored = {
+        d.name: _store_days(stores, d, tables[d.name], fetched, pass_no) for d in EVENT_PRESETS
+    }
     sizes = count_windows(fetched, source_counts).withColumnRenamed("row_count", "rows_fetched")
     sizes = count_windows(sizes, _counts_by_dataset(stored))
     sizes = materialize(sizes.withColumnRenamed("row_count", "rows_written"), "window-sizes")

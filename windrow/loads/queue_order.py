@@ -40,7 +40,8 @@ def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame
         history: The manifest so far.
         counts: The source's ``row_count`` per ``dataset`` and ``day``.
     """
-    first, last = F.unix_date("window_start").alias("first"), F.unix_date("window_end").alias("last")
+    first = F.unix_date("window_start").alias("first")
+    last = F.unix_date("window_end").alias("last")
     lines = union_by_name(
         [
             history.groupBy(*TARGET).agg(F.max("run_seq").alias("run_seq")),
@@ -68,7 +69,9 @@ def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in batch.to_pylist())
         queues = itertools.groupby(lines, lambda line: (line["store_id"], line["dataset"]))
-        runs = (run for (_, name), queue in queues for run in _follow(queue, volumes.value.get(name)))
+        runs = (
+            run for (_, name), queue in queues for run in _follow(queue, volumes.value.get(name))
+        )
         while chunk := list(itertools.islice(runs, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

@@ -65,7 +65,8 @@ UNION ALL
 
 SECURITIES_SNAPSHOT_LOAD_SQL = f"""
 WITH runs AS (
-    SELECT *, {market_day("pulled_at")} AS run_date FROM stock_basic {last_per("pulled_at, ts_code")}
+    SELECT *, {market_day("pulled_at")} AS run_date
+    FROM stock_basic {last_per("pulled_at, ts_code")}
 )
 SELECT 'raw' AS zone, run_date, {SECURITY_FIELDS} FROM runs
 QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY run_date)
@@ -139,7 +140,8 @@ WITH planned AS (
     FROM (SELECT *, unnest(range(window_end - window_start + 1)) AS n FROM planned WHERE overflow)
 ), done AS (
     SELECT *,
-           NOT overflow AND run_seq = min(run_seq) OVER (PARTITION BY window_start, window_end) AS new,
+           NOT overflow
+               AND run_seq = min(run_seq) OVER (PARTITION BY window_start, window_end) AS new,
            (SELECT count(DISTINCT ({UNLOCK_KEY})) FROM {DATED_UNLOCKS}
             WHERE day BETWEEN window_start AND window_end) AS keys
     FROM wanted

@@ -29,7 +29,9 @@ def securities_history(
 
 def security_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one current record per security, from both dimensions and both event tables."""
-    master = securities.master_records(*_tables(spark, data_dir, SECURITIES, COMPANIES, OFFICERS, UNLOCKS))
+    master = securities.master_records(
+        *_tables(spark, data_dir, SECURITIES, COMPANIES, OFFICERS, UNLOCKS)
+    )
     return Table(spark, output_dir or scratch_folder(spark, "master")).write(master).read()
 
 

@@ -57,7 +57,9 @@ def tenures(announcements: DataFrame) -> DataFrame:
     )
 
 
-def unlocks_around_term_ends(announcements: DataFrame, feed: DataFrame, days: int = 90) -> DataFrame:
+def unlocks_around_term_ends(
+    announcements: DataFrame, feed: DataFrame, days: int = 90
+) -> DataFrame:
     """The term ends with unlocks of their company at most ``days`` away, and those unlocks' totals.
 
     End days and unlock days share one timeline per company, which range frames sum up, so term ends
@@ -95,7 +97,11 @@ def unlocks_of_officers(feed: DataFrame, announcements: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("span_start", "span_end")).alias("spans"))
     )
     held = salted_join(
-        dated_unlocks(feed), officers, ["ts_code", "holder_name"], spread_by=["row_seq"], counted_on=feed
+        dated_unlocks(feed),
+        officers,
+        ["ts_code", "holder_name"],
+        spread_by=["row_seq"],
+        counted_on=feed,
     )
     day = F.col("float_date")
     in_office = F.exists("spans", lambda span: day.between(span["span_start"], span["span_end"]))
@@ -111,7 +117,9 @@ def linked_companies(announcements: DataFrame) -> DataFrame:
     who serves very many companies adds as many edges, not their square.
     """
     seats = announcements.where(F.isnotnull("ts_code"))
-    seats = materialize(seats.select("ts_code", empty_as_null("name").alias("name")).distinct(), "seats")
+    seats = materialize(
+        seats.select("ts_code", empty_as_null("name").alias("name")).distinct(), "seats"
+    )
     hubs = seats.groupBy("name").agg(F.min("ts_code").alias("hub"))
     links = salted_join(seats, hubs, ["name"], spread_by=["ts_code"])
     components = connected_components(links.select("ts_code", "hub").toDF("left", "right"))

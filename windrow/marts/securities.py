@@ -23,7 +23,9 @@ def last_known(pulls: DataFrame, *columns: str) -> DataFrame:
 
 def snapshots(pulls: DataFrame, dataset: SnapshotDataset) -> DataFrame:
     """Per pull and non-null code, the row that a snapshot load would keep."""
-    requested = select_shards(pulls.where(F.isnotnull("ts_code")), dataset.shard_column, dataset.shards)
+    requested = select_shards(
+        pulls.where(F.isnotnull("ts_code")), dataset.shard_column, dataset.shards
+    )
     return keep_last(requested, ["ts_code", "pulled_at"], [SHARD_NO, *dataset.order]).drop(SHARD_NO)
 
 
@@ -51,7 +53,9 @@ def snapshot_changes(pulls: DataFrame, dataset: SnapshotDataset) -> DataFrame:
     vanishes = ~F.col("next_pull").eqNullSafe(F.col("seen_next"))
     changes = F.array(
         F.when(is_new, change("pulled_at", "added", F.lit(None))),
-        F.when(F.isnotnull("changed_fields"), change("pulled_at", "changed", F.col("changed_fields"))),
+        F.when(
+            F.isnotnull("changed_fields"), change("pulled_at", "changed", F.col("changed_fields"))
+        ),
         F.when(vanishes, change("next_pull", "removed", F.lit(None))),
     )
     return rows.select(F.inline(F.array_compact(changes)))
@@ -77,7 +81,7 @@ def versions(pulls: DataFrame, dataset: SnapshotDataset, tracked: Sequence[str])
 def master_records(
     securities: DataFrame, companies: DataFrame, announcements: DataFrame, unlocks: DataFrame
 ) -> DataFrame:
-    """One record per code in either dimension's latest pull, with its numbers of distinct events."""
+    """One record per code in either dimension's latest pull, with its distinct events counted."""
     basic = snapshots(_latest_pull(securities), SECURITIES).select(
         "ts_code", "name", "industry", "list_status", parse_day("list_date").alias("list_date")
     )
@@ -118,11 +122,14 @@ def _by_code() -> WindowSpec:
 
 
 def _in_sequence(pulls: DataFrame, dataset: SnapshotDataset) -> DataFrame:
-    """Snapshot rows with the neighbouring pulls, and whether the code ``continues`` from the last."""
+    """Snapshot rows with the neighbouring pulls; a code ``continues`` if the last pull had it."""
     in_time = Window.orderBy("pulled_at")
     one_per_pull = pulls.select("pulled_at").distinct()
     neighbours = one_per_pull.withColumns(
-        {"previous_pull": F.lag("pulled_at").over(in_time), "next_pull": F.lead("pulled_at").over(in_time)}
+        {
+            "previous_pull": F.lag("pulled_at").over(in_time),
+            "next_pull": F.lead("pulled_at").over(in_time),
+        }
     )
     rows = snapshots(pulls, dataset).join(materialize(neighbours, "pulls"), "pulled_at")
     continues = F.lag("next_pull").over(_by_code()).eqNullSafe(F.col("pulled_at"))

@@ -25,7 +25,8 @@ _COMPANY_SNAPSHOTS = f"""(
 
 def _pulls(table: str) -> str:
     return f"""(
-    SELECT pulled_at, row_number() OVER in_time AS pull_no, lead(pulled_at) OVER in_time AS next_pull
+    SELECT pulled_at, row_number() OVER in_time AS pull_no,
+           lead(pulled_at) OVER in_time AS next_pull
     FROM (SELECT DISTINCT pulled_at FROM {table}) WINDOW in_time AS (ORDER BY pulled_at)
 )"""
 
@@ -129,7 +130,8 @@ WITH holders AS (
 SELECT ts_code,
        (row_number() OVER (PARTITION BY ts_code ORDER BY shares DESC, holder_name))::INT
            AS holder_rank,
-       holder_name, shares, unlock_count, shares / sum(shares) OVER (PARTITION BY ts_code) AS fraction
+       holder_name, shares, unlock_count,
+       shares / sum(shares) OVER (PARTITION BY ts_code) AS fraction
 FROM holders QUALIFY holder_rank <= 10
 """
 

@@ -35,7 +35,7 @@ def daily_unlocks(feed: DataFrame) -> DataFrame:
 
 
 def with_details_of_the_day(feed: DataFrame, securities: DataFrame) -> DataFrame:
-    """Each unlock with its security's name, industry and status as last pulled by the unlock day."""
+    """Each unlock with its security's name, industry and status as last pulled by that day."""
     details = securities.select(
         "ts_code",
         market_date("pulled_at").alias("snapshot_date"),
@@ -60,13 +60,15 @@ def monthly_totals(feed: DataFrame, securities: DataFrame) -> DataFrame:
         .groupBy("ts_code", F.trunc("float_date", "month").alias("month_start"))
         .agg(F.count("*").alias("unlock_count"), positive_total("float_share").alias("shares"))
     )
-    industries = last_known(securities, "industry").withColumn("industry", empty_as_null("industry"))
-    level = F.when(F.grouping("month_start") == 1, "total").when(F.grouping("industry") == 1, "month")
+    industries = last_known(securities, "industry").withColumn(
+        "industry", empty_as_null("industry")
+    )
+    level = F.get(F.lit(["industry", "month", "total"]), F.bit_count(F.grouping_id()))
     return (
         per_security.join(industries, "ts_code", "left")
         .rollup("month_start", "industry")
         .agg(
-            level.otherwise("industry").alias("level"),
+            level.alias("level"),
             F.sum("unlock_count").alias("unlock_count"),
             F.count_distinct("ts_code").alias("security_count"),
             F.sum("shares").alias("shares"),

@@ -66,7 +66,9 @@ def classify(profiles: DataFrame) -> DataFrame:
     features = hasher.transform(profiles.withColumn("pairs", pairs))
 
     model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(features.where(is_train)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=indexer.labels)
+    namer = IndexToString(
+        inputCol="prediction", outputCol="predicted_industry", labels=indexer.labels
+    )
     confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
     named = namer.transform(model.transform(features))
     return named.select(*kept, "predicted_industry", confidence.alias("confidence"))

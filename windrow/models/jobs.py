@@ -32,7 +32,7 @@ def window_volume_forecast(
     output_dir: str | None = None,
     held_out_from: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
-    """Learn window sizes from earlier runs, predict later ones, and flag those to split up front."""
+    """Learn window sizes from earlier runs, predict later ones, and flag those to split at once."""
     answered = volume_forecast.answered_windows(read_table(spark, data_dir, "load_manifest"))
     is_held_out = F.col("run_at") >= utc_time(held_out_from)
     training = answered.where(~is_held_out)
@@ -55,7 +55,9 @@ def industry_from_profile(
         read_table(spark, data_dir, COMPANIES.name), read_table(spark, data_dir, SECURITIES.name)
     )
     predictions = industry.classify(materialize(profiles, "profiles"))
-    return _publish(predictions, output_dir or scratch_folder(spark, "industry"), industry.accuracies)
+    return _publish(
+        predictions, output_dir or scratch_folder(spark, "industry"), industry.accuracies
+    )
 
 
 def _publish(predictions: DataFrame, path: str, score: Callable[[DataFrame], Notes]) -> DataFrame:

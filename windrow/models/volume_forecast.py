@@ -1,9 +1,9 @@
 """Predict the rows of a window before it is fetched.
 
 The logarithm of a window's rows per day is modelled as its store's level, plus its dataset's effect
-of the month of the year, plus its dataset's yearly growth. Levels and effects are medians: they suit
-absolute error, and responses that were wrongly empty or cut at the cap hardly move them. The model
-is a pair of tables, fitted by aggregation, so it scales with the number of stores.
+of the month of the year, plus its dataset's yearly growth. Levels and effects are medians: they
+suit absolute error, and responses that were wrongly empty or cut at the cap hardly move them. The
+model is a pair of tables, fitted by aggregation, so it scales with the number of stores.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def answered_windows(manifest: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> VolumeModel:
-    """Learn from :func:`answered_windows`: rough levels, then season and growth, then levels again."""
+    """Learn from :func:`answered_windows`: rough levels, then season and growth, then levels."""
     log_rate = F.log((F.col("rows_fetched") + 1.0) / day_count(*BOUNDS))
     observed = _with_calendar(training).withColumn("log_rate", log_rate)
     rough = observed.groupBy(*TARGET).agg(
@@ -80,7 +80,9 @@ def fit(training: DataFrame) -> VolumeModel:
     slope = F.sum("sxy").over(twelve_months) / (F.sum("sxx").over(twelve_months) + 1)
     effects = months.withColumn("growth", _clamp(slope, _MAX_YEARLY_GROWTH))
     season = F.col("residual") - F.col("growth") * F.col("elapsed")
-    effects = materialize(effects.select("dataset", "month", "growth", season.alias("season")), "seasons")
+    effects = materialize(
+        effects.select("dataset", "month", "growth", season.alias("season")), "seasons"
+    )
 
     levels = (
         observed.join(effects, ["dataset", "month"])

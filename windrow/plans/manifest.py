@@ -1,8 +1,8 @@
 """What a load manifest says about its stores: stored windows, marks and run totals.
 
 The manifest has one entry per run and window. A window was ``loaded`` (stored, perhaps empty),
-``skipped`` (stored before), ``split`` (replaced by its days, which have entries of their own), or it
-``failed``.
+``skipped`` (stored before), ``split`` (replaced by its days, which have entries of their own), or
+it ``failed``.
 """
 
 from __future__ import annotations

@@ -51,7 +51,9 @@ def resumed_ranges(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     ranges = valid_requests(requests.withColumn("grain", F.lit(None).cast("string")))
     marks = high_water_marks(manifest).select(*TARGET, F.col("last_end_date").alias("mark"))
-    marked = salted_join(ranges, marks, TARGET, "left", spread_by=["request_id"], counted_on=requests)
+    marked = salted_join(
+        ranges, marks, TARGET, "left", spread_by=["request_id"], counted_on=requests
+    )
     start = F.greatest("range_start", F.when(F.col("resume"), F.date_add("mark", 1)))
     return marked.select(
         "request_id",

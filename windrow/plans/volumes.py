@@ -31,8 +31,10 @@ def near_range(dataset: EventDataset, span: DateRange) -> Column:
     return column.cast("date").between(start, end)
 
 
-def dated_events(rows: DataFrame, dataset: EventDataset, span: DateRange | None = None) -> DataFrame:
-    """The rows with a valid event date, within ``span`` if one is given, and that date as ``day``."""
+def dated_events(
+    rows: DataFrame, dataset: EventDataset, span: DateRange | None = None
+) -> DataFrame:
+    """The rows with a valid event date, within ``span`` if given, and that date as ``day``."""
     candidates = rows if span is None else rows.where(near_range(dataset, span))
     return with_valid_day(candidates, day_text(dataset), "day")
 
@@ -65,7 +67,7 @@ def flag_overflow(
 def split_plan(
     counts: DataFrame, span: DateRange, grain: str, threshold: int = SPLIT_THRESHOLD
 ) -> DataFrame:
-    """The windows that a load would store. Days that replace a window carry its ``parent_start``."""
+    """The windows that a load would store. Days that replace one carry its ``parent_start``."""
     flagged = flag_overflow(counts, span, grain, threshold)
     days = count_windows(split_into_days(flagged.where("overflow")), counts)
     whole = flagged.where(~F.col("overflow")).drop("overflow")

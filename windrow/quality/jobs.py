@@ -15,9 +15,11 @@ from windrow.storage.table import Table
 def validate_unlocks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the share unlocks into the tables ``clean`` and ``quarantine``, and return the faults."""
+    """Split the share unlocks into the tables ``clean`` and ``quarantine``, and list the faults."""
     output_dir = output_dir or scratch_folder(spark, "validated")
-    sound, faulty = validation.split_by_faults(_unlocks(spark, data_dir), validation.unlock_faults())
+    sound, faulty = validation.split_by_faults(
+        _unlocks(spark, data_dir), validation.unlock_faults()
+    )
     Table(spark, f"{output_dir}/clean").write(sound)
     return Table(spark, f"{output_dir}/quarantine").write(faulty).read().select("row_seq", "faults")
 
@@ -29,9 +31,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes of both event tables that would not join to a current security."""
-    codes = for_each_dataset(
-        spark, data_dir, lambda rows, _: rows.groupBy("ts_code").agg(F.count("*").alias("row_count"))
-    )
+    events = for_each_dataset(spark, data_dir, lambda rows, _: rows.select("ts_code"))
+    codes = events.groupBy("dataset", "ts_code").agg(F.count("*").alias("row_count"))
     return spellings.find_orphans(codes, read_table(spark, data_dir, SECURITIES.name))
 
 
@@ -52,7 +53,9 @@ def unlock_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the unlocks and holders that consolidation will leave, without shuffling rows."""
-    return profile.estimate_distinct(_unlocks(spark, data_dir), UNLOCKS, approx_holders="holder_name")
+    return profile.estimate_distinct(
+        _unlocks(spark, data_dir), UNLOCKS, approx_holders="holder_name"
+    )
 
 
 def approx_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,10 @@ def estimate_distinct(rows: DataFrame, dataset: EventDataset, **columns: str) ->
     """
     hashes = {
         "approx_keys": fingerprint(*dataset.key),
-        **{name: F.when(F.isnotnull(column), F.xxhash64(column)) for name, column in columns.items()},
+        **{
+            name: F.when(F.isnotnull(column), F.xxhash64(column))
+            for name, column in columns.items()
+        },
     }
     months = (
         dated_events(rows, dataset)
@@ -71,7 +74,9 @@ def estimate_distinct(rows: DataFrame, dataset: EventDataset, **columns: str) ->
             *[F.hll_sketch_agg(hashes[name], _SKETCH_PRECISION).alias(name) for name in hashes],
         )
     )
-    periods = F.array(F.date_format("month", "yyyyMM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(
+        F.date_format("month", "yyyyMM"), F.date_format("month", "yyyy"), F.lit("all")
+    )
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -98,7 +103,10 @@ def publication_lags(rows: DataFrame, dataset: EventDataset) -> DataFrame:
         .agg(
             F.sum("count").alias("row_count"),
             F.max("lag").alias("max_lag"),
-            *[F.min(F.when(F.col("percent") >= p, F.col("lag"))).alias(f"p{p}") for p in (50, 90, 99)],
+            *[
+                F.min(F.when(F.col("percent") >= p, F.col("lag"))).alias(f"p{p}")
+                for p in (50, 90, 99)
+            ],
         )
     )
 

@@ -12,7 +12,7 @@ from windrow.functions.values import empty_as_null, evaluated_once
 
 
 def find_orphans(codes: DataFrame, securities: DataFrame) -> DataFrame:
-    """Of distinct ``ts_code`` values, those not in the latest pull of securities, with a ``reason``.
+    """The distinct ``ts_code`` values that the latest pull of securities lacks, with a ``reason``.
 
     A code is ``missing`` (null or empty), ``misspelt`` (a current one but for outer spaces and
     case), ``dropped`` (in an earlier pull) or ``unknown``.

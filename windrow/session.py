@@ -45,7 +45,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str, override: bool = True) -> Iterator[None]:
-    """Change a session setting for the time of a block; without ``override``, only if it is unset."""
+    """Change a session setting during a block; without ``override``, only if it is unset."""
     before = spark.conf.get(key, None)
     if before is not None and not override:
         yield

@@ -1,7 +1,8 @@
 """Turn a table of requests into rows, through a client that the caller supplies.
 
 The client has one method per dataset. It takes the request's parameters and ``fields`` (names with
-commas between) as keywords, and returns a pandas DataFrame, an Arrow table, or ``None`` for no rows.
+commas between) as keywords, and returns a pandas DataFrame, an Arrow table, or ``None`` for no
+rows.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ class RemoteScan:
         return self.outcomes().join(requests, key, "left_semi")
 
     def outcomes(self) -> DataFrame:
-        """Per request: ``status``, ``attempts``, ``backoff_seconds``, ``rows_fetched``, ``error``."""
+        """Each request's status, attempts, backoff seconds, rows fetched and last error."""
         logged = self.log.read().where(F.isnull("position"))
         status = F.when(F.isnull("outcome.error"), LOADED).otherwise(FAILED)
         latest = keep_last(logged, self.request_key, ["wave"])

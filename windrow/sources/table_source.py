@@ -53,7 +53,9 @@ class TableSource:
         rows = select_shards(self.table.where(in_served_pull), dataset.shard_column, dataset.shards)
         return Snapshots(
             [pull.run_date for pull in served] or [market_today()],
-            rows.select(market_date(pulled_at).alias("run_date"), SHARD_NO, *dataset.stored_columns),
+            rows.select(
+                market_date(pulled_at).alias("run_date"), SHARD_NO, *dataset.stored_columns
+            ),
         )
 
     def feed(self, dataset: EventDataset, span: DateRange) -> Feed:

@@ -84,8 +84,8 @@ def stored_rows(rows: str, key: str, planned: str) -> str:
 )"""
 
 
-DATED_OFFICERS = f"(FROM (SELECT *, {valid_day('ann_date')} AS day FROM stk_managers) WHERE day NOTNULL)"
-DATED_UNLOCKS = f"(FROM (SELECT *, {valid_day('float_date')} AS day FROM share_float) WHERE day NOTNULL)"
+DATED_OFFICERS = f"(SELECT *, {valid_day('ann_date')} AS day FROM stk_managers WHERE day NOTNULL)"
+DATED_UNLOCKS = f"(SELECT *, {valid_day('float_date')} AS day FROM share_float WHERE day NOTNULL)"
 DATED_EVENTS = f"""(
     SELECT 'stk_managers' AS dataset, day, published_at FROM {DATED_OFFICERS}
     UNION ALL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -80,11 +81,11 @@ class Store:
         manifest = self.manifest(dataset)
         return manifest.read() if manifest.exists() else no_rows(self.spark, MANIFEST_SCHEMA)
 
-    def raw_windows(self, dataset: EventDataset) -> DataFrame:
-        """Every stored row with its ``run_seq`` and window; none if there is no raw zone."""
+    def raw_windows(self, dataset: EventDataset, labels: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or some windows, with ``run_seq`` and bounds; none without a raw zone."""
         raw = self.raw(dataset)
         if raw.exists():
-            rows = raw.read()
+            rows = raw.read(labels)
         else:
             stored = dataset.schema(dataset.stored_columns)
             rows = no_rows(self.spark, f"{stored}, run_seq bigint, {WINDOW_LABEL} string")
@@ -92,7 +93,7 @@ class Store:
         return rows.withColumns(label_bounds()).select("run_seq", *BOUNDS, *columns)
 
     def curated_events(self, dataset: EventDataset) -> DataFrame:
-        """The curated rows, with the columns of :meth:`raw_windows`; none if none were published."""
+        """The curated rows, shaped like :meth:`raw_windows`; none if none were published."""
         curated = self.curated(dataset)
         return curated.read() if curated.exists() else self.raw_windows(dataset).limit(0)
 

@@ -43,6 +43,11 @@ class Version:
     notes: Notes = field(default_factory=dict)
     parts: list[Part] = field(default_factory=list)
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders of all parts."""
+        return {folder for part in self.parts for folder in part.folders}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,9 +59,9 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
-    def version(self) -> Version:
-        """The current version. Its number is 0 if the table was never written."""
-        number = self._latest_number()
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one. Version 0 is the table before any write."""
+        number = self._latest_number() if number is None else number
         if not number:
             return Version()
         saved = json.loads(files.read_text(self.spark, self._version_file(number)))
@@ -116,13 +121,21 @@ class Table:
         content = json.dumps(asdict(published))
         files.create_text(self.spark, self._version_file(published.number), content)
 
+    def partitions_added_since(self, number: int) -> list[str] | None:
+        """The partitions that a version lacks; ``None`` if anything else has changed since."""
+        then, now = self.version(number), self.version()
+        added = set(map(_last_name, now.folders - then.folders))
+        same_columns = [part.schema for part in then.parts] == [part.schema for part in now.parts]
+        untouched = then.folders <= now.folders and added.isdisjoint(map(_last_name, then.folders))
+        return [name.partition("=")[2] for name in added] if same_columns and untouched else None
+
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind. Rows and notes stay."""
         self.write(self.read(), notes=self.version().notes)
 
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use, for a retention job to expire."""
-        live = {folder for part in self.version().parts for folder in part.folders}
+        live = self.version().folders
         writes = files.list_names(self.spark, self.path)
         units = (unit for name in writes if name.startswith("write=") for unit in self._units(name))
         return [f"{self.path}/{unit}" for unit in units if unit not in live]
@@ -143,7 +156,9 @@ class Table:
         """The separately replaceable folders of one write."""
         if not self.partition_by:
             return [folder]
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
+        return [
+            f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")
+        ]
 
     def _partition_names(self, values: Iterable[object]) -> set[str]:
         """Folder names for partition values that need no escaping: numbers, dates and labels."""

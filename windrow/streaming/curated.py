@@ -85,6 +85,6 @@ def track_dimension(
 
 
 def with_latest_pull_flag(tracked: DataFrame) -> DataFrame:
-    """Add ``in_latest_pull``. It is derived on reading, as one new row can change it for all keys."""
+    """Add ``in_latest_pull``, which isn't stored because one new row can change it for all keys."""
     latest = tracked.agg(F.max("last_seen")).scalar()
     return tracked.withColumn("in_latest_pull", F.col("last_seen") == latest)

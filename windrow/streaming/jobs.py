@@ -47,7 +47,8 @@ def stream_window_overflow(
 ) -> DataFrame:
     """Count arriving share unlocks per load week, and flag the weeks that a load would split."""
     unlocks = stream_table(spark, data_dir, UNLOCKS.name)
-    return monitors.count_weeks(unlocks, UNLOCKS, HISTORY.start, _output(spark, output_dir)).finish()
+    running = monitors.count_weeks(unlocks, UNLOCKS, HISTORY.start, _output(spark, output_dir))
+    return running.finish()
 
 
 def stream_load_progress(

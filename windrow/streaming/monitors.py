@@ -67,7 +67,8 @@ def track_progress(
 
     def merge(rows: DataFrame) -> DataFrame:
         group = [*TARGET, "bucket"]
-        spans = merge_spans(rows.select(*group, F.inline("spans")), group, *BOUNDS).toDF(*group, *BOUNDS)
+        stretches = rows.select(*group, F.inline("spans"))
+        spans = merge_spans(stretches, group, *BOUNDS).toDF(*group, *BOUNDS)
         return spans.groupBy(*group).agg(
             F.min("window_start").alias("first_day"),
             F.max("window_end").alias("last_day"),
@@ -98,7 +99,9 @@ def alert_on_large_unlocks(
 
     def new_alerts(batch: DataFrame) -> DataFrame:
         fresh = _unseen(with_event_month(batch.distinct(), UNLOCKS), alerts, UNLOCKS.key)
-        return salted_join(fresh, details, ["ts_code"], "left", spread_by=UNLOCKS.key, counted_on=batch)
+        return salted_join(
+            fresh, details, ["ts_code"], "left", spread_by=UNLOCKS.key, counted_on=batch
+        )
 
     large = dated_events(unlocks.where(F.col("float_ratio").between(min_percent, 100)), UNLOCKS)
     return start(large.select(*UNLOCKS.key), [Sink(alerts, new_alerts)], output_dir, interval)
@@ -118,7 +121,9 @@ def watch_calls(lines: DataFrame, output_dir: str, interval: str | None = None)
         return _unseen(batch.distinct(), counted, ["call_id"])
 
     def in_windows(batch: DataFrame) -> DataFrame:
-        spread = new_calls(batch).withColumn("window", F.window("started_at", "5 minutes", "1 minute"))
+        spread = new_calls(batch).withColumn(
+            "window", F.window("started_at", "5 minutes", "1 minute")
+        )
         return spread.select(
             "store_id",
             F.col("window.start").alias("window_start"),

@@ -28,7 +28,8 @@ class Sink:
 
     Attributes:
         prepare: Turns the batch into rows for the table.
-        merge: Combines those with the stored rows of their partitions. Without it, they are appended.
+        merge: Combines those with the stored rows of their partitions. Without it, they are
+            appended.
     """
 
     table: Table

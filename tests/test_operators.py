@@ -36,6 +36,16 @@ def test_the_last_row_wins_whole_and_null_keys_are_equal(spark, partitions):
     assert tuples(counted) == [(3, "A", None, 2), (4, None, 4, 2), (5, "", 5, 1)]
 
 
+@pytest.mark.parametrize("value_type", ["int", "string"])
+def test_ties_and_null_positions_still_give_one_whole_row(spark, value_type):
+    rows = [(None, "A", 1, 1), (-5, "A", 2, 2), (None, "B", 3, 3)]
+    rows += [(7, "C", value, value) for value in range(50)]
+    versions = frame(spark, "n int, key string, a int, b int", rows).repartition(4)
+    kept = keep_last(versions.withColumn("b", F.col("b").cast(value_type)), ["key"], ["n"])
+    first, second, tied = tuples(kept, "key", "a", F.col("b").cast("int"))
+    assert (first, second, tied[1]) == (("A", 2, 2), ("B", 3, 3), tied[2])
+
+
 def test_a_missing_key_column_coarsens_the_key_with_a_warning(spark, caplog):
     rows = frame(spark, "n int, code string, shares double", [(1, "A", 1.0), (2, "A", 2.0)])
     assert tuples(drop_repeats(rows, ["code", "holder"], ["n"])) == [(2, "A", 2.0)]

@@ -125,6 +125,11 @@ def test_the_market_day_begins_at_sixteen_utc(spark):
     assert tuples(stamped) == [(jan(1),), (jan(2),)]
 
 
+def test_the_market_day_began_an_hour_earlier_in_past_summers(spark):
+    moments = frame(spark, "at timestamp_ntz", [(datetime(1990, 7, 1, 15),)])
+    assert tuples(moments.select(market_date("at"))) == [(date(1990, 7, 2),)]
+
+
 def _counts(spark, per_day):
     return frame(spark, "day date, row_count bigint", [(jan(d), n) for d, n in per_day.items()])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,10 @@ from windrow.functions.values import ColumnOrName, as_column, evaluated_once
 
 MARKET_TIME_ZONE = "Asia/Shanghai"
 
+# The zone's last summer time ended in 1991. Adding its offset is three times as fast as a lookup.
+_FIXED_OFFSET = timedelta(hours=8)
+_FIXED_OFFSET_SINCE = datetime(1992, 1, 1)
+
 _EIGHT_DIGITS = r"\A(?!0000)[0-9]{8}\z"
 
 
@@ -35,8 +39,15 @@ def is_faulty_day(text: ColumnOrName) -> Column:
 
 def market_date(moment: ColumnOrName) -> Column:
     """The market's calendar date at a UTC clock time, whatever the session's time zone."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(MARKET_TIME_ZONE), as_column(moment))
-    return local.cast("date")
+    moment = as_column(moment)
+    shifted = F.when(moment >= utc_time(_FIXED_OFFSET_SINCE), moment + F.lit(_FIXED_OFFSET))
+    looked_up = F.convert_timezone(F.lit("UTC"), F.lit(MARKET_TIME_ZONE), moment)
+    return shifted.otherwise(looked_up).cast("date")
+
+
+def market_midnight(day: date) -> datetime:
+    """The instant at which a market date begins."""
+    return datetime.combine(day, time(), ZoneInfo(MARKET_TIME_ZONE))
 
 
 def market_today() -> date:

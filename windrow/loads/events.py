@@ -55,7 +55,7 @@ def load_events(
 
     feed = source.feed(dataset, remaining)
     can_skip = state.run_seq > 0 and not force
-    stored = manifest.stored_windows(store.entries(dataset)) if can_skip else None
+    stored = store.entries(dataset).where(has_status(LOADED)).select(*BOUNDS) if can_skip else None
     planned = tile(store.spark, remaining, dataset.grain)
     windows = _request_with_splits(feed, planned, stored, dataset.split_threshold)
     windows = materialize(windows, "windows")

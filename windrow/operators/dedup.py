@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 _log = logging.getLogger(__name__)
 
+_WHOLE_NUMBERS = ("int", "bigint")
+_FIXED_WIDTH = (*_WHOLE_NUMBERS, "boolean", "float", "double", "date", "timestamp", "timestamp_ntz")
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per ``key``: the greatest by ``order``, in which null is least.
 
-    Spark applies the rank limit on both sides of the shuffle, so each task sends at most one row
-    per key, however many copies of it there are.
+    Spark applies the aggregate or the rank limit on both sides of the shuffle, so each task sends
+    at most one row per key, however many copies of it there are.
     """
+    if _fits_hash_aggregate(rows, key, order):
+        return keep_last_with(rows, key, order)
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
@@ -30,7 +35,12 @@ def keep_last_with(
     A measure that is named like a column replaces it.
     """
     kept = [name for name in rows.columns if name not in measures]
-    winner = F.max_by(F.struct(*[name for name in kept if name not in key]), F.struct(*order))
+    values = [name for name in kept if name not in key]
+    if _fits_hash_aggregate(rows, key, order):
+        rank = F.coalesce(order[0], F.lit(-(2**63)))
+        winner = F.struct(*[F.max_by(name, rank).alias(name) for name in values])
+    else:
+        winner = F.max_by(F.struct(*values), F.struct(*order))
     grouped = rows.groupBy(*key).agg(
         winner.alias("_winner"), *[measure.alias(name) for name, measure in measures.items()]
     )
@@ -67,3 +77,10 @@ def drop_repeats(
     """
     usable = available_key(key, rows.columns)
     return keep_last(rows, [*usable, *within], order) if usable else distinct_rows(rows, order)
+
+
+def _fits_hash_aggregate(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> bool:
+    """Whether a winner has a fixed width. Spark can then find it without sorting any row."""
+    types = dict(rows.dtypes)
+    is_numbered = len(order) == 1 and types[order[0]] in _WHOLE_NUMBERS
+    return is_numbered and all(types[name] in _FIXED_WIDTH for name in types if name not in key)

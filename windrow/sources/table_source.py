@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset, SnapshotDataset
-from windrow.functions.dates import format_day, market_date, market_today, utc_time
+from windrow.functions.dates import format_day, market_date, market_midnight, market_today, utc_time
 from windrow.functions.windows import BOUNDS, DateRange
 from windrow.operators.intervals import explode_days
 from windrow.operators.union import SHARD_NO, select_shards
@@ -36,7 +36,7 @@ class TableSource:
 
     def published_through(self, day: date) -> TableSource:
         """The source as it stood at the end of a market day."""
-        return replace(self, table=self.table.where(market_date("published_at") <= day))
+        return self.published_before(market_midnight(day + timedelta(days=1)))
 
     def snapshots(self, dataset: SnapshotDataset) -> Snapshots:
         """The requested shards of the served pulls. An empty table is an empty pull of today."""

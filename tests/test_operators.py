@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from windrow.operators.asof import asof_join
 from windrow.operators.components import connected_components
 from windrow.operators.dedup import drop_repeats, keep_last, keep_last_with
 from windrow.operators.intervals import explode_blocks, merge_spans
+from windrow.operators.median import exact_medians
 from windrow.operators.skew import hot_keys, salted_join, scan_groups
 from windrow.operators.union import select_shards, union_by_name
 
@@ -101,6 +103,15 @@ def test_a_sliced_scan_equals_a_sequential_one(spark, skewed, slice_size):
     assert tuples(walked, "n", "key", "running", "previous.n") == expected
 
 
+def test_medians_are_exact_within_and_across_bins(spark):
+    rng = random.Random(8)
+    pool = [-3.0, 0.0, 1.0, 1.0001, 1.0002, 7.5, 1e18]
+    groups = [rng.choices(pool, k=size) for size in range(1, 40)]
+    rows = [(number, value) for number, values in enumerate(groups) for value in values]
+    medians = exact_medians(frame(spark, "g int, v double", rows), ["g"], "v")
+    assert tuples(medians) == list(enumerate(map(statistics.median, groups)))
+
+
 def test_nested_overlapping_and_adjacent_stretches_merge(spark):
     stretches = [(1, 10), (2, 3), (5, 6), (11, 11), (13, 14), (13, 20)]
     rows = frame(spark, "g int, a date, b date", [(0, jan(a), jan(b)) for a, b in stretches])

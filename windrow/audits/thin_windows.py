@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.dates import day_count
 from windrow.functions.windows import BOUNDS, is_forward
 from windrow.operators.dedup import keep_last
+from windrow.operators.median import exact_medians
 from windrow.operators.skew import salted_join
 from windrow.plans.manifest import LOADED, TARGET, has_status
 
@@ -16,20 +17,16 @@ _FLOATING_POINT_SLACK = 1e-12
 
 
 def find_thin_windows(manifest: DataFrame, share_of_median: float = 0.1) -> DataFrame:
-    """The windows whose latest load has less than a share of their store's median rows per day.
-
-    The median is exact. Spark aggregates it as a count per distinct rate, also before the shuffle.
-    """
-    latest = keep_last(
-        manifest.where(has_status(LOADED)), [*TARGET, *BOUNDS], ["run_seq", "entry_id"]
-    )
+    """The windows whose latest load has under a share of their store's median rows per day."""
+    loads = manifest.where(has_status(LOADED))
+    latest = keep_last(loads, [*TARGET, *BOUNDS], ["run_seq", "entry_id"])
     rates = latest.where(F.isnotnull("rows_fetched") & is_forward()).select(
         "entry_id",
         *TARGET,
         *BOUNDS,
         F.try_divide("rows_fetched", day_count(*BOUNDS)).alias("rows_per_day"),
     )
-    medians = rates.groupBy(*TARGET).agg(F.median("rows_per_day").alias("median_per_day"))
+    medians = exact_medians(rates, TARGET, "rows_per_day").toDF(*TARGET, "median_per_day")
     compared = salted_join(rates, medians, TARGET, spread_by=["entry_id"], counted_on=manifest)
     limit = F.col("median_per_day") * share_of_median
     is_thin = F.col("rows_per_day") < limit - F.abs(limit) * _FLOATING_POINT_SLACK

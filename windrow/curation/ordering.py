@@ -22,7 +22,7 @@ def read_with_positions(table: Table) -> DataFrame:
     """The rows of :func:`write_in_order`, with a ``position`` that counts from 1 without gaps.
 
     A position is the row's index in its file plus the rows of earlier files. Only one count per
-    file is put in sequence and broadcast; the rows themselves aren't shuffled again.
+    file, and so per shuffle partition, is put in sequence and broadcast. No row is shuffled again.
     """
     stored = table.read()
     rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")

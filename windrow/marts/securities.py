@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import COMPANIES, OFFICERS, SECURITIES, UNLOCKS, Dataset, SnapshotDataset
 from windrow.functions.dates import parse_day
-from windrow.functions.values import labels_where
+from windrow.functions.values import empty_as_null, labels_where
 from windrow.operators.dedup import keep_last
 from windrow.operators.union import SHARD_NO, select_shards
 from windrow.session import materialize
@@ -21,6 +21,11 @@ def last_known(pulls: DataFrame, *columns: str) -> DataFrame:
     return keep_last(coded, ["ts_code"], ["pulled_at", "row_seq"]).select("ts_code", *columns)
 
 
+def last_industries(securities: DataFrame) -> DataFrame:
+    """Each code's last known ``industry``; null where it is empty."""
+    return last_known(securities, "industry").withColumn("industry", empty_as_null("industry"))
+
+
 def snapshots(pulls: DataFrame, dataset: SnapshotDataset) -> DataFrame:
     """Per pull and non-null code, the row that a snapshot load would keep."""
     requested = select_shards(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from windrow.curation.repeats import last_rows
 from windrow.datasets import UNLOCKS
 from windrow.functions.dates import market_date, with_valid_day
-from windrow.functions.values import empty_as_null, is_positive, positive_total
-from windrow.marts.securities import last_known
+from windrow.functions.values import is_positive, positive_total
+from windrow.marts.securities import last_industries
 from windrow.operators.asof import asof_join
 
 
@@ -60,12 +60,9 @@ def monthly_totals(feed: DataFrame, securities: DataFrame) -> DataFrame:
         .groupBy("ts_code", F.trunc("float_date", "month").alias("month_start"))
         .agg(F.count("*").alias("unlock_count"), positive_total("float_share").alias("shares"))
     )
-    industries = last_known(securities, "industry").withColumn(
-        "industry", empty_as_null("industry")
-    )
     level = F.get(F.lit(["industry", "month", "total"]), F.bit_count(F.grouping_id()))
     return (
-        per_security.join(industries, "ts_code", "left")
+        per_security.join(last_industries(securities), "ts_code", "left")
         .rollup("month_start", "industry")
         .agg(
             level.alias("level"),

@@ -12,8 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.values import empty_as_null
-from windrow.marts.securities import last_known
+from windrow.marts.securities import last_industries, last_known
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -31,11 +30,10 @@ def labelled_profiles(companies: DataFrame, securities: DataFrame) -> DataFrame:
     Labelled codes whose number ends in 0 or 5 are held out, so the split is the same in every run.
     """
     texts = ("main_business", "business_scope")
-    labels = last_known(securities, "industry").withColumn("industry", empty_as_null("industry"))
     subset = F.when(F.isnull("industry"), UNLABELLED).when(F.col("ts_code").rlike(r"[05]\."), TEST)
     return (
         last_known(companies, *texts)
-        .join(labels, "ts_code", "left")
+        .join(last_industries(securities), "ts_code", "left")
         .select(
             "ts_code",
             subset.otherwise(TRAIN).alias("subset"),

@@ -31,9 +31,6 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }
 
-# Bounds the work of one micro-batch while a stream catches up with a large backlog.
-_BYTES_PER_BATCH = 64 * 1024**3
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, which may be a single file or a folder of files."""
@@ -42,9 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def for_each_dataset(

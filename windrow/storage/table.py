@@ -78,7 +78,7 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if partitions is not None:
             wanted = self._partition_names(partitions)
-            parts = [_keep_folders(part, lambda name: name in wanted) for part in parts]
+            parts = [self._select(part, lambda name: name in wanted) for part in parts]
         return union_by_name(self.read_part(part) for part in parts)
 
     def write(self, rows: DataFrame, mode: Mode = "replace", notes: Notes | None = None) -> Table:
@@ -91,7 +91,7 @@ class Table:
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         path = f"{self.path}/{folder}"
         files.write_files(rows, path, self.file_format, self.partition_by, self.sort_by)
-        return Part(self.file_format, rows.schema.jsonValue(), self._units(folder))
+        return Part(self.file_format, rows.schema.jsonValue(), [folder])
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one staged or published part."""
@@ -112,10 +112,13 @@ class Table:
         ``emptied`` ones, whose new content is nothing.
         """
         current = self.version()
-        kept = [] if mode == "replace" else current.parts
+        kept = []
+        if mode != "replace":
+            kept, staged = current.parts, self._by_partition(staged)
         if mode == "replace_partitions":
             gone = self._partition_names(emptied) | set(map(_last_name, staged.folders))
-            trimmed = [_keep_folders(part, lambda name: name not in gone) for part in kept]
+            trimmed = [self._select(part, lambda name: name not in gone) for part in kept]
+            # A part that is replaced altogether takes its columns with it.
             kept = [new for old, new in zip(kept, trimmed) if new.folders or not old.folders]
         published = Version(current.number + 1, dict(notes or {}), _add_part(kept, staged))
         content = json.dumps(asdict(published))
@@ -136,8 +139,9 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use, for a retention job to expire."""
         live = self.version().folders
-        writes = files.list_names(self.spark, self.path)
-        units = (unit for name in writes if name.startswith("write=") for unit in self._units(name))
+        names = files.list_names(self.spark, self.path)
+        writes = [name for name in names if name.startswith("write=") and name not in live]
+        units = (unit for write in writes for unit in self._units(write))
         return [f"{self.path}/{unit}" for unit in units if unit not in live]
 
     def _version_file(self, number: int) -> str:
@@ -153,12 +157,20 @@ class Table:
         return bisect.bisect_left(range(1, beyond), True, key=is_missing)
 
     def _units(self, folder: str) -> list[str]:
-        """The separately replaceable folders of one write."""
-        if not self.partition_by:
+        """The separately replaceable folders in the folder of a write or of one partition."""
+        if "/" in folder or not self.partition_by:
             return [folder]
-        return [
-            f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")
-        ]
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names]
+
+    def _by_partition(self, part: Part) -> Part:
+        """The part with its partitions named singly. A table replaced only whole never needs it."""
+        units = [unit for folder in part.folders for unit in self._units(folder)]
+        return replace(part, folders=units)
+
+    def _select(self, part: Part, keeps: Callable[[str], bool]) -> Part:
+        units = self._by_partition(part).folders
+        return replace(part, folders=[unit for unit in units if keeps(_last_name(unit))])
 
     def _partition_names(self, values: Iterable[object]) -> set[str]:
         """Folder names for partition values that need no escaping: numbers, dates and labels."""
@@ -169,10 +181,6 @@ def _last_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
-def _keep_folders(part: Part, keeps: Callable[[str], bool]) -> Part:
-    return replace(part, folders=[folder for folder in part.folders if keeps(_last_name(folder))])
-
-
 def _add_part(parts: list[Part], new: Part) -> list[Part]:
     """Writes of one format and schema share a part, so that they are read in one scan."""
     alike = [p for p in parts if (p.file_format, p.schema) == (new.file_format, new.schema)]

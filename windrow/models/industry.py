@@ -1,13 +1,13 @@
 """Tell a company's industry from its business description.
 
-Chinese has no spaces between words, so the features are the pairs of adjacent letters in the whole
-text, hashed. Naive Bayes learns from them in one aggregation and predicts without a shuffle.
+Chinese has no spaces between words, so the features are counts of adjacent letter pairs in the
+whole text. Naive Bayes learns from them in one aggregation and predicts without a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,8 @@ from windrow.marts.securities import last_industries, last_known
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 _LETTER_PAIRS = r"(?=(\p{L}\p{L}))"
-_FEATURES = 2**15
-# The model has a weight per label and feature. With very many labels, features give way.
+# The model has a weight per label and letter pair. Beyond this many, the rarest pairs get none.
 _MAX_WEIGHTS = 2**23
-# Most hashed features are never used, so a full count of smoothing would drown small industries.
-_SMOOTHING = 0.05
 
 
 def labelled_profiles(companies: DataFrame, securities: DataFrame) -> DataFrame:
@@ -58,12 +55,14 @@ def classify(profiles: DataFrame) -> DataFrame:
         )
 
     indexer = StringIndexer(inputCol="industry", outputCol="label").fit(profiles.where(is_train))
-    width = max(min(_FEATURES, _MAX_WEIGHTS // len(indexer.labels)), 1)
-    hasher = HashingTF(inputCol="pairs", outputCol="features", numFeatures=width, binary=True)
-    pairs = F.regexp_extract_all("description", F.lit(_LETTER_PAIRS), 1)
-    features = hasher.transform(profiles.withColumn("pairs", pairs))
-
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(features.where(is_train)))
+    # One word that every text has keeps the vocabulary from being empty.
+    pairs = F.array_append(F.regexp_extract_all("description", F.lit(_LETTER_PAIRS), 1), "")
+    texts = profiles.withColumn("pairs", pairs)
+    vocabulary_size = max(_MAX_WEIGHTS // len(indexer.labels), 1)
+    counter = CountVectorizer(inputCol="pairs", outputCol="features", vocabSize=vocabulary_size)
+    features = counter.fit(texts.where(is_train)).transform(texts)
+
+    model = NaiveBayes().fit(indexer.transform(features.where(is_train)))
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_industry", labels=indexer.labels
     )

@@ -241,3 +241,8 @@ def test_a_bad_backfill_is_refused_before_anything_is_written(spark, store, tmp_
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         Store(spark, str(tmp_path), "xlsx")
+
+
+def test_a_field_named_like_a_column_of_the_store_is_refused():
+    with pytest.raises(ValueError, match="run_seq"):
+        READINGS.with_fields(["code", "run_seq"])

@@ -149,6 +149,16 @@ def test_a_restarted_scan_repeats_no_answered_request(spark, service, tmp_path):
     assert len(service.calls()) == 7
 
 
+def test_a_run_that_died_continues_from_its_response_log(service, source, store, tmp_path):
+    service.answers["20240101-20240107"] = [unlock(1)]
+    source = replace(source, response_log=str(tmp_path / "responses"))
+    source.feed(UNLOCKS, january(1, 14)).request(tile(store.spark, january(1, 7), "week"))
+
+    assert load_events(store, source, UNLOCKS, january(1, 14)).row_count == 1
+    asked = [call["request"] for call in service.calls()]
+    assert asked == ["20240101-20240107", "20240108-20240114"]
+
+
 def test_a_response_of_the_wrong_type_fails_its_request_only_once(service, source, store):
     service.answers["20240101-20240107"] = [unlock(1, float_share="many")]
     with pytest.raises(SourceError, match="many"):

@@ -59,6 +59,18 @@ def test_partitions_are_replaced_even_by_nothing(spark, tmp_path, file_format):
     assert [path.rpartition("/")[2] for path in table.superseded_folders()] == ["p=2", "p=3"]
 
 
+def test_opening_a_table_without_its_partitioning_cannot_harm_it(spark, tmp_path):
+    table, opened = Table(spark, str(tmp_path), partition_by=["p"]), Table(spark, str(tmp_path))
+    rows = frame(spark, "v string, p int", [("a", 1), ("b", 2)])
+    table.write(rows, "append")
+    assert opened.superseded_folders() == []
+    with pytest.raises(ValueError, match="partitioned by"):
+        opened.write(rows, "append")
+    opened.compact()
+    assert tuples(table.read([2])) == [("b", 2)]
+    assert len(opened.superseded_folders()) == 2
+
+
 def test_writes_may_differ_in_format_and_columns(spark, tmp_path):
     Table(spark, str(tmp_path), "csv").write(frame(spark, "k string, v string", [("001", "a")]))
     Table(spark, str(tmp_path), "csv").write(

@@ -47,7 +47,8 @@ def _backfill(arguments: argparse.Namespace) -> None:
     datasets = options.chosen_datasets()
     spark = get_session()
     if arguments.client:
-        sources = ClientSource(spark, arguments.client, _filled_from(arguments, CallPolicy))
+        policy = _filled_from(arguments, CallPolicy)
+        sources = ClientSource(spark, arguments.client, policy, response_log=arguments.response_log)
     else:
         tables = {d.name: read_table(spark, arguments.data_dir, d.name) for d in datasets}
         sources = {name: TableSource(table) for name, table in tables.items()}
@@ -126,6 +127,7 @@ def _describe_backfill(parser: argparse.ArgumentParser) -> None:
     policy.add_argument("--base-delay", type=float, metavar="SECONDS")
     policy.add_argument("--max-delay", type=float, metavar="SECONDS")
     policy.add_argument("--lanes", type=int, help="tasks that call side by side")
+    policy.add_argument("--response-log", help="keep this run's responses here, for restarting it")
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -13,6 +13,9 @@ from windrow.functions.windows import GRAINS, DateRange
 ROW_CAP = 6000
 SPLIT_THRESHOLD = 5500
 
+# The columns that loads add to stored rows.
+_RESERVED = {"run_seq", "run_date", "shard_no", "load_window", "window_start", "window_end"}
+
 _SomeDataset = TypeVar("_SomeDataset", bound="Dataset")
 
 
@@ -40,6 +43,8 @@ class Dataset:
         if not self.fields:
             every_field = tuple(name for name in self.columns if name not in self.order)
             object.__setattr__(self, "fields", every_field)
+        if clashes := _RESERVED.intersection(self.stored_columns):
+            raise ValueError(f"{self.name}: rename {sorted(clashes)}, which loads add themselves")
 
     def with_fields(self: _SomeDataset, fields: Iterable[str] | None) -> _SomeDataset:
         """This dataset with another field list. An empty list keeps the present one."""

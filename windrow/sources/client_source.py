@@ -29,12 +29,16 @@ class ClientSource:
         connect: Makes the client, which has a method per dataset. Event methods get ``start_date``
             and ``end_date`` as ``YYYYMMDD``; dimension methods get the shard column, empty for all.
         run_date: The date under which snapshots are filed; by default the market's today.
+        response_log: A folder in which event responses outlive the application. A run that is
+            started again with the same folder asks only for what is still unanswered, so give each
+            new run its own. By default responses go to a new scratch folder.
     """
 
     spark: SparkSession
     connect: Callable[[], Any]
     policy: CallPolicy = CallPolicy()
     run_date: date | None = None
+    response_log: str | None = None
 
     def snapshots(self, dataset: SnapshotDataset) -> Snapshots:
         """One pull, with a request per shard. If any request fails, so does the pull."""
@@ -53,12 +57,13 @@ class ClientSource:
         return Snapshots([run_date], rows)
 
     def feed(self, dataset: EventDataset, span: DateRange) -> Feed:
-        """A feed with a response log of its own, so that a forced run really asks again."""
-        return _ClientFeed(self._scan(dataset, BOUNDS))
+        """A feed that logs its responses before anything reads them."""
+        kept_at = self.response_log and f"{self.response_log}/{dataset.name}"
+        return _ClientFeed(self._scan(dataset, BOUNDS, kept_at))
 
-    def _scan(self, dataset: Dataset, request_key: Sequence[str]) -> RemoteScan:
-        log = Table(self.spark, scratch_folder(self.spark, "responses"))
-        return RemoteScan(self.connect, dataset, request_key, log, self.policy)
+    def _scan(self, dataset: Dataset, key: Sequence[str], kept_at: str | None = None) -> RemoteScan:
+        log = Table(self.spark, kept_at or scratch_folder(self.spark, "responses"))
+        return RemoteScan(self.connect, dataset, key, log, self.policy)
 
 
 def window_requests(windows: DataFrame) -> DataFrame:

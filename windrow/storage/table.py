@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +25,9 @@ from windrow.storage import files
 Mode = Literal["replace", "append", "replace_partitions"]
 Notes = Mapping[str, Any]
 
+# Named like a partition, so that Spark reads the folders of many writes in one scan.
+_WRITE_PREFIX = "windrow_write=w"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -41,6 +44,7 @@ class Version:
 
     number: int = 0
     notes: Notes = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
     parts: list[Part] = field(default_factory=list)
 
     @property
@@ -65,7 +69,7 @@ class Table:
         if not number:
             return Version()
         saved = json.loads(files.read_text(self.spark, self._version_file(number)))
-        return Version(number, saved["notes"], [Part(**part) for part in saved["parts"]])
+        return Version(**{**saved, "parts": [Part(**part) for part in saved["parts"]]})
 
     def exists(self) -> bool:
         """Whether anything was ever published, even if it had no rows."""
@@ -88,7 +92,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers don't see until it is published."""
-        folder = f"write=w{uuid.uuid4().hex[:16]}"
+        folder = _WRITE_PREFIX + uuid.uuid4().hex[:16]
         path = f"{self.path}/{folder}"
         files.write_files(rows, path, self.file_format, self.partition_by, self.sort_by)
         return Part(self.file_format, rows.schema.jsonValue(), [folder])
@@ -111,21 +115,26 @@ class Table:
         ``replace_partitions`` replaces the partitions that the part has rows for, and also the
         ``emptied`` ones, whose new content is nothing.
         """
-        current = self.version()
+        if mode not in get_args(Mode):
+            raise ValueError(f"mode {mode!r} is not one of {get_args(Mode)}")
+        current, partition_by = self.version(), list(self.partition_by)
         kept = []
         if mode != "replace":
+            if current.parts and current.partition_by != partition_by:
+                raise ValueError(f"{self.path} is partitioned by {current.partition_by}")
             kept, staged = current.parts, self._by_partition(staged)
         if mode == "replace_partitions":
             gone = self._partition_names(emptied) | set(map(_last_name, staged.folders))
             trimmed = [self._select(part, lambda name: name not in gone) for part in kept]
             # A part that is replaced altogether takes its columns with it.
             kept = [new for old, new in zip(kept, trimmed) if new.folders or not old.folders]
-        published = Version(current.number + 1, dict(notes or {}), _add_part(kept, staged))
+        parts = _add_part(kept, staged)
+        published = Version(current.number + 1, dict(notes or {}), partition_by, parts)
         content = json.dumps(asdict(published))
         files.create_text(self.spark, self._version_file(published.number), content)
 
     def partitions_added_since(self, number: int) -> list[str] | None:
-        """The partitions that a version lacks; ``None`` if anything else has changed since."""
+        """The partitions added after a version; ``None`` if anything else has changed too."""
         then, now = self.version(number), self.version()
         added = set(map(_last_name, now.folders - then.folders))
         same_columns = [part.schema for part in then.parts] == [part.schema for part in now.parts]
@@ -134,15 +143,21 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind. Rows and notes stay."""
-        self.write(self.read(), notes=self.version().notes)
+        current = self.version()
+        replace(self, partition_by=current.partition_by).write(self.read(), notes=current.notes)
 
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use, for a retention job to expire."""
         live = self.version().folders
-        names = files.list_names(self.spark, self.path)
-        writes = [name for name in names if name.startswith("write=") and name not in live]
-        units = (unit for write in writes for unit in self._units(write))
-        return [f"{self.path}/{unit}" for unit in units if unit not in live]
+        partly_live = {folder.partition("/")[0] for folder in live} - live
+        candidates = [
+            f"{write}/{name}"
+            for write in partly_live
+            for name in files.list_names(self.spark, f"{self.path}/{write}")
+        ]
+        candidates += set(files.list_names(self.spark, self.path)) - partly_live
+        unused = set(candidates) - live
+        return sorted(f"{self.path}/{name}" for name in unused if name.startswith(_WRITE_PREFIX))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"

@@ -52,8 +52,11 @@ def _backfill(arguments: argparse.Namespace) -> None:
     else:
         tables = {d.name: read_table(spark, arguments.data_dir, d.name) for d in datasets}
         sources = {name: TableSource(table) for name, table in tables.items()}
-    summaries = backfill(Store(spark, arguments.store, arguments.format), sources, options)
-    summary_table(spark, summaries).show(truncate=False)
+    store = Store(spark, arguments.store, arguments.format)
+    summary_table(spark, backfill(store, sources, options)).show(truncate=False)
+    for dataset in datasets:
+        for folder in store.curated(dataset).live_folders():
+            print(f"curated {dataset.name}: {folder}")
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -39,6 +39,14 @@ from windrow.storage.store import Store
 
 _SIX_YEAR_BACKFILL = BackfillOptions(start_date="20190101", end_date="20241231", consolidate=True)
 
+_SHIFTED_HISTORY = DateRange(date(2019, 1, 4), date(2025, 3, 31))
+
+_RUNS_WITH_GROWING_FIELDS = (
+    (DateRange(date(2019, 1, 1), date(2022, 12, 31)), ()),
+    (DateRange(date(2021, 6, 15), date(2024, 12, 31)), (*OFFICERS.fields, "gender")),
+    (DateRange(date(2024, 3, 10), date(2025, 3, 31)), ("resume", "gender", *OFFICERS.fields[::-1])),
+)
+
 _USER_EVENTS = EventDataset(
     name="events",
     columns={
@@ -128,34 +136,35 @@ def unlocks_adaptive_load(
 
 
 def unlocks_consolidate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_at: datetime = datetime(2024, 1, 1),
+    first_span: DateRange = _SHIFTED_HISTORY,
 ) -> DataFrame:
-    """Consolidate two share-unlock loads whose week grids are three days apart.
+    """Consolidate two share-unlock loads whose week grids don't line up.
 
-    The first load sees the source as it stood at the start of 2024, the second sees all of it. Per
-    key, the window that starts later wins, whichever load stored it.
+    The first load sees the source as it once stood, the second sees all of it. Per key, the window
+    that starts later wins, whichever load stored it.
     """
     store, source = _store(spark, output_dir), _source(spark, data_dir, UNLOCKS)
     unsplit = replace(UNLOCKS, split_threshold=None)
-    shifted = DateRange(date(2019, 1, 4), date(2025, 3, 31))
-    load_events(store, source.published_before(datetime(2024, 1, 1)), unsplit, shifted)
+    load_events(store, source.published_before(first_load_at), unsplit, first_span)
     load_events(store, source, unsplit, HISTORY)
     return _consolidated(store, UNLOCKS).drop("run_seq")
 
 
 def custom_fields_consolidate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[tuple[DateRange, Sequence[str]]] = _RUNS_WITH_GROWING_FIELDS,
 ) -> DataFrame:
-    """Consolidate three officer loads whose field lists grew, and changed order, over time."""
+    """Consolidate officer loads whose field lists grew, and changed order, from run to run."""
     store, source = _store(spark, output_dir), _source(spark, data_dir, OFFICERS)
-    all_fields = (*OFFICERS.fields, "gender", "resume")
-    for span, fields in (
-        (DateRange(date(2019, 1, 1), date(2022, 12, 31)), ()),
-        (DateRange(date(2021, 6, 15), date(2024, 12, 31)), (*OFFICERS.fields, "gender")),
-        (DateRange(date(2024, 3, 10), date(2025, 3, 31)), reversed(all_fields)),
-    ):
+    for span, fields in runs:
         load_events(store, source, OFFICERS.with_fields(fields), span)
-    return _consolidated(store, OFFICERS).select(*BOUNDS, "row_seq", *all_fields)
+    return _consolidated(store, OFFICERS).drop("run_seq")
 
 
 def resume_load(

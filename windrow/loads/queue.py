@@ -22,9 +22,8 @@ from windrow.operators.union import union_by_name
 from windrow.plans import manifest
 from windrow.plans.manifest import LOADED, RUN, SKIPPED, SPLIT, TARGET, has_status
 from windrow.plans.ranges import OK, check_requests
-from windrow.plans.requests import preset_threshold, request_grid
+from windrow.plans.requests import preset_threshold, request_windows
 from windrow.plans.volumes import count_windows, dated_events, day_counts
-from windrow.plans.windows import explode_windows
 from windrow.session import materialize
 from windrow.storage.files import no_rows
 from windrow.storage.table import Table
@@ -137,7 +136,7 @@ def _decide_windows(runs: DataFrame, history: DataFrame, counts: DataFrame) -> D
     A full window is never stored by this pass, so it splits unless an earlier pass stored it. Any
     other window is loaded by the first run that wants it and by forced ones, and skipped otherwise.
     """
-    planned = explode_windows(runs, request_grid("effective_start"))
+    planned = request_windows(runs, "effective_start")
     planned = planned.select("request_id", *RUN, "force", *BOUNDS)
     sizes = count_windows(planned.select("dataset", *BOUNDS).distinct(), counts)
     full = materialize(sizes.where(must_split("row_count", preset_threshold())), "full-windows")

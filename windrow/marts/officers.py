@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.datasets import UNLOCKS
 from windrow.functions.dates import parse_day, with_valid_day
 from windrow.functions.values import empty_as_null
-from windrow.marts.unlocks import daily_unlocks, dated_unlocks
+from windrow.marts.unlocks import daily_unlocks
 from windrow.operators.components import connected_components
 from windrow.operators.dedup import keep_last
 from windrow.operators.intervals import assign_spans, merge_spans
@@ -17,6 +18,7 @@ from windrow.operators.skew import salted_join
 from windrow.session import materialize
 
 _OFFICER = ["ts_code", "name"]
+_HOLDER = ["ts_code", "holder_name"]
 
 
 def terms(announcements: DataFrame, known_on: date | None = None) -> DataFrame:
@@ -96,18 +98,14 @@ def unlocks_of_officers(feed: DataFrame, announcements: DataFrame) -> DataFrame:
         .groupBy("ts_code", F.col("name").alias("holder_name"))
         .agg(F.collect_list(F.struct("span_start", "span_end")).alias("spans"))
     )
-    held = salted_join(
-        dated_unlocks(feed),
-        officers,
-        ["ts_code", "holder_name"],
-        spread_by=["row_seq"],
-        counted_on=feed,
-    )
+    rows = with_valid_day(feed, "float_date", "float_date")
+    held = salted_join(rows, officers, _HOLDER, spread_by=["row_seq"], counted_on=feed)
     day = F.col("float_date")
     in_office = F.exists("spans", lambda span: day.between(span["span_start"], span["span_end"]))
-    return held.select(
-        "row_seq", "ts_code", "holder_name", day, "float_share", in_office.alias("in_office")
-    )
+    flagged = held.select("row_seq", *UNLOCKS.key, "float_share", in_office.alias("in_office"))
+    # The join is on key columns, so repeats can be removed after it, from far fewer rows.
+    unlocks = keep_last(flagged, UNLOCKS.key, UNLOCKS.order)
+    return unlocks.select("row_seq", *_HOLDER, day, "float_share", "in_office")
 
 
 def linked_companies(announcements: DataFrame) -> DataFrame:

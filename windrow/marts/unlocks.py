@@ -94,13 +94,11 @@ def largest_holders(feed: DataFrame, count: int = 10) -> DataFrame:
     only ``count`` of them per task.
     """
     named = feed.where(F.isnotnull("ts_code") & (F.col("holder_name") != ""))
-    holders = (
-        last_rows(named, UNLOCKS)
-        .where(is_positive("float_share"))
-        .groupBy("ts_code", "holder_name")
-        .agg(F.sum("float_share").alias("shares"), F.count("*").alias("unlock_count"))
+    unlocks = last_rows(named, UNLOCKS).where(is_positive("float_share"))
+    holders = unlocks.groupBy("ts_code", "holder_name").agg(
+        F.sum("float_share").alias("shares"), F.count("*").alias("unlock_count")
     )
-    totals = holders.groupBy("ts_code").agg(F.sum("shares").alias("all_shares"))
+    totals = unlocks.groupBy("ts_code").agg(F.sum("float_share").alias("all_shares"))
     largest_first = Window.partitionBy("ts_code").orderBy(F.desc("shares"), "holder_name")
     return (
         holders.withColumn("holder_rank", F.row_number().over(largest_first))

@@ -16,19 +16,23 @@ from windrow.plans.windows import explode_windows
 from windrow.sources.calls import CallPolicy
 
 
-def request_grid(start: str = "range_start") -> Grid:
-    """The windows of each valid request, counted from the column ``start``."""
-    return Grid(F.col("grain"), F.col(start), F.col("range_end"))
-
-
 def preset_threshold() -> Column:
     """The split threshold of each row's ``dataset``; null for one that never splits."""
     return choose("dataset", {d.name: F.lit(d.split_threshold) for d in EVENT_PRESETS})
 
 
+def request_windows(requests: DataFrame, start: str = "range_start") -> DataFrame:
+    """One row per window of requests that are known to be valid.
+
+    A request becomes hundreds of rows, so the requests are first spread over all cores.
+    """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return explode_windows(requests.repartition(cores, "request_id"), _grid(start))
+
+
 def planned_windows(requests: DataFrame) -> DataFrame:
     """One row per valid request and window."""
-    return explode_windows(valid_requests(requests), request_grid())
+    return request_windows(valid_requests(requests))
 
 
 def windows_to_fetch(requests: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def call_budgets(requests: DataFrame, policy: CallPolicy = CallPolicy()) -> Data
     This is arithmetic on the range; no window is generated. Of weeks and months, only the first and
     the last can be a single day, which can't split.
     """
-    grid, windows = request_grid(), F.col("min_calls").cast("int")
+    grid, windows = _grid(), F.col("min_calls").cast("int")
 
     def is_single_day(index: Column) -> Column:
         bounds = grid.bounds(index)
@@ -88,3 +92,8 @@ def call_budgets(requests: DataFrame, policy: CallPolicy = CallPolicy()) -> Data
     return counted.withColumns(
         {f"{end}_seconds": (F.col(f"{end}_calls") - 1) * policy.interval for end in ("min", "max")}
     )
+
+
+def _grid(start: str = "range_start") -> Grid:
+    """The windows of each valid request, counted from the column ``start``."""
+    return Grid(F.col("grain"), F.col(start), F.col("range_end"))

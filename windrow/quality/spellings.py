@@ -45,6 +45,8 @@ def find_variants(rows: DataFrame, column: str) -> DataFrame:
         .withColumn("normal_form", evaluated_once(normal_form(F.col(column))))
         .where(F.col("normal_form") != "")
     )
+    # One shuffle feeds both the totals and the join, so each spelling is normalized once.
+    spellings = spellings.repartition("normal_form")
     forms = spellings.groupBy("normal_form").agg(
         F.count("*").alias("spellings"),
         F.min_by(column, F.struct(-F.col("row_count"), column)).alias("preferred_name"),

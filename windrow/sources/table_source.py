@@ -79,11 +79,14 @@ class _TableFeed:
         )
 
     def rows(self, windows: DataFrame) -> DataFrame:
+        # A rerun may lack only a few windows, so the scan is narrowed to the stretch that has them.
+        first, last = windows.coalesce(1).agg(F.min("window_start"), F.max("window_end")).first()
+        wanted = near_range(self.dataset, DateRange(first, last)) if first else F.lit(False)
         # Disjoint windows give at most one row per calendar day, which bounds the broadcast. The
         # lookup places each row and drops invalid dates and unwanted windows, without a shuffle.
         calendar = explode_days(windows.select(*BOUNDS), *BOUNDS).select(
             *BOUNDS, format_day("day").alias("_day_text")
         )
         stored = self.dataset.stored_columns
-        dated = self.table.select(day_text(self.dataset).alias("_day_text"), *stored)
+        dated = self.table.where(wanted).select(day_text(self.dataset).alias("_day_text"), *stored)
         return dated.join(F.broadcast(calendar), "_day_text").select(*BOUNDS, *stored)

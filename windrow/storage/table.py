@@ -146,6 +146,10 @@ class Table:
         current = self.version()
         replace(self, partition_by=current.partition_by).write(self.read(), notes=current.notes)
 
+    def live_folders(self) -> list[str]:
+        """The paths of the current version's files, for tools other than this library."""
+        return sorted(f"{self.path}/{folder}" for folder in self.version().folders)
+
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use, for a retention job to expire."""
         live = self.version().folders

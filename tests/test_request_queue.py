@@ -12,6 +12,7 @@ from windrow import OFFICERS, UNLOCKS, Store, TableSource, load_events
 from windrow.audits.sql import HIGH_WATER_MARK_SQL
 from windrow.loads.jobs import run_request_queue
 from windrow.loads.queue import SharedStores, run_queue
+from windrow.plans.manifest import high_water_marks
 from windrow.plans.sql import RESOLVE_RANGES_SQL
 from windrow.sources.tables import SCHEMAS
 from windrow.storage.table import Table
@@ -71,12 +72,16 @@ def _brute_force(data_dir):
         yield (request["request_id"], *(count[name] for name in _COUNTERS), marks.get(target))
 
 
-def test_the_queue_equals_a_window_by_window_replay(spark, data_dir):
-    report = run_request_queue(spark, data_dir)
+def test_the_queue_equals_a_window_by_window_replay(spark, data_dir, tmp_path):
+    report = run_request_queue(spark, data_dir, str(tmp_path))
     assert report.count() == len(records_of(data_dir, "load_requests"))
     ran = tuples(report.where("status = 'ok'"), "request_id", *_COUNTERS, "last_end_date")
     assert ran == sort_rows(_brute_force(data_dir))
 
+    stores = SharedStores(spark, str(tmp_path))
+    state = stores.state.read()
+    assert tuples(state) == tuples(high_water_marks(stores.entries()), *state.columns)
+
 
 def _tables(spark, share):
     days = [2, 2, 9, 16] + [12] * 5500

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.datasets import EVENT_PRESETS, EventDataset
@@ -53,7 +53,7 @@ class SharedStores:
     @property
     def manifest(self) -> Table:
         """The entries of all stores, by the pass that made them."""
-        return Table(self.spark, f"{self.root}/manifest", partition_by=["pass_no"])
+        return Table(self.spark, f"{self.root}/manifest", partition_by=["pass_no"], rebalance=False)
 
     @property
     def state(self) -> Table:
@@ -102,26 +102,19 @@ def run_queue(
         requests = requests.join(stores.reports.read(), "request_id", "left_anti")
     checked = check_requests(requests)
 
-    source_counts = materialize(_counts_by_dataset(tables), "day-counts")
-    runs = sequence_requests(checked.where(F.col("status") == OK), history, source_counts)
+    counts = materialize(_counts_by_dataset(tables), "day-counts")
+    marks = materialize(manifest.high_water_marks(history), "marks")
+    runs = sequence_requests(checked.where(F.col("status") == OK), history, marks, counts)
     runs = materialize(runs, "runs")
-    windows = materialize(_decide_windows(runs, history, source_counts), "windows")
+    windows = materialize(_decide_windows(runs, history, counts), "windows")
 
-    distinct = windows.where(~has_status(SKIPPED)).select("dataset", *BOUNDS, "status").distinct()
-    fetched = materialize(distinct, "fetched-windows")
-    stored = {
-        d.name: _store_days(stores, d, tables[d.name], fetched, pass_no) for d in EVENT_PRESETS
-    }
-    sizes = count_windows(fetched, source_counts).withColumnRenamed("row_count", "rows_fetched")
-    sizes = count_windows(sizes, _counts_by_dataset(stored))
-    sizes = materialize(sizes.withColumnRenamed("row_count", "rows_written"), "window-sizes")
-
-    entries = manifest.as_entries(windows.join(sizes, fetched.columns, "left"), "request_id")
-    entries = _write_pass(stores.manifest, entries, pass_no)
-    stores.state.write(manifest.high_water_marks(union_by_name([history, entries])))
-    report = stores.reports.stage(_report(checked, runs, entries))
-    stores.reports.publish(report, "append")
-    return stores.reports.read_part(report)
+    sized = _fetch_and_store(stores, tables, windows, counts, pass_no)
+    entries = _write_pass(stores.manifest, manifest.as_entries(sized, "request_id"), pass_no)
+    staged = stores.reports.stage(_report(checked, runs, entries))
+    report = stores.reports.read_part(staged)
+    stores.state.write(_state_after(marks, entries, report))
+    stores.reports.publish(staged, "append")
+    return report
 
 
 def _counts_by_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -143,24 +136,39 @@ def _decide_windows(runs: DataFrame, history: DataFrame, counts: DataFrame) -> D
     planned = planned.join(full, ["dataset", *BOUNDS], "left")
     planned = planned.withColumn("is_full", F.isnotnull("row_count")).drop("row_count")
 
-    loaded_before = history.where(has_status(LOADED)).select(*_STORED_WINDOW, "run_seq")
-    parents = _with_first_run(planned.where("is_full"), loaded_before)
-    splits = F.col("force") | F.isnull("first_run")
+    before = manifest.stored_windows(history).select(*_STORED_WINDOW, F.lit(True).alias("stored"))
+    splits = F.col("force") | F.isnull("stored")
+    parents = planned.where("is_full").join(before, _STORED_WINDOW, "left")
     parents = parents.withColumn("status", F.when(splits, SPLIT).otherwise(SKIPPED))
     parents = materialize(parents, "parent-windows")
 
     days = explode_days(parents.where(has_status(SPLIT)), *BOUNDS)
     days = days.withColumns(dict.fromkeys(BOUNDS, F.col("day"))).select(*planned.columns)
-    leaves = planned.where(~F.col("is_full")).unionByName(days)
-    leaves = _with_first_run(leaves, union_by_name([loaded_before, leaves]))
-    loads = F.col("force") | (F.col("run_seq") == F.col("first_run"))
+    leaves = planned.where(~F.col("is_full")).unionByName(days).join(before, _STORED_WINDOW, "left")
+    is_first = F.col("run_seq") == F.min("run_seq").over(Window.partitionBy(*_STORED_WINDOW))
+    loads = F.col("force") | (is_first & F.isnull("stored"))
     leaves = leaves.withColumn("status", F.when(loads, LOADED).otherwise(SKIPPED))
     return leaves.unionByName(parents).select("request_id", *RUN, *BOUNDS, "status")
 
 
-def _with_first_run(windows: DataFrame, loads: DataFrame) -> DataFrame:
-    first = loads.groupBy(*_STORED_WINDOW).agg(F.min("run_seq").alias("first_run"))
-    return salted_join(windows, first, _STORED_WINDOW, "left", spread_by=["request_id"])
+def _fetch_and_store(
+    stores: SharedStores,
+    tables: Mapping[str, DataFrame],
+    windows: DataFrame,
+    counts: DataFrame,
+    pass_no: int,
+) -> DataFrame:
+    """Write the pass's rows, and give the windows their ``rows_fetched`` and ``rows_written``."""
+    fetched = windows.where(~has_status(SKIPPED)).select("dataset", *BOUNDS, "status").distinct()
+    fetched = materialize(fetched, "fetched-windows")
+    stored = {
+        dataset.name: _store_days(stores, dataset, tables[dataset.name], fetched, pass_no)
+        for dataset in EVENT_PRESETS
+    }
+    sizes = count_windows(fetched, counts).withColumnRenamed("row_count", "rows_fetched")
+    sizes = count_windows(sizes, _counts_by_dataset(stored))
+    sizes = materialize(sizes.withColumnRenamed("row_count", "rows_written"), "window-sizes")
+    return windows.join(sizes, fetched.columns, "left")
 
 
 def _store_days(
@@ -182,6 +190,14 @@ def _write_pass(table: Table, rows: DataFrame, pass_no: int) -> DataFrame:
     return table.read_part(staged)
 
 
+def _state_after(marks: DataFrame, entries: DataFrame, report: DataFrame) -> DataFrame:
+    """The earlier marks, each replaced by that of its store's last run that fetched anything."""
+    fetching = report.where(F.col("file_count") + F.col("split_count") > 0)
+    last_runs = keep_last(fetching.select(*RUN, "request_id"), TARGET, ["run_seq"])
+    moved = manifest.high_water_marks(entries.join(last_runs, "request_id", "left_semi"))
+    return keep_last(marks.unionByName(moved).drop("furthest_end"), TARGET, ["run_seq"])
+
+
 def _report(checked: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
     counters = ["window_count", "file_count", "split_count", "row_count"]
     totals = manifest.run_summaries(entries, run=["request_id"])

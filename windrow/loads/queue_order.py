@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from windrow.datasets import EVENT_PRESETS
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import TARGET, high_water_marks, stored_windows
+from windrow.plans.manifest import TARGET, stored_windows
 
 # Tasks receive the pass itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,13 +31,16 @@ _ROWS_PER_BATCH = 10_000
 _Volume = tuple[int, np.ndarray, np.ndarray]
 
 
-def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame) -> DataFrame:
+def sequence_requests(
+    requests: DataFrame, history: DataFrame, marks: DataFrame, counts: DataFrame
+) -> DataFrame:
     """Give valid requests an ``effective_start``, a ``run_seq`` and the mark they leave.
 
     A request that finds nothing past the mark is no run, and has a null ``run_seq``.
 
     Args:
         history: The manifest so far.
+        marks: Its high-water marks.
         counts: The source's ``row_count`` per ``dataset`` and ``day``.
     """
     first = F.unix_date("window_start").alias("first")
@@ -45,7 +48,7 @@ def sequence_requests(requests: DataFrame, history: DataFrame, counts: DataFrame
     lines = union_by_name(
         [
             history.groupBy(*TARGET).agg(F.max("run_seq").alias("run_seq")),
-            high_water_marks(history).select(*TARGET, F.unix_date("last_end_date").alias("mark")),
+            marks.select(*TARGET, F.unix_date("last_end_date").alias("mark")),
             stored_windows(history).select(*TARGET, first, last),
             requests.select(
                 *TARGET,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from windrow.datasets import SnapshotDataset
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
@@ -19,7 +21,7 @@ def load_snapshot(store: Store, source: Source, dataset: SnapshotDataset) -> Run
     """
     pulls = source.snapshots(dataset)
     rows = drop_repeats(pulls.rows, dataset.key, [SHARD_NO, *dataset.order], within=["run_date"])
-    raw = store.raw(dataset)
+    raw = replace(store.raw(dataset), rebalance=len(pulls.run_dates) > 1)
     raw.publish(raw.stage(rows.drop(SHARD_NO)), "replace_partitions", emptied=pulls.run_dates)
 
     row_count = store.curated(dataset).write(raw.read([max(pulls.run_dates)])).read().count()

@@ -45,13 +45,15 @@ def write_files(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> None:
     """Write rows to a folder that does not exist yet, each file in the order of ``sort_by``.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one is
-    spread over as many tasks as its size calls for.
+    spread over as many tasks as its size calls for. Rows that are all of one partition don't need
+    that shuffle, and can turn ``rebalance`` off.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)

@@ -55,13 +55,17 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. The first ``partition_by`` column is the unit of partial replacement."""
+    """A table at ``path``, whose new files are laid out as by :func:`files.write_files`.
+
+    The first ``partition_by`` column is the unit of partial replacement.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before any write."""
@@ -93,8 +97,8 @@ class Table:
     def stage(self, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers don't see until it is published."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex[:16]
-        path = f"{self.path}/{folder}"
-        files.write_files(rows, path, self.file_format, self.partition_by, self.sort_by)
+        layout = (self.file_format, self.partition_by, self.sort_by, self.rebalance)
+        files.write_files(rows, f"{self.path}/{folder}", *layout)
         return Part(self.file_format, rows.schema.jsonValue(), [folder])
 
     def read_part(self, part: Part) -> DataFrame:

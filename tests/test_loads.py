@@ -22,6 +22,7 @@ from windrow import (
     load_snapshot,
 )
 from windrow.functions.windows import BOUNDS
+from windrow.loads import events
 from windrow.loads.consolidate import consolidated_rows
 from windrow.plans.manifest import high_water_marks
 from windrow.sources.tables import SCHEMAS
@@ -138,9 +139,11 @@ def test_a_stale_week_beats_only_the_first_day_of_its_forced_split(spark, store)
     ],
     ids=["later days", "overlap", "rewritten window", "no date in the key"],
 )
+@pytest.mark.parametrize("file_format", FORMATS)
 def test_consolidating_after_every_run_equals_one_rebuild(
-    spark, store, dataset, second_span, keeps_files
+    spark, tmp_path, file_format, dataset, second_span, keeps_files
 ):
+    store = Store(spark, str(tmp_path), file_format)
     load_events(store, readings(spark, ("A", 3, "old")), dataset, january(1, 7))
     consolidate(store, dataset)
     first_files = store.curated(dataset).version().folders
@@ -153,6 +156,42 @@ def test_consolidating_after_every_run_equals_one_rebuild(
     assert (first_files < store.curated(dataset).version().folders) == keeps_files
 
 
+def test_copying_lone_windows_gives_what_comparing_all_rows_does(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "parquet")
+    monthly = replace(READINGS, grain="month", split_threshold=None)
+    source = readings(spark, *[("A", day, value) for day in range(1, 32) for value in "xy"])
+    # Alone, earlier and alone, around the first, and two inside that one which don't meet.
+    for span in [(10, 11), (1, 4), (5, 20), (6, 6), (20, 20)]:
+        load_events(store, source, monthly, january(*span))
+        rebuilt = tuples(consolidated_rows(store.raw_windows(monthly), monthly))
+        assert consolidate(store, monthly) == len(rebuilt)
+        assert tuples(store.curated_events(monthly)) == rebuilt
+
+
+@pytest.mark.parametrize(
+    ("first", "file_format"),
+    [(READINGS.with_fields(["code", "value"]), "parquet"), (READINGS, "csv")],
+    ids=["without the date", "as CSV"],
+)
+def test_windows_that_may_repeat_a_key_are_never_copied(spark, tmp_path, first, file_format):
+    source = readings(spark, *[(code, day, "x") for code in ("", None) for day in (1, 9, 16)])
+    load_events(Store(spark, str(tmp_path), file_format), source, first, january(1, 14))
+    store = Store(spark, str(tmp_path), "parquet")
+    load_events(store, source, READINGS, january(15, 21))
+    assert (store.raw_windows(READINGS).count(), consolidate(store, READINGS)) == (6, 4)
+
+
+def test_large_windows_are_stored_and_counted_like_small_ones(spark, tmp_path, monkeypatch):
+    source = readings(spark, *[(code, day, "x") for code in "AAB" for day in (1, 2, 9)])
+    results = []
+    for limit in (events.SMALL_WINDOW_ROWS, 0):
+        monkeypatch.setattr(events, "SMALL_WINDOW_ROWS", limit)
+        store = Store(spark, str(tmp_path / str(limit)))
+        summary = load_events(store, source, READINGS, january(1, 14))
+        results.append((summary, tuples(store.raw_windows(READINGS))))
+    assert results[0] == results[1] and summary.row_count == 6
+
+
 def test_an_emptied_raw_zone_leaves_the_curated_table_alone(spark, store):
     assert consolidate(store, READINGS) == 0
     assert store.raw_windows(READINGS).isEmpty() and not store.curated(READINGS).exists()

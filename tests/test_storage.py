@@ -16,6 +16,7 @@ from tests.helpers import frame, tuples
 from windrow import OFFICERS, UNLOCKS
 from windrow.curation.merge import merge_batch, monthly_table, read_with_actions
 from windrow.curation.ordering import read_with_positions, write_in_order
+from windrow.functions.values import value_counts
 from windrow.session import materialize, scratch_folder, setting
 from windrow.storage.files import FORMATS, create_text
 from windrow.storage.table import Table
@@ -118,6 +119,27 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("*/p=0/*.parquet"))) > 2
 
 
+def test_replacing_partitions_counts_their_rows_even_if_one_is_hot(spark, tmp_path):
+    partition = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 10).alias("p")
+    rows = spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("v"), partition)
+    table = Table(spark, str(tmp_path), partition_by=["p"])
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
+        sizes = table.replace_partitions(rows, range(10))
+    assert len(list(tmp_path.glob("*/p=0/*.parquet"))) > 2
+    assert sizes == {str(p): 10_000 * (p % 2) if p else 50_000 for p in range(10)}
+    assert table.read().count() == 100_000
+    with pytest.raises(ValueError, match="not named"):
+        table.replace_partitions(rows, [0, 1])
+    assert table.version().number == 1
+
+
+@pytest.mark.parametrize("values", [1, 6, 3072, 20_000])
+def test_value_counts_are_exact_up_to_their_bound(spark, values):
+    value = (F.col("id") % values).cast("string")
+    (counts,) = spark.range(values * 3, numPartitions=8).agg(value_counts(value, values)).first()
+    assert dict(counts) == {str(n): 3 for n in range(values)}
+
+
 def test_files_in_name_order_give_the_rows_by_position(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     values = random.Random(4).sample(range(5000), 500)

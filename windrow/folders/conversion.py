@@ -9,8 +9,8 @@ from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.folders.listing import window_files
 from windrow.folders.parquet_records import UNREADABLE_FILE
 from windrow.folders.records import read_records
-from windrow.functions.windows import BOUNDS, is_forward
-from windrow.loads.events import commit_run
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, is_forward
+from windrow.loads.commit import commit_run, outcomes_of
 from windrow.loads.summary import RunSummary
 from windrow.operators.union import union_by_name
 from windrow.plans.manifest import FAILED, LOADED, as_entries
@@ -89,7 +89,8 @@ def adopt_folder(store: Store, files: DataFrame, dataset: EventDataset) -> RunSu
     readable = found.select(*BOUNDS).join(unreadable, list(BOUNDS), "left_anti")
     sizes = rows.groupBy(*BOUNDS).agg(F.count("*").alias("rows_fetched"))
     sized = readable.join(sizes, list(BOUNDS), "left").fillna({"rows_fetched": 0})
-    windows = materialize(sized.withColumn("status", F.lit(LOADED)), "windows")
-    if windows.isEmpty():
+    outcomes = outcomes_of(sized.withColumn("status", F.lit(LOADED)))
+    if not outcomes:
         return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
-    return commit_run(store, dataset, windows, rows)
+    labelled = rows.withColumn(WINDOW_LABEL, F.concat_ws("_", *BOUNDS)).drop(*BOUNDS)
+    return commit_run(store, dataset, outcomes, labelled)

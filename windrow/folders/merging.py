@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.folders.listing import format_of, raw_files
 from windrow.folders.records import RECORD_ORDER, header_names, read_records
-from windrow.functions.csv_text import split_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
 from windrow.operators.skew import salted_join
@@ -73,11 +72,14 @@ def last_records(records: DataFrame, raw: DataFrame, dataset: EventDataset) -> D
     Whether a folder has a key column depends on the headers of all its ``raw`` files, even of those
     that hold no record.
     """
-    header = header_names(split_records(F.col("content")))
-    has_key = F.bool_or(F.arrays_overlap(header, F.lit(list(dataset.key)))).alias("has_key")
-    folders = raw.groupBy("folder_id").agg(has_key)
-    flagged = salted_join(records, folders, ["folder_id"], spread_by=RECORD_ORDER, counted_on=raw)
-    keyed = flagged.withColumn("own_place", F.when(~F.col("has_key"), F.struct(*RECORD_ORDER)))
+    names_key = F.arrays_overlap(header_names(F.col("content")), F.lit(list(dataset.key)))
+    folders = raw.groupBy("folder_id").agg((~F.bool_or(names_key)).alias("keyless"))
+    # Such folders are rare. Once their list's size is known, records need no shuffle to meet it.
+    keyless = materialize(folders.where("keyless"), "keyless-folders")
+    flagged = salted_join(
+        records, keyless, ["folder_id"], "left", spread_by=RECORD_ORDER, counted_on=raw
+    )
+    keyed = flagged.withColumn("own_place", F.when(F.col("keyless"), F.struct(*RECORD_ORDER)))
     kept = keep_last(keyed, ["folder_id", *dataset.key, "own_place"], RECORD_ORDER)
     return kept.select(*records.columns)
 

@@ -32,10 +32,9 @@ class Records:
     malformed: DataFrame
 
 
-def header_names(records: Column) -> Column:
-    """The column names in the first of a file's records; none for an empty file."""
-    names = F.transform(csv_text.split_fields(F.get(records, 0)), csv_text.unquote)
-    return F.coalesce(names, F.array())
+def header_names(content: Column) -> Column:
+    """The column names in a file's first record."""
+    return F.transform(csv_text.split_fields(csv_text.first_record(content)), csv_text.unquote)
 
 
 def read_records(files: DataFrame, *datasets: Dataset) -> Records:
@@ -66,9 +65,10 @@ def _split(files: DataFrame, described: Sequence[str], wanted: Sequence[str]) ->
     """One row per record, with its ``fields`` and the ``places`` of the wanted names among them."""
     places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in wanted])
     body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
+    content = F.col("content")
     return (
-        files.select(*described, csv_text.split_records(F.col("content")).alias("records"))
-        .withColumn("header", header_names(F.col("records")))
+        files.withColumn("records", csv_text.split_records(content))
+        .withColumn("header", header_names(content))
         .withColumns({"places": places, "header_size": F.size("header")})
         .select(*described, "places", "header_size", F.posexplode(body).alias("index", "record"))
         .withColumn("record_no", F.col("index").cast("bigint") + 1)

@@ -31,6 +31,11 @@ def first_line(text: Column) -> Column:
     return F.regexp_extract(without_byte_order_mark(text), r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of :func:`split_records`, without cutting the others; empty text if there is none."""
+    return F.regexp_extract(without_byte_order_mark(text), rf"\A(?:\r?\n)*+{_RECORD}", 1)
+
+
 def split_records(text: Column) -> Column:
     """The header and records of a file, without blank lines. An unclosed quote runs to the end."""
     records = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 1)

@@ -45,6 +45,15 @@ def total_where(condition: Column, count: ColumnOrName) -> Column:
     return F.coalesce(F.sum(F.when(condition, as_column(count))), F.lit(0))
 
 
+def value_counts(value: Column, at_most: int) -> Column:
+    """Aggregate: an array of each value with its count, given that there are ``at_most`` values.
+
+    The counts are exact: a frequent-items sketch estimates only once it runs out of room.
+    """
+    room = F.lit(at_most + 1)
+    return F.call_function("approx_top_k", value, room, room)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, in order and with commas between; null if none does."""
     labels = [F.when(condition, F.lit(label)) for label, condition in conditions.items()]

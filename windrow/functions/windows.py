@@ -15,6 +15,9 @@ GRAINS = ("day", "week", "month")
 # The two columns that bound a window. Both days belong to it.
 BOUNDS = ("window_start", "window_end")
 
+# The column that names a window in the raw zone, by its :attr:`DateRange.label`.
+WINDOW_LABEL = "load_window"
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -32,6 +35,16 @@ class DateRange:
         """The number of days, both ends included."""
         return (self.end - self.start).days + 1
 
+    @property
+    def label(self) -> str:
+        """Both ends as text that sorts by date, such as ``2024-01-01_2024-01-07``."""
+        return f"{self.start}_{self.end}"
+
+    @classmethod
+    def from_label(cls, label: str) -> DateRange:
+        """The range that has this :attr:`label`."""
+        return cls(*map(date.fromisoformat, label.split("_")))
+
     def after(self, mark: date | None) -> DateRange | None:
         """The part of the range that lies past ``mark``, if any does."""
         if mark is None or mark < self.start:
@@ -88,6 +101,15 @@ class Grid:
         )
 
 
+def label_bounds() -> dict[str, Column]:
+    """``window_start`` and ``window_end`` of each row's window label."""
+    label = F.col(WINDOW_LABEL)
+    return {
+        "window_start": label.substr(1, 10).cast("date"),
+        "window_end": label.substr(12, 10).cast("date"),
+    }
+
+
 def is_forward() -> Column:
     """True for a window that does not start after it ends."""
     return F.col("window_start") <= F.col("window_end")

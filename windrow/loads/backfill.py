@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import collections
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark import inheritable_thread_target
-
 from windrow.datasets import (
     COMPANIES,
     EVENT_PRESETS,
@@ -26,6 +23,7 @@ from windrow.loads.events import load_events
 from windrow.loads.snapshots import load_snapshot
 from windrow.loads.summary import RunSummary
 from windrow.plans.ranges import resolve_range
+from windrow.session import side_by_side
 from windrow.sources.base import Source
 from windrow.storage.store import Store
 
@@ -104,10 +102,8 @@ def backfill(
     def load_in_turn(queue: list[Dataset]) -> list[RunSummary]:
         return [_load(store, sources[d.name], d, span, options) for d in queue]
 
-    with ThreadPoolExecutor(len(queues)) as pool:
-        with_job_group = inheritable_thread_target(store.spark)
-        runs = [pool.submit(with_job_group(load_in_turn), queue) for queue in queues.values()]
-    summaries = {summary.dataset: summary for run in runs for summary in run.result()}
+    runs = side_by_side(store.spark, load_in_turn, queues.values())
+    summaries = {summary.dataset: summary for run in runs for summary in run}
     return [summaries[dataset.name] for dataset in datasets]
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
-from windrow.functions.windows import BOUNDS
+from windrow.functions.windows import BOUNDS, DateRange
+from windrow.loads.commit import UNIQUE_BY, dated_key
 from windrow.operators.dedup import available_key, keep_last
+from windrow.operators.union import union_by_name
 from windrow.plans.volumes import day_text
 from windrow.storage.store import Store
-from windrow.storage.table import Notes
+from windrow.storage.table import Notes, Version
 
 
 def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
@@ -26,9 +30,10 @@ def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
 def consolidate(store: Store, dataset: EventDataset) -> int:
     """Make the curated table the consolidation of the whole raw zone, and return its size.
 
-    The table is rebuilt and replaced whole, with one shortcut to the same result: if the raw zone
-    has only gained later days, as after a resumed run, just those are consolidated and added. So a
-    scheduled run costs what it loaded, not what all history would.
+    The result is that of :func:`consolidated_rows` over all windows, with two savings. If the raw
+    zone has only gained other days, as after a resumed run, just those are consolidated and added,
+    so a scheduled run costs what it loaded. And windows whose keys can't occur twice are copied, so
+    only the others are shuffled.
 
     A raw zone that is missing or has no rows leaves the curated table untouched, and gives 0.
     """
@@ -38,31 +43,65 @@ def consolidate(store: Store, dataset: EventDataset) -> int:
     curated = store.curated(dataset)
     before = curated.version().notes
     rules = [store.file_format, dataset.date_column, [*dataset.key], [*dataset.order]]
-    later = _later_windows(store, dataset, before) if before.get("rules") == rules else None
-    if later == []:
+    settled = _settled_windows(raw, dataset)
+    added = _added_windows(store, dataset, before, settled) if before.get("rules") == rules else None
+    if added == set():
         return before["rows"]
 
-    rows = consolidated_rows(store.raw_windows(dataset, later), dataset)
+    rows = _winning_rows(store, dataset, added or raw.partitions, settled)
     written = Observation()
     measures = [F.count("*").alias("rows"), F.max(_key_day(rows, dataset)).alias("last_day")]
     staged = curated.stage(rows.observe(written, *measures))
-    size = written.get["rows"] + (before["rows"] if later else 0)
+    totals = [written.get, before] if added else [written.get]
+    size = sum(total["rows"] for total in totals)
     if size:
-        notes = {**written.get, "rows": size, "rules": rules, "raw_version": raw.number}
-        curated.publish(staged, "append" if later else "replace", notes)
+        last_day = max(filter(None, (total["last_day"] for total in totals)), default=None)
+        notes = {"rows": size, "last_day": last_day, "rules": rules, "raw_version": raw.number}
+        curated.publish(staged, "append" if added else "replace", notes)
     return size
 
 
-def _later_windows(store: Store, dataset: EventDataset, before: Notes) -> list[str] | None:
+def _settled_windows(raw: Version, dataset: EventDataset) -> set[str]:
+    """The windows whose keys occur nowhere else, and only once in them.
+
+    Where the event date is part of the key, a key can recur only in a window that shares its day.
+    """
+    if dataset.date_column not in dataset.key or raw.notes.get(UNIQUE_BY) != dated_key(dataset):
+        return set()
+    windows = [DateRange.from_label(label) for label in sorted(raw.partitions)]
+    furthest = itertools.accumulate(windows, lambda *both: max(both, key=lambda each: each.end))
+    overlapping = {
+        window.label
+        for earlier, later in zip(furthest, windows[1:])
+        if later.start <= earlier.end
+        for window in (earlier, later)
+    }
+    return raw.partitions - overlapping
+
+
+def _added_windows(
+    store: Store, dataset: EventDataset, before: Notes, settled: set[str]
+) -> set[str] | None:
     """The windows added since the last consolidation, if none of their keys can be curated yet."""
     added = store.raw(dataset).partitions_added_since(before["raw_version"])
-    if not added:
+    if not added or added <= settled:
         return added
-    rows = store.raw_windows(dataset, added)
+    rows = store.raw_windows(dataset, added - settled)
     is_later = _key_day(rows, dataset) > F.lit(before["last_day"])
     return added if rows.where(~is_later.eqNullSafe(True)).count() == 0 else None
 
 
+def _winning_rows(
+    store: Store, dataset: EventDataset, windows: set[str], settled: set[str]
+) -> DataFrame:
+    parts = []
+    if contested := windows - settled:
+        parts.append(consolidated_rows(store.raw_windows(dataset, contested), dataset))
+    if copied := windows & settled:
+        parts.append(store.raw_windows(dataset, copied))
+    return union_by_name(parts)
+
+
 def _key_day(rows: DataFrame, dataset: EventDataset) -> Column:
     """A row's event date if that is part of its key, so that other dates mean other keys."""
     in_key = dataset.date_column in dataset.key and dataset.date_column in rows.columns

@@ -1,30 +1,28 @@
 """Load an event dataset by window: resume, skip, split, remove repeats, store, then move the mark.
 
-A run handles all its windows together, in a fixed number of Spark jobs. Its plan has at most two
-rows per day of the range; the rows themselves are read once.
+A run handles all its windows together, in three queries: one decides every window, one stores all
+rows, and one records the run. The rows themselves are read once.
 """
 
 from __future__ import annotations
 
-import logging
-import textwrap
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
-from windrow.functions.windows import BOUNDS, DateRange, must_split
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, must_split
+from windrow.loads.commit import Outcome, commit_run, outcomes_of, with_status
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
-from windrow.plans import manifest
 from windrow.plans.manifest import FAILED, LOADED, SKIPPED, SPLIT, has_status
 from windrow.plans.windows import split_into_days, tile
-from windrow.session import materialize
 from windrow.sources.base import Feed, Source, SourceError
-from windrow.storage.store import WINDOW_LABEL, LoadState, Store, window_label
+from windrow.storage.store import Store
 
-_log = logging.getLogger(__name__)
+# A window of up to this many rows is a moment's work for one task, whatever its keys are.
+SMALL_WINDOW_ROWS = 100_000
 
 
 def load_events(
@@ -57,51 +55,16 @@ def load_events(
     can_skip = state.run_seq > 0 and not force
     stored = store.entries(dataset).where(has_status(LOADED)).select(*BOUNDS) if can_skip else None
     planned = tile(store.spark, remaining, dataset.grain)
-    windows = _request_with_splits(feed, planned, stored, dataset.split_threshold)
-    windows = materialize(windows, "windows")
-
-    failure = windows.where(has_status(FAILED)).orderBy("window_end").first()
-    if failure:
-        windows = _up_to_failure(windows, failure)
-    rows = feed.rows(windows.where(has_status(LOADED)))
-    summary = commit_run(
-        store, dataset, windows, drop_repeats(rows, dataset.key, dataset.order, within=BOUNDS)
-    )
-    if failure:
-        where = f"{dataset.name}, {failure.window_start} to {failure.window_end}"
-        raise SourceError(f"{where}: {failure.error}")
-    return summary
-
-
-def commit_run(
-    store: Store, dataset: EventDataset, windows: DataFrame, rows: DataFrame
-) -> RunSummary:
-    """Store one run: first its rows, then its manifest entries together with the new state.
+    outcomes = outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
 
-    Args:
-        windows: The bounds, ``status`` and ``rows_fetched`` of each of the run's windows.
-        rows: The bounds and the stored columns of the loaded windows' rows.
-    """
-    state = store.state(dataset)
-    run = {
-        "store_id": F.lit(store.store_id).cast("bigint"),
-        "dataset": F.lit(dataset.name),
-        "run_seq": F.lit(state.run_seq + 1).cast("bigint"),
-    }
-    windows = windows.withColumns({**run, WINDOW_LABEL: window_label()})
-    empty, full = _empty_and_full_windows(windows, dataset.split_threshold)
-    if full:
-        named = textwrap.shorten(", ".join(full), 300)
-        _log.warning("%s: %d stored window(s) may be truncated: %s", dataset.name, len(full), named)
-
-    raw = store.raw(dataset)
-    labelled = rows.withColumns({"run_seq": run["run_seq"], WINDOW_LABEL: window_label()})
-    written = raw.stage(labelled.drop(*BOUNDS))
-    raw.publish(written, "replace_partitions", emptied=empty)
-
-    counts = raw.read_part(written).groupBy(WINDOW_LABEL).agg(F.count("*").alias("rows_written"))
-    entries = manifest.as_entries(windows.join(counts, WINDOW_LABEL, "left"))
-    return _save_state(store, dataset, state, entries)
+    failure = next(iter(with_status(outcomes, FAILED)), None)
+    if failure is None:
+        return _store_windows(store, feed, dataset, outcomes)
+    # Windows are fetched side by side, but those after a failure must not move the mark.
+    before = [outcome for outcome in outcomes if outcome.window.end < failure.window.end]
+    _store_windows(store, feed, dataset, [*before, failure])
+    where = f"{dataset.name}, {failure.window.start} to {failure.window.end}"
+    raise SourceError(f"{where}: {failure.error}")
 
 
 def _request_with_splits(
@@ -125,41 +88,21 @@ def _request_missing(feed: Feed, windows: DataFrame, stored: DataFrame | None) -
     return answered.unionByName(skipped, allowMissingColumns=True)
 
 
-def _up_to_failure(windows: DataFrame, failure: Row) -> DataFrame:
-    """Windows are fetched side by side, but those after a failure must not move the mark."""
-    end = F.col("window_end")
-    return windows.where(
-        (end < failure.window_end) | ((end == failure.window_end) & has_status(FAILED))
-    )
-
-
-def _empty_and_full_windows(windows: DataFrame, threshold: int | None) -> Row:
-    """The labels of the loaded windows without rows, and of those that reach the threshold."""
-    fetched, label = F.col("rows_fetched"), F.col(WINDOW_LABEL)
-    labels = [
-        F.sort_array(F.collect_list(F.when(condition, label)))
-        for condition in (fetched == 0, fetched >= F.lit(threshold))
-    ]
-    return windows.where(has_status(LOADED)).coalesce(1).agg(*labels).first()
-
-
-def _save_state(
-    store: Store, dataset: EventDataset, state: LoadState, entries: DataFrame
+def _store_windows(
+    store: Store, feed: Feed, dataset: EventDataset, outcomes: Sequence[Outcome]
 ) -> RunSummary:
-    table = store.manifest(dataset)
-    staged = table.stage(entries.coalesce(1))
-    entries = table.read_part(staged).coalesce(1)
-    totals = manifest.run_summaries(entries).first()
-    mark = manifest.high_water_marks(entries).first()
-    if mark:
-        state = LoadState(mark.run_seq, mark.last_end_date, mark.window_count, mark.row_count)
-    table.publish(staged, "append", replace(state, run_seq=totals.run_seq).to_notes())
-    return RunSummary(
-        dataset.name,
-        window_count=totals.window_count,
-        row_count=totals.row_count,
-        file_count=totals.file_count,
-        fetch_count=totals.file_count + totals.split_count,
-        run_seq=totals.run_seq,
-        last_end_date=state.last_end_date,
-    )
+    """Remove the repeats of each loaded window, and commit the run.
+
+    If all windows are known to be small, one shuffle by window serves both steps. Otherwise rows are
+    first reduced and shuffled by key, which spreads a large window and shrinks a hot key.
+    """
+    loaded = with_status(outcomes, LOADED)
+    rows = feed.rows([outcome.window for outcome in loaded])
+    by_window = all(outcome.rows_fetched <= SMALL_WINDOW_ROWS for outcome in loaded)
+    if by_window:
+        rows = rows.repartition(WINDOW_LABEL)
+    rows = drop_repeats(rows, dataset.key, dataset.order, within=[WINDOW_LABEL])
+    # CSV reads empty text back as null, which can make two stored keys equal.
+    keys_survive = store.file_format == "parquet" and set(dataset.key) <= set(rows.columns)
+    unique = feed.places_by_date and keys_survive
+    return commit_run(store, dataset, outcomes, rows, by_window=by_window, unique=unique)

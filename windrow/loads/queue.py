@@ -24,7 +24,7 @@ from windrow.plans.manifest import LOADED, RUN, SKIPPED, SPLIT, TARGET, has_stat
 from windrow.plans.ranges import OK, check_requests
 from windrow.plans.requests import preset_threshold, request_windows
 from windrow.plans.volumes import count_windows, dated_events, day_counts
-from windrow.session import materialize
+from windrow.session import materialize, side_by_side
 from windrow.storage.files import no_rows
 from windrow.storage.table import Table
 from windrow.storage.upsert import month_partition
@@ -161,10 +161,11 @@ def _fetch_and_store(
     """Write the pass's rows, and give the windows their ``rows_fetched`` and ``rows_written``."""
     fetched = windows.where(~has_status(SKIPPED)).select("dataset", *BOUNDS, "status").distinct()
     fetched = materialize(fetched, "fetched-windows")
-    stored = {
-        dataset.name: _store_days(stores, dataset, tables[dataset.name], fetched, pass_no)
-        for dataset in EVENT_PRESETS
-    }
+
+    def store_days(dataset: EventDataset) -> tuple[str, DataFrame]:
+        return dataset.name, _store_days(stores, dataset, tables[dataset.name], fetched, pass_no)
+
+    stored = dict(side_by_side(stores.spark, store_days, EVENT_PRESETS))
     sizes = count_windows(fetched, counts).withColumnRenamed("row_count", "rows_fetched")
     sizes = count_windows(sizes, _counts_by_dataset(stored))
     sizes = materialize(sizes.withColumnRenamed("row_count", "rows_written"), "window-sizes")

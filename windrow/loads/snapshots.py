@@ -22,9 +22,11 @@ def load_snapshot(store: Store, source: Source, dataset: SnapshotDataset) -> Run
     pulls = source.snapshots(dataset)
     rows = drop_repeats(pulls.rows, dataset.key, [SHARD_NO, *dataset.order], within=["run_date"])
     raw = replace(store.raw(dataset), rebalance=len(pulls.run_dates) > 1)
-    raw.publish(raw.stage(rows.drop(SHARD_NO)), "replace_partitions", emptied=pulls.run_dates)
+    sizes = raw.replace_partitions(rows.drop(SHARD_NO), pulls.run_dates)
 
-    row_count = store.curated(dataset).write(raw.read([max(pulls.run_dates)])).read().count()
+    latest = max(pulls.run_dates)
+    store.curated(dataset).write(raw.read([latest]))
+    row_count = sizes[str(latest)]
     requests = len(dataset.shards) or 1
     return RunSummary(
         dataset.name,

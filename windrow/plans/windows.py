@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.windows import BOUNDS, DateRange, Grid
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, Grid
 from windrow.operators.intervals import explode_days
 
 
@@ -21,6 +24,16 @@ def tile(spark: SparkSession, span: DateRange, grain: str) -> DataFrame:
     return explode_windows(spark.range(1, numPartitions=1), span.grid(grain)).select(*BOUNDS)
 
 
+def labelled_windows(spark: SparkSession, windows: Sequence[DateRange]) -> DataFrame:
+    """The bounds and the label of each of the given windows."""
+    columns = {
+        "window_start": pa.array([window.start for window in windows], pa.date32()),
+        "window_end": pa.array([window.end for window in windows], pa.date32()),
+        WINDOW_LABEL: pa.array([window.label for window in windows], pa.string()),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
 def split_into_days(windows: DataFrame) -> DataFrame:
     """A one-day window for every day of the given ones, with the ``parent_start`` it came from."""
     return explode_days(windows, *BOUNDS).select(

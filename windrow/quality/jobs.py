@@ -9,19 +9,18 @@ from windrow.datasets import COMPANIES, PRESETS, SECURITIES, UNLOCKS
 from windrow.quality import profile, revisions, shards, spellings, validation
 from windrow.session import scratch_folder
 from windrow.sources.tables import for_each_dataset, read_table
-from windrow.storage.table import Table
 
 
 def validate_unlocks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split the share unlocks into the tables ``clean`` and ``quarantine``, and list the faults."""
-    output_dir = output_dir or scratch_folder(spark, "validated")
-    sound, faulty = validation.split_by_faults(
-        _unlocks(spark, data_dir), validation.unlock_faults()
+    quarantine = validation.write_validated(
+        _unlocks(spark, data_dir),
+        validation.unlock_faults(),
+        output_dir or scratch_folder(spark, "validated"),
     )
-    Table(spark, f"{output_dir}/clean").write(sound)
-    return Table(spark, f"{output_dir}/quarantine").write(faulty).read().select("row_seq", "faults")
+    return quarantine.select("row_seq", "faults")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

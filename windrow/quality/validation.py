@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.dates import is_faulty_day, parse_day
 from windrow.functions.values import empty_as_null, evaluated_once, is_positive, labels_where
+from windrow.session import side_by_side
+from windrow.storage.table import Table
 
 # A security code: digits, a dot, and the suffix of the Shanghai, Shenzhen or Beijing exchange.
 _SECURITY_CODE = r"\A[0-9]+\.(SH|SZ|BJ)\z"
@@ -30,3 +32,15 @@ def split_by_faults(rows: DataFrame, faults: Mapping[str, Column]) -> tuple[Data
     """The sound rows, and the others with their ``faults``. A null condition is no fault."""
     checked = rows.withColumn("faults", evaluated_once(labels_where(faults)))
     return checked.where(F.isnull("faults")).drop("faults"), checked.where(F.isnotnull("faults"))
+
+
+def write_validated(rows: DataFrame, faults: Mapping[str, Column], output_dir: str) -> DataFrame:
+    """Write sound rows to ``clean`` and faulty ones to ``quarantine``, and read the latter back."""
+    spark = rows.sparkSession
+    tables = dict(zip(("clean", "quarantine"), split_by_faults(rows, faults)))
+
+    def write(name: str) -> Table:
+        return Table(spark, f"{output_dir}/{name}").write(tables[name])
+
+    _, quarantine = side_by_side(spark, write, tables)
+    return quarantine.read()

@@ -5,11 +5,17 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -25,6 +31,18 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xms3g -Xmn1g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    # Every sort and aggregation begins by clearing a page, of 64 MB by default.
+    "spark.buffer.pageSize": "4m",
+    # A local disk is quick to list and to open files on, and needs no checksum file beside each.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
@@ -37,10 +55,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return get_session(
         {
             "spark.master": f"local[{cores}]",
-            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "1m",
-            "spark.ui.showConsoleProgress": "false",
+            **_SINGLE_MACHINE_SETTINGS,
             **(settings or {}),
         }
     )
@@ -63,6 +79,18 @@ def setting(spark: SparkSession, key: str, value: str, override: bool = True) ->
             spark.conf.set(key, before)
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[_Item], _Result], items: Collection[_Item]
+) -> list[_Result]:
+    """Do a few independent pieces of work at once, so that one fills the cores that another leaves.
+
+    All of them end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [run.result() for run in runs]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

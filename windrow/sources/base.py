@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -30,7 +31,13 @@ class Snapshots:
 
 
 class Feed(Protocol):
-    """One run's access to the events of one dataset."""
+    """One run's access to the events of one dataset.
+
+    Attributes:
+        places_by_date: Whether every row's event date is certain to lie in its window.
+    """
+
+    places_by_date: bool
 
     def request(self, windows: DataFrame) -> DataFrame:
         """Ask for disjoint windows. Gives their bounds, ``status``, ``rows_fetched`` and ``error``.
@@ -38,8 +45,8 @@ class Feed(Protocol):
         Windows after a failed one may be left out.
         """
 
-    def rows(self, windows: DataFrame) -> DataFrame:
-        """The bounds and stored columns of the rows in disjoint windows that were requested."""
+    def rows(self, windows: Sequence[DateRange]) -> DataFrame:
+        """The window label and stored columns of the rows in disjoint, requested windows."""
 
 
 class Source(Protocol):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.functions.dates import format_day, market_today
-from windrow.functions.windows import BOUNDS, DateRange
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
 from windrow.operators.union import SHARD_NO
+from windrow.plans.windows import labelled_windows
 from windrow.session import scratch_folder
 from windrow.sources.base import Feed, Snapshots, SourceError
 from windrow.sources.calls import CallPolicy
@@ -78,15 +79,18 @@ def window_requests(windows: DataFrame) -> DataFrame:
 class _ClientFeed:
     scan: RemoteScan
 
+    # What a window holds is the service's decision.
+    places_by_date = False
+
     def request(self, windows: DataFrame) -> DataFrame:
         outcomes = self.scan.fetch(window_requests(windows), stop_on_failure=True)
         return outcomes.select(*BOUNDS, "status", "rows_fetched", "error")
 
-    def rows(self, windows: DataFrame) -> DataFrame:
+    def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         # Disjoint windows: at most one per calendar day, which bounds the broadcast.
-        wanted = F.broadcast(windows.select(*BOUNDS))
-        received = self.scan.rows().join(wanted, list(BOUNDS), "left_semi")
-        return received.select(*BOUNDS, *_stored(self.scan.dataset))
+        wanted = F.broadcast(labelled_windows(self.scan.log.spark, windows))
+        received = self.scan.rows().join(wanted, list(BOUNDS))
+        return received.select(WINDOW_LABEL, *_stored(self.scan.dataset))
 
 
 def _stored(dataset: Dataset) -> list[Column]:

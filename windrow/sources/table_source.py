@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset, SnapshotDataset
 from windrow.functions.dates import format_day, market_date, market_midnight, market_today, utc_time
-from windrow.functions.windows import BOUNDS, DateRange
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
 from windrow.operators.intervals import explode_days
 from windrow.operators.union import SHARD_NO, select_shards
 from windrow.plans.manifest import LOADED
 from windrow.plans.volumes import count_windows, day_counts, day_text, near_range
-from windrow.session import materialize
+from windrow.plans.windows import labelled_windows
 from windrow.sources.base import Feed, Snapshots
 
 
@@ -59,9 +60,8 @@ class TableSource:
         )
 
     def feed(self, dataset: EventDataset, span: DateRange) -> Feed:
-        """Count the rows per day once; every request of the run is answered from those counts."""
-        rows = self.table.where(near_range(dataset, span))
-        return _TableFeed(rows, dataset, materialize(day_counts(rows, dataset), "day-counts"))
+        """A feed that answers requests from the table's rows per day."""
+        return _TableFeed(self.table, dataset, day_counts(self.table, dataset, span))
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,8 @@ class _TableFeed:
     dataset: EventDataset
     counts: DataFrame
 
+    places_by_date = True
+
     def request(self, windows: DataFrame) -> DataFrame:
         return count_windows(windows.select(*BOUNDS), self.counts).select(
             *BOUNDS,
@@ -78,15 +80,14 @@ class _TableFeed:
             F.lit(None).cast("string").alias("error"),
         )
 
-    def rows(self, windows: DataFrame) -> DataFrame:
+    def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         # A rerun may lack only a few windows, so the scan is narrowed to the stretch that has them.
-        first, last = windows.coalesce(1).agg(F.min("window_start"), F.max("window_end")).first()
-        wanted = near_range(self.dataset, DateRange(first, last)) if first else F.lit(False)
+        ends = [day for window in windows for day in (window.start, window.end)]
+        wanted = near_range(self.dataset, DateRange(min(ends), max(ends))) if ends else F.lit(False)
         # Disjoint windows give at most one row per calendar day, which bounds the broadcast. The
         # lookup places each row and drops invalid dates and unwanted windows, without a shuffle.
-        calendar = explode_days(windows.select(*BOUNDS), *BOUNDS).select(
-            *BOUNDS, format_day("day").alias("_day_text")
-        )
+        days = explode_days(labelled_windows(self.table.sparkSession, windows).coalesce(1), *BOUNDS)
+        calendar = days.select(WINDOW_LABEL, format_day("day").alias("_day_text"))
         stored = self.dataset.stored_columns
         dated = self.table.where(wanted).select(day_text(self.dataset).alias("_day_text"), *stored)
-        return dated.join(F.broadcast(calendar), "_day_text").select(*BOUNDS, *stored)
+        return dated.join(F.broadcast(calendar), "_day_text").select(WINDOW_LABEL, *stored)

@@ -6,17 +6,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from windrow.datasets import Dataset, EventDataset
-from windrow.functions.windows import BOUNDS
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, label_bounds
 from windrow.plans.manifest import MANIFEST_SCHEMA
 from windrow.storage.files import FORMATS, no_rows
 from windrow.storage.table import Notes, Table
 
-WINDOW_LABEL = "load_window"
-
 
 @dataclass(frozen=True)
 class LoadState:
@@ -96,17 +93,3 @@ class Store:
         """The curated rows, shaped like :meth:`raw_windows`; none if none were published."""
         curated = self.curated(dataset)
         return curated.read() if curated.exists() else self.raw_windows(dataset).limit(0)
-
-
-def window_label() -> Column:
-    """The name of a window's raw partition, such as ``2024-01-01_2024-01-07``."""
-    return F.concat_ws("_", *BOUNDS)
-
-
-def label_bounds() -> dict[str, Column]:
-    """``window_start`` and ``window_end`` of a raw partition."""
-    label = F.col(WINDOW_LABEL)
-    return {
-        "window_start": label.substr(1, 10).cast("date"),
-        "window_end": label.substr(12, 10).cast("date"),
-    }

@@ -16,9 +16,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from windrow.functions.values import value_counts
 from windrow.operators.union import union_by_name
 from windrow.storage import files
 
@@ -52,6 +54,11 @@ class Version:
         """The folders of all parts."""
         return {folder for part in self.parts for folder in part.folders}
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partition values of a table that is replaced by partition, as text."""
+        return set(map(_partition_value, self.folders))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -94,12 +101,35 @@ class Table:
         self.publish(self.stage(rows), mode, notes)
         return self
 
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[object], notes: Notes | None = None
+    ) -> dict[str, int]:
+        """Make ``rows`` the content of the named partitions, also of those that get no row.
+
+        Returns the size of each, by its value as text. The writing tasks count the rows, so none is
+        read again, and Spark takes a repeated task's counts only once.
+        """
+        sizes = dict.fromkeys(map(str, partitions), 0)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        written = Observation()
+        counts = value_counts(F.col(self.partition_by[0]).cast("string"), at_most=len(sizes))
+        staged = replace(self, rebalance=False).stage(rows.observe(written, counts.alias("sizes")))
+        found = dict(written.get["sizes"])
+        if strays := found.keys() - sizes.keys():
+            raise ValueError(f"{self.path} got rows for partitions not named: {sorted(strays)}")
+        sizes.update(found)
+        filled = sorted(self._partition_names(value for value, size in sizes.items() if size))
+        staged = replace(staged, folders=[f"{staged.folders[0]}/{name}" for name in filled])
+        self.publish(staged, "replace_partitions", notes, emptied=sizes)
+        return sizes
+
     def stage(self, rows: DataFrame) -> Part:
         """Write rows to a new folder, which readers don't see until it is published."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex[:16]
         layout = (self.file_format, self.partition_by, self.sort_by, self.rebalance)
         files.write_files(rows, f"{self.path}/{folder}", *layout)
-        return Part(self.file_format, rows.schema.jsonValue(), [folder])
+        return Part(self.file_format, rows.schema.toNullable().jsonValue(), [folder])
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one staged or published part."""
@@ -137,13 +167,13 @@ class Table:
         content = json.dumps(asdict(published))
         files.create_text(self.spark, self._version_file(published.number), content)
 
-    def partitions_added_since(self, number: int) -> list[str] | None:
+    def partitions_added_since(self, number: int) -> set[str] | None:
         """The partitions added after a version; ``None`` if anything else has changed too."""
         then, now = self.version(number), self.version()
-        added = set(map(_last_name, now.folders - then.folders))
+        added = set(map(_partition_value, now.folders - then.folders))
         same_columns = [part.schema for part in then.parts] == [part.schema for part in now.parts]
-        untouched = then.folders <= now.folders and added.isdisjoint(map(_last_name, then.folders))
-        return [name.partition("=")[2] for name in added] if same_columns and untouched else None
+        untouched = then.folders <= now.folders and added.isdisjoint(then.partitions)
+        return added if same_columns and untouched else None
 
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind. Rows and notes stay."""
@@ -204,6 +234,10 @@ def _last_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
+def _partition_value(folder: str) -> str:
+    return _last_name(folder).partition("=")[2]
+
+
 def _add_part(parts: list[Part], new: Part) -> list[Part]:
     """Writes of one format and schema share a part, so that they are read in one scan."""
     alike = [p for p in parts if (p.file_format, p.schema) == (new.file_format, new.schema)]

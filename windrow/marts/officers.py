@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import UNLOCKS
 from windrow.functions.dates import parse_day, with_valid_day
-from windrow.functions.values import empty_as_null
+from windrow.functions.values import empty_as_null, total_where
 from windrow.marts.unlocks import daily_unlocks
 from windrow.operators.components import connected_components
 from windrow.operators.dedup import keep_last
@@ -44,17 +44,32 @@ def roster(announcements: DataFrame, day: date) -> DataFrame:
 
 
 def tenures(announcements: DataFrame) -> DataFrame:
-    """Each officer's unbroken spells at a company, over all titles. An open one has a null end."""
-    sound = terms(announcements).withColumn("last_day", _last_day())
-    sound = sound.where(F.col("begin_date") <= F.col("last_day"))
-    spans = assign_spans(sound, _OFFICER, "begin_date", "last_day").drop("last_day")
+    """Each officer's unbroken spells at a company, over all titles. An open one has a null end.
+
+    A term brings a new title to its tenure unless that title's previous term began within it. So
+    terms can be reduced to counts per date before an officer's are put in sequence.
+    """
+    same_title = Window.partitionBy(*_OFFICER, "title").orderBy("begin_date")
+    days = (
+        terms(announcements)
+        .where(F.col("begin_date") <= _last_day())
+        .withColumn("previous_begin", F.lag("begin_date").over(same_title))
+        .groupBy(*_OFFICER, "begin_date", "previous_begin")
+        .agg(
+            F.max(_last_day()).alias("last_day"),
+            F.bool_and(F.isnotnull("end_date")).alias("ends"),
+            F.count("*").alias("terms"),
+            F.count("title").alias("titles"),
+        )
+    )
+    is_new_title = F.isnull("previous_begin") | (F.col("previous_begin") < F.col("span_start"))
     return (
-        sound.join(spans, [*_OFFICER, "begin_date"])
+        assign_spans(days, _OFFICER, "begin_date", "last_day")
         .groupBy(*_OFFICER, F.col("span_start").alias("tenure_start"))
         .agg(
-            F.when(F.bool_and(F.isnotnull("end_date")), F.max("end_date")).alias("tenure_end"),
-            F.count("*").alias("term_count"),
-            F.count_distinct("title").alias("title_count"),
+            F.when(F.bool_and("ends"), F.max("last_day")).alias("tenure_end"),
+            F.sum("terms").alias("term_count"),
+            total_where(is_new_title, "titles").alias("title_count"),
         )
     )
 

@@ -20,7 +20,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     Spark applies the aggregate or the rank limit on both sides of the shuffle, so each task sends
     at most one row per key, however many copies of it there are.
     """
-    if _fits_hash_aggregate(rows, key, order):
+    if _fits_hash_aggregate(rows, [name for name in rows.columns if name not in key], order):
         return keep_last_with(rows, key, order)
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
@@ -35,18 +35,27 @@ def keep_last_with(
     A measure that is named like a column replaces it.
     """
     kept = [name for name in rows.columns if name not in measures]
-    values = [name for name in kept if name not in key]
-    if _fits_hash_aggregate(rows, key, order):
-        rank = F.coalesce(order[0], F.lit(-(2**63)))
-        winner = F.struct(*[F.max_by(name, rank).alias(name) for name in values])
-    else:
-        winner = F.max_by(F.struct(*values), F.struct(*order))
+    winner = last_values(rows, [name for name in kept if name not in key], order)
     grouped = rows.groupBy(*key).agg(
         winner.alias("_winner"), *[measure.alias(name) for name, measure in measures.items()]
     )
     return grouped.select(*key, "_winner.*", *measures).select(*kept, *measures)
 
 
+def last_values(
+    rows: DataFrame, values: Sequence[str], order: Sequence[str], among: Column | None = None
+) -> Column:
+    """Aggregate: a struct of the last row's ``values``, among all rows or those of a condition."""
+
+    def ranked(rank: Column) -> Column:
+        return rank if among is None else F.when(among, rank)
+
+    if not _fits_hash_aggregate(rows, values, order):
+        return F.max_by(F.struct(*values), ranked(F.struct(*order)))
+    rank = ranked(F.coalesce(order[0], F.lit(-(2**63))))
+    return F.struct(*[F.max_by(name, rank).alias(name) for name in values])
+
+
 def distinct_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first of each set of rows that are equal but for ``order``. NaN counts as null."""
     compared = [
@@ -79,8 +88,8 @@ def drop_repeats(
     return keep_last(rows, [*usable, *within], order) if usable else distinct_rows(rows, order)
 
 
-def _fits_hash_aggregate(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> bool:
+def _fits_hash_aggregate(rows: DataFrame, values: Sequence[str], order: Sequence[str]) -> bool:
     """Whether a winner has a fixed width. Spark can then find it without sorting any row."""
     types = dict(rows.dtypes)
     is_numbered = len(order) == 1 and types[order[0]] in _WHOLE_NUMBERS
-    return is_numbered and all(types[name] in _FIXED_WIDTH for name in types if name not in key)
+    return is_numbered and all(types[name] in _FIXED_WIDTH for name in values)

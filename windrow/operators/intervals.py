@@ -1,7 +1,7 @@
 """Stretches of days. Both bounds are inclusive.
 
-Each operator first reduces its input to one row per group and day or block of days, with partial
-aggregation. What a window function then sorts is bounded by the calendar, not by the data.
+Input is first reduced to one row per group and day or block of days, with partial aggregation. What
+a window function then sorts is bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -40,25 +40,22 @@ def explode_blocks(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.withColumn("block", F.explode(blocks)).withColumn("mask", mask)
 
 
-def assign_spans(rows: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per group and distinct ``start``: the latest ``end``, and the ``span_start`` it belongs to.
+def assign_spans(days: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add the ``span_start`` that each stretch belongs to, in a table already reduced to days.
 
-    A span is an unbroken chain of stretches that share a day or follow on the next day.
+    A span is an unbroken chain of a group's stretches that share a day or follow on the next day.
     """
     by_start = Window.partitionBy(*group).orderBy(start)
     reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens_span = F.coalesce(F.datediff(start, reach) > 1, F.lit(True))
-    return (
-        rows.groupBy(*group, start)
-        .agg(F.max(end).alias(end))
-        .withColumn("span_start", F.when(opens_span, F.col(start)))
-        .withColumn("span_start", F.max("span_start").over(by_start))
-    )
+    opened = days.withColumn("span_start", F.when(opens_span, F.col(start)))
+    return opened.withColumn("span_start", F.max("span_start").over(by_start))
 
 
 def merge_spans(rows: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """The disjoint spans (``span_start``, ``span_end``) that each group's stretches cover."""
-    assigned = assign_spans(rows, group, start, end)
+    days = rows.groupBy(*group, start).agg(F.max(end).alias(end))
+    assigned = assign_spans(days, group, start, end)
     return assigned.groupBy(*group, "span_start").agg(F.max(end).alias("span_end"))
 
 

@@ -1,7 +1,8 @@
 """Joins and ordered scans that spread a hot key over many tasks.
 
-A key is hot when it holds more than one shuffle partition's fair share of the rows. Fewer keys than
-there are partitions can do that, which bounds the list of hot keys and makes it safe to broadcast.
+Keys are hashed into a fixed number of buckets, so counting them shuffles a histogram and not a row
+per key. A bucket is hot when it holds more than one shuffle partition's fair share of the rows. Fewer
+buckets than there are partitions can do that, which bounds their list and makes it safe to broadcast.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 # A hot key is cut into this many pieces per fair share, so that pieces which meet in one partition
 # don't overload it.
 _PIECES_PER_SHARE = 4
+# The other keys of a hot bucket are cut too. This many buckets keep that below a sixteenth more rows.
+_BUCKETS_PER_PARTITION = 64
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hash of each hot key and the number of pieces to cut it into."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-    shares = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+def hot_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each hot bucket and the number of pieces to cut its keys into."""
+    counts = rows.groupBy(_bucket(rows, key).alias("_bucket")).count()
+    shares = F.col("count") * _partitions(rows) / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(F.col("_shares") * _PIECES_PER_SHARE).cast("int")
     hot = counts.withColumn("_shares", shares).where(F.col("_shares") > 1)
-    return hot.select("_key_hash", pieces.alias("_pieces"))
+    return hot.select("_bucket", pieces.alias("_pieces"))
 
 
 def salted_join(
@@ -37,7 +39,7 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``lookup``, in which none is.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash, not a random number, so a
+    Only the lookup rows of hot buckets are copied. The salt is a hash, not a random number, so a
     repeated task sends every row where it went before.
 
     Args:
@@ -47,11 +49,11 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
-    hot = hot_keys(rows if counted_on is None else counted_on, on)
+    counted = rows if counted_on is None else counted_on
     salt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    left = _with_pieces(rows, on, hot).withColumn("_salt", salt).drop("_pieces")
-    right = _with_pieces(lookup, on, hot).withColumn("_salt", every_salt).drop("_pieces")
+    left = _with_pieces(rows, on, counted).withColumn("_salt", salt).drop("_pieces")
+    right = _with_pieces(lookup, on, counted).withColumn("_salt", every_salt).drop("_pieces")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -76,9 +78,7 @@ def scan_groups(
     step = F.col(weight) if weight else F.lit(1)
     carried = F.struct(order, *carry)
     is_hot = F.col("_pieces") > 1
-    sliced = _with_pieces(rows, group, hot_keys(rows, group)).withColumn(
-        "_slice", F.when(is_hot, slice_by)
-    )
+    sliced = _with_pieces(rows, group, rows).withColumn("_slice", F.when(is_hot, slice_by))
 
     summaries = (
         sliced.where(is_hot)
@@ -106,7 +106,16 @@ def scan_groups(
     )
 
 
-def _with_pieces(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
-    tagged = rows.withColumn("_key_hash", F.xxhash64(*key))
-    joined = tagged.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
+def _with_pieces(rows: DataFrame, key: Sequence[str], counted: DataFrame) -> DataFrame:
+    """Add the number of ``_pieces`` that each row's key needs in the table ``counted``."""
+    tagged = rows.withColumn("_bucket", _bucket(counted, key))
+    joined = tagged.join(F.broadcast(hot_buckets(counted, key)), "_bucket", "left").drop("_bucket")
     return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+
+
+def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_partitions(rows) * _BUCKETS_PER_PARTITION))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -77,7 +77,7 @@ def resolve_range(
     today: date | None = None,
 ) -> DateRange:
     """One run's range, by the rules of :func:`complete_ranges`. A bad one is a ``ValueError``."""
-    request = spark.range(1, numPartitions=1).select(
+    request = spark.sql("VALUES (1)").select(
         F.lit(start_date).cast("string").alias("start_date"),
         F.lit(end_date).cast("string").alias("end_date"),
         F.lit(years).cast("bigint").alias("years"),

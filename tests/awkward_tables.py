@@ -201,9 +201,8 @@ def _files(rng: random.Random) -> Iterator[dict]:
                 text = _csv_file(rng, keyless if folder_id % 3 == 1 else headers)
                 contents[path] = rng.choice([text] * 8 + ["", "\n"])
         for path, content in contents.items():
-            yield {
-                "folder_id": folder_id, "path": path, "content": content, "modified_at": _PULLS[0]
-            }
+            written = _PULLS[len(content) % len(_PULLS)]
+            yield {"folder_id": folder_id, "path": path, "content": content, "modified_at": written}
 
 
 def _requests(rng: random.Random) -> Iterator[dict]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, jan, january, sort_rows, tuples
 from windrow import OFFICERS, UNLOCKS, Store, TableSource, consolidate, load_events
-from windrow.folders.conversion import adopt_folder, convert_folders
+from windrow.folders.adoption import adopt_folder
+from windrow.folders.checks import stale_winners
+from windrow.folders.conversion import convert_folders
 from windrow.folders.listing import raw_files, read_folders
 from windrow.folders.merging import compact_folders, consolidate_folders, last_records
 from windrow.folders.records import read_records
@@ -101,6 +104,20 @@ def test_consolidation_gives_the_same_rows_after_compaction(spark, awkward_dir,
     assert not Table(spark, str(tmp_path / "after" / "quarantine")).read().isEmpty()
 
 
+def test_an_old_week_that_hides_its_corrected_first_day_is_reported(spark):
+    def file(end, written_on, share):
+        return {
+            "folder_id": 1,
+            "path": f"raw/share_float/share_float_20240101_{end}.csv",
+            "modified_at": datetime(2024, 2, written_on),
+            "content": f"{','.join(UNLOCKS.fields)}\nA,,20240101,h,,{share},\nB,,20240101,h,,1,\n",
+        }
+
+    files = frame(spark, SCHEMAS["folder_files"], [file("20240107", 1, 5), file("20240101", 2, 6)])
+    found = tuples(stale_winners(files, UNLOCKS), "ts_code", "kept_path", "differing_fields")
+    assert found == [("A", "raw/share_float/share_float_20240101_20240107.csv", "float_share")]
+
+
 def test_folders_are_read_from_disk(folder_on_disk):
     assert tuples(folder_on_disk, "path", "content") == sort_rows(_FOLDER.items())
     assert folder_on_disk.select("folder_id").distinct().count() == 1

@@ -20,6 +20,7 @@ from windrow import (
     consolidate,
     load_events,
     load_snapshot,
+    refresh,
 )
 from windrow.functions.windows import BOUNDS
 from windrow.loads import events
@@ -192,6 +193,32 @@ def test_large_windows_are_stored_and_counted_like_small_ones(spark, tmp_path, m
     assert results[0] == results[1] and summary.row_count == 6
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_refresh_reloads_only_what_changed_and_equals_a_fresh_load(spark, tmp_path, file_format):
+    unchanged = [("", 25, ""), (None, 26, None)]
+    old = readings(spark, ("A", 1, "old"), ("A", 9, "withdrawn"), ("A", 17, "old"), *unchanged)
+    new = readings(spark, ("A", 1, "new"), *[("B", 4, "x")] * 5, ("A", 17, "new"), *unchanged * 2)
+    store, fresh = (Store(spark, str(tmp_path / name), file_format) for name in ("old", "fresh"))
+    load_events(store, old, READINGS, january(1, 28))
+    load_events(store, old, READINGS, january(3, 5))
+
+    assert tuples(refresh(store, new.table, READINGS)) == [
+        (jan(1), jan(7), 1, 2),
+        (jan(3), jan(5), 0, 1),
+        (jan(8), jan(14), 1, 0),
+        (jan(15), jan(21), 1, 1),
+    ]
+    reloaded = store.entries(READINGS).where("run_seq = 3 AND rows_written > 0")
+    fetched = tuples(reloaded, "window_end", "rows_fetched")
+    assert fetched == [(jan(1), 1), (jan(4), 5), (jan(21), 1)]
+    assert refresh(store, new.table, READINGS).isEmpty()
+
+    load_events(fresh, new, READINGS, january(1, 28))
+    assert consolidate(store, READINGS) == consolidate(fresh, READINGS) == 5
+    tables = [tuples(each.curated_events(READINGS), *READINGS.fields) for each in (store, fresh)]
+    assert tables[0] == tables[1]
+
+
 def test_an_emptied_raw_zone_leaves_the_curated_table_alone(spark, store):
     assert consolidate(store, READINGS) == 0
     assert store.raw_windows(READINGS).isEmpty() and not store.curated(READINGS).exists()

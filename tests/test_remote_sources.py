@@ -22,6 +22,7 @@ from windrow import (
     load_events,
     load_snapshot,
 )
+from windrow.audits.stores import audit_store
 from windrow.functions.windows import BOUNDS
 from windrow.plans.windows import tile
 from windrow.sources.calls import Lane
@@ -124,6 +125,15 @@ def test_only_windows_before_a_failure_are_committed(service, source, store):
     assert stored == [(1, jan(1)), (2, jan(8)), (2, jan(15))]
 
 
+def test_a_store_logs_its_calls_so_that_they_can_be_audited(service, source, store):
+    service.failures = {"20240101-20240107": 2, "20240115-20240121": 6}
+    with pytest.raises(SourceError):
+        load_events(store, source, UNLOCKS, january(1, 21))
+    assert tuples(audit_store(store, "retries")) == [(0, UNLOCKS.name, 3, 10, 8, 1, 1, 68)]
+    pacing = tuples(audit_store(store, "pacing"), "call_count", "early_calls", "over_budget")
+    assert pacing == [(len(service.calls()), 0, False)]
+
+
 def test_a_failed_day_stops_the_mark_inside_its_week(service, source, store):
     service.answers["20240101-20240107"] = [unlock(1)] * 5
     service.failures["20240107-20240107"] = 6

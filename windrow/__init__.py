@@ -11,7 +11,8 @@ from windrow.datasets import (
 from windrow.functions.windows import DateRange
 from windrow.loads.backfill import BackfillOptions, backfill
 from windrow.loads.consolidate import consolidate
-from windrow.loads.events import load_events
+from windrow.loads.events import load_events, reload_windows
+from windrow.loads.refresh import refresh
 from windrow.loads.snapshots import load_snapshot
 from windrow.loads.summary import RunSummary
 from windrow.session import get_session, local_session
@@ -42,4 +43,6 @@ __all__ = [
     "load_events",
     "load_snapshot",
     "local_session",
+    "refresh",
+    "reload_windows",
 ]

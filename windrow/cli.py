@@ -1,4 +1,4 @@
-"""Backfill a store, or run a ready-made job, from the command line."""
+"""Backfill, take over or audit a store, or run a ready-made job, from the command line."""
 
 from __future__ import annotations
 
@@ -11,8 +11,13 @@ from collections.abc import Sequence
 from dataclasses import fields
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
+from windrow.audits.stores import REPORTS, audit_store
 from windrow.catalog import all_jobs
 from windrow.datasets import PRESETS
+from windrow.folders.adoption import adopt_folder
+from windrow.folders.listing import read_folders
 from windrow.loads.backfill import BackfillOptions, backfill
 from windrow.loads.summary import summary_table
 from windrow.session import get_session
@@ -21,11 +26,13 @@ from windrow.sources.calls import CallPolicy
 from windrow.sources.client_source import ClientSource
 from windrow.sources.table_source import TableSource
 from windrow.sources.tables import read_table
-from windrow.storage.files import FORMATS, write_files
+from windrow.storage.files import FORMATS, exists, literal_pattern, write_files
 from windrow.storage.store import Store
 
 _Options = TypeVar("_Options")
 
+_STORE_HELP = "the folder of the raw, curated and state zones"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the source failed and 2 for a bad request."""
@@ -59,12 +66,31 @@ def _backfill(arguments: argparse.Namespace) -> None:
             print(f"curated {dataset.name}: {folder}")
 
 
+def _adopt(arguments: argparse.Namespace) -> None:
+    extra_fields = {name: _names(listed) for name, listed in arguments.fields}
+    datasets = BackfillOptions(fields=extra_fields).chosen_datasets()
+    store = Store(get_session(), arguments.store, arguments.format)
+    files = read_folders(store.spark, literal_pattern(arguments.folder), arguments.folder_format)
+    summaries = [adopt_folder(store, files, dataset) for dataset in datasets]
+    summary_table(store.spark, summaries).show(truncate=False)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    store = Store(get_session(), arguments.store)
+    if not exists(store.spark, store.root):
+        raise ValueError(f"there is no store at {store.root}")
+    _deliver(audit_store(store, arguments.report, _filled_from(arguments, CallPolicy)), arguments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     keywords = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
     if keywords and "output_dir" not in inspect.signature(job).parameters:
         raise ValueError(f"{arguments.job} writes no tables of its own; use --save for its result")
-    result = job(get_session(), arguments.data_dir, **keywords)
+    _deliver(job(get_session(), arguments.data_dir, **keywords), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         write_files(result, arguments.save, arguments.format)
     else:
@@ -80,22 +106,51 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="windrow", description=__doc__)
     commands = parser.add_subparsers(required=True)
     _describe_backfill(commands.add_parser("backfill", help="load datasets into a store"))
+    _describe_adopt(commands.add_parser("adopt", help="take an output folder over into a store"))
+
+    audit = commands.add_parser("audit", help="report on a store's past loads")
+    audit.set_defaults(command=_audit)
+    audit.add_argument("store", help=_STORE_HELP)
+    audit.add_argument("report", choices=REPORTS)
+    audit.add_argument("--calls-per-minute", type=float, help="the budget that calls had to keep")
+    audit.add_argument("--attempts", type=int, help="that each request was given")
+    _describe_delivery(audit)
 
     run = commands.add_parser("run", help="run a ready-made job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of NAME.parquet tables")
     run.add_argument("--output-dir", help="where the job keeps its tables; by default, scratch")
-    run.add_argument("--save", help="a new folder for the result; by default it is shown")
-    run.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
+    _describe_delivery(run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+def _describe_delivery(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", help="a new folder for the result; by default it is shown")
+    parser.add_argument("--format", choices=FORMATS, default="parquet", help="of the saved result")
+
+
+def _describe_adopt(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_adopt)
+    parser.add_argument("folder", help="what a single-machine loader wrote; it is only read")
+    parser.add_argument("store", help=_STORE_HELP)
+    parser.add_argument("--folder-format", choices=FORMATS, default="csv")
+    parser.add_argument("--format", choices=FORMATS, default="csv", help="of the store's files")
+    parser.add_argument(
+        "--fields",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="DATASET=A,B,C",
+        help="columns to keep besides the dataset's declared ones",
+    )
+
+
 def _describe_backfill(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_backfill)
-    parser.add_argument("store", help="the folder of the raw, curated and state zones")
+    parser.add_argument("store", help=_STORE_HELP)
     parser.add_argument("--format", choices=FORMATS, default="csv")
 
     source = parser.add_mutually_exclusive_group(required=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.datasets import OFFICERS, SECURITIES, UNLOCKS
-from windrow.folders import conversion, listing, merging, state_files
+from windrow.folders import checks, conversion, listing, merging, state_files
 from windrow.folders.records import read_records
 from windrow.functions.windows import BOUNDS
 from windrow.session import scratch_folder
@@ -32,6 +32,16 @@ def state_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_files.check_state_files(_files(spark, data_dir))
 
 
+def folder_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days that each folder has no file for, and those that its resumed runs pass over."""
+    return checks.missing_days(_files(spark, data_dir))
+
+
+def folder_stale_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the share unlocks whose correction a folder's consolidation loses to an older file."""
+    return checks.stale_winners(_files(spark, data_dir), UNLOCKS)
+
+
 def raw_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all raw officer files into one typed table. Malformed records go to ``quarantine``."""
     raw = listing.raw_files(_files(spark, data_dir), [OFFICERS])

@@ -2,7 +2,8 @@
 
 A folder holds ``raw/DATASET/DATASET_START_END.csv`` per window, ``raw/DATASET/DATASET_DATE.csv``
 per snapshot, ``state/DATASET.json``, and strays. All jobs of this package take the files of any
-number of folders as one table: ``file_id``, ``folder_id``, relative ``path`` and ``content``.
+number of folders as one table: ``file_id``, ``folder_id``, relative ``path``, ``modified_at`` and
+``content``.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def read_folders(spark: SparkSession, pattern: str, file_format: str = "csv") ->
         F.xxhash64(folder).alias("folder_id"),
         folder.alias("folder"),
         F.regexp_extract("path", layout, 2).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").cast("string" if file_format == "csv" else "binary").alias("content"),
     )
 
@@ -82,6 +84,12 @@ def window_files(files: DataFrame, datasets: Iterable[Dataset] = EVENT_PRESETS)
     return windows.withColumnsRenamed({"first_date": "window_start", "last_date": "window_end"})
 
 
+def snapshot_files(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The dataset's raw files whose name holds one valid date, as ``run_date``."""
+    snapshots = raw_files(files, [dataset]).where(F.col("kind") == "snapshot")
+    return snapshots.withColumnRenamed("first_date", "run_date")
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """One row per raw file, with its ``read_order`` in its folder and dataset, and its size."""
     listed = raw_files(files, PRESETS.values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
-from windrow.folders.listing import format_of, raw_files
+from windrow.folders.listing import format_of, raw_files, snapshot_files
 from windrow.folders.records import RECORD_ORDER, header_names, read_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
@@ -58,8 +58,7 @@ def current_snapshots(files: DataFrame, dataset: SnapshotDataset, output_dir: st
 
     Older snapshots aren't parsed. An empty newest snapshot leaves its folder without rows.
     """
-    dated = raw_files(files, [dataset]).where(F.col("kind") == "snapshot")
-    dated = dated.select("folder_id", F.col("first_date").alias("run_date"), "path", "content")
+    dated = snapshot_files(files, dataset).select("folder_id", "run_date", "path", "content")
     newest = dated.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
     records = _sound_records(dated.join(newest, newest.columns, "left_semi"), dataset, output_dir)
     current = keep_last(records, ["folder_id", *dataset.key], RECORD_ORDER).drop(*RECORD_ORDER)

@@ -39,7 +39,12 @@ def header_names(content: Column) -> Column:
 
 def read_records(files: DataFrame, *datasets: Dataset) -> Records:
     """Parse the ``content`` of each file where it lies, without a shuffle."""
-    types = {name: d.type_of(name) for d in datasets for name in d.columns if name not in d.order}
+    types = {
+        name: dataset.type_of(name)
+        for dataset in datasets
+        for name in (*dataset.columns, *dataset.fields)
+        if name not in dataset.order
+    }
     if format_of(files) == "parquet":
         return Records(*decode_files(files, types))
     described = files.drop("content").columns

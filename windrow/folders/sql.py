@@ -157,3 +157,37 @@ SELECT * EXCLUDE (record_no) FROM (
 )
 {last_per("folder_id, ts_code", "record_no DESC")}
 """
+
+FOLDER_COVERAGE_GAPS_SQL = f"""
+WITH states AS ({STATE_FILE_IMPORT_SQL}), days AS (
+    SELECT DISTINCT folder_id, dataset, day_one + unnest(range(day_two - day_one + 1))::INT AS day
+    FROM {_RAW_FILES} WHERE kind = 'window' AND dataset IN ('stk_managers', 'share_float')
+), gaps AS (
+    SELECT folder_id, dataset, day + 1 AS gap_start,
+           lead(day) OVER (PARTITION BY folder_id, dataset ORDER BY day) - 1 AS gap_end
+    FROM days
+    UNION ALL
+    SELECT folder_id, dataset, last_file_end + 1, last_end_date FROM states
+)
+SELECT folder_id, dataset, gap_start, gap_end, (gap_end - gap_start + 1)::INT AS gap_days,
+       coalesce(gap_start <= last_end_date, false) AS behind_mark
+FROM gaps LEFT JOIN states USING (folder_id, dataset) WHERE gap_start <= gap_end
+"""
+
+FOLDER_STALE_WINNERS_SQL = f"""
+WITH records AS (
+    SELECT folder_id, path, record_no, modified_at, {_typed(UNLOCK_FIELDS)}
+    FROM {_RECORDS}
+    WHERE dataset = 'share_float' AND sound AND list_has_all(header, split('{UNLOCK_FIELDS}', ', '))
+), keys AS (
+    SELECT folder_id, {UNLOCK_KEY}, last(r ORDER BY path, record_no) AS kept,
+           last(r ORDER BY modified_at, path, record_no) AS newest
+    FROM records r GROUP BY folder_id, {UNLOCK_KEY}
+)
+SELECT folder_id, {UNLOCK_KEY}, kept.path AS kept_path, newest.path AS newest_path, concat_ws(
+           ',',
+           if(kept.float_share IS DISTINCT FROM newest.float_share, 'float_share', NULL),
+           if(kept.float_ratio IS DISTINCT FROM newest.float_ratio, 'float_ratio', NULL)
+       ) AS differing_fields
+FROM keys WHERE differing_fields <> ''
+"""

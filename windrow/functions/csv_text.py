@@ -32,7 +32,7 @@ def first_line(text: Column) -> Column:
 
 
 def first_record(text: Column) -> Column:
-    """The first of :func:`split_records`, without cutting the others; empty text if there is none."""
+    """The first of :func:`split_records`, without cutting the others; empty if there is none."""
     return F.regexp_extract(without_byte_order_mark(text), rf"\A(?:\r?\n)*+{_RECORD}", 1)
 
 

@@ -66,6 +66,6 @@ def choose(selector: ColumnOrName, options: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(selector == name, value) for name, value in options.items()])
 
 
-def fingerprint(*columns: str) -> Column:
+def fingerprint(*columns: ColumnOrName) -> Column:
     """A 64-bit hash of the columns that also tells which of them are null."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

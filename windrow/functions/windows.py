@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -45,6 +46,11 @@ class DateRange:
         """The range that has this :attr:`label`."""
         return cls(*map(date.fromisoformat, label.split("_")))
 
+    @classmethod
+    def around(cls, ranges: Collection[DateRange]) -> DateRange:
+        """The shortest range that holds all of the given ones."""
+        return cls(min(each.start for each in ranges), max(each.end for each in ranges))
+
     def after(self, mark: date | None) -> DateRange | None:
         """The part of the range that lies past ``mark``, if any does."""
         if mark is None or mark < self.start:

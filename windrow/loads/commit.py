@@ -8,18 +8,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS, DateRange
 from windrow.loads.summary import RunSummary
-from windrow.plans.manifest import LOADED, SKIPPED, SPLIT, as_entries
+from windrow.plans.manifest import LOADED, SKIPPED, SPLIT, as_call_lines, as_entries
 from windrow.storage.store import LoadState, Store
 
 _log = logging.getLogger(__name__)
 
-# The raw zone's note of the key that no window repeats. It is dropped once a write can't promise it.
+# The raw zone's note of the key that no window repeats. A write that can't promise it drops it.
 UNIQUE_BY = "unique_by"
 
 
@@ -33,14 +33,29 @@ class Outcome:
     error: str | None = None
 
 
+@dataclass(frozen=True)
+class RunRows:
+    """The rows of a run's loaded windows, and what is known of them.
+
+    Attributes:
+        rows: The window label and the stored columns.
+        by_window: They are already partitioned by window, so the write needs no shuffle.
+        unique: Every row is dated within its window, and no key will read back twice there.
+    """
+
+    rows: DataFrame
+    by_window: bool = False
+    unique: bool = False
+
+
 def outcomes_of(windows: DataFrame) -> list[Outcome]:
-    """A run's windows by their end. Their number is bounded by the calendar, not by the data."""
+    """A run's distinct windows by their end. The calendar bounds their number, not the data."""
     details = windows.drop(*BOUNDS).columns
-    outcomes = [
+    outcomes = {
         Outcome(DateRange(row.window_start, row.window_end), **{n: row[n] for n in details})
         for row in windows.collect()
-    ]
-    return sorted(outcomes, key=lambda outcome: outcome.window.end)
+    }
+    return sorted(outcomes, key=lambda outcome: (outcome.window.end, outcome.window.start))
 
 
 def with_status(outcomes: Sequence[Outcome], *statuses: str) -> list[Outcome]:
@@ -57,33 +72,28 @@ def commit_run(
     store: Store,
     dataset: EventDataset,
     outcomes: Sequence[Outcome],
-    rows: DataFrame,
-    *,
-    by_window: bool = False,
-    unique: bool = False,
+    rows: RunRows,
+    emptied: Sequence[DateRange] = (),
+    calls: DataFrame | None = None,
 ) -> RunSummary:
     """Replace the loaded windows, and then record the run and move the mark.
 
     Args:
         outcomes: The run's windows. None of them may follow a failed one.
-        rows: The window label and the stored columns of the loaded windows' rows.
-        by_window: The rows are already partitioned by window, so the write needs no shuffle.
-        unique: Every row is dated within its window, and no key will read back twice there.
+        emptied: Further windows whose stored rows are no longer wanted.
+        calls: The run's attempts to call a service, for the store's call log.
     """
     state = store.state(dataset)
     state = replace(state, run_seq=state.run_seq + 1)
+    run = {
+        "store_id": F.lit(store.store_id).cast("bigint"),
+        "dataset": F.lit(dataset.name),
+        "run_seq": F.lit(state.run_seq).cast("bigint"),
+    }
     loaded = with_status(outcomes, LOADED)
-    sizes = {}
-    if loaded:
-        _warn_of_full_windows(dataset, loaded)
-        raw = replace(store.raw(dataset), rebalance=not by_window)
-        promise = {UNIQUE_BY: dated_key(dataset)}
-        holds = unique and (not raw.exists() or raw.version().notes == promise)
-        sizes = raw.replace_partitions(
-            rows.withColumn("run_seq", F.lit(state.run_seq).cast("bigint")),
-            [outcome.window.label for outcome in loaded],
-            promise if holds else None,
-        )
+    _warn_of_full_windows(dataset, loaded)
+    replaced = [*(outcome.window for outcome in loaded), *emptied]
+    sizes = _replace_windows(store, dataset, replaced, rows, run["run_seq"]) if replaced else {}
 
     covered = with_status(outcomes, LOADED, SKIPPED)
     fetched = with_status(outcomes, LOADED, SPLIT)
@@ -91,8 +101,10 @@ def commit_run(
         mark = max(outcome.window.end for outcome in fetched)
         reached = sum(outcome.window.end <= mark for outcome in covered)
         state = LoadState(state.run_seq, mark, reached, sum(sizes.values()))
-    entries = _entries(store, dataset, state.run_seq, outcomes, sizes)
+    entries = as_entries(_as_table(store.spark, outcomes, sizes).withColumns(run))
     store.manifest(dataset).write(entries, "append", state.to_notes())
+    if calls is not None:
+        store.call_log(dataset).write(as_call_lines(calls.withColumns(run)), "append")
     return RunSummary(
         dataset.name,
         window_count=len(covered),
@@ -113,25 +125,25 @@ def _warn_of_full_windows(dataset: EventDataset, loaded: Sequence[Outcome]) -> N
         _log.warning("%s: %d stored window(s) may be truncated: %s", dataset.name, len(full), named)
 
 
-def _entries(
-    store: Store,
-    dataset: EventDataset,
-    run_seq: int,
-    outcomes: Sequence[Outcome],
-    sizes: Mapping[str, int],
+def _replace_windows(
+    store: Store, dataset: EventDataset, windows: Sequence[DateRange], new: RunRows, run_seq: Column
+) -> dict[str, int]:
+    raw = replace(store.raw(dataset), rebalance=not new.by_window)
+    promise = {UNIQUE_BY: dated_key(dataset)}
+    holds = new.unique and (not raw.exists() or raw.version().notes == promise)
+    labels = [window.label for window in windows]
+    rows = new.rows.withColumn("run_seq", run_seq)
+    return raw.replace_partitions(rows, labels, promise if holds else None)
+
+
+def _as_table(
+    spark: SparkSession, outcomes: Sequence[Outcome], sizes: Mapping[str, int]
 ) -> DataFrame:
-    windows = pa.table(
-        {
-            "window_start": [each.window.start for each in outcomes],
-            "window_end": [each.window.end for each in outcomes],
-            "status": [each.status for each in outcomes],
-            "rows_fetched": pa.array([each.rows_fetched for each in outcomes], pa.int64()),
-            "rows_written": pa.array([sizes.get(each.window.label) for each in outcomes], pa.int64()),
-        }
-    )
-    run = {
-        "store_id": F.lit(store.store_id).cast("bigint"),
-        "dataset": F.lit(dataset.name),
-        "run_seq": F.lit(run_seq).cast("bigint"),
+    columns = {
+        "window_start": [each.window.start for each in outcomes],
+        "window_end": [each.window.end for each in outcomes],
+        "status": [each.status for each in outcomes],
+        "rows_fetched": pa.array([each.rows_fetched for each in outcomes], pa.int64()),
+        "rows_written": pa.array([sizes.get(each.window.label) for each in outcomes], pa.int64()),
     }
-    return as_entries(store.spark.createDataFrame(windows).withColumns(run)).coalesce(1)
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)

@@ -44,7 +44,8 @@ def consolidate(store: Store, dataset: EventDataset) -> int:
     before = curated.version().notes
     rules = [store.file_format, dataset.date_column, [*dataset.key], [*dataset.order]]
     settled = _settled_windows(raw, dataset)
-    added = _added_windows(store, dataset, before, settled) if before.get("rules") == rules else None
+    can_add = before.get("rules") == rules
+    added = _added_windows(store, dataset, before, settled) if can_add else None
     if added == set():
         return before["rows"]
 

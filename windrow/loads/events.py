@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, must_split
-from windrow.loads.commit import Outcome, commit_run, outcomes_of, with_status
+from windrow.loads.commit import Outcome, RunRows, commit_run, outcomes_of, with_status
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
 from windrow.plans.manifest import FAILED, LOADED, SKIPPED, SPLIT, has_status
-from windrow.plans.windows import split_into_days, tile
+from windrow.plans.windows import labelled_windows, split_into_days, tile
 from windrow.sources.base import Feed, Source, SourceError
 from windrow.storage.store import Store
 
@@ -55,16 +55,45 @@ def load_events(
     can_skip = state.run_seq > 0 and not force
     stored = store.entries(dataset).where(has_status(LOADED)).select(*BOUNDS) if can_skip else None
     planned = tile(store.spark, remaining, dataset.grain)
-    outcomes = outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
+    return _run(store, feed, dataset, planned, stored)
+
+
+def reload_windows(
+    store: Store, source: Source, dataset: EventDataset, windows: Sequence[DateRange]
+) -> RunSummary:
+    """Fetch and replace just these windows, in one run that moves the mark like any other.
+
+    Unlike a forced load, it empties a window that now has to split, so that the window's old rows
+    can't outrank its fresh first day. Failures are handled as by :func:`load_events`.
+    """
+    if not windows:
+        return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
+    feed = source.feed(dataset, DateRange.around(windows))
+    planned = labelled_windows(store.spark, windows).select(*BOUNDS).coalesce(1).distinct()
+    return _run(store, feed, dataset, planned, empty_split_windows=True)
+
 
+def _run(
+    store: Store,
+    feed: Feed,
+    dataset: EventDataset,
+    planned: DataFrame,
+    stored: DataFrame | None = None,
+    empty_split_windows: bool = False,
+) -> RunSummary:
+    outcomes = outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
     failure = next(iter(with_status(outcomes, FAILED)), None)
-    if failure is None:
-        return _store_windows(store, feed, dataset, outcomes)
-    # Windows are fetched side by side, but those after a failure must not move the mark.
-    before = [outcome for outcome in outcomes if outcome.window.end < failure.window.end]
-    _store_windows(store, feed, dataset, [*before, failure])
-    where = f"{dataset.name}, {failure.window.start} to {failure.window.end}"
-    raise SourceError(f"{where}: {failure.error}")
+    if failure:
+        # Windows are fetched side by side, but those after a failure must not move the mark.
+        outcomes = [*(each for each in outcomes if each.window.end < failure.window.end), failure]
+
+    emptied = [each.window for each in with_status(outcomes, SPLIT) if empty_split_windows]
+    rows = _without_repeats(store, feed, dataset, with_status(outcomes, LOADED))
+    summary = commit_run(store, dataset, outcomes, rows, emptied, feed.calls())
+    if failure:
+        where = f"{dataset.name}, {failure.window.start} to {failure.window.end}"
+        raise SourceError(f"{where}: {failure.error}")
+    return summary
 
 
 def _request_with_splits(
@@ -76,7 +105,7 @@ def _request_with_splits(
         return windows
     status = F.when(must_split("rows_fetched", threshold), SPLIT).otherwise(F.col("status"))
     windows = windows.withColumn("status", status)
-    days = split_into_days(windows.where(has_status(SPLIT))).select(*BOUNDS)
+    days = split_into_days(windows.where(has_status(SPLIT))).select(*BOUNDS).distinct()
     return windows.unionByName(_request_missing(feed, days, stored))
 
 
@@ -88,15 +117,14 @@ def _request_missing(feed: Feed, windows: DataFrame, stored: DataFrame | None) -
     return answered.unionByName(skipped, allowMissingColumns=True)
 
 
-def _store_windows(
-    store: Store, feed: Feed, dataset: EventDataset, outcomes: Sequence[Outcome]
-) -> RunSummary:
-    """Remove the repeats of each loaded window, and commit the run.
+def _without_repeats(
+    store: Store, feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]
+) -> RunRows:
+    """The last row per key of each loaded window.
 
-    If all windows are known to be small, one shuffle by window serves both steps. Otherwise rows are
-    first reduced and shuffled by key, which spreads a large window and shrinks a hot key.
+    If all windows are known to be small, one shuffle by window serves this step and the write. If
+    not, rows are reduced and shuffled by key, which spreads a large window and shrinks a hot key.
     """
-    loaded = with_status(outcomes, LOADED)
     rows = feed.rows([outcome.window for outcome in loaded])
     by_window = all(outcome.rows_fetched <= SMALL_WINDOW_ROWS for outcome in loaded)
     if by_window:
@@ -104,5 +132,4 @@ def _store_windows(
     rows = drop_repeats(rows, dataset.key, dataset.order, within=[WINDOW_LABEL])
     # CSV reads empty text back as null, which can make two stored keys equal.
     keys_survive = store.file_format == "parquet" and set(dataset.key) <= set(rows.columns)
-    unique = feed.places_by_date and keys_survive
-    return commit_run(store, dataset, outcomes, rows, by_window=by_window, unique=unique)
+    return RunRows(rows, by_window, unique=feed.places_by_date and keys_survive)

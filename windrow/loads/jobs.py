@@ -28,6 +28,7 @@ from windrow.loads.backfill import BackfillOptions, backfill
 from windrow.loads.consolidate import consolidate
 from windrow.loads.events import load_events
 from windrow.loads.queue import SharedStores, run_queue
+from windrow.loads.refresh import refresh
 from windrow.loads.snapshots import load_snapshot
 from windrow.loads.summary import summary_table
 from windrow.operators.union import union_by_name
@@ -203,6 +204,23 @@ def force_reload(
     return _consolidated(store, UNLOCKS)
 
 
+def stale_window_reload(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_at: datetime = datetime(2024, 7, 1),
+) -> DataFrame:
+    """Take in late and corrected share unlocks by reloading only the windows that they change.
+
+    An empty store is first loaded with the source as it once stood. Returns the stale windows, with
+    the rows that each held before and that its days hold now.
+    """
+    store, source = _store(spark, output_dir), _source(spark, data_dir, UNLOCKS)
+    if not store.raw(UNLOCKS).exists():
+        load_events(store, source.published_before(first_load_at), UNLOCKS, HISTORY)
+    return refresh(store, source.table, UNLOCKS)
+
+
 def rerun_skip_stored(
     spark: SparkSession,
     data_dir: str,

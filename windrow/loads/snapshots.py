@@ -8,7 +8,7 @@ from windrow.datasets import SnapshotDataset
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
 from windrow.operators.union import SHARD_NO
-from windrow.sources.base import Source
+from windrow.sources.base import Snapshots, Source
 from windrow.storage.store import Store
 
 
@@ -19,7 +19,11 @@ def load_snapshot(store: Store, source: Source, dataset: SnapshotDataset) -> Run
     its date and the curated table even if it is empty. If the source serves several pulls, they are
     all filed by one write, and the summary is that of the latest.
     """
-    pulls = source.snapshots(dataset)
+    return store_snapshots(store, dataset, source.snapshots(dataset))
+
+
+def store_snapshots(store: Store, dataset: SnapshotDataset, pulls: Snapshots) -> RunSummary:
+    """File pulls that are already at hand, as :func:`load_snapshot` does."""
     rows = drop_repeats(pulls.rows, dataset.key, [SHARD_NO, *dataset.order], within=["run_date"])
     raw = replace(store.raw(dataset), rebalance=len(pulls.run_dates) > 1)
     sizes = raw.replace_partitions(rows.drop(SHARD_NO), pulls.run_dates)

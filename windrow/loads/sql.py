@@ -117,10 +117,12 @@ UNION ALL SELECT 2, {_STORED_UNLOCK} FROM {_load_on_last_day("2021-12-16", "2023
 UNION ALL SELECT 3, {_STORED_UNLOCK} FROM {_load_on_last_day("2023-06-10", "2024-12-31")}
 """
 
+_BEFORE_JULY_2024 = _unlocks_where("published_at < TIMESTAMP '2024-07-01'")
+
 FORCE_RELOAD_SQL = f"""
 SELECT run_seq, {_STORED_UNLOCK} FROM (
     SELECT 1::BIGINT AS run_seq, *
-    FROM {_adaptive_load(_unlocks_where("published_at < TIMESTAMP '2024-07-01'"))}
+    FROM {_adaptive_load(_BEFORE_JULY_2024)}
     ANTI JOIN {split(windows("week"), DATED_UNLOCKS)} USING (window_start, window_end)
     UNION ALL
     SELECT 2, * FROM {_adaptive_load(DATED_UNLOCKS)}
@@ -128,6 +130,20 @@ SELECT run_seq, {_STORED_UNLOCK} FROM (
 {last_per(UNLOCK_KEY, _LATEST_WINDOW)}
 """
 
+STALE_WINDOW_RELOAD_SQL = f"""
+WITH planned AS MATERIALIZED {split(windows("week"), _BEFORE_JULY_2024)}, versions AS (
+    SELECT window_start, window_end, count(*) FILTER (old) AS was, count(*) FILTER (NOT old) AS now
+    FROM (
+        SELECT *, true AS old FROM {stored_rows(_BEFORE_JULY_2024, UNLOCK_KEY, "planned")}
+        UNION ALL
+        SELECT *, false FROM {stored_rows(DATED_UNLOCKS, UNLOCK_KEY, "planned")}
+    )
+    GROUP BY window_start, window_end, {UNLOCK_FIELDS}
+)
+SELECT window_start, window_end, sum(was)::BIGINT AS stored_rows, sum(now)::BIGINT AS source_rows
+FROM versions GROUP BY window_start, window_end HAVING bool_or(was <> now)
+"""
+
 RERUN_SKIP_STORED_SQL = f"""
 WITH planned AS (
     SELECT 1::BIGINT AS run_seq, * FROM {counted(windows("week", end="2023-06-30"), DATED_UNLOCKS)}

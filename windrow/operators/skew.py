@@ -1,8 +1,8 @@
 """Joins and ordered scans that spread a hot key over many tasks.
 
 Keys are hashed into a fixed number of buckets, so counting them shuffles a histogram and not a row
-per key. A bucket is hot when it holds more than one shuffle partition's fair share of the rows. Fewer
-buckets than there are partitions can do that, which bounds their list and makes it safe to broadcast.
+per key. A bucket is hot when it holds more than one shuffle partition's fair share of the rows.
+Fewer buckets than there are partitions can do that, which makes their list safe to broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A hot key is cut into this many pieces per fair share, so that pieces which meet in one partition
 # don't overload it.
 _PIECES_PER_SHARE = 4
-# The other keys of a hot bucket are cut too. This many buckets keep that below a sixteenth more rows.
+# The other keys of a hot bucket are cut too, which adds at most about a sixteenth to a lookup.
 _BUCKETS_PER_PARTITION = 64
 
 

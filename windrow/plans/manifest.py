@@ -26,6 +26,10 @@ MANIFEST_SCHEMA = (
     "entry_id bigint, store_id bigint, dataset string, run_seq bigint, run_at timestamp_ntz, "
     "window_start date, window_end date, status string, rows_fetched bigint, rows_written bigint"
 )
+CALL_LOG_SCHEMA = (
+    "call_id bigint, entry_id bigint, store_id bigint, attempt int, started_at timestamp_ntz, "
+    "latency_ms bigint, error string"
+)
 
 
 def has_status(*statuses: str) -> Column:
@@ -36,7 +40,7 @@ def has_status(*statuses: str) -> Column:
 def as_entries(windows: DataFrame, *extra: str) -> DataFrame:
     """Manifest entries, with any ``extra`` columns, for the windows of runs that take place now."""
     return windows.select(
-        F.xxhash64(*RUN, *BOUNDS).alias("entry_id"),
+        _entry_id(),
         *RUN,
         utc_time().alias("run_at"),
         *BOUNDS,
@@ -47,6 +51,15 @@ def as_entries(windows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def as_call_lines(calls: DataFrame) -> DataFrame:
+    """Lines of a call log, each tied to the entry of the run and window that its attempt served."""
+    return calls.select(
+        F.xxhash64(*RUN, *BOUNDS, "attempt", "started_at").alias("call_id"),
+        _entry_id(),
+        *("store_id", "attempt", "started_at", "latency_ms", "error"),
+    )
+
+
 def stored_windows(manifest: DataFrame) -> DataFrame:
     """Each window that was ever loaded, with the ``run_seq`` that loaded it last."""
     loaded = manifest.where(has_status(LOADED))
@@ -96,3 +109,7 @@ def high_water_marks(manifest: DataFrame) -> DataFrame:
         "furthest_end",
         *[f"mark.{name}" for name in counters],
     )
+
+
+def _entry_id() -> Column:
+    return F.xxhash64(*RUN, *BOUNDS).alias("entry_id")

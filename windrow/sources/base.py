@@ -48,6 +48,9 @@ class Feed(Protocol):
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         """The window label and stored columns of the rows in disjoint, requested windows."""
 
+    def calls(self) -> DataFrame | None:
+        """The attempts that this feed made to call a service, by window; ``None`` without one."""
+
 
 class Source(Protocol):
     """Delivers dimensions whole and events by window."""

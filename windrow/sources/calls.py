@@ -8,7 +8,8 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import Any
+from datetime import datetime, timezone
+from typing import Any, NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -68,15 +69,28 @@ class CallPolicy:
         return [min(self.base_delay * 2**n, self.max_delay) for n in range(self.attempts - 1)]
 
 
+class Call(NamedTuple):
+    """One attempt: when it began, in UTC, how long it took, and its error if it failed."""
+
+    started_at: datetime
+    latency_ms: int
+    error: str | None
+
+
 @dataclass(frozen=True)
 class Answer:
     """How a request ended: with a response, or with the last attempt's error."""
 
-    attempts: int
+    calls: list[Call]
     backoff_seconds: float
     response: Any = None
     error: str | None = None
 
+    @property
+    def attempts(self) -> int:
+        """How often the request was tried."""
+        return len(self.calls)
+
 
 class Lane:
     """One task's share of the call budget.
@@ -94,16 +108,25 @@ class Lane:
 
     def ask(self, request: Callable[[], Any]) -> Answer:
         """Make a request, again after every error, until it is answered or out of attempts."""
-        waited = 0.0
-        for attempt, wait in enumerate([0, *self._policy.waits], start=1):
+        calls, waited = [], 0.0
+        for wait in (0, *self._policy.waits):
             self._clock.sleep(wait)
             waited += wait
             self._await_slot()
-            try:
-                return Answer(attempt, waited, response=request())
-            except Exception as error:
-                answer = Answer(attempt, waited, error=repr(error))
-        return answer
+            response, call = self._attempt(request)
+            calls.append(call)
+            if call.error is None:
+                break
+        return Answer(calls, waited, response, call.error)
+
+    def _attempt(self, request: Callable[[], Any]) -> tuple[Any, Call]:
+        started, response, error = self._clock.now(), None, None
+        try:
+            response = request()
+        except Exception as failure:
+            error = repr(failure)
+        latency_ms = round((self._clock.now() - started) * 1000)
+        return response, Call(datetime.fromtimestamp(started, timezone.utc), latency_ms, error)
 
     def _await_slot(self) -> None:
         interval = self._policy.interval
@@ -142,6 +165,7 @@ def answer_requests(
             "backoff_seconds": answer.backoff_seconds,
             "rows_fetched": None if answer.error else len(rows),
             "error": answer.error,
+            "calls": answer.calls,
         }
         yield pa.RecordBatch.from_pylist([{**request, "outcome": outcome}], schema)
         if len(rows):

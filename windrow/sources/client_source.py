@@ -60,7 +60,8 @@ class ClientSource:
     def feed(self, dataset: EventDataset, span: DateRange) -> Feed:
         """A feed that logs its responses before anything reads them."""
         kept_at = self.response_log and f"{self.response_log}/{dataset.name}"
-        return _ClientFeed(self._scan(dataset, BOUNDS, kept_at))
+        scan = self._scan(dataset, BOUNDS, kept_at)
+        return _ClientFeed(scan, first_wave=scan.log.version().number)
 
     def _scan(self, dataset: Dataset, key: Sequence[str], kept_at: str | None = None) -> RemoteScan:
         log = Table(self.spark, kept_at or scratch_folder(self.spark, "responses"))
@@ -78,6 +79,7 @@ def window_requests(windows: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class _ClientFeed:
     scan: RemoteScan
+    first_wave: int
 
     # What a window holds is the service's decision.
     places_by_date = False
@@ -92,6 +94,9 @@ class _ClientFeed:
         received = self.scan.rows().join(wanted, list(BOUNDS))
         return received.select(WINDOW_LABEL, *_stored(self.scan.dataset))
 
+    def calls(self) -> DataFrame:
+        return self.scan.calls(self.first_wave)
+
 
 def _stored(dataset: Dataset) -> list[Column]:
     """The stored columns. An order column that isn't asked for is the position in the response."""

@@ -26,7 +26,10 @@ from windrow.storage.table import Table
 
 _log = logging.getLogger(__name__)
 
-_OUTCOME_TYPE = "struct<attempts int, backoff_seconds double, rows_fetched bigint, error string>"
+_OUTCOME_TYPE = (
+    "struct<attempts int, backoff_seconds double, rows_fetched bigint, error string, "
+    "calls array<struct<started_at timestamp_ntz, latency_ms bigint, error string>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,13 @@ class RemoteScan:
         logged = self.log.read().where(F.isnull("position"))
         status = F.when(F.isnull("outcome.error"), LOADED).otherwise(FAILED)
         latest = keep_last(logged, self.request_key, ["wave"])
-        return latest.select(*self.request_key, status.alias("status"), "outcome.*")
+        return latest.select(*self.request_key, status.alias("status"), "outcome.*").drop("calls")
+
+    def calls(self, first_wave: int = 0) -> DataFrame:
+        """Every attempt from a wave on: request key, ``attempt`` (from 1), time, latency, error."""
+        logged = self.log.read().where(F.isnull("position") & (F.col("wave") >= first_wave))
+        made = logged.select("*", F.posexplode("outcome.calls").alias("index", "call"))
+        return made.select(*self.request_key, (F.col("index") + 1).alias("attempt"), "call.*")
 
     def rows(self) -> DataFrame:
         """The received rows: request key, ``position`` in the response (from 1) and ``row``."""

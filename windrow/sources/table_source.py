@@ -82,8 +82,7 @@ class _TableFeed:
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         # A rerun may lack only a few windows, so the scan is narrowed to the stretch that has them.
-        ends = [day for window in windows for day in (window.start, window.end)]
-        wanted = near_range(self.dataset, DateRange(min(ends), max(ends))) if ends else F.lit(False)
+        wanted = near_range(self.dataset, DateRange.around(windows)) if windows else F.lit(False)
         # Disjoint windows give at most one row per calendar day, which bounds the broadcast. The
         # lookup places each row and drops invalid dates and unwanted windows, without a shuffle.
         days = explode_days(labelled_windows(self.table.sparkSession, windows).coalesce(1), *BOUNDS)
@@ -91,3 +90,6 @@ class _TableFeed:
         stored = self.dataset.stored_columns
         dated = self.table.where(wanted).select(day_text(self.dataset).alias("_day_text"), *stored)
         return dated.join(F.broadcast(calendar), "_day_text").select(WINDOW_LABEL, *stored)
+
+    def calls(self) -> None:
+        return None

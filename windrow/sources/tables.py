@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import COMPANIES, EVENT_PRESETS, OFFICERS, SECURITIES, UNLOCKS, Dataset
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import MANIFEST_SCHEMA
+from windrow.plans.manifest import CALL_LOG_SCHEMA, MANIFEST_SCHEMA
 
 SCHEMAS = {
     SECURITIES.name: f"{SECURITIES.schema()}, pulled_at timestamp_ntz",
@@ -24,10 +24,7 @@ SCHEMAS = {
         "years int, grain string, resume boolean, force boolean, submitted_at timestamp_ntz"
     ),
     "load_manifest": MANIFEST_SCHEMA,
-    "call_log": (
-        "call_id bigint, entry_id bigint, store_id bigint, attempt int, started_at timestamp_ntz, "
-        "latency_ms bigint, error string"
-    ),
+    "call_log": CALL_LOG_SCHEMA,
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }
 

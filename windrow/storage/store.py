@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.datasets import Dataset, EventDataset
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, label_bounds
-from windrow.plans.manifest import MANIFEST_SCHEMA
+from windrow.plans.manifest import CALL_LOG_SCHEMA, MANIFEST_SCHEMA
 from windrow.storage.files import FORMATS, no_rows
 from windrow.storage.table import Notes, Table
 
@@ -42,6 +42,7 @@ class Store:
     - ``raw/DATASET``: one partition per window or snapshot date, without repeats inside it.
     - ``curated/DATASET``: one row per business key.
     - ``state/DATASET``: the manifest, with an entry per run and window, and the resume mark.
+    - ``calls/DATASET``: a line per attempt to fetch a window from a service.
 
     ``file_format`` applies to new raw and curated files; a store may hold both formats.
     ``store_id`` tells stores apart when their manifests are audited together.
@@ -69,6 +70,10 @@ class Store:
         """The dataset's manifest. The load state is saved in its notes, so both change together."""
         return Table(self.spark, f"{self.root}/state/{dataset.name}")
 
+    def call_log(self, dataset: EventDataset) -> Table:
+        """The dataset's log of service calls."""
+        return Table(self.spark, f"{self.root}/calls/{dataset.name}")
+
     def state(self, dataset: EventDataset) -> LoadState:
         """The saved load state."""
         return LoadState.from_notes(self.manifest(dataset).version().notes)
@@ -78,6 +83,11 @@ class Store:
         manifest = self.manifest(dataset)
         return manifest.read() if manifest.exists() else no_rows(self.spark, MANIFEST_SCHEMA)
 
+    def calls(self, dataset: EventDataset) -> DataFrame:
+        """The call log's lines; none before the first run against a service."""
+        log = self.call_log(dataset)
+        return log.read() if log.exists() else no_rows(self.spark, CALL_LOG_SCHEMA)
+
     def raw_windows(self, dataset: EventDataset, labels: Iterable[str] | None = None) -> DataFrame:
         """The rows of all or some windows, with ``run_seq`` and bounds; none without a raw zone."""
         raw = self.raw(dataset)

@@ -15,7 +15,7 @@ from windrow.operators.components import connected_components
 from windrow.operators.dedup import drop_repeats, keep_last, keep_last_with
 from windrow.operators.intervals import explode_blocks, merge_spans
 from windrow.operators.median import exact_medians
-from windrow.operators.skew import hot_buckets, salted_join, scan_groups
+from windrow.operators.skew import hot_keys, salted_join, scan_groups
 from windrow.operators.union import select_shards, union_by_name
 
 _VERSIONS = [(1, "A", 1), (2, None, 2), (3, "A", None), (4, None, 4), (5, "", 5)]
@@ -73,7 +73,7 @@ def test_shards_are_numbered_by_their_last_request(spark):
 
 
 def test_only_keys_above_a_fair_share_are_hot(spark, skewed):
-    pieces = tuples(hot_buckets(frame(spark, "n int, key string", skewed), ["key"]), "_pieces")
+    pieces = tuples(hot_keys(frame(spark, "n int, key string", skewed), ["key"]).buckets, "_pieces")
     assert len(pieces) == 2
     assert all(count >= 8 for (count,) in pieces)
 

@@ -99,6 +99,16 @@ def test_a_full_week_is_discarded_and_asked_for_by_day(service, source, store):
     assert {call["fields"] for call in service.calls()} == {",".join(UNLOCKS.fields)}
 
 
+def test_a_rerun_asks_the_service_only_for_split_and_missing_windows(service, source, store):
+    service.answers["20240101-20240107"] = [unlock(1)] * 5
+    load_events(store, source, SMALL_UNLOCKS, january(1, 14))
+    before = len(service.calls())
+    summary = load_events(store, source, SMALL_UNLOCKS, january(1, 16))
+    asked = sorted(call["request"] for call in service.calls()[before:])
+    assert asked == ["20240101-20240107", "20240115-20240116"]
+    assert (summary.window_count, summary.file_count) == (9, 1)
+
+
 def test_the_later_row_of_a_response_wins_and_gets_its_declared_types(service, source, store):
     service.answers["20240101-20240107"] = [
         unlock(2, float_share=1, float_ratio=0.5, unasked="x"),

@@ -61,7 +61,7 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def choose(selector: ColumnOrName, options: Mapping[str, Column]) -> Column:
-    """The option that ``selector`` names, or null. A literal selector is folded away."""
+    """The option that ``selector`` names, or null."""
     selector = as_column(selector)
     return F.coalesce(*[F.when(selector == name, value) for name, value in options.items()])
 

@@ -61,18 +61,18 @@ class DateRange:
         """The windows that tile this range."""
         if grain not in GRAINS:
             raise ValueError(f"grain {grain!r} is not one of {GRAINS}")
-        return Grid(F.lit(grain), F.lit(self.start), F.lit(self.end))
+        return Grid(grain, F.lit(self.start), F.lit(self.end))
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The windows that tile a range, numbered from 0. Every part may differ from row to row.
+    """The windows that tile a range, numbered from 0. The grain is a name, or a column of names.
 
     Weeks are seven days counted from ``start``, not from Monday. Months are calendar months. The
     first and last window are clipped to the range.
     """
 
-    grain: Column
+    grain: Column | str
     start: Column
     end: Column
 
@@ -82,7 +82,7 @@ class Grid:
         offset = F.datediff(day, self.start)
         months = (F.year(day) - F.year(self.start)) * 12 + F.month(day) - F.month(self.start)
         weeks = F.floor(offset / 7).cast("int")
-        return choose(self.grain, {"day": offset, "week": weeks, "month": months})
+        return self._by_grain(day=offset, week=weeks, month=months)
 
     def size(self) -> Column:
         """The number of windows; 0 for a reversed range."""
@@ -97,15 +97,15 @@ class Grid:
         }
 
     def _opening(self, index: Column) -> Column:
-        return choose(
-            self.grain,
-            {
-                "day": F.date_add(self.start, index),
-                "week": F.date_add(self.start, index * 7),
-                "month": F.add_months(F.trunc(self.start, "month"), index),
-            },
+        return self._by_grain(
+            day=F.date_add(self.start, index),
+            week=F.date_add(self.start, index * 7),
+            month=F.add_months(F.trunc(self.start, "month"), index),
         )
 
+    def _by_grain(self, **options: Column) -> Column:
+        return options[self.grain] if isinstance(self.grain, str) else choose(self.grain, options)
+
 
 def label_bounds() -> dict[str, Column]:
     """``window_start`` and ``window_end`` of each row's window label."""

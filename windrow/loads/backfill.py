@@ -93,7 +93,8 @@ def backfill(
         sources = dict.fromkeys(PRESETS, sources)
     _require_known([dataset.name for dataset in datasets], sources)
     bounds = (options.start_date, options.end_date, options.years, options.today)
-    span = resolve_range(store.spark, *bounds)
+    has_events = any(isinstance(dataset, EventDataset) for dataset in datasets)
+    span = resolve_range(store.spark, *bounds) if has_events else None
 
     queues = collections.defaultdict(list)
     for dataset in datasets:
@@ -108,7 +109,7 @@ def backfill(
 
 
 def _load(
-    store: Store, source: Source, dataset: Dataset, span: DateRange, options: BackfillOptions
+    store: Store, source: Source, dataset: Dataset, span: DateRange | None, options: BackfillOptions
 ) -> RunSummary:
     if not isinstance(dataset, EventDataset):
         return load_snapshot(store, source, dataset)

@@ -16,7 +16,7 @@ from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, must_spli
 from windrow.loads.commit import Outcome, RunRows, commit_run, outcomes_of, with_status
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
-from windrow.plans.manifest import FAILED, LOADED, SKIPPED, SPLIT, has_status
+from windrow.plans.manifest import FAILED, LOADED, SPLIT, has_status
 from windrow.plans.windows import labelled_windows, split_into_days, tile
 from windrow.sources.base import Feed, Source, SourceError
 from windrow.storage.store import Store
@@ -53,7 +53,7 @@ def load_events(
 
     feed = source.feed(dataset, remaining)
     can_skip = state.run_seq > 0 and not force
-    stored = store.entries(dataset).where(has_status(LOADED)).select(*BOUNDS) if can_skip else None
+    stored = _stored_bounds(store, dataset) if can_skip else None
     planned = tile(store.spark, remaining, dataset.grain)
     return _run(store, feed, dataset, planned, stored)
 
@@ -69,7 +69,7 @@ def reload_windows(
     if not windows:
         return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
     feed = source.feed(dataset, DateRange.around(windows))
-    planned = labelled_windows(store.spark, windows).select(*BOUNDS).coalesce(1).distinct()
+    planned = labelled_windows(store.spark, set(windows)).select(*BOUNDS)
     return _run(store, feed, dataset, planned, empty_split_windows=True)
 
 
@@ -96,25 +96,21 @@ def _run(
     return summary
 
 
+def _stored_bounds(store: Store, dataset: EventDataset) -> DataFrame:
+    return store.entries(dataset).where(has_status(LOADED)).select(*BOUNDS).distinct()
+
+
 def _request_with_splits(
     feed: Feed, planned: DataFrame, stored: DataFrame | None, threshold: int | None
 ) -> DataFrame:
     """Ask for the planned windows, and then for the days of those that came back full."""
-    windows = _request_missing(feed, planned, stored)
+    windows = feed.request(planned, stored)
     if threshold is None:
         return windows
-    status = F.when(must_split("rows_fetched", threshold), SPLIT).otherwise(F.col("status"))
-    windows = windows.withColumn("status", status)
-    days = split_into_days(windows.where(has_status(SPLIT))).select(*BOUNDS).distinct()
-    return windows.unionByName(_request_missing(feed, days, stored))
-
-
-def _request_missing(feed: Feed, windows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return feed.request(windows)
-    skipped = windows.join(stored, list(BOUNDS), "left_semi").withColumn("status", F.lit(SKIPPED))
-    answered = feed.request(windows.join(stored, list(BOUNDS), "left_anti"))
-    return answered.unionByName(skipped, allowMissingColumns=True)
+    is_full = must_split("rows_fetched", threshold)
+    days = feed.request(split_into_days(windows.where(is_full)), stored)
+    status = F.when(is_full, SPLIT).otherwise(F.col("status"))
+    return windows.withColumn("status", status).unionByName(days)
 
 
 def _without_repeats(

@@ -8,6 +8,7 @@ Fewer buckets than there are partitions can do that, which makes their list safe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +20,29 @@ _PIECES_PER_SHARE = 4
 _BUCKETS_PER_PARTITION = 64
 
 
-def hot_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each hot bucket and the number of pieces to cut its keys into."""
-    counts = rows.groupBy(_bucket(rows, key).alias("_bucket")).count()
-    shares = F.col("count") * _partitions(rows) / counts.agg(F.sum("count")).scalar()
+@dataclass(frozen=True)
+class HotKeys:
+    """Each row's ``bucket``, and the hot ``buckets`` with the pieces to cut their keys into."""
+
+    bucket: Column
+    buckets: DataFrame
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``_pieces`` for each row's key, which is 1 unless it is hot."""
+        tagged = rows.withColumn("_bucket", self.bucket)
+        joined = tagged.join(F.broadcast(self.buckets), "_bucket", "left").drop("_bucket")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Find the keys that would overload a task."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    shares = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(F.col("_shares") * _PIECES_PER_SHARE).cast("int")
     hot = counts.withColumn("_shares", shares).where(F.col("_shares") > 1)
-    return hot.select("_bucket", pieces.alias("_pieces"))
+    return HotKeys(bucket, hot.select("_bucket", pieces.alias("_pieces")))
 
 
 def salted_join(
@@ -49,11 +66,11 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
-    counted = rows if counted_on is None else counted_on
+    hot = hot_keys(rows if counted_on is None else counted_on, on)
     salt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    left = _with_pieces(rows, on, counted).withColumn("_salt", salt).drop("_pieces")
-    right = _with_pieces(lookup, on, counted).withColumn("_salt", every_salt).drop("_pieces")
+    left = hot.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
+    right = hot.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -78,7 +95,7 @@ def scan_groups(
     step = F.col(weight) if weight else F.lit(1)
     carried = F.struct(order, *carry)
     is_hot = F.col("_pieces") > 1
-    sliced = _with_pieces(rows, group, rows).withColumn("_slice", F.when(is_hot, slice_by))
+    sliced = hot_keys(rows, group).with_pieces(rows).withColumn("_slice", F.when(is_hot, slice_by))
 
     summaries = (
         sliced.where(is_hot)
@@ -104,18 +121,3 @@ def scan_groups(
         (F.col("running") + F.coalesce("_total_before", F.lit(0))).alias("running"),
         F.coalesce("previous", "_last_before").alias("previous"),
     )
-
-
-def _with_pieces(rows: DataFrame, key: Sequence[str], counted: DataFrame) -> DataFrame:
-    """Add the number of ``_pieces`` that each row's key needs in the table ``counted``."""
-    tagged = rows.withColumn("_bucket", _bucket(counted, key))
-    joined = tagged.join(F.broadcast(hot_buckets(counted, key)), "_bucket", "left").drop("_bucket")
-    return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-
-
-def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(_partitions(rows) * _BUCKETS_PER_PARTITION))
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

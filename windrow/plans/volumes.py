@@ -69,7 +69,7 @@ def split_plan(
 ) -> DataFrame:
     """The windows that a load would store. Days that replace one carry its ``parent_start``."""
     flagged = flag_overflow(counts, span, grain, threshold)
-    days = count_windows(split_into_days(flagged.where("overflow")), counts)
+    days = count_windows(split_into_days(flagged.where("overflow")), counts).drop("parent_end")
     whole = flagged.where(~F.col("overflow")).drop("overflow")
     return whole.unionByName(days, allowMissingColumns=True)
 

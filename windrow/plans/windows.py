@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, Grid
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, Grid, is_forward
 from windrow.operators.intervals import explode_days
 
 
@@ -21,10 +21,12 @@ def explode_windows(ranges: DataFrame, grid: Grid) -> DataFrame:
 
 def tile(spark: SparkSession, span: DateRange, grain: str) -> DataFrame:
     """The bounds of the windows that cover each day of a range exactly once."""
-    return explode_windows(spark.range(1, numPartitions=1), span.grid(grain)).select(*BOUNDS)
+    bounds = span.grid(grain).bounds(F.col("id").cast("int"))
+    enough = spark.range(span.days, numPartitions=1)
+    return enough.withColumns(bounds).where(is_forward()).select(*BOUNDS)
 
 
-def labelled_windows(spark: SparkSession, windows: Sequence[DateRange]) -> DataFrame:
+def labelled_windows(spark: SparkSession, windows: Collection[DateRange]) -> DataFrame:
     """The bounds and the label of each of the given windows."""
     columns = {
         "window_start": pa.array([window.start for window in windows], pa.date32()),
@@ -35,8 +37,9 @@ def labelled_windows(spark: SparkSession, windows: Sequence[DateRange]) -> DataF
 
 
 def split_into_days(windows: DataFrame) -> DataFrame:
-    """A one-day window for every day of the given ones, with the ``parent_start`` it came from."""
+    """A one-day window for every day of the given ones, with the bounds that it came from."""
     return explode_days(windows, *BOUNDS).select(
         *[F.col("day").alias(bound) for bound in BOUNDS],
         F.col("window_start").alias("parent_start"),
+        F.col("window_end").alias("parent_end"),
     )

@@ -33,7 +33,7 @@ _SETTINGS = {
 
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-Xms3g -Xmn1g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": "-Xms4g -Xmn2g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # Every sort and aggregation begins by clearing a page, of 64 MB by default.
     "spark.buffer.pageSize": "4m",

@@ -39,14 +39,14 @@ class Feed(Protocol):
 
     places_by_date: bool
 
-    def request(self, windows: DataFrame) -> DataFrame:
-        """Ask for disjoint windows. Gives their bounds, ``status``, ``rows_fetched`` and ``error``.
+    def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Ask for windows. Gives their bounds, ``status``, ``rows_fetched`` and any ``error``.
 
-        Windows after a failed one may be left out.
+        Those with the bounds of a ``stored`` one are skipped. Those after a failure may be left out.
         """
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
-        """The window label and stored columns of the rows in disjoint, requested windows."""
+        """The window label and the stored columns of the rows in windows that were asked for."""
 
     def calls(self) -> DataFrame | None:
         """The attempts that this feed made to call a service, by window; ``None`` without one."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.functions.dates import format_day, market_today
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
-from windrow.operators.union import SHARD_NO
+from windrow.operators.union import SHARD_NO, union_by_name
+from windrow.plans.manifest import SKIPPED
 from windrow.plans.windows import labelled_windows
 from windrow.session import scratch_folder
 from windrow.sources.base import Feed, Snapshots, SourceError
@@ -84,12 +85,16 @@ class _ClientFeed:
     # What a window holds is the service's decision.
     places_by_date = False
 
-    def request(self, windows: DataFrame) -> DataFrame:
-        outcomes = self.scan.fetch(window_requests(windows), stop_on_failure=True)
-        return outcomes.select(*BOUNDS, "status", "rows_fetched", "error")
+    def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        if stored is None:
+            outcomes = self.scan.fetch(window_requests(windows), stop_on_failure=True)
+            return outcomes.select(*BOUNDS, "status", "rows_fetched", "error")
+        answered = self.request(windows.join(stored, list(BOUNDS), "left_anti"))
+        skipped = stored.join(windows, list(BOUNDS), "left_semi")
+        return union_by_name([answered, skipped.withColumn("status", F.lit(SKIPPED))])
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
-        # Disjoint windows: at most one per calendar day, which bounds the broadcast.
+        # One row per window of the run, so the calendar bounds the broadcast.
         wanted = F.broadcast(labelled_windows(self.scan.log.spark, windows))
         received = self.scan.rows().join(wanted, list(BOUNDS))
         return received.select(WINDOW_LABEL, *_stored(self.scan.dataset))

@@ -14,7 +14,7 @@ from windrow.functions.dates import format_day, market_date, market_midnight, ma
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
 from windrow.operators.intervals import explode_days
 from windrow.operators.union import SHARD_NO, select_shards
-from windrow.plans.manifest import LOADED
+from windrow.plans.manifest import LOADED, SKIPPED
 from windrow.plans.volumes import count_windows, day_counts, day_text, near_range
 from windrow.plans.windows import labelled_windows
 from windrow.sources.base import Feed, Snapshots
@@ -72,18 +72,18 @@ class _TableFeed:
 
     places_by_date = True
 
-    def request(self, windows: DataFrame) -> DataFrame:
-        return count_windows(windows.select(*BOUNDS), self.counts).select(
-            *BOUNDS,
-            F.lit(LOADED).alias("status"),
-            F.col("row_count").alias("rows_fetched"),
-            F.lit(None).cast("string").alias("error"),
-        )
+    def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        sized, status = count_windows(windows, self.counts), F.lit(LOADED)
+        if stored is not None:
+            sized = sized.join(stored.withColumn("status", F.lit(SKIPPED)), list(BOUNDS), "left")
+            status = F.coalesce("status", status)
+        outcome = {"status": status, "rows_fetched": F.when(status == LOADED, F.col("row_count"))}
+        return sized.withColumns(outcome).select(*BOUNDS, *outcome)
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         # A rerun may lack only a few windows, so the scan is narrowed to the stretch that has them.
         wanted = near_range(self.dataset, DateRange.around(windows)) if windows else F.lit(False)
-        # Disjoint windows give at most one row per calendar day, which bounds the broadcast. The
+        # The calendar bounds this broadcast, which has a row per window and day of that window. The
         # lookup places each row and drops invalid dates and unwanted windows, without a shuffle.
         days = explode_days(labelled_windows(self.table.sparkSession, windows).coalesce(1), *BOUNDS)
         calendar = days.select(WINDOW_LABEL, format_day("day").alias("_day_text"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.datasets import EVENT_PRESETS, EventDataset
-from windrow.functions.windows import BOUNDS, must_split
+from windrow.functions.windows import BOUNDS, Grid, must_split
 from windrow.loads.queue_order import sequence_requests
 from windrow.operators.dedup import keep_last
 from windrow.operators.intervals import explode_days
@@ -102,8 +102,8 @@ def run_queue(
         requests = requests.join(stores.reports.read(), "request_id", "left_anti")
     checked = check_requests(requests)
 
-    counts = materialize(_counts_by_dataset(tables), "day-counts")
-    marks = materialize(manifest.high_water_marks(history), "marks")
+    inputs = {"day-counts": _counts_by_dataset(tables), "marks": manifest.high_water_marks(history)}
+    counts, marks = side_by_side(stores.spark, lambda name: materialize(inputs[name], name), inputs)
     runs = sequence_requests(checked.where(F.col("status") == OK), history, marks, counts)
     runs = materialize(runs, "runs")
     windows = materialize(_decide_windows(runs, history, counts), "windows")
@@ -112,7 +112,7 @@ def run_queue(
     entries = _write_pass(stores.manifest, manifest.as_entries(sized, "request_id"), pass_no)
     staged = stores.reports.stage(_report(checked, runs, entries))
     report = stores.reports.read_part(staged)
-    stores.state.write(_state_after(marks, entries, report))
+    stores.state.write(_state_after(marks, report))
     stores.reports.publish(staged, "append")
     return report
 
@@ -191,18 +191,24 @@ def _write_pass(table: Table, rows: DataFrame, pass_no: int) -> DataFrame:
     return table.read_part(staged)
 
 
-def _state_after(marks: DataFrame, entries: DataFrame, report: DataFrame) -> DataFrame:
-    """The earlier marks, each replaced by that of its store's last run that fetched anything."""
+def _state_after(marks: DataFrame, report: DataFrame) -> DataFrame:
+    """The earlier marks, each replaced by that of its store's last run that fetched anything.
+
+    The state counts a run's windows up to its mark. Those after it were all skipped whole, so the
+    run's grid gives their number, and no manifest entry has to be read.
+    """
+    grid = Grid(F.col("grain"), F.col("effective_start"), F.col("range_end"))
+    past_mark = grid.index_of("range_end") - grid.index_of("last_end_date")
     fetching = report.where(F.col("file_count") + F.col("split_count") > 0)
-    last_runs = keep_last(fetching.select(*RUN, "request_id"), TARGET, ["run_seq"])
-    moved = manifest.high_water_marks(entries.join(last_runs, "request_id", "left_semi"))
-    return keep_last(marks.unionByName(moved).drop("furthest_end"), TARGET, ["run_seq"])
+    moved = fetching.withColumn("window_count", F.col("window_count") - past_mark)
+    earlier = marks.drop("furthest_end")
+    return keep_last(earlier.unionByName(moved.select(*earlier.columns)), TARGET, ["run_seq"])
 
 
 def _report(checked: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
     counters = ["window_count", "file_count", "split_count", "row_count"]
     totals = manifest.run_summaries(entries, run=["request_id"])
-    outcome = runs.select("request_id", "run_seq", "effective_start", "last_end_date")
+    outcome = runs.select("request_id", "run_seq", "grain", "effective_start", "last_end_date")
     return (
         checked.select("request_id", *TARGET, "status", "range_end")
         .join(outcome, "request_id", "left")
@@ -210,10 +216,7 @@ def _report(checked: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFram
         .select(
             "request_id",
             *TARGET,
-            "status",
-            "run_seq",
-            "effective_start",
-            "range_end",
+            *("status", "run_seq", "grain", "effective_start", "range_end"),
             *[F.zeroifnull(name).alias(name) for name in counters],
             "last_end_date",
         )

@@ -2,7 +2,8 @@
 
 A resuming request starts after the mark that the request before it left, and that start shifts its
 week grid. This one dependency is sequential within a store and dataset. It is resolved by a single
-ordered pass over request headers, which holds nothing but the bounds of one store's windows.
+ordered pass over request headers, which streams them and remembers one number per calendar day,
+however many requests and windows a store has.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from windrow.datasets import EVENT_PRESETS
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import TARGET, stored_windows
+from windrow.plans.manifest import LOADED, TARGET, has_status
 
 # Tasks receive the pass itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BATCH = 10_000
+_LONGEST_WINDOW_DAYS = 31
 
 # Of a dataset that splits: its threshold, the days that have rows, and the rows before each day.
 _Volume = tuple[int, np.ndarray, np.ndarray]
@@ -43,37 +45,26 @@ def sequence_requests(
         marks: Its high-water marks.
         counts: The source's ``row_count`` per ``dataset`` and ``day``.
     """
-    first = F.unix_date("window_start").alias("first")
-    last = F.unix_date("window_end").alias("last")
-    lines = union_by_name(
-        [
-            history.groupBy(*TARGET).agg(F.max("run_seq").alias("run_seq")),
-            marks.select(*TARGET, F.unix_date("last_end_date").alias("mark")),
-            stored_windows(history).select(*TARGET, first, last),
-            requests.select(
-                *TARGET,
-                "submitted_at",
-                "request_id",
-                "grain",
-                "resume",
-                F.coalesce("force", F.lit(False)).alias("force"),
-                F.unix_date("range_start").alias("first"),
-                F.unix_date("range_end").alias("last"),
-            ),
-        ]
+    headers = requests.select(
+        *TARGET,
+        *("submitted_at", "request_id", "grain", "resume"),
+        F.coalesce("force", F.lit(False)).alias("force"),
+        F.unix_date("range_start").alias("first"),
+        F.unix_date("range_end").alias("last"),
     )
-    # A store's history has no time of submission, and so sorts before its requests.
+    # An opening line has no time of submission, and so sorts before its store's requests.
+    lines = union_by_name([headers, _opening_lines(headers, history, marks)])
     ordered = lines.repartition(*TARGET).sortWithinPartitions(*TARGET, "submitted_at", "request_id")
     ordered = ordered.drop("submitted_at")
-    schema = ordered.schema.toNullable()
+    schema = ordered.drop("stored").schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
     volumes = requests.sparkSession.sparkContext.broadcast(_volumes(counts))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in batch.to_pylist())
         queues = itertools.groupby(lines, lambda line: (line["store_id"], line["dataset"]))
-        runs = (
-            run for (_, name), queue in queues for run in _follow(queue, volumes.value.get(name))
+        runs = itertools.chain.from_iterable(
+            _follow(next(queue), queue, volumes.value.get(name)) for (_, name), queue in queues
         )
         while chunk := list(itertools.islice(runs, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
@@ -81,15 +72,43 @@ def sequence_requests(
     return ordered.mapInArrow(walk, schema).select(
         "request_id",
         *TARGET,
-        "run_seq",
-        "grain",
-        "force",
+        *("run_seq", "grain", "force"),
         F.date_from_unix_date("first").alias("effective_start"),
         F.date_from_unix_date("last").alias("range_end"),
         F.date_from_unix_date("mark").alias("last_end_date"),
     )
 
 
+def _opening_lines(headers: DataFrame, history: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per store and dataset with requests: the days they span, its last run, mark and windows.
+
+    ``stored`` has at most one element per calendar day. Its ``lengths`` has bit ``n`` set if a
+    stored window begins on that day and ends ``n`` days later.
+    """
+    later = F.datediff("window_end", "window_start")
+    starts = (
+        history.where(has_status(LOADED) & later.between(0, _LONGEST_WINDOW_DAYS - 1))
+        .groupBy(*TARGET, F.unix_date("window_start").alias("day"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), later)).alias("lengths"))
+    )
+    facts = [
+        headers.select(*TARGET, "first", "last"),
+        history.select(*TARGET, "run_seq"),
+        marks.select(*TARGET, F.unix_date("last_end_date").alias("mark")),
+        starts.select(*TARGET, F.struct("day", "lengths").alias("stored")),
+    ]
+    return (
+        union_by_name(facts)
+        .groupBy(*TARGET)
+        .agg(
+            F.min("first").alias("first"),
+            *[F.max(name).alias(name) for name in ("last", "run_seq", "mark")],
+            F.collect_list("stored").alias("stored"),
+        )
+        .where(F.isnotnull("first"))
+    )
+
+
 def _volumes(counts: DataFrame) -> dict[str, _Volume]:
     """At most two numbers per calendar day and preset, which bounds the broadcast."""
     days = counts.withColumn("day", F.unix_date("day")).toArrow().to_pandas().sort_values("day")
@@ -98,42 +117,48 @@ def _volumes(counts: DataFrame) -> dict[str, _Volume]:
         if dataset.split_threshold is not None:
             own = days[days["dataset"] == dataset.name]
             totals = np.append(0, own["row_count"].cumsum())
-            volumes[dataset.name] = (dataset.split_threshold, own["day"].to_numpy(), totals)
+            volumes[dataset.name] = (dataset.split_threshold, own["day"].to_numpy(np.int64), totals)
     return volumes
 
 
-def _follow(queue: Iterable[dict], volume: _Volume | None) -> Iterator[dict]:
-    """Follow the mark of one store and dataset through its history and then its requests."""
-    run_seq, mark, stored = 0, None, set()
-    for line in queue:
-        if line["request_id"] is None:
-            run_seq = run_seq if line["run_seq"] is None else line["run_seq"]
-            mark = mark if line["mark"] is None else line["mark"]
-            stored.add((line["first"], line["last"]))
-            continue
-        if line["resume"] and mark is not None:
-            line["first"] = max(line["first"], mark + 1)
-        if line["first"] <= line["last"]:
-            line["run_seq"] = run_seq = run_seq + 1
-            for first, last, full in _windows(line["grain"], line["first"], line["last"], volume):
-                if line["force"] or (first, last) not in stored:
-                    mark = last
-                    days = range(first, last + 1)
-                    stored.update(zip(days, days) if full else [(first, last)])
-        yield {**line, "mark": mark}
-
-
-def _windows(grain: str, first: int, last: int, volume: _Volume | None) -> Iterator[tuple]:
-    """First day, last day and fullness of each window. Days count from 1970-01-01."""
-    if grain == "month":
-        months = np.array([first, last], "datetime64[D]").astype("datetime64[M]")
-        openings = np.arange(months[0], months[1] + 1).astype("datetime64[D]").astype(int)
-        firsts = np.maximum(openings, first)
-    else:
-        firsts = np.arange(first, last + 1, 7 if grain == "week" else 1)
-    lasts = np.append(firsts[1:] - 1, last)
-    full = _is_full(firsts, lasts, volume).tolist() if volume else itertools.repeat(False)
-    return zip(firsts.tolist(), lasts.tolist(), full)
+def _follow(opening: dict, requests: Iterable[dict], volume: _Volume | None) -> Iterator[dict]:
+    """Follow the mark of one store and dataset through its requests."""
+    run_seq, mark, origin = opening["run_seq"] or 0, opening["mark"], opening["first"]
+    lengths = np.zeros(opening["last"] - origin + 1, np.int64)
+    for start in opening["stored"]:
+        if origin <= start["day"] <= opening["last"]:
+            lengths[start["day"] - origin] = start["lengths"]
+
+    for request in requests:
+        if request["resume"] and mark is not None:
+            request["first"] = max(request["first"], mark + 1)
+        if request["first"] <= request["last"]:
+            request["run_seq"] = run_seq = run_seq + 1
+            own_days = lengths[request["first"] - origin : request["last"] - origin + 1]
+            fetched_ends = _carry_out(request, own_days, volume)
+            mark = int(fetched_ends[-1]) if len(fetched_ends) else mark
+        yield {**request, "mark": mark}
+
+
+def _carry_out(request: dict, lengths: np.ndarray, volume: _Volume | None) -> np.ndarray:
+    """Note what a run stores in the ``lengths`` of its days. Gives the ends of what it fetches."""
+    firsts = _window_starts(request["grain"], request["first"], request["last"])
+    lasts = np.append(firsts[1:] - 1, request["last"])
+    places, bits = firsts - request["first"], 1 << (lasts - firsts)
+    fetched = request["force"] | ((lengths[places] & bits) == 0)
+    as_days = fetched & (volume is not None and _is_full(firsts, lasts, volume))
+    lengths[places] |= np.where(fetched & ~as_days, bits, 0)
+    lengths |= np.repeat(as_days, lasts - firsts + 1)
+    return lasts[fetched]
+
+
+def _window_starts(grain: str, first: int, last: int) -> np.ndarray:
+    """The first day of each window of a range. Days count from 1970-01-01."""
+    if grain != "month":
+        return np.arange(first, last + 1, 7 if grain == "week" else 1)
+    months = np.array([first, last], "datetime64[D]").astype("datetime64[M]")
+    openings = np.arange(months[0], months[1] + 1).astype("datetime64[D]").astype(np.int64)
+    return np.maximum(openings, first)
 
 
 def _is_full(firsts: np.ndarray, lasts: np.ndarray, volume: _Volume) -> np.ndarray:

@@ -12,6 +12,7 @@ import pytest
 from tests.helpers import frame, sort_rows, tuples
 from windrow import DateRange, EventDataset, Store, TableSource, consolidate, load_events
 from windrow.functions.windows import BOUNDS, GRAINS
+from windrow.loads.changes import changes_since
 from windrow.plans.manifest import high_water_marks
 
 _DAYS = [date(2024, 1, 20) + timedelta(days=n) for n in range(70)]
@@ -70,6 +71,16 @@ def _within(rows, days):
     return [row for row in rows if row[2] in texts]
 
 
+def _changes(before, after):
+    old, new = ({row[3:5]: row[5] for row in curated} for curated in (before, after))
+    differing = [key for key in old.keys() & new if old[key] != new[key]]
+    return sort_rows(
+        [("added", *key, None, new[key]) for key in new.keys() - old]
+        + [("removed", *key, old[key], None) for key in old.keys() - new]
+        + [("changed", *key, old[key], new[key]) for key in differing]
+    )
+
+
 def _feed(rng):
     dates = [f"{day:%Y%m%d}" for day in _DAYS] + ["20240230", "20240205 ", "", None]
     codes = ["A", "B", "", None]
@@ -85,6 +96,7 @@ def test_any_history_leaves_what_loading_window_by_window_would(spark, tmp_path,
         days = _DAYS[rng.choice([0, 3, 14, 28, 42, 56]) :][: rng.choice([1, 10, 14, 28])]
         manner = {"resume": rng.random() < 0.3, "force": rng.random() < 0.3}
         source = TableSource(frame(spark, dataset.schema(), rows))
+        bookmark, before = store.bookmark(dataset), plain.curated(file_format)
 
         run = load_events(store, source, dataset, DateRange(days[0], days[-1]), **manner)
         expected = plain.load(rows, days, dataset.grain, **manner)
@@ -95,6 +107,7 @@ def test_any_history_leaves_what_loading_window_by_window_would(spark, tmp_path,
         assert consolidate(store, dataset) == len(plain.curated(file_format))
         curated = tuples(store.curated_events(dataset), *BOUNDS, *dataset.stored_columns)
         assert curated == plain.curated(file_format)
+        assert tuples(changes_since(store, dataset, bookmark)) == _changes(before, curated)
 
     marks = high_water_marks(store.entries(_READINGS))
     assert tuples(marks, "last_end_date", "window_count", "row_count") == [plain.state]

@@ -10,8 +10,10 @@ from windrow.datasets import (
 )
 from windrow.functions.windows import DateRange
 from windrow.loads.backfill import BackfillOptions, backfill
+from windrow.loads.changes import changes_since
 from windrow.loads.consolidate import consolidate
 from windrow.loads.events import load_events, reload_windows
+from windrow.loads.export import export_curated
 from windrow.loads.refresh import refresh
 from windrow.loads.snapshots import load_snapshot
 from windrow.loads.summary import RunSummary
@@ -38,7 +40,9 @@ __all__ = [
     "Store",
     "TableSource",
     "backfill",
+    "changes_since",
     "consolidate",
+    "export_curated",
     "get_session",
     "load_events",
     "load_snapshot",

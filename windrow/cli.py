@@ -1,4 +1,4 @@
-"""Backfill, take over or audit a store, or run a ready-made job, from the command line."""
+"""Backfill, take over, export or audit a store, or run a ready-made job, from the command line."""
 
 from __future__ import annotations
 
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 
 from windrow.audits.stores import REPORTS, audit_store
 from windrow.catalog import all_jobs
-from windrow.datasets import PRESETS
+from windrow.datasets import EVENT_PRESETS, PRESETS
 from windrow.folders.adoption import adopt_folder
 from windrow.folders.listing import read_folders
 from windrow.loads.backfill import BackfillOptions, backfill
+from windrow.loads.changes import changes_since
+from windrow.loads.export import export_curated
 from windrow.loads.summary import summary_table
 from windrow.session import get_session
 from windrow.sources.base import SourceError
@@ -48,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
+    arguments.datasets = _names(*arguments.datasets)
+    arguments.exchanges = _names(*arguments.exchanges)
     arguments.grains = dict(arguments.grain)
     arguments.fields = {name: _names(listed) for name, listed in arguments.fields}
     options = _filled_from(arguments, BackfillOptions)
@@ -75,10 +79,20 @@ def _adopt(arguments: argparse.Namespace) -> None:
     summary_table(store.spark, summaries).show(truncate=False)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    store, dataset = _existing_store(arguments), PRESETS[arguments.dataset]
+    export_curated(store, dataset, arguments.folder, arguments.format)
+
+
+def _changes(arguments: argparse.Namespace) -> None:
+    store, dataset = _existing_store(arguments), PRESETS[arguments.dataset]
+    bookmark = store.bookmark(dataset)
+    _deliver(changes_since(store, dataset, arguments.since, bookmark), arguments)
+    print(f"bookmark: {bookmark}")
+
+
 def _audit(arguments: argparse.Namespace) -> None:
-    store = Store(get_session(), arguments.store)
-    if not exists(store.spark, store.root):
-        raise ValueError(f"there is no store at {store.root}")
+    store = _existing_store(arguments)
     _deliver(audit_store(store, arguments.report, _filled_from(arguments, CallPolicy)), arguments)
 
 
@@ -90,6 +104,13 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(job(get_session(), arguments.data_dir, **keywords), arguments)
 
 
+def _existing_store(arguments: argparse.Namespace) -> Store:
+    store = Store(get_session(), arguments.store)
+    if not exists(store.spark, store.root):
+        raise ValueError(f"there is no store at {store.root}")
+    return store
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         write_files(result, arguments.save, arguments.format)
@@ -108,6 +129,20 @@ def _parser() -> argparse.ArgumentParser:
     _describe_backfill(commands.add_parser("backfill", help="load datasets into a store"))
     _describe_adopt(commands.add_parser("adopt", help="take an output folder over into a store"))
 
+    export = commands.add_parser("export", help="write a curated table as plain files")
+    export.set_defaults(command=_export)
+    export.add_argument("store", help=_STORE_HELP)
+    export.add_argument("dataset", choices=PRESETS)
+    export.add_argument("folder", help="a new folder for the files")
+    export.add_argument("--format", choices=FORMATS, default="csv")
+
+    changes = commands.add_parser("changes", help="list the events that loads have changed")
+    changes.set_defaults(command=_changes)
+    changes.add_argument("store", help=_STORE_HELP)
+    changes.add_argument("dataset", choices=[dataset.name for dataset in EVENT_PRESETS])
+    changes.add_argument("--since", type=int, default=0, help="the bookmark printed last time")
+    _describe_delivery(changes)
+
     audit = commands.add_parser("audit", help="report on a store's past loads")
     audit.set_defaults(command=_audit)
     audit.add_argument("store", help=_STORE_HELP)
@@ -163,12 +198,13 @@ def _describe_backfill(parser: argparse.ArgumentParser) -> None:
     )
 
     scope = parser.add_argument_group("what to load")
-    scope.add_argument("--datasets", nargs="+", choices=PRESETS)
+    listed = {"nargs": "+", "default": []}
+    scope.add_argument("--datasets", help=f"some of {', '.join(PRESETS)}", **listed)
     scope.add_argument("--start-date", metavar="YYYYMMDD")
     scope.add_argument("--end-date", metavar="YYYYMMDD", help="by default, the market's today")
     scope.add_argument("--years", type=int, help="the lookback when there is no start date")
     scope.add_argument("--list-status", help="only securities with this status")
-    scope.add_argument("--exchanges", nargs="+", help="of company profiles; a later one wins")
+    scope.add_argument("--exchanges", help="of company profiles; a later one wins", **listed)
     per_dataset = {"type": _assignment, "action": "append", "default": []}
     scope.add_argument("--fields", metavar="DATASET=A,B,C", **per_dataset)
 
@@ -193,8 +229,9 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _names(listed: str) -> list[str]:
-    return listed.replace(",", " ").split()
+def _names(*listed: str) -> list[str]:
+    """The names in arguments that part them by commas or spaces."""
+    return " ".join(listed).replace(",", " ").split()
 
 
 def _filled_from(arguments: argparse.Namespace, options: type[_Options]) -> _Options:

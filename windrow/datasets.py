@@ -55,6 +55,11 @@ class Dataset:
         """The order columns and the fields."""
         return tuple(dict.fromkeys((*self.order, *self.fields)))
 
+    def fields_among(self, columns: Iterable[str]) -> list[str]:
+        """The columns of stored rows that are the source's fields, in whichever run they came."""
+        added = _RESERVED.union(self.order).difference(self.fields)
+        return [name for name in columns if name not in added]
+
     def type_of(self, column: str) -> str:
         """The declared type of a column. Undeclared columns are text, which damages nothing."""
         return self.columns.get(column, "string")

@@ -16,11 +16,12 @@ from windrow.functions.windows import BOUNDS, DateRange
 from windrow.loads.summary import RunSummary
 from windrow.plans.manifest import LOADED, SKIPPED, SPLIT, as_call_lines, as_entries
 from windrow.storage.store import LoadState, Store
+from windrow.storage.table import Version
 
 _log = logging.getLogger(__name__)
 
 # The raw zone's note of the key that no window repeats. A write that can't promise it drops it.
-UNIQUE_BY = "unique_by"
+_UNIQUE_BY = "unique_by"
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,9 @@ def with_status(outcomes: Sequence[Outcome], *statuses: str) -> list[Outcome]:
     return [outcome for outcome in outcomes if outcome.status in statuses]
 
 
-def dated_key(dataset: EventDataset) -> list[str]:
-    """The date column that places rows and the key that tells them apart, as noted on a table."""
-    return [dataset.date_column, *dataset.key]
+def keys_follow_days(raw: Version, dataset: EventDataset) -> bool:
+    """Whether a key occurs only in the windows that hold its day, and at most once in each."""
+    return dataset.date_column in dataset.key and raw.notes.get(_UNIQUE_BY) == _dated_key(dataset)
 
 
 def commit_run(
@@ -116,6 +117,11 @@ def commit_run(
     )
 
 
+def _dated_key(dataset: EventDataset) -> list[str]:
+    """The date column that places rows and the key that tells them apart, as noted on a table."""
+    return [dataset.date_column, *dataset.key]
+
+
 def _warn_of_full_windows(dataset: EventDataset, loaded: Sequence[Outcome]) -> None:
     if dataset.split_threshold is None:
         return
@@ -129,7 +135,7 @@ def _replace_windows(
     store: Store, dataset: EventDataset, windows: Sequence[DateRange], new: RunRows, run_seq: Column
 ) -> dict[str, int]:
     raw = replace(store.raw(dataset), rebalance=not new.by_window)
-    promise = {UNIQUE_BY: dated_key(dataset)}
+    promise = {_UNIQUE_BY: _dated_key(dataset)}
     holds = new.unique and (not raw.exists() or raw.version().notes == promise)
     labels = [window.label for window in windows]
     rows = new.rows.withColumn("run_seq", run_seq)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS, DateRange
-from windrow.loads.commit import UNIQUE_BY, dated_key
+from windrow.loads.commit import keys_follow_days
 from windrow.operators.dedup import available_key, keep_last
 from windrow.operators.union import union_by_name
 from windrow.plans.volumes import day_text
@@ -63,11 +63,8 @@ def consolidate(store: Store, dataset: EventDataset) -> int:
 
 
 def _settled_windows(raw: Version, dataset: EventDataset) -> set[str]:
-    """The windows whose keys occur nowhere else, and only once in them.
-
-    Where the event date is part of the key, a key can recur only in a window that shares its day.
-    """
-    if dataset.date_column not in dataset.key or raw.notes.get(UNIQUE_BY) != dated_key(dataset):
+    """The windows whose keys occur nowhere else, and only once in them."""
+    if not keys_follow_days(raw, dataset):
         return set()
     windows = [DateRange.from_label(label) for label in sorted(raw.partitions)]
     furthest = itertools.accumulate(windows, lambda *both: max(both, key=lambda each: each.end))

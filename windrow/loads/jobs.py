@@ -25,6 +25,7 @@ from windrow.datasets import (
 )
 from windrow.functions.windows import BOUNDS, DateRange
 from windrow.loads.backfill import BackfillOptions, backfill
+from windrow.loads.changes import changes_since
 from windrow.loads.consolidate import consolidate
 from windrow.loads.events import load_events
 from windrow.loads.queue import SharedStores, run_queue
@@ -42,6 +43,9 @@ _SIX_YEAR_BACKFILL = BackfillOptions(start_date="20190101", end_date="20241231",
 
 _SHIFTED_HISTORY = DateRange(date(2019, 1, 4), date(2025, 3, 31))
 
+# January 2 begins a week of the history's own grid, so a reload meets the stored bounds.
+_WEEKS_OF_2024 = DateRange(date(2024, 1, 2), HISTORY.end)
+
 _RUNS_WITH_GROWING_FIELDS = (
     (DateRange(date(2019, 1, 1), date(2022, 12, 31)), ()),
     (DateRange(date(2021, 6, 15), date(2024, 12, 31)), (*OFFICERS.fields, "gender")),
@@ -221,6 +225,26 @@ def stale_window_reload(
     return refresh(store, source.table, UNLOCKS)
 
 
+def reload_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_at: datetime = datetime(2024, 7, 1),
+    span: DateRange = _WEEKS_OF_2024,
+) -> DataFrame:
+    """Reload a year of share unlocks by force, and list the unlocks that it adds or corrects.
+
+    An empty store is first loaded with the source as it once stood. A consumer can apply the list
+    to its copy instead of reading the whole curated table again.
+    """
+    store, source = _store(spark, output_dir), _source(spark, data_dir, UNLOCKS)
+    if not store.raw(UNLOCKS).exists():
+        load_events(store, source.published_before(first_load_at), UNLOCKS, HISTORY)
+    before = store.bookmark(UNLOCKS)
+    load_events(store, source, UNLOCKS, span, force=True)
+    return changes_since(store, UNLOCKS, before)
+
+
 def rerun_skip_stored(
     spark: SparkSession,
     data_dir: str,

@@ -144,6 +144,30 @@ SELECT window_start, window_end, sum(was)::BIGINT AS stored_rows, sum(now)::BIGI
 FROM versions GROUP BY window_start, window_end HAVING bool_or(was <> now)
 """
 
+_RELOADED_WINDOWS = split(windows("week", "2024-01-02"), DATED_UNLOCKS)
+
+RELOAD_CHANGE_FEED_SQL = f"""
+WITH earlier AS MATERIALIZED {_adaptive_load(_BEFORE_JULY_2024)}, later AS (
+    FROM (
+        FROM earlier ANTI JOIN {_RELOADED_WINDOWS} USING (window_start, window_end)
+        UNION ALL
+        FROM {stored_rows(DATED_UNLOCKS, UNLOCK_KEY, _RELOADED_WINDOWS)}
+    )
+    {last_per(UNLOCK_KEY, _LATEST_WINDOW)}
+)
+SELECT CASE WHEN count(*) = 2 THEN 'changed' WHEN bool_or(old) THEN 'removed' ELSE 'added' END
+           AS change_type,
+       {UNLOCK_KEY},
+       max(float_share) FILTER (old) AS old_float_share,
+       max(float_ratio) FILTER (old) AS old_float_ratio,
+       max(float_share) FILTER (NOT old) AS new_float_share,
+       max(float_ratio) FILTER (NOT old) AS new_float_ratio
+FROM (SELECT *, true AS old FROM earlier UNION ALL SELECT *, false FROM later)
+GROUP BY {UNLOCK_KEY}
+HAVING count(*) = 1 OR old_float_share IS DISTINCT FROM new_float_share
+    OR old_float_ratio IS DISTINCT FROM new_float_ratio
+"""
+
 RERUN_SKIP_STORED_SQL = f"""
 WITH planned AS (
     SELECT 1::BIGINT AS run_seq, * FROM {counted(windows("week", end="2023-06-30"), DATED_UNLOCKS)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_NO = "shard_no"
@@ -26,6 +26,11 @@ def select_shards(rows: DataFrame, column: str, shards: Sequence[str]) -> DataFr
     """
     if not shards:
         return rows.withColumn(SHARD_NO, F.lit(1))
-    place_from_end = F.array_position(F.lit(list(reversed(shards))), F.col(column))
     requested = rows.where(F.col(column).isin(*shards))
-    return requested.withColumn(SHARD_NO, (len(shards) + 1 - place_from_end).cast("int"))
+    return requested.withColumn(SHARD_NO, shard_number(column, shards))
+
+
+def shard_number(column: str, shards: Sequence[str]) -> Column:
+    """The last place (from 1) that a row's value has among the shards."""
+    place_from_end = F.array_position(F.lit(list(reversed(shards))), F.col(column))
+    return (len(shards) + 1 - place_from_end).cast("int")

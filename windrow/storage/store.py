@@ -88,11 +88,23 @@ class Store:
         log = self.call_log(dataset)
         return log.read() if log.exists() else no_rows(self.spark, CALL_LOG_SCHEMA)
 
-    def raw_windows(self, dataset: EventDataset, labels: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all or some windows, with ``run_seq`` and bounds; none without a raw zone."""
+    def bookmark(self, dataset: EventDataset) -> int:
+        """A number that names the raw zone as it is now. It is 0 before the first load."""
+        return self.raw(dataset).version().number
+
+    def raw_windows(
+        self,
+        dataset: EventDataset,
+        labels: Iterable[str] | None = None,
+        bookmark: int | None = None,
+    ) -> DataFrame:
+        """The rows of all or some windows, with ``run_seq`` and bounds; none without a raw zone.
+
+        With a ``bookmark``, they are the rows as they were then.
+        """
         raw = self.raw(dataset)
-        if raw.exists():
-            rows = raw.read(labels)
+        if bookmark != 0 and raw.exists():
+            rows = raw.read(labels, bookmark)
         else:
             stored = dataset.schema(dataset.stored_columns)
             rows = no_rows(self.spark, f"{stored}, run_seq bigint, {WINDOW_LABEL} string")

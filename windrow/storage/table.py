@@ -59,6 +59,10 @@ class Version:
         """The partition values of a table that is replaced by partition, as text."""
         return set(map(_partition_value, self.folders))
 
+    def partitions_unlike(self, other: Version) -> set[str]:
+        """The partitions that were added, replaced or emptied between two versions."""
+        return set(map(_partition_value, self.folders ^ other.folders))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -86,9 +90,11 @@ class Table:
         """Whether anything was ever published, even if it had no rows."""
         return files.exists(self.spark, self._version_file(1))
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions, with the columns of all live writes."""
-        parts = self.version().parts
+    def read(
+        self, partitions: Iterable[object] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or in an earlier version, with all columns."""
+        parts = self.version(version).parts
         if not parts:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if partitions is not None:

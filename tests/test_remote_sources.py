@@ -25,7 +25,7 @@ from windrow import (
 from windrow.audits.stores import audit_store
 from windrow.functions.windows import BOUNDS
 from windrow.plans.windows import tile
-from windrow.sources.calls import Lane
+from windrow.sources.calls import ROWS_PER_BATCH, Lane
 from windrow.sources.client_source import window_requests
 from windrow.sources.remote_scan import RemoteScan
 from windrow.storage.table import Table
@@ -211,3 +211,11 @@ def test_a_failed_shard_publishes_no_snapshot(service, source, store):
     with pytest.raises(SourceError):
         load_snapshot(store, source, COMPANIES)
     assert not store.raw(COMPANIES).exists() and not store.curated(COMPANIES).exists()
+
+
+def test_a_response_of_several_batches_keeps_its_order(service, source, store):
+    holders = [str(n) for n in range(2 * ROWS_PER_BATCH + 1)]
+    service.answers["20240101-20240101"] = [unlock(1, holder_name=name) for name in holders]
+    load_events(store, source, UNLOCKS, january(1, 1))
+    stored = tuples(store.raw_windows(UNLOCKS), "row_seq", "holder_name")
+    assert stored == list(enumerate(holders, start=1))

@@ -19,7 +19,7 @@ from windrow.curation.ordering import read_with_positions, write_in_order
 from windrow.functions.values import value_counts
 from windrow.session import materialize, scratch_folder, setting
 from windrow.storage.files import FORMATS, create_text
-from windrow.storage.table import Table
+from windrow.storage.table import Table, write_together
 
 
 def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
@@ -195,6 +195,15 @@ def test_a_failed_merge_leaves_the_old_table_readable(spark, curated):
     assert tuples(curated.read()) == before
 
 
+def test_tables_written_together_stay_as_they_were_if_one_fails(spark, tmp_path):
+    first, second = (Table(spark, str(tmp_path / name)) for name in ("first", "second"))
+    write_together((first, spark.range(1)), (second, spark.range(2)))
+    failing = spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id"))
+    with pytest.raises(SparkRuntimeException):
+        write_together((first, spark.range(9)), (second, failing))
+    assert (first.read().count(), second.read().count()) == (1, 2)
+
+
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -12,7 +12,7 @@ from windrow.folders.records import read_records
 from windrow.functions.windows import BOUNDS
 from windrow.operators.union import union_by_name
 from windrow.plans.manifest import FAILED, LOADED, as_entries
-from windrow.storage.table import Table
+from windrow.storage.table import Table, write_together
 
 _ZONE = ["folder_id", "dataset"]
 _WINDOW = [*_ZONE, *BOUNDS]
@@ -35,20 +35,20 @@ def convert_folders(
     spark = files.sparkSession
     windows = window_files(files).select(*_WINDOW, "content")
     records = read_records(windows, *EVENT_PRESETS)
-    rejected = Table(spark, f"{output_dir}/quarantine").write(records.malformed).read()
+    quarantine = Table(spark, f"{output_dir}/quarantine")
     raw = Table(
         spark,
         f"{output_dir}/raw",
         partition_by=_WINDOW if file_per_window else _ZONE,
         sort_by=["record_no"] if file_per_window else [*BOUNDS, "record_no"],
     )
-    written = raw.write(records.sound).read()
+    write_together((quarantine, records.malformed), (raw, records.sound))
 
     lines = union_by_name(
         [
             windows.select(*_WINDOW),
-            written.select(*_WINDOW, "record_no", "float_share"),
-            rejected.select(*_WINDOW, "fault"),
+            raw.read().select(*_WINDOW, "record_no", "float_share"),
+            quarantine.read().select(*_WINDOW, "fault"),
         ]
     )
     totals = lines.groupBy(*_WINDOW).agg(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.folders.listing import format_of, raw_files, snapshot_files
-from windrow.folders.records import RECORD_ORDER, header_names, read_records
+from windrow.folders.records import RECORD_ORDER, Records, header_names, read_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
 from windrow.operators.skew import salted_join
 from windrow.session import materialize
-from windrow.storage.table import Table
+from windrow.storage.table import Table, write_together
 
 
 def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str) -> DataFrame:
@@ -21,8 +21,9 @@ def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str
     The table has one partition per folder that has records. Malformed ones go to ``quarantine``.
     """
     raw = _csv_files(files, dataset)
-    records = _sound_records(raw, dataset, output_dir)
-    return _curated(files, output_dir).write(last_records(records, raw, dataset)).read()
+    parsed = read_records(raw, dataset)
+    kept = last_records(parsed.sound, raw, dataset)
+    return _publish(_curated(files, output_dir), kept, parsed, output_dir)
 
 
 def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) ->
     same rows as before. Returns the records and files per folder and month, before and after.
     """
     raw = _csv_files(files, dataset)
-    records = _sound_records(raw, dataset, output_dir)
+    parsed = read_records(raw, dataset)
     month = ["folder_id", "month_start"]
-    records = records.withColumn("month_start", F.trunc(parse_day(dataset.date_column), "month"))
-    records = materialize(records, "records")
+    month_start = F.trunc(parse_day(dataset.date_column), "month")
+    records = materialize(parsed.sound.withColumn("month_start", month_start), "records")
     compacted = Table(files.sparkSession, f"{output_dir}/compacted", partition_by=month)
-    survivors = compacted.write(last_records(records, raw, dataset)).read()
+    survivors = _publish(compacted, last_records(records, raw, dataset), parsed, output_dir)
 
     both = records.select(*month, "path", F.lit(False).alias("after")).unionByName(
         survivors.select(*month, "path", F.lit(True).alias("after"))
@@ -60,9 +61,9 @@ def current_snapshots(files: DataFrame, dataset: SnapshotDataset, output_dir: st
     """
     dated = snapshot_files(files, dataset).select("folder_id", "run_date", "path", "content")
     newest = dated.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
-    records = _sound_records(dated.join(newest, newest.columns, "left_semi"), dataset, output_dir)
-    current = keep_last(records, ["folder_id", *dataset.key], RECORD_ORDER).drop(*RECORD_ORDER)
-    return _curated(files, output_dir).write(current).read()
+    parsed = read_records(dated.join(newest, newest.columns, "left_semi"), dataset)
+    current = keep_last(parsed.sound, ["folder_id", *dataset.key], RECORD_ORDER)
+    return _publish(_curated(files, output_dir), current.drop(*RECORD_ORDER), parsed, output_dir)
 
 
 def last_records(records: DataFrame, raw: DataFrame, dataset: EventDataset) -> DataFrame:
@@ -89,11 +90,11 @@ def _csv_files(files: DataFrame, dataset: Dataset) -> DataFrame:
     return raw_files(files, [dataset]).select("folder_id", "path", "content")
 
 
-def _sound_records(raw: DataFrame, dataset: Dataset, output_dir: str) -> DataFrame:
-    """The files' sound records, after the others are quarantined."""
-    records = read_records(raw, dataset)
-    Table(raw.sparkSession, f"{output_dir}/quarantine").write(records.malformed)
-    return records.sound
+def _publish(table: Table, rows: DataFrame, parsed: Records, output_dir: str) -> DataFrame:
+    """Write ``rows`` together with the quarantine of their files, and read them back."""
+    quarantine = Table(table.spark, f"{output_dir}/quarantine")
+    write_together((quarantine, parsed.malformed), (table, rows))
+    return table.read()
 
 
 def _curated(files: DataFrame, output_dir: str) -> Table:

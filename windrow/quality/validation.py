@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.dates import is_faulty_day, parse_day
 from windrow.functions.values import empty_as_null, evaluated_once, is_positive, labels_where
-from windrow.session import side_by_side
-from windrow.storage.table import Table
+from windrow.storage.table import Table, write_together
 
 # A security code: digits, a dot, and the suffix of the Shanghai, Shenzhen or Beijing exchange.
 _SECURITY_CODE = r"\A[0-9]+\.(SH|SZ|BJ)\z"
@@ -36,11 +35,8 @@ def split_by_faults(rows: DataFrame, faults: Mapping[str, Column]) -> tuple[Data
 
 def write_validated(rows: DataFrame, faults: Mapping[str, Column], output_dir: str) -> DataFrame:
     """Write sound rows to ``clean`` and faulty ones to ``quarantine``, and read the latter back."""
-    spark = rows.sparkSession
-    tables = dict(zip(("clean", "quarantine"), split_by_faults(rows, faults)))
-
-    def write(name: str) -> Table:
-        return Table(spark, f"{output_dir}/{name}").write(tables[name])
-
-    _, quarantine = side_by_side(spark, write, tables)
+    sound, faulty = split_by_faults(rows, faults)
+    clean = Table(rows.sparkSession, f"{output_dir}/clean")
+    quarantine = Table(rows.sparkSession, f"{output_dir}/quarantine")
+    write_together((quarantine, faulty), (clean, sound))
     return quarantine.read()

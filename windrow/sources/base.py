@@ -42,7 +42,7 @@ class Feed(Protocol):
     def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Ask for windows. Gives their bounds, ``status``, ``rows_fetched`` and any ``error``.
 
-        Those with the bounds of a ``stored`` one are skipped. Those after a failure may be left out.
+        Windows with ``stored`` bounds are skipped. Those after a failure may be left out.
         """
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:

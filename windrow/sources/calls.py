@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -18,6 +19,8 @@ from pyspark import TaskContext, cloudpickle
 # Tasks receive this module's code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_PER_BATCH = 10_000
+
 
 class Clock:
     """Wall-clock time. Replace it to let waits pass without sleeping."""
@@ -168,10 +171,7 @@ def answer_requests(
             "calls": answer.calls,
         }
         yield pa.RecordBatch.from_pylist([{**request, "outcome": outcome}], schema)
-        if len(rows):
-            lines = {name: [value] * len(rows) for name, value in request.items()}
-            lines.update(outcome=[None] * len(rows), position=range(1, len(rows) + 1), row=rows)
-            yield pa.RecordBatch.from_pydict(lines, schema)
+        yield from _row_lines(request, rows, schema)
 
 
 def typed_rows(response: pd.DataFrame | pa.Table | None, row_type: pa.StructType) -> pa.Array:
@@ -189,3 +189,15 @@ def typed_rows(response: pd.DataFrame | pa.Table | None, row_type: pa.StructType
         for field in row_type
     ]
     return pa.StructArray.from_arrays(columns, fields=list(row_type))
+
+
+def _row_lines(request: dict, rows: pa.Array, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A response's rows beside their request, in batches that stay small however large it is."""
+    for done in range(0, len(rows), ROWS_PER_BATCH):
+        batch = rows.slice(done, ROWS_PER_BATCH)
+        columns = {
+            name: pa.repeat(pa.scalar(value, schema.field(name).type), len(batch))
+            for name, value in {**request, "outcome": None}.items()
+        }
+        positions = np.arange(len(batch)) + done + 1
+        yield pa.RecordBatch.from_pydict({**columns, "position": positions, "row": batch}, schema)

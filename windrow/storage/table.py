@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.values import value_counts
 from windrow.operators.union import union_by_name
+from windrow.session import side_by_side
 from windrow.storage import files
 
 Mode = Literal["replace", "append", "replace_partitions"]
@@ -236,6 +237,14 @@ class Table:
         return {f"{self.partition_by[0]}={value}" for value in values}
 
 
+def write_together(*writes: tuple[Table, DataFrame]) -> None:
+    """Replace several tables side by side. None is published until all are written."""
+    tables = [table for table, _ in writes]
+    staged = side_by_side(tables[0].spark, lambda write: Table.stage(*write), writes)
+    for table, part in zip(tables, staged):
+        table.publish(part)
+
+
 def _last_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 

@@ -19,6 +19,7 @@ from windrow import (
     SourceError,
     Store,
     backfill,
+    changes_since,
     load_events,
     load_snapshot,
 )
@@ -219,3 +220,19 @@ def test_a_response_of_several_batches_keeps_its_order(service, source, store):
     load_events(store, source, UNLOCKS, january(1, 1))
     stored = tuples(store.raw_windows(UNLOCKS), "row_seq", "holder_name")
     assert stored == list(enumerate(holders, start=1))
+
+
+def test_changes_find_keys_that_a_service_delivers_outside_their_windows(service, source, store):
+    def answer(share):
+        return [unlock(25, float_share=share), unlock(1, float_date=None, float_share=share)]
+
+    service.answers["20240101-20240107"] = [*answer(1.0), unlock(2, float_share=1.0)]
+    service.answers["20240108-20240114"] = answer(2.0)
+    load_events(store, source, UNLOCKS, january(1, 7))
+    bookmark = store.bookmark(UNLOCKS)
+    load_events(store, source, UNLOCKS, january(8, 14))
+    changes = changes_since(store, UNLOCKS, bookmark)
+    assert tuples(changes, "change_type", "float_date", "old_float_share", "new_float_share") == [
+        ("changed", None, 1.0, 2.0),
+        ("changed", "20240125", 1.0, 2.0),
+    ]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
+from windrow.functions.dates import parse_day
 from windrow.functions.windows import BOUNDS, DateRange
 from windrow.loads.commit import keys_follow_days
 from windrow.operators.dedup import available_key, last_values
 from windrow.operators.union import union_by_name
+from windrow.plans.volumes import day_text
 from windrow.storage.store import Store
-from windrow.storage.table import Version
 
 
 def changes_since(
@@ -20,8 +21,8 @@ def changes_since(
     """The keys whose consolidated row was ``added``, ``removed`` or ``changed`` after a bookmark.
 
     Every field outside the key comes as ``old_FIELD`` and ``new_FIELD``. A row that was loaded
-    again with equal fields is no change. Both states are consolidated and compared by one partial
-    aggregation, and where the raw zone allows it, only on the days that were written in between.
+    again with equal fields is no change. One aggregation consolidates and compares both states. If
+    the key holds the event date, it shuffles only the days that were written in between.
 
     Args:
         since: An earlier :meth:`Store.bookmark`, whose superseded folders must not have expired.
@@ -31,12 +32,7 @@ def changes_since(
     until = latest if until is None else until
     if not 0 <= since <= until <= latest:
         raise ValueError(f"{dataset.name}: bookmarks {since} to {until} aren't in 0 to {latest}")
-    raw = store.raw(dataset)
-    windows = _windows_in_question(raw.version(since), raw.version(until), dataset)
-    rows = union_by_name(
-        store.raw_windows(dataset, windows, bookmark).withColumn("_side", F.lit(side))
-        for side, bookmark in (("old", since), ("new", until))
-    )
+    rows = _rows_in_question(store, dataset, since, until)
     key = available_key(dataset.key, rows.columns)
     if not key:
         raise ValueError(f"{dataset.name}: rows without a key column can't be matched")
@@ -44,10 +40,8 @@ def changes_since(
     values = [name for name in dataset.fields_among(rows.drop("_side").columns) if name not in key]
     ranking = [*BOUNDS, *dataset.order]
     winners = rows.groupBy(*key).agg(
-        *[
-            last_values(rows, values, ranking, among=F.col("_side") == side).alias(f"_{side}")
-            for side in ("old", "new")
-        ]
+        last_values(rows, values, ranking, among=F.col("_side") != "new").alias("_old"),
+        last_values(rows, values, ranking, among=F.col("_side") != "old").alias("_new"),
     )
     old, new = F.col("_old"), F.col("_new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -59,13 +53,35 @@ def changes_since(
     )
 
 
-def _windows_in_question(then: Version, now: Version, dataset: EventDataset) -> set[str]:
-    """The windows that were written in between, and those that can hold one of their keys."""
-    written, stored = now.partitions_unlike(then), then.partitions | now.partitions
-    if written and not keys_follow_days(now, dataset):
-        return stored
-    days = {day for label in written for day in _day_numbers(label)}
-    return {label for label in stored if not days.isdisjoint(_day_numbers(label))}
+def _rows_in_question(store: Store, dataset: EventDataset, since: int, until: int) -> DataFrame:
+    """The rows that were replaced or written in between, and those that can share a key with them.
+
+    Their ``_side`` is ``old``, ``new`` or ``both``.
+    """
+
+    def read(windows: set[str], bookmark: int, side: str) -> DataFrame:
+        return store.raw_windows(dataset, windows, bookmark).withColumn("_side", F.lit(side))
+
+    then, now = map(store.raw(dataset).version, (since, until))
+    written = now.partitions_unlike(then)
+    untouched = now.partitions - written
+    rewritten = union_by_name([read(written, since, "old"), read(written, until, "new")])
+    if not written or keys_follow_days(now, dataset):
+        return union_by_name([rewritten, read(_sharing_a_day(untouched, written), until, "both")])
+
+    # A window's name doesn't vouch for its rows here, so their own dates decide.
+    rows = union_by_name([rewritten, read(untouched, until, "both")])
+    if dataset.date_column not in set(dataset.key).intersection(rows.columns):
+        return rows
+    # In a struct, all invalid dates are one value that matches itself.
+    day = F.struct(parse_day(day_text(dataset)).alias("day")).alias("_day")
+    calendar_days = F.broadcast(rewritten.select(day).distinct())
+    return rows.select("*", day).join(calendar_days, "_day", "left_semi").drop("_day")
+
+
+def _sharing_a_day(windows: set[str], others: set[str]) -> set[str]:
+    days = {day for label in others for day in _day_numbers(label)}
+    return {label for label in windows if not days.isdisjoint(_day_numbers(label))}
 
 
 def _day_numbers(label: str) -> range:

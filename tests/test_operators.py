@@ -73,9 +73,9 @@ def test_shards_are_numbered_by_their_last_request(spark):
 
 
 def test_only_keys_above_a_fair_share_are_hot(spark, skewed):
-    pieces = tuples(hot_keys(frame(spark, "n int, key string", skewed), ["key"]).buckets, "_pieces")
+    pieces = hot_keys(frame(spark, "n int, key string", skewed), ["key"]).pieces
     assert len(pieces) == 2
-    assert all(count >= 8 for (count,) in pieces)
+    assert all(count >= 8 for count in pieces.values())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -153,12 +153,11 @@ def test_a_fact_gets_the_version_of_its_day(spark):
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(201, 260))]
     edges += [(300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]
-    labels = connected_components(frame(spark, "left int, right int", edges), edges_per_task)
+    labels = connected_components(frame(spark, "left int, right int", edges))
     found = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     expected = [(0, 99, 100), (200, 259, 60), (300, 302, 3)]
     assert sort_rows(row[1:] for row in found.collect()) == expected

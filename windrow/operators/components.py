@@ -1,88 +1,57 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.skew import salted_join
+from windrow.operators.skew import HotKeys, hot_keys, salted_join
 from windrow.session import materialize
 
-# A graph that has shrunk to this many edges takes one task about a second.
-EDGES_PER_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that the edges (``left``, ``right``) link.
 
-    The label is one of the component's own nodes. Each pass merges every node into the neighbour
-    with the least hash. That removes a constant share of the nodes whatever the graph's shape, so
-    even a long chain needs only a logarithmic number of passes. Each pass is written to the scratch
-    folder. Once at most ``edges_per_task`` edges are left, a single task finishes them.
+    The label is one of the component's own nodes. Each pass merges every node into the one with
+    the least hash within two steps, until no edge is left. A star takes one pass whatever its size,
+    and a chain a logarithmic number. Each pass is written to the scratch folder.
     """
-    edges = materialize(_simplify(edges), "edges")
+    both_ways = F.array(
+        F.struct(F.col("left").alias("node"), F.col("right").alias("neighbour")),
+        F.struct(F.col("right").alias("node"), F.col("left").alias("neighbour")),
+    )
+    arcs = _simplify(edges.select(F.inline(both_ways)))
     merges: list[DataFrame] = []
-    while edges.count() > edges_per_task:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        merges.append(leaders)
+    while not arcs.isEmpty():
+        # Arcs run both ways, so the same nodes are hot at either end.
+        hot = hot_keys(arcs, ["node"])
+        merges.append(materialize(_choose_leaders(arcs, hot, seed=len(merges)), "leaders"))
+        arcs = _simplify(_contract(arcs, merges[-1], hot))
 
-    labels = _label_remainder(edges)
+    labels = (merges.pop() if merges else arcs).toDF("node", "component")
     for leaders in reversed(merges):
         of_leader = labels.withColumnRenamed("node", "leader")
         joined = salted_join(leaders, of_leader, ["leader"], "left", spread_by=["node"])
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(joined.select("node", component), "components")
-    return labels
+        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
+    return materialize(labels, "components") if merges else labels
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, and no loops."""
-    ends = ("left", "right")
-    linking = edges.where(F.col("left") != F.col("right"))
-    return linking.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+def _simplify(arcs: DataFrame) -> DataFrame:
+    """Each arc once, and no loops."""
+    return materialize(arcs.where(F.col("node") != F.col("neighbour")).distinct(), "arcs")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(arcs: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        F.least(ticket("left"), ticket("right")).alias("ticket"),
-    )
-    return offers.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges
-    for end, other in (("left", "right"), ("right", "left")):
-        of_end = leaders.toDF(end, f"{end}_leader")
-        moved = salted_join(moved, of_end, [end], spread_by=[other], counted_on=edges)
-    return _simplify(moved.select("left_leader", "right_leader").toDF("left", "right"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked size by hooking roots onto lower ones and jumping pointers."""
+    best = F.min(F.least(ticket("node"), ticket("neighbour")))
+    offers = arcs.groupBy("neighbour").agg(best.alias("ticket"))
+    offered = hot.join(arcs, offers, ["neighbour"], spread_by=["node"])
+    return offered.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        numbers, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        ends = numbers.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    labels = edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
-    return materialize(labels, "components")
+def _contract(arcs: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+    for end, other in (("node", "neighbour"), ("neighbour", "node")):
+        arcs = hot.join(arcs, leaders.toDF(end, f"{end}_leader"), [end], spread_by=[other])
+    return arcs.select("node_leader", "neighbour_leader").toDF("node", "neighbour")

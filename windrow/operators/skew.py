@@ -2,12 +2,12 @@
 
 Keys are hashed into a fixed number of buckets, so counting them shuffles a histogram and not a row
 per key. A bucket is hot when it holds more than one shuffle partition's fair share of the rows.
-Fewer buckets than there are partitions can do that, which makes their list safe to broadcast.
+Fewer buckets than there are partitions can do that, so their list is small enough to go into plans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,27 +22,52 @@ _BUCKETS_PER_PARTITION = 64
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Each row's ``bucket``, and the hot ``buckets`` with the pieces to cut their keys into."""
-
-    bucket: Column
-    buckets: DataFrame
-
-    def with_pieces(self, rows: DataFrame) -> DataFrame:
-        """Add the number of ``_pieces`` for each row's key, which is 1 unless it is hot."""
-        tagged = rows.withColumn("_bucket", self.bucket)
-        joined = tagged.join(F.broadcast(self.buckets), "_bucket", "left").drop("_bucket")
-        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+    """The number of ``pieces`` to cut the keys of each hot bucket into, out of all ``buckets``."""
+
+    buckets: int
+    pieces: Mapping[int, int]
+
+    def pieces_of(self, key: Sequence[str]) -> Column:
+        """The number of pieces for each row's key, which is 1 unless it is hot."""
+        if not self.pieces:
+            return F.lit(1)
+        table = F.expr(f"map({', '.join(f'{b}, {n}' for b, n in self.pieces.items())})")
+        return F.coalesce(table[_bucket(key, self.buckets)], F.lit(1))
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        spread_by: Sequence[str],
+    ) -> DataFrame:
+        """:func:`salted_join` for rows whose hot keys are known to be these."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would return the copied lookup rows")
+        if not self.pieces:
+            return rows.join(lookup, list(on), how)
+        pieces = self.pieces_of(on)
+        left = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+        right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task."""
+    """Find the keys that would overload a task, in one pass over the key columns."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    counts = rows.groupBy(bucket.alias("_bucket")).count()
-    shares = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(F.col("_shares") * _PIECES_PER_SHARE).cast("int")
-    hot = counts.withColumn("_shares", shares).where(F.col("_shares") > 1)
-    return HotKeys(bucket, hot.select("_bucket", pieces.alias("_pieces")))
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    counts = rows.groupBy(_bucket(key, buckets).alias("bucket")).count()
+    with_total = counts.rollup("bucket").agg(F.sum("count").alias("count"))
+    fullest = dict(with_total.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    total = fullest.pop(None, 0)
+    pieces = {
+        bucket: -(-count * partitions * _PIECES_PER_SHARE // total)
+        for bucket, count in sorted(fullest.items())
+        if count * partitions > total
+    }
+    return HotKeys(buckets, pieces)
 
 
 def salted_join(
@@ -64,14 +89,8 @@ def salted_join(
         spread_by: Columns of ``rows`` that vary within a key.
         counted_on: A cheaper table with the same spread of keys, in which to find the hot ones.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copied lookup rows")
     hot = hot_keys(rows if counted_on is None else counted_on, on)
-    salt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces")).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    left = hot.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
-    right = hot.with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return hot.join(rows, lookup, on, how, spread_by=spread_by)
 
 
 def scan_groups(
@@ -94,8 +113,8 @@ def scan_groups(
     """
     step = F.col(weight) if weight else F.lit(1)
     carried = F.struct(order, *carry)
-    is_hot = F.col("_pieces") > 1
-    sliced = hot_keys(rows, group).with_pieces(rows).withColumn("_slice", F.when(is_hot, slice_by))
+    is_hot = hot_keys(rows, group).pieces_of(group) > 1
+    sliced = rows.withColumn("_slice", F.when(is_hot, slice_by))
 
     summaries = (
         sliced.where(is_hot)
@@ -121,3 +140,7 @@ def scan_groups(
         (F.col("running") + F.coalesce("_total_before", F.lit(0))).alias("running"),
         F.coalesce("previous", "_last_before").alias("previous"),
     )
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")

@@ -63,12 +63,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str, override: bool = True) -> Iterator[None]:
-    """Change a session setting during a block; without ``override``, only if it is unset."""
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting during a block. All threads see it, so none of them may do this."""
     before = spark.conf.get(key, None)
-    if before is not None and not override:
-        yield
-        return
     spark.conf.set(key, value)
     try:
         yield
@@ -79,6 +76,12 @@ def setting(spark: SparkSession, key: str, value: str, override: bool = True) ->
             spark.conf.set(key, before)
 
 
+def default_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Give a session setting a value for good, unless it has one. Threads may do this at once."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[_Item], _Result], items: Collection[_Item]
 ) -> list[_Result]:

@@ -10,7 +10,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from windrow.session import setting
+from windrow.session import default_setting
 
 FORMATS = ("csv", "parquet")
 
@@ -62,8 +62,8 @@ def write_files(
         writer.save(path)
         return
     # Small partitions cost per file and not per byte, so they must not be gathered in one task.
-    with setting(rows.sparkSession, _SMALLEST_TASK, "1k", override=False):
-        writer.partitionBy(*partition_by).save(path)
+    default_setting(rows.sparkSession, _SMALLEST_TASK, "1k")
+    writer.partitionBy(*partition_by).save(path)
 
 
 def read_files(
@@ -80,8 +80,8 @@ def read_files(
     paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
     paths = [literal_pattern(each) for each in paths]
     # By default Spark starts a task per folder, which costs ten times as much as the listing.
-    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism), override=False):
-        return reader.option("basePath", path).load(paths)
+    default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    return reader.option("basePath", path).load(paths)
 
 
 def literal_pattern(path: str) -> str:
@@ -117,12 +117,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create_file` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing one is an error."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
 

@@ -53,14 +53,15 @@ class TokenAutomaton:
         return len(self.target) + 1
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Whether each state has an arc labelled with its token."""
+        """Whether each state has an arc with its token, which is one that the trie spells."""
         places = (states * self.width + self.number[tokens]).astype(self.closed.dtype)
         return np.searchsorted(self.closed, places, side="right") % 2 == 0
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether BPE encodes the word that these tokens spell as just these tokens."""
         tokens = np.asarray(tokens, np.int64)
-        return bool(self.has_arc(np.append(_START, self.target[tokens])[:-1], tokens).all())
+        states = np.append(_START, self.target[tokens])[:-1]
+        return bool((np.isin(tokens, self.trie_token) & self.has_arc(states, tokens)).all())
 
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words that lie end to end in ``symbols``, and each word's offset in them.

@@ -137,7 +137,7 @@ def _sample(labelled: DataFrame, texts: dict[str, int], options: LanguageOptions
 
     A filter first thins each language to about twice the sample, so a hot one never meets whole.
     """
-    shares = [2.0 * options.sample_per_language / count for count in texts.values()]
+    shares = [2.0 * (options.sample_per_language + 10) / count for count in texts.values()]
     share = F.map_from_arrays(F.lit(list(texts)), F.lit(shares))[F.col("lang")]
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     thinned = drawn.where(F.col("draw") <= share).distinct()

@@ -48,6 +48,8 @@ class ToxicityOptions:
         induced_voters: The most of these cues that become voters.
         support: The least number of toxic examples behind an induced cue or voter.
         precision: The least precision of an induced voter on the examples.
+        label_weight: How many documents a labelled one counts for, so that the many without a
+            label can't pull the model away from the few with one.
         iterations: The most passes of the label model's expectation maximisation.
         penalty: The classifier's L2 penalty, in documents.
     """
@@ -55,12 +57,13 @@ class ToxicityOptions:
     lexicons: Mapping[str, str] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
     examples_per_label: int = 5000
-    induced_cues: int = 500
+    induced_cues: int = 1000
     induced_voters: int = 60
-    support: int = 2
-    precision: float = 0.7
+    support: int = 3
+    precision: float = 0.5
+    label_weight: float = 10.0
     iterations: int = 10
-    penalty: float = 0.3
+    penalty: float = 1.0
 
     def __post_init__(self) -> None:
         if not self.lexicons and not self.patterns:
@@ -103,15 +106,16 @@ def score_toxicity(
     """
     texts = _texts(docs)
     known = _known_labels(texts, labels)
-    cues, voters = _induce(texts, known, options)
-    voters = (*hand_written_voters(options.lexicons, options.patterns), *voters)
+    written = hand_written_voters(options.lexicons, options.patterns)
+    cues, induced = _induce(texts, known, written, options)
+    voters = (*written, *induced)
     cues = sorted({*cues, *(cue for voter in voters for cue in voter.cues)})
     found = stage(find_cues(texts, cues, options.patterns), "cues")
 
     # Documents with the same cues and label are one weighted row from here on.
     kinds = found.join(known, "doc_id", "left").groupBy("cues", "toxic").count()
-    kinds = kinds.select("cues", _votes(voters), "toxic", F.col("count").cast("double").alias("docs"))
-    kinds = stage(kinds, "kinds")
+    weight = F.col("count") * F.nvl2("toxic", F.lit(float(options.label_weight)), F.lit(1.0))
+    kinds = stage(kinds.select("cues", _votes(voters), "toxic", weight.alias("docs")), "kinds")
     ballots = stage(kinds.groupBy("votes", "toxic").agg(F.sum("docs").alias("docs")), "ballots")
     precisions = np.array([voter.precision for voter in voters])
     label_model = fit_label_model(ballots, precisions, options.iterations)
@@ -133,32 +137,38 @@ def _known_labels(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _induce(
-    texts: DataFrame, known: DataFrame, options: ToxicityOptions
+    texts: DataFrame, known: DataFrame, written: list[Voter], options: ToxicityOptions
 ) -> tuple[list[str], list[Voter]]:
-    """Cues and voters from a sample whose size the options bound, so it can be broadcast."""
+    """Cues and voters for the toxic examples that the precise hand-written voters miss."""
+    sample = _sample(texts, known, options.examples_per_label)
+    labelled, sampled = (dict(t.groupBy("toxic").count().collect()) for t in (known, sample))
+    if len(sampled) < 2:
+        return [], []
+    clean_weight = (labelled[False] / sampled[False]) / (labelled[True] / sampled[True])
+    criteria = {"support": options.support, "precision": options.precision}
+
+    def having(examples: DataFrame, cues: list[str]) -> DataFrame:
+        found = find_cues(examples, cues, options.patterns).where(F.size("cues") > 0)
+        return found.join(examples.select("doc_id", "toxic"), "doc_id")
+
+    trusted = {cue for v in written if v.precision >= options.precision for cue in v.cues}
+    explained = having(sample, sorted(trusted)).where("toxic").select("doc_id")
+    examples = stage(sample.join(F.broadcast(explained), "doc_id", "left_anti"), "examples")
+    cues = telling_cues(examples, clean_weight, options.induced_cues, **criteria)
+    marked = having(examples, cues).select("cues", "toxic").collect()
+    return cues, induce_voters(marked, clean_weight, options.induced_voters, **criteria)
+
+
+def _sample(texts: DataFrame, known: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` texts of each label, which bounds every broadcast of their ids."""
     toxic, clean = (
-        known.where(F.col("toxic") == label)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(options.examples_per_label)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_label)
         for label in (True, False)
     )
-    # Copies of a text would make its every word look telling, so each text counts once.
     chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
     one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    distinct = one_per_id.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    examples = stage(distinct, "examples")
-
-    sampled = dict(examples.groupBy("toxic").count().collect())
-    labelled = dict(known.groupBy("toxic").count().collect())
-    cues = telling_cues(
-        examples, sampled.get(True, 0), sampled.get(False, 0), options.induced_cues, options.support
-    )
-    marked = find_cues(examples, cues, {}).join(examples.select("doc_id", "toxic"), "doc_id")
-    weighted = [
-        (found, label, labelled[label] / sampled[label])
-        for _, found, label in sorted(marked.where(F.size("cues") > 0).collect())
-    ]
-    return cues, induce_voters(weighted, options.induced_voters, options.support, options.precision)
+    # Copies of a text would make its every word look telling, so each text counts once.
+    return stage(one_per_id.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")), "sample")
 
 
 def _votes(voters: tuple[Voter, ...]) -> Column:

@@ -7,8 +7,8 @@ any word with that stem. ``idiot*+2`` says that such words are frequent in the t
 
 from __future__ import annotations
 
+import collections
 import functools
-import heapq
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -44,6 +44,7 @@ PATTERNS = {
 }
 _HAND_WRITTEN_PRECISION = 0.8
 _WEAK_SIGNS = {"shouting": 0.2}
+_COVERS = 2
 
 
 class Voter(NamedTuple):
@@ -70,59 +71,78 @@ def find_cues(texts: DataFrame, cues: Sequence[str], patterns: Mapping[str, str]
     return map_pieces(texts, finder, "doc_id long, cues array<string>")
 
 
-def telling_cues(examples: DataFrame, toxic: int, clean: int, most: int, support: int) -> list[str]:
-    """The ``most`` cues of terms that best tell ``toxic`` examples from ``clean`` ones.
+def telling_cues(
+    examples: DataFrame, clean_weight: float, most: int, support: int, precision: float
+) -> list[str]:
+    """The ``most`` cues of terms that gain the most on examples with a ``text`` and ``toxic``.
 
-    Every word and stem of every ``text`` is counted at every level. A cue's merit is its share of
-    the toxic examples times its log odds ratio.
+    Every word and stem is counted at every level. A cue gains by the toxic examples that have it
+    beyond what ``precision`` asks for. A clean example counts as ``clean_weight`` toxic ones.
     """
     counted = map_pieces(examples, _count_terms, "term string, level long, toxic long, texts long")
-    in_toxic, in_clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    ratio = (in_toxic / max(toxic, 1)) / ((in_clean + 1) / (clean + 1))
+    toxic = F.col("toxic")
+    gain = toxic - precision * (toxic + clean_weight * (F.col("texts") - toxic))
     best = (
         counted.groupBy("term", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((in_toxic >= support) & (ratio > 2))
-        .orderBy(F.desc(in_toxic * F.log(ratio)), "term", "level")
+        .where((toxic >= support) & (gain > 0))
+        .orderBy(F.desc(gain), "term", "level")
         .limit(most)
     )
     return [f"{term}+{level}" if level else term for term, level, _, _ in best.collect()]
 
 
 def induce_voters(
-    examples: Sequence[tuple[Sequence[str], bool, float]], most: int, support: int, precision: float
+    examples: Sequence[tuple[Sequence[str], bool]],
+    clean_weight: float,
+    most: int,
+    support: int,
+    precision: float,
 ) -> list[Voter]:
-    """Choose, one by one, the precise cue that finds the most toxic examples not yet found.
+    """Choose, one by one, the cue that gains the most on the examples that no earlier one found.
 
-    Args:
-        examples: The cues of each example, whether it is toxic, and how many rows it stands for.
-        support: The least number of further toxic examples that a voter must find.
-        precision: The least share of toxic rows among the further ones that it finds.
+    When none gains any more, choosing starts over among the unrelated terms, so that a text gets
+    second opinions. ``examples`` are each text's cues and whether it is toxic. The rest is as in
+    :func:`telling_cues`.
     """
-    holders: dict[str, set[int]] = {}
-    for number, (cues, _, _) in enumerate(examples):
+    toxic_with: dict[str, set[int]] = collections.defaultdict(set)
+    clean_with: collections.Counter[str] = collections.Counter()
+    for number, (cues, is_toxic) in enumerate(examples):
         for cue in cues:
-            holders.setdefault(cue, set()).add(number)
-    covered: set[int] = set()
-
-    def rate(cue: str) -> tuple[float, int, str, float]:
-        fresh = [examples[number] for number in holders[cue] - covered]
-        right = [weight for _, toxic, weight in fresh if toxic]
-        found, total = sum(right), sum(weight for _, _, weight in fresh)
-        gain = found - precision * total if len(right) >= support else 0.0
-        return -gain, len(cue), cue, found / (total + 1)
-
-    voters, queue = [], sorted(map(rate, holders))
-    while queue and len(voters) < most:
-        loss, _, cue, measured = entry = rate(heapq.heappop(queue)[2])
-        if loss < 0 and queue and entry > queue[0]:
-            heapq.heappush(queue, entry)
-        elif loss < 0:
-            voters.append(Voter(cue, (cue,), measured))
-            covered |= {number for number in holders[cue] if examples[number][1]}
+            if is_toxic:
+                toxic_with[cue].add(number)
+            else:
+                clean_with[cue] += 1
+
+    def gain(cue: str) -> float:
+        right = len(toxic_with[cue] - found)
+        fired = right + clean_weight * clean_with[cue]
+        return right - precision * fired if right >= support else 0.0
+
+    # Of cues that gain alike, the one at the lowest level and with the longest stem is the safest.
+    candidates = sorted(toxic_with, key=lambda cue: (cue.partition("+")[2], -len(cue), cue))
+    voters: list[Voter] = []
+    found: set[int] = set()
+    covers = 0
+    while candidates and len(voters) < most and covers < _COVERS:
+        best = max(candidates, key=gain)
+        if gain(best) <= 0:
+            found.clear()
+            covers += 1
+            continue
+        right = len(toxic_with[best])
+        voters.append(Voter(best, (best,), right / (right + clean_weight * clean_with[best] + 1)))
+        found |= toxic_with[best]
+        candidates = [cue for cue in candidates if not _related(cue, best)]
     return voters
 
 
+def _related(one: str, other: str) -> bool:
+    """Whether the letters of one cue begin those of the other."""
+    shorter, longer = sorted(cue.partition("+")[0].rstrip("*") for cue in (one, other))
+    return longer.startswith(shorter)
+
+
 def _find(cues: tuple[str, ...], patterns: dict[str, str], piece: pa.RecordBatch) -> Columns:
     terms, cue_at = _cue_table(cues)
     rows, found, levels = _TermCounts(piece["text"]).levels(terms)

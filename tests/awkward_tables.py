@@ -77,6 +77,7 @@ def write_awkward_tables(folder: Path, empty: bool = False, seed: int = 7) -> st
         "load_manifest": _entries,
         "call_log": _calls,
         "events": _events,
+        "folder_feed": _folder_feed,
     }
     for name, build in builders.items():
         rows = [] if empty else list(build(rng))
@@ -200,11 +201,27 @@ def _files(rng: random.Random) -> Iterator[dict]:
             for path in rng.sample(paths, len(paths) if folder_id < 2 else 3):
                 text = _csv_file(rng, keyless if folder_id % 3 == 1 else headers)
                 contents[path] = rng.choice([text] * 8 + ["", "\n"])
+        if folder_id == 5:
+            contents["raw/share_float/share_float_20230101_20230101.csv"] = ""
+            contents["raw/share_float/share_float_20230131_20230206.csv"] = "ts_code\n"
         for path, content in contents.items():
             written = _PULLS[len(content) % len(_PULLS)]
             yield {"folder_id": folder_id, "path": path, "content": content, "modified_at": written}
 
 
+def _folder_feed(rng: random.Random) -> Iterator[dict]:
+    def row(folder_id: int, day: str | None) -> dict:
+        texts = _draw(rng, ts_code=["001", "NA", "", None], holder_name=["null", "", None])
+        amounts = _draw(rng, float_share=_AMOUNTS, ann_date=["20230101", "20230101.0", ""])
+        return {"folder_id": folder_id, "float_date": day, **texts, **amounts}
+
+    for _ in range(1500):
+        day = rng.choice(["20230101", "20230105", "20230106", "20230201", _day(rng)])
+        yield row(rng.randrange(len(_STATE_FILES) + 2), day)
+    # A full week, of whose days the folder already has one.
+    yield from (row(5, rng.choice(["20221231", "20230101"])) for _ in range(5500))
+
+
 def _requests(rng: random.Random) -> Iterator[dict]:
     starts = [None, "", "20220801", "20220831", "20220912", "20220913", "20220230", "20221005"]
     ends = ["20220901", "20220919", "20221005", "20221101", "20240229", "", None, "2022-10-05"]

@@ -33,13 +33,20 @@ class FakeService:
 
     Attributes:
         failures: How many times a request fails before it is answered.
+        failed_logins: How many times connecting fails.
+        fatal: A request that ends the task which makes it.
     """
 
     journal: Path
     answers: dict[str, list[dict]] = field(default_factory=dict)
     failures: dict[str, int] = field(default_factory=dict)
+    failed_logins: int = 0
+    fatal: str | None = None
 
     def connect(self) -> FakeService:
+        if self.failed_logins:
+            self.failed_logins -= 1
+            raise ConnectionError("no login")
         return self
 
     def calls(self) -> list[dict]:
@@ -48,6 +55,8 @@ class FakeService:
 
     def _answer(self, fields: str, **parameters: str) -> pd.DataFrame | None:
         request = "-".join(parameters.values())
+        if request == self.fatal:
+            raise SystemExit("killed")
         with self.journal.open("a") as journal:
             journal.write(json.dumps({"request": request, "fields": fields, **parameters}) + "\n")
         if self.failures.get(request, 0) > 0:

@@ -15,13 +15,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, jan, january, sort_rows, tuples
-from windrow import OFFICERS, UNLOCKS, Store, TableSource, consolidate, load_events
+from windrow import OFFICERS, SECURITIES, UNLOCKS, Store, TableSource, consolidate, load_events
 from windrow.folders.adoption import adopt_folder
-from windrow.folders.checks import stale_winners
-from windrow.folders.conversion import convert_folders
+from windrow.folders.checks import missing_days, stale_winners
+from windrow.folders.conversion import convert_folders, converted_to_store
 from windrow.folders.listing import raw_files, read_folders
-from windrow.folders.merging import compact_folders, consolidate_folders, last_records
+from windrow.folders.merging import (
+    compact_folders,
+    consolidate_folders,
+    current_snapshots,
+    keyed_folders,
+    last_records,
+)
 from windrow.folders.records import read_records
+from windrow.folders.resuming import FolderStores
 from windrow.functions import csv_text
 from windrow.functions.windows import BOUNDS
 from windrow.plans.requests import windows_to_fetch
@@ -30,9 +37,9 @@ from windrow.storage.table import Table
 
 _FOLDER = {
     "raw/share_float/share_float_20240101_20240107.csv": (
-        "ts_code,float_date,float_share\n001,20240103.0,1\n001,20240103,2\nbad,1,2,3\n"
+        "ts_code,float_date,float_share,note\n001,20240103.0,1\n001,20240103,2,kept\nbad,1,2,3,4\n"
     ),
-    "raw/share_float/share_float_20240108_20240114.csv": "\n",
+    "raw/share_float/share_float_20240108_20240114.csv": "",
     "raw/share_float/notes.csv": "not,a,window\n",
     "state/share_float.json": '{"last_end_date": "20240114"}',
 }
@@ -45,9 +52,9 @@ def _files(spark, contents):
 @pytest.fixture
 def folder_on_disk(spark, tmp_path):
     for path, content in _FOLDER.items():
-        (tmp_path / "old" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "old" / path).write_text(content)
-    return read_folders(spark, str(tmp_path / "old"))
+        (tmp_path / "old 股%20" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "old 股%20" / path).write_text(content)
+    return read_folders(spark, str(tmp_path / "old 股%20"))
 
 
 def test_records_and_fields_agree_with_the_standard_library(spark):
@@ -90,7 +97,7 @@ def test_a_key_column_in_any_header_makes_the_whole_folder_keyed(spark, tmp_path
     contents = [(1, first, amounts), (2, first, amounts), (2, second, "ts_code\n"), (3, first, "")]
     curated = consolidate_folders(_files(spark, contents), UNLOCKS, str(tmp_path))
     assert tuples(curated, "folder_id", "record_no") == [(1, 1), (1, 2), (2, 2)]
-    published = sorted(path.name for path in tmp_path.glob("curated/*/folder_id=*"))
+    published = sorted(path.name for path in tmp_path.glob("curated/folder_id=*"))
     assert published == ["folder_id=1", "folder_id=2"]
 
 
@@ -99,7 +106,8 @@ def test_consolidation_gives_the_same_rows_after_compaction(spark, awkward_dir,
     before = consolidate_folders(files, UNLOCKS, str(tmp_path / "before"))
     compact_folders(files, UNLOCKS, str(tmp_path / "after"))
     compacted = Table(spark, str(tmp_path / "after" / "compacted")).read()
-    after = last_records(compacted, raw_files(files, [UNLOCKS]), UNLOCKS)
+    folders = keyed_folders(read_records(raw_files(files, [UNLOCKS]), UNLOCKS))
+    after = last_records(compacted, folders, UNLOCKS)
     assert tuples(after, *before.columns) == tuples(before)
     assert not Table(spark, str(tmp_path / "after" / "quarantine")).read().isEmpty()
 
@@ -137,17 +145,99 @@ def test_later_requests_skip_converted_windows(spark, folder_on_disk, tmp_path,
     assert tuples(pending, *BOUNDS) == [(jan(15), jan(21))]
 
 
-def test_a_store_continues_where_an_adopted_folder_ended(spark, folder_on_disk, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
-    assert adopt_folder(store, folder_on_disk, UNLOCKS).last_end_date == jan(14)
+def _adopted(files, store):
+    adopt_folder(store, files, UNLOCKS)
+    return store
+
+
+def _converted(files, store):
+    convert_folders(files, f"{store.root}-converted")
+    return converted_to_store(f"{store.root}-converted", store, UNLOCKS)
+
+
+def _taken_out(files, store):
+    shared = FolderStores(store.spark, f"{store.root}-shared", UNLOCKS)
+    shared.adopt(files)
+    return shared.as_store(store.store_id, store.root)
+
+
+@pytest.mark.parametrize("take_over", [_adopted, _converted, _taken_out])
+def test_a_store_continues_where_a_folder_ended(spark, folder_on_disk, tmp_path, take_over):
+    new = Store(spark, str(tmp_path / "store"), store_id=folder_on_disk.first().folder_id)
+    store = take_over(folder_on_disk, new)
+    assert store.state(UNLOCKS).last_end_date == jan(14)
 
     later = {"row_seq": 1, "ts_code": "002", "float_date": "20240116", "float_share": 3.0}
     source = TableSource(frame(spark, UNLOCKS.schema(), [later]))
     summary = load_events(store, source, UNLOCKS, january(1, 21))
     assert (summary.window_count, summary.file_count) == (3, 1)
     consolidate(store, UNLOCKS)
-    curated = store.curated_events(UNLOCKS)
-    assert tuples(curated, "ts_code", "float_share") == [("001", 2.0), ("002", 3.0)]
+    curated = tuples(store.curated_events(UNLOCKS), "ts_code", "float_share", "note")
+    assert curated == [("001", 2.0, "kept"), ("002", 3.0, None)]
+
+
+def test_many_folders_resume_each_from_its_own_mark(spark, tmp_path, caplog):
+    def path(stem):
+        return f"raw/share_float/share_float_{stem}.csv"
+
+    week, state = path("20240101_20240107"), "state/share_float.json"
+    contents = [
+        *[(folder, week, "ts_code,float_date,Path,my note\nA,20240102,p,n\n") for folder in (1, 2)],
+        (1, state, '{"last_end_date": "20240109"}'),
+        (2, state, '{"last_end_date": "2024'),
+        (2, path("backup"), "ts_code,float_date,float_share\nA,20240110,7\n"),
+        (3, "notes.csv", ""),
+    ]
+    rows = [
+        {"row_seq": day, "folder_id": folder, "ts_code": "A", "float_date": f"202401{day:02d}"}
+        for folder in (1, 2, 4)
+        for day in (2, 8, 10, 20)
+    ]
+    stores = FolderStores(spark, str(tmp_path / "shared"), UNLOCKS)
+    stores.adopt(_files(spark, contents))
+    findings = tuples(stores.marks.read(), "folder_id", "finding", "files_lacking_key")
+    assert findings == [(1, "mark_ahead", 1), (2, "damaged_state", 2), (3, None, 0)]
+    assert "1 folder(s) with mark_ahead" in caplog.text
+
+    for last_day in (14, 20):
+        stores.resume(frame(spark, SCHEMAS["folder_feed"], rows), january(1, last_day))
+    curated = stores.consolidate()
+    assert tuples(curated, "folder_id", "path", "origin") == [
+        *[(1, week, "old"), (1, path("20240110_20240114"), "new")],
+        *[(1, path("20240115_20240120"), "new"), (2, week, "old")],
+        *[(2, path("20240108_20240114"), "new"), (2, path("20240115_20240120"), "new")],
+        (2, path("backup"), "old"),
+    ]
+    assert {"p", "n"} <= set(curated.where(F.col("path") == week).first())
+    assert set(tuples(stores.marks.read(), "last_end_date")) == {(jan(20),)}
+
+    store = stores.as_store(2, str(tmp_path / "own"))
+    consolidate(store, UNLOCKS)
+    shared_rows = tuples(curated.where("folder_id = 2"), *UNLOCKS.fields)
+    assert tuples(store.curated_events(UNLOCKS), *UNLOCKS.fields) == shared_rows
+
+
+def test_missing_days_are_flagged_if_the_mark_has_passed_them(spark):
+    stems = ["20240101_20240103", "20240106_20240107", "20240110_20240110"]
+    contents = [(f, f"raw/share_float/share_float_{stem}.csv", "") for stem in stems for f in (1, 2)]
+    contents += [
+        (folder, "state/share_float.json", f'{{"last_end_date": "{mark}"}}')
+        for folder, mark in ((1, "20240107"), (2, "20240112"))
+    ]
+    gaps = missing_days(_files(spark, contents))
+    assert tuples(gaps, "folder_id", "gap_start", "gap_days", "behind_mark") == [
+        *[(1, jan(4), 2, True), (1, jan(8), 2, False)],
+        *[(2, jan(4), 2, True), (2, jan(8), 2, True), (2, jan(11), 2, True)],
+    ]
+
+
+def test_only_the_newest_snapshot_counts_even_if_it_is_empty(spark, tmp_path):
+    old, new, stray = (f"raw/stock_basic/stock_basic_{n}.csv" for n in (20240101, 20240102, "x"))
+    both = "ts_code,name\nA,old\nB,old\n"
+    contents = [(1, old, both), (1, new, "ts_code,name\nA,first\nA,last\n"), (1, stray, both)]
+    files = _files(spark, [*contents, (2, old, both), (2, new, "")])
+    current = current_snapshots(files, SECURITIES, str(tmp_path))
+    assert tuples(current, "folder_id", "run_date", "ts_code", "name") == [(1, jan(2), "A", "last")]
 
 
 def test_a_parquet_folder_with_clashing_types_is_adopted(spark, tmp_path):

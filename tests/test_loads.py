@@ -20,12 +20,14 @@ from windrow import (
     consolidate,
     load_events,
     load_snapshot,
+    publish_current,
     refresh,
 )
 from windrow.functions.windows import BOUNDS
 from windrow.loads import events
 from windrow.loads.consolidate import consolidated_rows
 from windrow.plans.manifest import high_water_marks
+from windrow.quality.shards import find_shard_clashes
 from windrow.sources.tables import SCHEMAS
 from windrow.storage.files import FORMATS
 from windrow.storage.store import LoadState
@@ -62,7 +64,7 @@ def test_a_week_splits_on_its_count_before_repeats_are_removed(spark, store, tmp
 
     assert totals(summary) == (8, 2, 8, 9)
     assert store.state(READINGS) == LoadState(1, jan(14), windows=8, rows=2)
-    assert sorted(path.name for path in tmp_path.glob("raw/readings/*/load_window=*")) == [
+    assert sorted(path.name for path in tmp_path.glob("raw/readings/load_window=*")) == [
         "load_window=2024-01-01_2024-01-07",
         "load_window=2024-01-09_2024-01-09",
     ]
@@ -147,14 +149,14 @@ def test_consolidating_after_every_run_equals_one_rebuild(
     store = Store(spark, str(tmp_path), file_format)
     load_events(store, readings(spark, ("A", 3, "old")), dataset, january(1, 7))
     consolidate(store, dataset)
-    first_files = store.curated(dataset).version().folders
+    first_files = set(store.curated_events(dataset).inputFiles())
 
     source = readings(spark, ("A", 3, "new"), ("A", 9, "new"), ("", 9, "x"), (None, 9, "y"))
     load_events(store, source, dataset, second_span, force=True)
     rebuilt = tuples(consolidated_rows(store.raw_windows(dataset), dataset))
     assert consolidate(store, dataset) == len(rebuilt)
     assert tuples(store.curated_events(dataset)) == rebuilt
-    assert (first_files < store.curated(dataset).version().folders) == keeps_files
+    assert (first_files < set(store.curated_events(dataset).inputFiles())) == keeps_files
 
 
 def test_copying_lone_windows_gives_what_comparing_all_rows_does(spark, tmp_path):
@@ -182,15 +184,57 @@ def test_windows_that_may_repeat_a_key_are_never_copied(spark, tmp_path, first,
     assert (store.raw_windows(READINGS).count(), consolidate(store, READINGS)) == (6, 4)
 
 
-def test_large_windows_are_stored_and_counted_like_small_ones(spark, tmp_path, monkeypatch):
-    source = readings(spark, *[(code, day, "x") for code in "AAB" for day in (1, 2, 9)])
-    results = []
-    for limit in (events.SMALL_WINDOW_ROWS, 0):
-        monkeypatch.setattr(events, "SMALL_WINDOW_ROWS", limit)
-        store = Store(spark, str(tmp_path / str(limit)))
-        summary = load_events(store, source, READINGS, january(1, 14))
-        results.append((summary, tuples(store.raw_windows(READINGS))))
-    assert results[0] == results[1] and summary.row_count == 6
+def test_every_full_day_is_named_in_the_warning(spark, store, caplog):
+    source = readings(spark, *[("A", day, "x") for day in range(1, 31)] * 5)
+    load_events(store, source, READINGS, january(1, 30))
+    assert all(january(day, day).label in caplog.text for day in range(1, 31))
+
+
+def test_a_run_killed_between_chunks_resumes_from_the_last_one(spark, tmp_path, monkeypatch):
+    commit = events.commit_run
+
+    def commit_twice_only(store, *arguments, **keywords):
+        if store.manifest(READINGS).version().number == 2:
+            raise InterruptedError
+        return commit(store, *arguments, **keywords)
+
+    source = readings(spark, *[(code, day, "x") for code in "AAB" for day in (1, 2, 9, 23)])
+    whole, chunked, killed = (Store(spark, str(tmp_path / name)) for name in "abc")
+    summary = load_events(whole, source, READINGS, january(1, 25))
+    assert load_events(chunked, source, READINGS, january(1, 25), windows_per_commit=3) == summary
+    assert chunked.state(READINGS) == whole.state(READINGS)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(events, "commit_run", commit_twice_only)
+        load_events(killed, source, READINGS, january(1, 25), windows_per_commit=1)
+    assert killed.state(READINGS) == LoadState(1, jan(14), windows=8, rows=6)
+    resumed = load_events(killed, source, READINGS, january(1, 25), resume=True)
+    assert (resumed.fetch_count, resumed.last_end_date) == (2, jan(25))
+    rows = [tuples(each.raw_windows(READINGS).drop("run_seq")) for each in (whole, chunked, killed)]
+    assert rows[0] == rows[1] == rows[2]
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_plain_readers_of_the_zones_find_only_live_rows(spark, tmp_path, file_format):
+    def codes(zone):
+        path = str(tmp_path / zone / READINGS.name)
+        return tuples(spark.read.format(file_format).load(path, header=True), "code")
+
+    store = Store(spark, str(tmp_path), file_format)
+    for rows in ([("A", 1, "x"), ("B", 9, "x")], [("C", 2, "x")]):
+        load_events(store, readings(spark, *rows), READINGS, january(1, 14), force=True)
+        consolidate(store, READINGS)
+    assert codes("raw") == codes("curated") == [("C",)]
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_an_emptied_dimension_keeps_its_path_and_columns(spark, tmp_path, file_format):
+    store = Store(spark, str(tmp_path), file_format)
+    table = _companies(spark, datetime(2024, 1, 1), ("A", "SZSE"), ("A", "SSE")).table
+    for rows, expected in ((table, [("SZSE",)]), (table.limit(0), [])):
+        path = publish_current(store, rows, COMPANIES)
+        plain = spark.read.format(file_format).load(path, header=True)
+        assert (tuple(plain.columns), tuples(plain, "exchange")) == (COMPANIES.stored_columns, expected)
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -212,6 +256,7 @@ def test_a_refresh_reloads_only_what_changed_and_equals_a_fresh_load(spark, tmp_
     fetched = tuples(reloaded, "window_end", "rows_fetched")
     assert fetched == [(jan(1), 1), (jan(4), 5), (jan(21), 1)]
     assert refresh(store, new.table, READINGS).isEmpty()
+    assert load_events(store, new, READINGS, january(1, 28), resume=True).fetch_count == 0
 
     load_events(fresh, new, READINGS, january(1, 28))
     assert consolidate(store, READINGS) == consolidate(fresh, READINGS) == 5
@@ -279,6 +324,12 @@ def test_the_later_exchange_wins_and_an_empty_one_still_counts(spark, store):
     assert tuples(store.curated(COMPANIES).read(), "ts_code", "exchange") == [("A", "SZSE")]
 
 
+def test_a_company_under_two_requested_exchanges_is_a_clash(spark):
+    rows = [("A", "BSE"), ("A", "SSE"), ("A", "SSE"), ("B", "SSE"), ("B", "SSE"), ("B", "OTC")]
+    clashes = find_shard_clashes(_companies(spark, datetime(2024, 1, 1), *rows).table, COMPANIES)
+    assert tuples(clashes.drop("pulled_at")) == [("A", "SSE,BSE", "BSE", 3)]
+
+
 def test_an_empty_pull_replaces_its_own_day_and_the_curated_table(spark, store):
     load_snapshot(store, _companies(spark, datetime(2024, 1, 1), ("A", "SSE")), COMPANIES)
     load_snapshot(store, _companies(spark, datetime(2024, 1, 1, 16), ("B", "SSE")), COMPANIES)

@@ -7,6 +7,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.fake_service import FakeClock, FakeService
 from tests.helpers import jan, january, tuples
@@ -26,10 +27,9 @@ from windrow import (
 from windrow.audits.stores import audit_store
 from windrow.functions.windows import BOUNDS
 from windrow.plans.windows import tile
-from windrow.sources.calls import ROWS_PER_BATCH, Lane
+from windrow.sources.calls import Lane
 from windrow.sources.client_source import window_requests
 from windrow.sources.remote_scan import RemoteScan
-from windrow.storage.table import Table
 
 POLICY = CallPolicy(clock=FakeClock, lanes=2)
 SMALL_UNLOCKS = replace(UNLOCKS, split_threshold=5)
@@ -158,15 +158,16 @@ def test_a_failed_day_stops_the_mark_inside_its_week(service, source, store):
 def test_a_restarted_scan_repeats_no_answered_request(spark, service, tmp_path):
     service.answers = {f"2024010{day}-2024010{day}": [unlock(day)] * day for day in range(1, 7)}
     service.failures["20240103-20240103"] = 1
-    policy = replace(POLICY, attempts=1, requests_per_wave=2)
-    scan = RemoteScan(service.connect, UNLOCKS, BOUNDS, Table(spark, str(tmp_path / "log")), policy)
+    policy = replace(POLICY, attempts=1, lanes=1)
+    scan = RemoteScan(service.connect, UNLOCKS, BOUNDS, str(tmp_path / "log"), policy)
     requests = window_requests(tile(spark, january(1, 6), "day"))
 
-    stopped = tuples(scan.fetch(requests, stop_on_failure=True), "window_start", "status")
-    assert (jan(3), "failed") in stopped and max(stopped)[0] <= jan(4)
+    stopped = tuples(scan.fetch(requests, stop_on_failure=True).outcomes(), "window_start", "status")
+    assert max(stopped) == (jan(3), "failed")
     service.failures.clear()
-    assert tuples(scan.fetch(requests), "rows_fetched") == [(day,) for day in range(1, 7)]
-    assert scan.rows().count() == scan.rows().distinct().count() == 21
+    fetched = scan.fetch(requests)
+    assert tuples(fetched.outcomes(), "rows_fetched") == [(day,) for day in range(1, 7)]
+    assert fetched.rows().count() == fetched.rows().distinct().count() == 21
     assert len(service.calls()) == 7
 
 
@@ -180,11 +181,50 @@ def test_a_run_that_died_continues_from_its_response_log(service, source, store,
     assert asked == ["20240101-20240107", "20240108-20240114"]
 
 
-def test_a_response_of_the_wrong_type_fails_its_request_only_once(service, source, store):
-    service.answers["20240101-20240107"] = [unlock(1, float_share="many")]
-    with pytest.raises(SourceError, match="many"):
-        load_events(store, source, UNLOCKS, january(1, 7))
-    assert len(service.calls()) == 1
+def test_a_task_that_dies_among_its_requests_loses_no_answer(service, source, store, tmp_path):
+    source = replace(source, policy=replace(POLICY, lanes=1), response_log=str(tmp_path / "log"))
+    daily, service.fatal = replace(UNLOCKS, grain="day"), "20240120-20240120"
+    with pytest.raises(PythonException, match="killed"):
+        load_events(store, source, daily, january(1, 31))
+    service.fatal = None
+    assert load_events(store, source, daily, january(1, 31)).file_count == 31
+    assert len(service.calls()) == 31
+
+
+def test_a_dead_service_costs_six_attempts_per_lane_at_most(service, source, store):
+    service.failures = {f"202401{day:02d}-202401{day:02d}": 99 for day in range(1, 32)}
+    with pytest.raises(SourceError, match="2024-01-01"):
+        load_events(store, source, replace(UNLOCKS, grain="day"), january(1, 31))
+    assert len(service.calls()) <= 6 * POLICY.lanes
+
+
+def test_a_failed_login_is_retried(service, source, store):
+    service.failed_logins, service.answers["20240101-20240107"] = 2, [unlock(1)]
+    assert load_events(store, source, UNLOCKS, january(1, 7)).row_count == 1
+    assert tuples(store.calls(UNLOCKS).where("error IS NULL"), "attempt") == [(3,)]
+
+
+def test_there_are_no_more_lanes_than_cores_so_no_slot_stays_empty(spark, service, tmp_path):
+    scan = RemoteScan(service.connect, UNLOCKS, BOUNDS, str(tmp_path), replace(POLICY, lanes=500))
+    calls = scan.fetch(window_requests(tile(spark, january(1, 24), "day"))).calls()
+    starts = [start for (start,) in tuples(calls, "started_at")]
+    assert (starts[-1] - starts[0]).total_seconds() == pytest.approx(23 * 0.3)
+
+
+def test_a_dirty_value_is_stored_as_null_and_quarantined_once(service, source, store):
+    week = [unlock(1, float_share="many"), unlock(2, float_share=1.5), unlock(3, float_share="2")]
+    service.answers["20240101-20240107"] = week
+    for _ in range(2):
+        load_events(store, source, UNLOCKS, january(1, 7), force=True)
+    stored = tuples(store.raw_windows(UNLOCKS), "row_seq", "float_share")
+    assert stored == [(1, None), (2, 1.5), (3, 2.0)] and len(service.calls()) == 2
+    dirty = tuples(store.dirty_values(UNLOCKS).read(), "row.float_date", "column", "text")
+    assert dirty == [("20240101", "float_share", "many")]
+
+    service.answers["SSE"] = [{"ts_code": "A", "employees": "--"}, {"ts_code": "B", "employees": 7.0}]
+    load_snapshot(store, source, COMPANIES)
+    assert tuples(store.curated(COMPANIES).read(), "employees") == [(None,), (7,)]
+    assert tuples(store.dirty_values(COMPANIES).read(), "position", "text") == [(1, "--")]
 
 
 def test_a_backfill_passes_status_exchanges_and_fields_to_the_service(service, source, store):
@@ -215,7 +255,7 @@ def test_a_failed_shard_publishes_no_snapshot(service, source, store):
 
 
 def test_a_response_of_several_batches_keeps_its_order(service, source, store):
-    holders = [str(n) for n in range(2 * ROWS_PER_BATCH + 1)]
+    holders = [str(n) for n in range(20_001)]
     service.answers["20240101-20240101"] = [unlock(1, holder_name=name) for name in holders]
     load_events(store, source, UNLOCKS, january(1, 1))
     stored = tuples(store.raw_windows(UNLOCKS), "row_seq", "holder_name")

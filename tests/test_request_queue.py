@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import frame, jan, january, records_of, run_sql, sort_rows, tuples
-from windrow import OFFICERS, UNLOCKS, Store, TableSource, load_events
+from windrow import OFFICERS, UNLOCKS, Store, TableSource, consolidate, load_events
+from windrow.audits.coverage import find_gaps
+from windrow.audits.repairs import plan_repairs
 from windrow.audits.sql import HIGH_WATER_MARK_SQL
 from windrow.loads.jobs import run_request_queue
 from windrow.loads.queue import SharedStores, run_queue
@@ -133,6 +135,29 @@ def test_a_shared_store_holds_what_a_store_of_its_own_would(spark, tmp_path):
     assert tuples(other_store, "float_date", "float_share") == [("20240102", 1.0)]
     assert tuples(shared.state.read(), "store_id", "last_end_date") == [(1, jan(7)), (2, jan(2))]
 
+    taken_out = shared.as_store(Store(spark, str(tmp_path / "out"), "parquet", 1), UNLOCKS)
+    assert taken_out.state(UNLOCKS).last_end_date == jan(7)
+    assert consolidate(taken_out, UNLOCKS) == consolidate(own, UNLOCKS)
+    assert tuples(taken_out.curated_events(UNLOCKS)) == tuples(own.curated_events(UNLOCKS))
+
+
+def test_drafted_repairs_run_as_they_are_and_close_all_gaps(spark, tmp_path):
+    windows = [(1, 7, 700), (8, 14, 0), (18, 24, 700), (25, 31, 700)]
+    entries = [
+        (first, 1, UNLOCKS.name, 1, datetime(2024, 2, 1), jan(first), jan(last), "loaded", n, n)
+        for first, last, n in windows
+    ]
+    stores = SharedStores(spark, str(tmp_path))
+    stores.adopt_history(frame(spark, SCHEMAS["load_manifest"], entries))
+    repairs = plan_repairs(stores.entries())
+    assert tuples(repairs, "reason", "start_date", "end_date", "force") == [
+        ("gap", "20240115", "20240117", False),
+        ("thin_window", "20240108", "20240114", True),
+    ]
+    report = run_queue(stores, repairs, _tables(spark, 1.0))
+    assert tuples(report, "status", "row_count") == [("ok", 1), ("ok", 2)]
+    assert find_gaps(stores.entries()).isEmpty()
+
 
 def test_a_pass_that_stops_before_its_report_is_repeated_without_doubling(
     spark, tmp_path, monkeypatch

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import random
 from datetime import datetime
 from types import SimpleNamespace
@@ -17,9 +18,12 @@ from windrow import OFFICERS, UNLOCKS
 from windrow.curation.merge import merge_batch, monthly_table, read_with_actions
 from windrow.curation.ordering import read_with_positions, write_in_order
 from windrow.functions.values import value_counts
+from windrow.operators.dedup import keep_last
 from windrow.session import materialize, scratch_folder, setting
+from windrow.storage import files, history
 from windrow.storage.files import FORMATS, create_text
 from windrow.storage.table import Table, write_together
+from windrow.storage.upsert import LayeredTable, Merge
 
 
 def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
@@ -35,7 +39,7 @@ def test_any_text_survives_csv_and_other_readers_agree(spark, tmp_path):
 
     csv.field_size_limit(1_000_000)
     seen = []
-    for path in tmp_path.glob("*/*.csv"):
+    for path in tmp_path.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             seen += [(row["a"], row["n"], row["b"]) for row in csv.DictReader(lines)]
     assert sorted(seen) == rows
@@ -57,19 +61,67 @@ def test_partitions_are_replaced_even_by_nothing(spark, tmp_path, file_format):
     table.publish(staged, "replace_partitions", emptied=[3])
     assert tuples(table.read()) == [("new", 2), ("old", 1)]
     assert tuples(table.read([1, 9])) == [("old", 1)]
-    assert [path.rpartition("/")[2] for path in table.superseded_folders()] == ["p=2", "p=3"]
+    plain = spark.read.format(file_format).load(str(tmp_path), header=True)
+    assert tuples(plain) == tuples(table.read())
+    (retired,) = history.retired_folders(table)
+    assert sorted(os.listdir(retired)) == ["p=2", "p=3"]
+    assert tuples(history.read_as_of(table, 1)) == [("old", 1), ("old", 2), ("old", 3)]
+
+
+@pytest.mark.parametrize("mode", ["replace", "replace_partitions", "append"])
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_an_interrupted_publication_is_never_read_and_can_be_finished(
+    spark, tmp_path, monkeypatch, mode, moves_made
+):
+    move, made = files.move, []
+
+    def move_and_stop(*arguments):
+        if len(made) == moves_made:
+            raise InterruptedError
+        made.append(arguments)
+        move(*arguments)
+
+    old, new = ([(value, part) for part in parts] for value, parts in (("a", (1, 2)), ("b", (2, 3))))
+    table = Table(spark, str(tmp_path), partition_by=["p"])
+    table.write(frame(spark, "v string, p int", old))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_and_stop)
+        table.write(frame(spark, "v string, p int", new), mode, {"note": 2})
+    with pytest.raises(RuntimeError, match="half published"):
+        table.read()
+    kept = {"replace": [], "replace_partitions": old[:1], "append": old}[mode]
+    assert (tuples(table.recover().read()), table.version().notes) == (kept + new, {"note": 2})
+
+
+def test_a_folder_with_other_files_is_not_taken_for_a_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="weren't published"):
+        Table(spark, str(tmp_path)).write(spark.range(1))
+    assert os.listdir(tmp_path) == ["notes.txt"]
+
+
+def test_a_small_batch_writes_only_itself_until_compaction_is_due(spark, tmp_path):
+    merge = Merge(["id"], lambda rows: keep_last(rows, ["id"], ["n"]))
+    layered = LayeredTable(Table(spark, str(tmp_path)), merge, compact_every=3)
+    layered.upsert(spark.range(10_000).withColumn("n", F.lit(0)))
+    base = set(tmp_path.glob("*/*.parquet"))
+    for n, stored in ((1, 10_100), (2, 10_200), (3, 10_000)):
+        layered.upsert(spark.range(0, 10_000, 100).withColumn("n", F.lit(n)))
+        assert tuples(layered.read().groupBy("n").count()) == [(0, 9_900), (n, 100)]
+        assert spark.read.parquet(str(tmp_path)).count() == stored
+        assert (base <= set(tmp_path.glob("*/*.parquet"))) == (n < 3)
 
 
 def test_opening_a_table_without_its_partitioning_cannot_harm_it(spark, tmp_path):
     table, opened = Table(spark, str(tmp_path), partition_by=["p"]), Table(spark, str(tmp_path))
     rows = frame(spark, "v string, p int", [("a", 1), ("b", 2)])
     table.write(rows, "append")
-    assert opened.superseded_folders() == []
+    assert history.retired_folders(opened) == []
     with pytest.raises(ValueError, match="partitioned by"):
         opened.write(rows, "append")
     opened.compact()
     assert tuples(table.read([2])) == [("b", 2)]
-    assert len(opened.superseded_folders()) == 2
+    assert len(history.retired_folders(opened)) == 1
 
 
 def test_writes_may_differ_in_format_and_columns(spark, tmp_path):
@@ -84,9 +136,9 @@ def test_writes_may_differ_in_format_and_columns(spark, tmp_path):
 @pytest.mark.parametrize("name", ["two words", "股票", "a=b", "100%", "x[1]"])
 def test_a_table_can_be_rebuilt_from_itself_in_any_folder(spark, tmp_path, name):
     table = Table(spark, str(tmp_path / name)).write(spark.range(3))
-    before = table.read()
-    table.write(before.where("id > 0"))
-    assert (before.count(), table.read().count()) == (3, 2)
+    table.write(table.read().where("id > 0"))
+    (retired,) = history.retired_folders(table)
+    assert (files.read_files(spark, retired, "id long").count(), table.read().count()) == (3, 2)
 
 
 def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, tmp_path):
@@ -94,9 +146,10 @@ def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, tmp_path):
     for number in range(1, 6):
         table.write(spark.range(number, number + 1, numPartitions=1), "append", {"n": number})
         assert table.version().number == number
+        assert (len(table.version().added), table.version().layouts[0].entries) == (1, [])
     table.compact()
     assert tuples(table.read()) == [(number,) for number in range(1, 6)]
-    assert (len(table.version().folders), table.version().notes) == (1, {"n": 5})
+    assert (len(list(tmp_path.glob("*.parquet"))), table.version().notes) == (1, {"n": 5})
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
@@ -116,7 +169,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("v"), partition)
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
         Table(spark, str(tmp_path), partition_by=["p"]).write(rows)
-    assert len(list(tmp_path.glob("*/p=0/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("p=0/*.parquet"))) > 2
 
 
 def test_replacing_partitions_counts_their_rows_even_if_one_is_hot(spark, tmp_path):
@@ -125,7 +178,7 @@ def test_replacing_partitions_counts_their_rows_even_if_one_is_hot(spark, tmp_pa
     table = Table(spark, str(tmp_path), partition_by=["p"])
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
         sizes = table.replace_partitions(rows, range(10))
-    assert len(list(tmp_path.glob("*/p=0/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("p=0/*.parquet"))) > 2
     assert sizes == {str(p): 10_000 * (p % 2) if p else 50_000 for p in range(10)}
     assert table.read().count() == 100_000
     with pytest.raises(ValueError, match="not named"):
@@ -145,9 +198,9 @@ def test_files_in_name_order_give_the_rows_by_position(spark, tmp_path):
     values = random.Random(4).sample(range(5000), 500)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         write_in_order(table, frame(spark, "v int", [(v,) for v in values]), ["v"])
-    files = sorted(tmp_path.glob("*/*.parquet"))
-    assert len(files) > 1
-    assert [v for file in files for v in pq.read_table(file)["v"].to_pylist()] == sorted(values)
+    paths = sorted(tmp_path.glob("*.parquet"))
+    assert len(paths) > 1
+    assert [v for file in paths for v in pq.read_table(file)["v"].to_pylist()] == sorted(values)
     assert tuples(read_with_positions(table)) == list(enumerate(sorted(values), start=1))
 
 
@@ -167,12 +220,12 @@ def curated(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, curated):
-    february = {folder for folder in curated.version().folders if folder.endswith("202402")}
+    february = set(curated.read([202402]).inputFiles())
     batch = _unlocks(spark, (1, "A", "20240105", 2.0), (2, "C", "never", 1.0))
     merge_batch(curated, batch, UNLOCKS)
     actions = tuples(read_with_actions(curated), "row_seq", "action")
     assert actions == [(1, "updated"), (2, "inserted"), (8, "kept"), (9, "kept")]
-    assert february and february < curated.version().folders
+    assert february and february < set(curated.read().inputFiles())
 
     once = tuples(curated.read(), *UNLOCKS.stored_columns)
     merge_batch(curated, batch, UNLOCKS)

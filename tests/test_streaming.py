@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_table, run_sql
 from windrow import UNLOCKS
+from windrow.session import scratch_folder
 from windrow.sources.tables import stream_table
 from windrow.sql_parts import DATED_UNLOCKS
 from windrow.storage.table import Table
@@ -71,10 +73,10 @@ def test_a_running_stream_publishes_each_batch_and_keeps_all_raw_rows(spark, awk
     running = consolidate_events(unlocks, UNLOCKS, output, interval="100 milliseconds")
     try:
         running.query.processAllAvailable()
-        sizes = [running.result.read().count()]
+        sizes = [running.read().count()]
         for _ in arrivals:
             running.query.processAllAvailable()
-            sizes.append(running.result.read().count())
+            sizes.append(running.read().count())
     finally:
         running.query.stop()
     assert sizes == sorted(sizes) and sizes[0] < sizes[-1]
@@ -83,6 +85,18 @@ def test_a_running_stream_publishes_each_batch_and_keeps_all_raw_rows(spark, awk
     assert raw_rows == len(run_sql(awkward_dir, f"FROM {DATED_UNLOCKS}"))
 
 
+def test_a_backlog_comes_in_several_batches_that_leave_no_scratch(spark, awkward_dir, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    assert len(list(_arrivals(awkward_dir, UNLOCKS.name, landing))) == 3
+    scratch = Path(scratch_folder(spark, "batch")).parent
+    before = set(scratch.glob("*"))
+    unlocks = stream_table(spark, str(landing), UNLOCKS.name, bytes_per_batch=1)
+    result = consolidate_events(unlocks, UNLOCKS, output).finish()
+    assert result.count() == len(run_sql(awkward_dir, sql.STREAM_CONSOLIDATE_SQL))
+    assert Table(spark, f"{output}/raw").version().number == 3
+    assert set(scratch.glob("*")) == before
+
+
 def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
     sink = Sink(Table(spark, str(tmp_path)))
     sink.take(spark.range(1), {"stream": "first", "batch_id": 5})

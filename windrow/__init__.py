@@ -1,5 +1,6 @@
 """Windowed backfills, consolidation and audits of keyed, dated tables on Apache Spark."""
 
+from windrow.curation.publish import publish_current
 from windrow.datasets import (
     COMPANIES,
     OFFICERS,
@@ -47,6 +48,7 @@ __all__ = [
     "load_events",
     "load_snapshot",
     "local_session",
+    "publish_current",
     "refresh",
     "reload_windows",
 ]

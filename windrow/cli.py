@@ -66,8 +66,8 @@ def _backfill(arguments: argparse.Namespace) -> None:
     store = Store(spark, arguments.store, arguments.format)
     summary_table(spark, backfill(store, sources, options)).show(truncate=False)
     for dataset in datasets:
-        for folder in store.curated(dataset).live_folders():
-            print(f"curated {dataset.name}: {folder}")
+        if store.curated(dataset).exists():
+            print(f"curated {dataset.name}: {store.curated(dataset).path}")
 
 
 def _adopt(arguments: argparse.Namespace) -> None:
@@ -88,7 +88,8 @@ def _changes(arguments: argparse.Namespace) -> None:
     store, dataset = _existing_store(arguments), PRESETS[arguments.dataset]
     bookmark = store.bookmark(dataset)
     _deliver(changes_since(store, dataset, arguments.since, bookmark), arguments)
-    print(f"bookmark: {bookmark}")
+    # A preview shows only some changes, and whoever went on from its bookmark would lose the rest.
+    print(f"bookmark: {bookmark}" if arguments.save else "a preview; --save gives all and a bookmark")
 
 
 def _audit(arguments: argparse.Namespace) -> None:
@@ -179,7 +180,7 @@ def _describe_adopt(parser: argparse.ArgumentParser) -> None:
         action="append",
         default=[],
         metavar="DATASET=A,B,C",
-        help="columns to keep besides the dataset's declared ones",
+        help="columns to give the store even if no file has them",
     )
 
 
@@ -213,6 +214,7 @@ def _describe_backfill(parser: argparse.ArgumentParser) -> None:
     manner.add_argument("--split-threshold", type=int, help="rows at which a window goes to days")
     manner.add_argument("--resume", action="store_true", help="begin after the saved mark")
     manner.add_argument("--force", action="store_true", help="replace windows that are stored")
+    manner.add_argument("--windows-per-commit", type=int, help="how often data and mark are saved")
     manner.add_argument("--consolidate", action="store_true", help="rebuild curated event tables")
 
     policy = parser.add_argument_group("how to call a service")

@@ -14,7 +14,7 @@ ROW_CAP = 6000
 SPLIT_THRESHOLD = 5500
 
 # The columns that loads add to stored rows.
-_RESERVED = {"run_seq", "run_date", "shard_no", "load_window", "window_start", "window_end"}
+RESERVED = {"run_seq", "run_date", "shard_no", "load_window", "window_start", "window_end"}
 
 _SomeDataset = TypeVar("_SomeDataset", bound="Dataset")
 
@@ -43,7 +43,7 @@ class Dataset:
         if not self.fields:
             every_field = tuple(name for name in self.columns if name not in self.order)
             object.__setattr__(self, "fields", every_field)
-        if clashes := _RESERVED.intersection(self.stored_columns):
+        if clashes := RESERVED.intersection(self.stored_columns):
             raise ValueError(f"{self.name}: rename {sorted(clashes)}, which loads add themselves")
 
     def with_fields(self: _SomeDataset, fields: Iterable[str] | None) -> _SomeDataset:
@@ -57,7 +57,7 @@ class Dataset:
 
     def fields_among(self, columns: Iterable[str]) -> list[str]:
         """The columns of stored rows that are the source's fields, in whichever run they came."""
-        added = _RESERVED.union(self.order).difference(self.fields)
+        added = RESERVED.union(self.order).difference(self.fields)
         return [name for name in columns if name not in added]
 
     def type_of(self, column: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,19 @@ from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.folders.listing import snapshot_files, window_files
 from windrow.folders.parquet_records import UNREADABLE_FILE
 from windrow.folders.records import read_records
+from windrow.folders.state_files import mark_findings
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, is_forward
 from windrow.loads.commit import RunRows, commit_run, outcomes_of
 from windrow.loads.snapshots import store_snapshots
 from windrow.loads.summary import RunSummary
 from windrow.operators.union import SHARD_NO
 from windrow.plans.manifest import LOADED
-from windrow.session import materialize
 from windrow.sources.base import Snapshots
 from windrow.storage.store import Store
 from windrow.storage.table import Table
 
+_log = logging.getLogger(__name__)
+
 
 def adopt_folder(store: Store, files: DataFrame, dataset: Dataset) -> RunSummary:
     """Commit one folder's raw files of a dataset to a store, as if a run had loaded them.
@@ -29,7 +32,9 @@ def adopt_folder(store: Store, files: DataFrame, dataset: Dataset) -> RunSummary
     Later loads skip those windows or resume after the last one, and consolidation ranks their
     records as it did in the folder. Of a dimension, the newest snapshot becomes the curated table.
     Malformed records go to ``quarantine/DATASET`` in the store. A file that can't be read at all is
-    left out, so that a later load fetches its window.
+    left out, so that a later load fetches its window. Undeclared columns are kept as text.
+
+    The mark becomes the last window's end, with a warning if the folder's state says otherwise.
     """
     if isinstance(dataset, EventDataset):
         return _adopt_windows(store, files, dataset)
@@ -37,6 +42,9 @@ def adopt_folder(store: Store, files: DataFrame, dataset: Dataset) -> RunSummary
 
 
 def _adopt_windows(store: Store, files: DataFrame, dataset: EventDataset) -> RunSummary:
+    if state := mark_findings(files, dataset).where(F.isnotnull("finding")).first():
+        saved = state.finding, state.last_end_date, state.last_file_end
+        _log.warning("%s: %s: the saved mark is %s and the files end on %s", dataset.name, *saved)
     found = window_files(files, [dataset]).where(is_forward())
     readable, rows = _read(store, found, dataset, BOUNDS)
     sizes = rows.groupBy(*BOUNDS).agg(F.count("*").alias("rows_fetched"))
@@ -61,11 +69,8 @@ def _read(
     store: Store, found: DataFrame, dataset: Dataset, dates: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The distinct ``dates`` of the readable files, and their sound records with those dates."""
-    records = read_records(found.select(*dates, "content"), dataset)
-    quarantine = Table(store.spark, f"{store.root}/quarantine/{dataset.name}")
-    rejected = quarantine.stage(records.malformed)
-    quarantine.publish(rejected, "append")
-    unreadable = quarantine.read_part(rejected).where(F.col("fault") == UNREADABLE_FILE)
-    readable = found.select(*dates).distinct().join(unreadable, list(dates), "left_anti")
+    records = read_records(found.select(*dates, "content"), dataset, undeclared=True).parsed_once()
+    Table(store.spark, f"{store.root}/quarantine/{dataset.name}").write(records.malformed, "append")
+    readable = records.lines.where(~F.col("fault").eqNullSafe(UNREADABLE_FILE))
     rows = records.sound.withColumnRenamed("record_no", dataset.order[0])
-    return readable, materialize(rows, "records")
+    return readable.select(*dates).distinct(), rows

@@ -51,7 +51,7 @@ def stale_winners(files: DataFrame, dataset: EventDataset) -> DataFrame:
     Only CSV files with all default fields are compared, since a missing column is no correction.
     """
     lacking = F.array_except(F.lit(list(dataset.fields)), header_names(F.col("content")))
-    complete = raw_files(files, [dataset]).where(F.size(lacking) == 0)
+    complete = raw_files(files, [dataset]).where(F.array_size(lacking) == 0)
     complete = complete.select("folder_id", "path", "modified_at", "content")
     records = read_records(complete, dataset).sound
 

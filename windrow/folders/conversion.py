@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.datasets import EVENT_PRESETS
+from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.folders.listing import window_files
 from windrow.folders.parquet_records import UNREADABLE_FILE
 from windrow.folders.records import read_records
-from windrow.functions.windows import BOUNDS
+from windrow.functions.windows import BOUNDS, is_forward
+from windrow.loads.commit import fill_store
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import FAILED, LOADED, as_entries
+from windrow.plans.manifest import FAILED, LOADED, as_entries, has_status
+from windrow.storage.store import Store
 from windrow.storage.table import Table, write_together
 
 _ZONE = ["folder_id", "dataset"]
@@ -34,7 +36,7 @@ def convert_folders(
     """
     spark = files.sparkSession
     windows = window_files(files).select(*_WINDOW, "content")
-    records = read_records(windows, *EVENT_PRESETS)
+    records = read_records(windows, *EVENT_PRESETS, undeclared=True).parsed_once()
     quarantine = Table(spark, f"{output_dir}/quarantine")
     raw = Table(
         spark,
@@ -46,9 +48,8 @@ def convert_folders(
 
     lines = union_by_name(
         [
-            windows.select(*_WINDOW),
+            records.lines.select(*_WINDOW, "fault"),
             raw.read().select(*_WINDOW, "record_no", "float_share"),
-            quarantine.read().select(*_WINDOW, "fault"),
         ]
     )
     totals = lines.groupBy(*_WINDOW).agg(
@@ -65,3 +66,23 @@ def convert_folders(
     }
     entries = as_entries(totals.withColumns(run), "rows_rejected", "share_total")
     return Table(spark, f"{output_dir}/manifest").write(entries).read()
+
+
+def converted_to_store(output_dir: str, store: Store, dataset: EventDataset) -> Store:
+    """Fill a new store with a dataset of the converted folder whose id is its ``store_id``.
+
+    The mark is the last window's end, so the store can be resumed and consolidated like any other.
+    """
+
+    def own(table: str, owner: str) -> DataFrame:
+        wanted = (F.col(owner) == store.store_id) & (F.col("dataset") == dataset.name)
+        return Table(store.spark, f"{output_dir}/{table}").read().where(wanted & is_forward())
+
+    rows, entries = own("raw", "folder_id").drop(*_ZONE), own("manifest", "store_id")
+    filled = rows.select([F.count(name).alias(name) for name in rows.columns]).first().asDict()
+    needed = (*BOUNDS, "record_no", *dataset.fields)
+    rows = rows.select([name for name, count in filled.items() if count or name in needed])
+    rows = rows.withColumn("run_seq", F.lit(1).cast("bigint"))
+    mark = entries.where(has_status(LOADED)).agg(F.max("window_end")).first()[0]
+    numbered = rows.withColumnRenamed("record_no", dataset.order[0])
+    return fill_store(store, dataset, numbered, entries, mark)

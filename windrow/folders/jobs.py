@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.datasets import OFFICERS, SECURITIES, UNLOCKS
+from windrow.datasets import HISTORY, OFFICERS, SECURITIES, UNLOCKS
 from windrow.folders import checks, conversion, listing, merging, state_files
-from windrow.folders.records import read_records
-from windrow.functions.windows import BOUNDS
+from windrow.folders.records import RECORD_ORDER, read_records
+from windrow.folders.resuming import FolderStores
+from windrow.functions.windows import BOUNDS, DateRange
 from windrow.session import scratch_folder
 from windrow.sources.tables import read_table
 from windrow.storage.table import Table
@@ -46,6 +47,7 @@ def raw_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Read all raw officer files into one typed table. Malformed records go to ``quarantine``."""
     raw = listing.raw_files(_files(spark, data_dir), [OFFICERS])
     records = read_records(raw.select("file_id", "folder_id", "path", "content"), OFFICERS)
+    records = records.parsed_once()
     Table(spark, f"{_output(spark, output_dir)}/quarantine").write(records.malformed)
     return records.sound.drop("folder_id", "path")
 
@@ -54,7 +56,23 @@ def folder_consolidate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build every folder's curated share-unlock table from its raw CSV files."""
-    return merging.consolidate_folders(_files(spark, data_dir), UNLOCKS, _output(spark, output_dir))
+    files = _files(spark, data_dir)
+    curated = merging.consolidate_folders(files, UNLOCKS, _output(spark, output_dir))
+    return curated.select("folder_id", *RECORD_ORDER, *UNLOCKS.fields)
+
+
+def folder_resume_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, span: DateRange = HISTORY
+) -> DataFrame:
+    """Adopt every folder, load its share unlocks past its mark, and consolidate old and new rows.
+
+    A later run with the same ``output_dir`` goes on from the marks that this one leaves.
+    """
+    stores = FolderStores(spark, _output(spark, output_dir), UNLOCKS)
+    if not stores.marks.recover().exists():
+        stores.adopt(_files(spark, data_dir))
+    stores.resume(read_table(spark, data_dir, "folder_feed"), span)
+    return stores.consolidate().select("folder_id", "path", "origin", *UNLOCKS.fields)
 
 
 def folder_snapshot_import(

@@ -12,7 +12,9 @@ import functools
 import operator
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,15 @@ def read_folders(spark: SparkSession, pattern: str, file_format: str = "csv") ->
     """The raw and state files of the folders that a path or glob pattern names.
 
     ``content`` is text for CSV folders and bytes for Parquet ones. ``folder_id`` is a hash of
-    ``folder``, the folder's location. Spark skips files of no bytes.
+    ``folder``, the folder's location. A file of no bytes has no ``modified_at``.
     """
     wanted = f"{pattern}/{{raw/*/*.{file_format},state/*.json}}"
     found = spark.read.format("binaryFile").load(wanted)
+    # Spark lists files of no bytes but reads no row from them. Its listing escapes paths.
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    empty = paths.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
+    found = found.unionByName(empty, allowMissingColumns=True)
     layout = r"\A(.*)/(raw/[^/]+/[^/]+|state/[^/]+)\z"
     folder = F.regexp_extract("path", layout, 1)
     return found.select(

@@ -1,4 +1,4 @@
-"""Consolidate and compact the raw CSV files of many folders at once."""
+"""Consolidate and compact the raw files of many folders at once."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
 from windrow.folders.listing import format_of, raw_files, snapshot_files
-from windrow.folders.records import RECORD_ORDER, Records, header_names, read_records
+from windrow.folders.records import RECORD_ORDER, Records, read_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
-from windrow.operators.skew import salted_join
 from windrow.session import materialize
 from windrow.storage.table import Table, write_together
 
@@ -19,10 +18,10 @@ def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str
     """Write each folder's last record per key to ``curated``, and return it as read back.
 
     The table has one partition per folder that has records. Malformed ones go to ``quarantine``.
+    Columns that the dataset doesn't declare are kept as text.
     """
-    raw = _csv_files(files, dataset)
-    parsed = read_records(raw, dataset)
-    kept = last_records(parsed.sound, raw, dataset)
+    parsed = _parse(files, dataset)
+    kept = last_records(parsed.sound, keyed_folders(parsed), dataset)
     return _publish(_curated(files, output_dir), kept, parsed, output_dir)
 
 
@@ -32,13 +31,13 @@ def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) ->
     They keep their path and position, so consolidating them, alone or with newer files, gives the
     same rows as before. Returns the records and files per folder and month, before and after.
     """
-    raw = _csv_files(files, dataset)
-    parsed = read_records(raw, dataset)
+    parsed = _parse(files, dataset)
     month = ["folder_id", "month_start"]
     month_start = F.trunc(parse_day(dataset.date_column), "month")
-    records = materialize(parsed.sound.withColumn("month_start", month_start), "records")
+    records = parsed.sound.withColumn("month_start", month_start)
     compacted = Table(files.sparkSession, f"{output_dir}/compacted", partition_by=month)
-    survivors = _publish(compacted, last_records(records, raw, dataset), parsed, output_dir)
+    kept = last_records(records, keyed_folders(parsed), dataset)
+    survivors = _publish(compacted, kept, parsed, output_dir)
 
     both = records.select(*month, "path", F.lit(False).alias("after")).unionByName(
         survivors.select(*month, "path", F.lit(True).alias("after"))
@@ -61,33 +60,29 @@ def current_snapshots(files: DataFrame, dataset: SnapshotDataset, output_dir: st
     """
     dated = snapshot_files(files, dataset).select("folder_id", "run_date", "path", "content")
     newest = dated.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
-    parsed = read_records(dated.join(newest, newest.columns, "left_semi"), dataset)
+    parsed = read_records(dated.join(newest, newest.columns, "left_semi"), dataset).parsed_once()
     current = keep_last(parsed.sound, ["folder_id", *dataset.key], RECORD_ORDER)
     return _publish(_curated(files, output_dir), current.drop(*RECORD_ORDER), parsed, output_dir)
 
 
-def last_records(records: DataFrame, raw: DataFrame, dataset: EventDataset) -> DataFrame:
-    """The last record per folder and key, and all records of folders without any key column.
+def keyed_folders(parsed: Records) -> DataFrame:
+    """Whether each folder is ``keyed``: some header names a key column, even one without records."""
+    return parsed.lines.groupBy("folder_id").agg((F.zeroifnull(F.max("key_columns")) > 0).alias("keyed"))
 
-    Whether a folder has a key column depends on the headers of all its ``raw`` files, even of those
-    that hold no record.
-    """
-    names_key = F.arrays_overlap(header_names(F.col("content")), F.lit(list(dataset.key)))
-    folders = raw.groupBy("folder_id").agg((~F.bool_or(names_key)).alias("keyless"))
+
+def last_records(records: DataFrame, folders: DataFrame, dataset: EventDataset) -> DataFrame:
+    """The last record per folder and key, and all records of the ``folders`` that aren't ``keyed``."""
     # Such folders are rare. Once their list's size is known, records need no shuffle to meet it.
-    keyless = materialize(folders.where("keyless"), "keyless-folders")
-    flagged = salted_join(
-        records, keyless, ["folder_id"], "left", spread_by=RECORD_ORDER, counted_on=raw
-    )
-    keyed = flagged.withColumn("own_place", F.when(F.col("keyless"), F.struct(*RECORD_ORDER)))
-    kept = keep_last(keyed, ["folder_id", *dataset.key, "own_place"], RECORD_ORDER)
+    keyless = materialize(folders.where(~F.col("keyed")).select("folder_id", "keyed"), "keyless")
+    own_place = F.when(~F.col("keyed"), F.struct(*RECORD_ORDER))
+    placed = records.join(keyless, "folder_id", "left").withColumn("own_place", own_place)
+    kept = keep_last(placed, ["folder_id", *dataset.key, "own_place"], RECORD_ORDER)
     return kept.select(*records.columns)
 
 
-def _csv_files(files: DataFrame, dataset: Dataset) -> DataFrame:
-    if format_of(files) != "csv":
-        raise ValueError("Parquet folders have no headers; adopt them into a store to consolidate")
-    return raw_files(files, [dataset]).select("folder_id", "path", "content")
+def _parse(files: DataFrame, dataset: Dataset) -> Records:
+    found = raw_files(files, [dataset]).select("folder_id", "path", "content")
+    return read_records(found, dataset, undeclared=True).parsed_once()
 
 
 def _publish(table: Table, rows: DataFrame, parsed: Records, output_dir: str) -> DataFrame:

@@ -7,44 +7,70 @@ single response, is cast to the declared types on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windrow.sources.calls import typed_rows
+from windrow.sources.responses import typed_rows
+
+# Tasks receive this module's code itself, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNREADABLE_FILE = "unreadable_file"
 
 
-def decode_files(files: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """The typed records of the readable files, and one row with a ``fault`` for each other file."""
+def decode_files(
+    files: DataFrame, types: Mapping[str, str], headings: Sequence[str], key: Sequence[str]
+) -> DataFrame:
+    """The lines of :class:`Records`, where ``headings`` are the files' own names for the columns."""
     described = files.drop("content")
     record_type = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
-    decoded = StructType.fromDDL(f"records array<struct<{record_type}>>, fault string")
-    schema = StructType([*described.schema, *decoded])
+    decoded = f"key_columns int, records array<struct<{record_type}>>, fault string"
+    schema = StructType([*described.schema, *StructType.fromDDL(decoded)])
     arrow_schema = to_arrow_schema(schema)
     row_type = arrow_schema.field("records").type.value_type
+    as_headed = pa.struct([field.with_name(name) for field, name in zip(row_type, headings)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
             try:
-                table = pq.ParquetFile(pa.BufferReader(file["content"][0].as_buffer())).read()
-                rows, fault = typed_rows(table, row_type), None
+                table = _open(file["content"][0]).read()
+                (rows, _), names, fault = typed_rows(table, as_headed), table.column_names, None
             except (pa.ArrowException, OSError):
-                rows, fault = typed_rows(None, row_type), UNREADABLE_FILE
-            records = pa.ListArray.from_arrays([0, len(rows)], rows)
-            columns = [*file.drop_columns("content").columns, records, [fault]]
+                (rows, _), names = typed_rows(None, as_headed), []
+                fault = UNREADABLE_FILE if file["content"][0].as_buffer().size else None
+            records = pa.ListArray.from_arrays([0, len(rows)], rows.view(row_type))
+            key_columns = len(set(key).intersection(names)) if names else None
+            columns = [*file.drop_columns("content").columns, [key_columns], records, [fault]]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     outcome = files.mapInArrow(decode, schema)
-    numbered = outcome.select(*described.columns, F.posexplode("records").alias("index", "record"))
+    numbered = outcome.select("*", F.posexplode_outer("records").alias("index", "record"))
     record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
-    return (
-        numbered.select(*described.columns, record_no, "record.*"),
-        outcome.where(F.isnotnull("fault")).drop("records"),
-    )
+    return numbered.select(*described.columns, "key_columns", record_no, "record.*", "fault")
+
+
+def column_names(files: DataFrame) -> DataFrame:
+    """The ``name`` of every column of the files that can be read."""
+
+    def list_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names: set[str] = set()
+            for content in batch["content"]:
+                with suppress(pa.ArrowException, OSError):
+                    names.update(_open(content).schema_arrow.names)
+            yield pa.record_batch({"name": pa.array(sorted(names), pa.string())})
+
+    return files.select("content").mapInArrow(list_columns, "name string")
+
+
+def _open(content: pa.BinaryScalar) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(content.as_buffer()))

@@ -2,80 +2,131 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+import zlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.datasets import Dataset
+from windrow.datasets import RESERVED, Dataset
 from windrow.folders.listing import format_of
-from windrow.folders.parquet_records import decode_files
+from windrow.folders.parquet_records import column_names, decode_files
 from windrow.functions import csv_text
-from windrow.functions.values import evaluated_once
+from windrow.functions.values import empty_as_null, evaluated_once
+from windrow.session import materialize
 
 # Later records win in this order: by path, then by position in the file.
 RECORD_ORDER = ("path", "record_no")
 
+# The columns that describe a record on its way into a table, and so can't be a field's name.
+_DESCRIBING = "folder_id origin record_no record fault key_columns keyed own_place month_start"
+
 
 @dataclass(frozen=True)
 class Records:
-    """The records of some files, with those files' columns and a ``record_no`` (from 1).
+    """Parsed files.
 
     Attributes:
-        sound: With one typed column per declared field, null where the header or record lacks it.
-        malformed: With a ``fault``. For CSV these are single records, given as text, that have too
-            many fields or an open quote. For Parquet they are whole files that can't be read.
+        lines: A line per record with its file's columns, ``record_no`` (from 1), the typed
+            ``fields`` and any ``fault``. A file without records has one line without a number.
+            ``key_columns`` counts the key's columns in the header, and is null without a header.
     """
 
-    sound: DataFrame
-    malformed: DataFrame
+    lines: DataFrame
+    fields: Sequence[str]
+
+    @property
+    def sound(self) -> DataFrame:
+        """The records without a fault. A field is null where the header or the record lacks it."""
+        lines = self.lines.where(F.isnotnull("record_no") & F.isnull("fault"))
+        return lines.drop("key_columns", "fault", "record")
+
+    @property
+    def malformed(self) -> DataFrame:
+        """CSV records with too many fields or an open quote, and Parquet files that can't be read."""
+        return self.lines.where(F.isnotnull("fault")).drop("key_columns", *self.fields)
+
+    def parsed_once(self) -> Records:
+        """The same records from the scratch folder, for a job that looks at them several times."""
+        return replace(self, lines=materialize(self.lines, "records"))
 
 
 def header_names(content: Column) -> Column:
-    """The column names in a file's first record."""
-    return F.transform(csv_text.split_fields(csv_text.first_record(content)), csv_text.unquote)
+    """The column names in a file's first record; null if it has none."""
+    header = empty_as_null(csv_text.first_record(content))
+    return F.transform(csv_text.split_fields(header), csv_text.unquote)
+
 
+def read_records(files: DataFrame, *datasets: Dataset, undeclared: bool = False) -> Records:
+    """Parse the ``content`` of each file where it lies, without a shuffle.
 
-def read_records(files: DataFrame, *datasets: Dataset) -> Records:
-    """Parse the ``content`` of each file where it lies, without a shuffle."""
+    With ``undeclared``, all headers are read first, and their other columns are kept as text.
+    """
     types = {
         name: dataset.type_of(name)
         for dataset in datasets
         for name in (*dataset.columns, *dataset.fields)
         if name not in dataset.order
     }
+    headings = {name: name for name in types}
+    if undeclared:
+        taken = [*files.columns, *(name for dataset in datasets for name in dataset.order)]
+        headings |= _undeclared_columns(files, list(types), taken)
+    types = {name: types.get(name, "string") for name in headings}
+    key = sorted({name for dataset in datasets for name in dataset.key})
+    parse = decode_files if format_of(files) == "parquet" else _parse_csv
+    return Records(parse(files, types, list(headings.values()), key), list(types))
+
+
+def _undeclared_columns(
+    files: DataFrame, declared: Sequence[str], taken: Sequence[str], most: int = 2000
+) -> dict[str, str]:
+    """The heading of each further column, by a name that is plain and clashes with no other."""
     if format_of(files) == "parquet":
-        return Records(*decode_files(files, types))
+        named = column_names(files)
+    else:
+        named = files.select(F.explode(header_names(F.col("content"))).alias("name"))
+    found = named.where(~F.col("name").isin(declared)).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"the files have over {most} different columns; do some lack a header?")
+    used = {name.lower() for name in (*declared, *taken, *RESERVED, *_DESCRIBING.split())}
+    columns = {}
+    for heading in sorted(name for (name,) in found):
+        name = "_".join(re.findall(r"[^\W_]+", heading)) or "column"
+        if name != heading or name.lower() in used:
+            name = f"{name}_{zlib.crc32(heading.encode()):08x}"
+        used.add(name.lower())
+        columns[name] = heading
+    return columns
+
+
+def _parse_csv(
+    files: DataFrame, types: Mapping[str, str], headings: Sequence[str], key: Sequence[str]
+) -> DataFrame:
     described = files.drop("content").columns
-    records = _split(files, described, list(types))
-
+    of_header = {
+        "places": F.array(*[(F.array_position("header", h) - 1).cast("int") for h in headings]),
+        "header_size": F.array_size("header"),
+        "key_columns": F.array_size(F.array_intersect("header", F.lit(list(key)))),
+    }
+    body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
+    records = (
+        files.withColumn("records", csv_text.split_records(F.col("content")))
+        .withColumn("header", header_names(F.col("content")))
+        .withColumns(of_header)
+        .select(*described, *of_header, F.posexplode_outer(body).alias("index", "record"))
+        .withColumn("fields", evaluated_once(csv_text.split_fields(F.col("record"))))
+    )
     fault = F.when(csv_text.has_unclosed_quote(F.col("fields")), "unclosed_quote").when(
-        F.size("fields") > F.col("header_size"), "too_many_fields"
+        F.array_size("fields") > F.col("header_size"), "too_many_fields"
     )
     texts = [
         csv_text.unquote(F.get("fields", F.col("places")[number])).alias(name)
         for number, name in enumerate(types)
     ]
+    record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
     typed = {name: csv_text.to_declared_type(F.col(name), name, types[name]) for name in types}
-    return Records(
-        records.where(fault.isNull()).select(*described, "record_no", *texts).withColumns(typed),
-        records.where(fault.isNotNull()).select(
-            *described, "record_no", fault.alias("fault"), "record"
-        ),
-    )
-
-
-def _split(files: DataFrame, described: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-    """One row per record, with its ``fields`` and the ``places`` of the wanted names among them."""
-    places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in wanted])
-    body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
-    content = F.col("content")
-    return (
-        files.withColumn("records", csv_text.split_records(content))
-        .withColumn("header", header_names(content))
-        .withColumns({"places": places, "header_size": F.size("header")})
-        .select(*described, "places", "header_size", F.posexplode(body).alias("index", "record"))
-        .withColumn("record_no", F.col("index").cast("bigint") + 1)
-        .withColumn("fields", evaluated_once(csv_text.split_fields(F.col("record"))))
-    )
+    lines = records.select(*described, "key_columns", record_no, *texts, fault.alias("fault"), "record")
+    return lines.withColumns(typed | {"record": F.when(F.isnotnull("fault"), F.col("record"))})

@@ -62,24 +62,31 @@ def _typed(columns: str) -> str:
     return ", ".join(f"{typed(name)} AS {name}" for name in columns.split(", "))
 
 
-OFFICER_RECORDS = f"""(
+_OFFICER_RECORDS = f"""(
     SELECT file_id, folder_id, path, record_no, {_typed(f"{OFFICER_KEY}, gender, resume")}
     FROM {_RECORDS} WHERE dataset = 'stk_managers' AND sound
 )"""
 
-_UNLOCK_RECORDS = f"""(
+
+def _ranked_records(dataset: str, key: str, fields: str) -> str:
+    """A dataset's sound records, and whether each ``survives`` its folder's consolidation."""
+    return f"""(
     SELECT *, NOT keyed OR row_number() OVER (
-                  PARTITION BY folder_id, {UNLOCK_KEY} ORDER BY path DESC, record_no DESC
+                  PARTITION BY folder_id, {key} ORDER BY path DESC, record_no DESC
               ) = 1 AS survives
     FROM (
-        SELECT folder_id, path, record_no, sound, {_typed(UNLOCK_FIELDS)},
-               bool_or(list_has_any(header, split('{UNLOCK_KEY}', ', ')))
+        SELECT folder_id, path, record_no, sound, {_typed(fields)},
+               bool_or(list_has_any(header, split('{key}', ', ')))
                    OVER (PARTITION BY folder_id) AS keyed
-        FROM {_RECORDS} WHERE dataset = 'share_float'
+        FROM {_RECORDS} WHERE dataset = '{dataset}'
     )
     WHERE sound
 )"""
 
+
+RANKED_OFFICERS = _ranked_records("stk_managers", OFFICER_KEY, f"{OFFICER_KEY}, gender, resume")
+_UNLOCK_RECORDS = _ranked_records("share_float", UNLOCK_KEY, UNLOCK_FIELDS)
+
 RAW_ZONE_INVENTORY_SQL = f"""
 SELECT folder_id, path, dataset, kind, if(kind = 'undated', NULL, day_one) AS first_date,
        CASE kind WHEN 'window' THEN day_two WHEN 'snapshot' THEN day_one END AS last_date,
@@ -126,7 +133,7 @@ SELECT folder_id, dataset, if(sound, if(mark <> '', 'ok', 'no_mark'), 'corrupt')
 FROM states LEFT JOIN ends USING (folder_id, dataset)
 """
 
-RAW_CSV_SCAN_SQL = f"SELECT * EXCLUDE (folder_id, path) FROM {OFFICER_RECORDS}"
+RAW_CSV_SCAN_SQL = f"SELECT * EXCLUDE (folder_id, path) FROM {_OFFICER_RECORDS}"
 
 FOLDER_CONSOLIDATE_SQL = f"""
 SELECT folder_id, path, record_no, {UNLOCK_FIELDS} FROM {_UNLOCK_RECORDS} WHERE survives
@@ -191,3 +198,43 @@ SELECT folder_id, {UNLOCK_KEY}, kept.path AS kept_path, newest.path AS newest_pa
        ) AS differing_fields
 FROM keys WHERE differing_fields <> ''
 """
+
+_WINDOW_PATH = (
+    "'raw/share_float/share_float_' || strftime({0}, '%Y%m%d_') || strftime({1}, '%Y%m%d.csv')"
+)
+_FEED_TEXTS = ", ".join(f"nullif({name}, '') AS {name}" for name in UNLOCK_KEY.split(", "))
+
+FOLDER_RESUME_LOAD_SQL = f"""
+WITH marks AS (
+    SELECT folder_id, try_cast(content AS JSON) AS state,
+           if(json_type(state, 'last_end_date') = 'VARCHAR', state ->> 'last_end_date', NULL) AS mark
+    FROM folder_files WHERE path = 'state/share_float.json'
+), starts AS (
+    SELECT folder_id, greatest(DATE '2019-01-01', {valid_day("mark")} + 1) AS start
+    FROM (SELECT DISTINCT folder_id FROM folder_files) LEFT JOIN marks USING (folder_id)
+), calendar AS (
+    SELECT folder_id, start + n::INT AS day, start + (n // 7 * 7)::INT AS opening,
+           {_WINDOW_PATH.format("opening", "least(opening + 6, DATE '2024-12-31')")} AS path
+    FROM (SELECT *, unnest(range(DATE '2024-12-31' - start + 1)) AS n FROM starts)
+), feed AS (
+    SELECT folder_id, {valid_day("float_date")} AS day, row_seq AS record_no, {_FEED_TEXTS},
+           float_share, float_ratio
+    FROM folder_feed
+), new_days AS (
+    FROM (
+        SELECT folder_id, day, if(sum(n) OVER (PARTITION BY folder_id, opening) >= 5500,
+                                  {_WINDOW_PATH.format("day", "day")}, path) AS path
+        FROM calendar ANTI JOIN folder_files USING (folder_id, path)
+        LEFT JOIN (SELECT folder_id, day, count(*) AS n FROM feed GROUP BY ALL) USING (folder_id, day)
+    ) ANTI JOIN folder_files USING (folder_id, path)
+), records AS (
+    SELECT folder_id, path, 'old' AS origin, record_no, {UNLOCK_FIELDS},
+           keyed OR folder_id IN (SELECT folder_id FROM new_days) AS merges
+    FROM {_UNLOCK_RECORDS}
+    UNION ALL
+    SELECT folder_id, path, 'new', record_no, {UNLOCK_FIELDS}, true
+    FROM feed JOIN new_days USING (folder_id, day)
+)
+SELECT folder_id, path, origin, {UNLOCK_FIELDS} FROM records
+{last_per(f"folder_id, {UNLOCK_KEY}", "path DESC, record_no DESC")} OR NOT merges
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.datasets import EVENT_PRESETS
+from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.folders.listing import window_files
 from windrow.functions.dates import is_faulty_day, parse_day
 from windrow.functions.values import evaluated_once
+from windrow.operators.union import union_by_name
 
 # The members of a state file: the mark as YYYYMMDD text, and the counters with their column names.
 _MARK = "last_end_date"
@@ -21,13 +24,39 @@ def check_state_files(files: DataFrame) -> DataFrame:
     ``mark_ahead`` flags a mark past ``last_file_end``, the folder's last stored window: resuming
     from it would leave a gap.
     """
-    paths = [f"state/{dataset.name}.json" for dataset in EVENT_PRESETS]
+    states = _read_states(files, EVENT_PRESETS).drop("readable_mark")
+    zone = ["folder_id", "dataset"]
+    ends = window_files(files).groupBy(*zone).agg(F.max("window_end").alias("last_file_end"))
+    ahead = F.isnotnull(_MARK) & F.coalesce(F.col("last_file_end") < F.col(_MARK), F.lit(True))
+    return states.join(ends, zone, "left").withColumn("mark_ahead", ahead)
+
+
+def mark_findings(files: DataFrame, dataset: EventDataset) -> DataFrame:
+    """Every folder's saved ``last_end_date`` if it can be read at all, and a ``finding`` or null.
+
+    The finding is ``damaged_state``, or else ``mark_ahead`` or ``mark_behind`` of ``last_file_end``.
+    """
+    ends = window_files(files, [dataset]).select("folder_id", "window_end")
+    facts = union_by_name([files.select("folder_id"), ends, _read_states(files, [dataset])])
+    mark, end = F.max("readable_mark"), F.max("window_end")
+    finding = (
+        F.when(F.max("status") == "corrupt", "damaged_state")
+        .when(mark.eqNullSafe(end), None)
+        .when(F.greatest(mark, end) == mark, "mark_ahead")
+        .otherwise("mark_behind")
+    )
+    described = mark.alias(_MARK), end.alias("last_file_end"), finding.alias("finding")
+    return facts.groupBy("folder_id").agg(*described)
+
+
+def _read_states(files: DataFrame, datasets: Sequence[EventDataset]) -> DataFrame:
+    paths = [f"state/{dataset.name}.json" for dataset in datasets]
     parsed = files.where(F.col("path").isin(paths)).select(
         "folder_id",
         F.regexp_extract("path", r"state/(.*)\.json", 1).alias("dataset"),
-        evaluated_once(_whole_json(F.col("content"))).alias("state"),
+        evaluated_once(_whole_json(F.col("content").cast("string"))).alias("state"),
     )
-    mark_text = _member(_MARK, "string")
+    mark_text = F.when(_is_absent_or(_MARK, "STRING"), _member(_MARK, "string"))
     sound = (
         F.schema_of_variant("state").startswith("OBJECT")
         & _is_absent_or(_MARK, "VOID", "STRING")
@@ -36,10 +65,11 @@ def check_state_files(files: DataFrame) -> DataFrame:
     for member in _COUNTERS:
         sound &= _is_absent_or(member, "BIGINT")
     status = F.when(sound, F.when(mark_text != "", "ok").otherwise("no_mark")).otherwise("corrupt")
-    states = parsed.select(
+    return parsed.select(
         "folder_id",
         "dataset",
         status.alias("status"),
+        parse_day(mark_text).alias("readable_mark"),
         F.when(sound, parse_day(mark_text)).alias(_MARK),
         *[
             F.when(sound, F.zeroifnull(_member(member, "bigint"))).alias(name)
@@ -47,11 +77,6 @@ def check_state_files(files: DataFrame) -> DataFrame:
         ],
     )
 
-    zone = ["folder_id", "dataset"]
-    ends = window_files(files).groupBy(*zone).agg(F.max("window_end").alias("last_file_end"))
-    ahead = F.isnotnull(_MARK) & F.coalesce(F.col("last_file_end") < F.col(_MARK), F.lit(True))
-    return states.join(ends, zone, "left").withColumn("mark_ahead", ahead)
-
 
 def _whole_json(text: Column) -> Column:
     """The text as one JSON value, or null.

@@ -19,7 +19,7 @@ from windrow.datasets import (
 )
 from windrow.functions.windows import DateRange
 from windrow.loads.consolidate import consolidate
-from windrow.loads.events import load_events
+from windrow.loads.events import WINDOWS_PER_COMMIT, load_events
 from windrow.loads.snapshots import load_snapshot
 from windrow.loads.summary import RunSummary
 from windrow.plans.ranges import resolve_range
@@ -41,7 +41,7 @@ class BackfillOptions:
         fields: A field list per dataset; an empty one means the default fields.
         list_status: The listing status of the securities to load; empty means all.
         exchanges: The exchanges of the company profiles to load; a later one wins.
-        resume, force: As for :func:`load_events`.
+        resume, force, windows_per_commit: As for :func:`load_events`.
         consolidate: Rebuild the curated event tables afterwards.
     """
 
@@ -58,6 +58,7 @@ class BackfillOptions:
     resume: bool = False
     force: bool = False
     consolidate: bool = False
+    windows_per_commit: int = WINDOWS_PER_COMMIT
 
     def chosen_datasets(self) -> list[Dataset]:
         """The presets to load, dimensions first, with these options applied."""
@@ -113,7 +114,8 @@ def _load(
 ) -> RunSummary:
     if not isinstance(dataset, EventDataset):
         return load_snapshot(store, source, dataset)
-    summary = load_events(store, source, dataset, span, resume=options.resume, force=options.force)
+    manner = {name: getattr(options, name) for name in ("resume", "force", "windows_per_commit")}
+    summary = load_events(store, source, dataset, span, **manner)
     if options.consolidate:
         summary = replace(summary, curated_rows=consolidate(store, dataset))
     return summary

@@ -12,6 +12,7 @@ from windrow.loads.commit import keys_follow_days
 from windrow.operators.dedup import available_key, last_values
 from windrow.operators.union import union_by_name
 from windrow.plans.volumes import day_text
+from windrow.storage.history import partitions_as_of, partitions_written
 from windrow.storage.store import Store
 
 
@@ -25,7 +26,7 @@ def changes_since(
     the key holds the event date, it shuffles only the days that were written in between.
 
     Args:
-        since: An earlier :meth:`Store.bookmark`, whose superseded folders must not have expired.
+        since: An earlier :meth:`Store.bookmark`, after which no retired folder may have expired.
         until: A later one; by default the present.
     """
     latest = store.bookmark(dataset)
@@ -62,11 +63,11 @@ def _rows_in_question(store: Store, dataset: EventDataset, since: int, until: in
     def read(windows: set[str], bookmark: int, side: str) -> DataFrame:
         return store.raw_windows(dataset, windows, bookmark).withColumn("_side", F.lit(side))
 
-    then, now = map(store.raw(dataset).version, (since, until))
-    written = now.partitions_unlike(then)
-    untouched = now.partitions - written
+    raw = store.raw(dataset)
+    written = partitions_written(raw, since, until)
+    untouched = partitions_as_of(raw, until) - written
     rewritten = union_by_name([read(written, since, "old"), read(written, until, "new")])
-    if not written or keys_follow_days(now, dataset):
+    if not written or keys_follow_days(raw.version(until), dataset):
         return union_by_name([rewritten, read(_sharing_a_day(untouched, written), until, "both")])
 
     # A window's name doesn't vouch for its rows here, so their own dates decide.

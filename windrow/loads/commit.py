@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-import textwrap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.datasets import EventDataset
-from windrow.functions.windows import BOUNDS, DateRange
+from windrow.datasets import Dataset, EventDataset
+from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
 from windrow.loads.summary import RunSummary
 from windrow.plans.manifest import LOADED, SKIPPED, SPLIT, as_call_lines, as_entries
 from windrow.storage.store import LoadState, Store
@@ -32,6 +32,7 @@ class Outcome:
     status: str
     rows_fetched: int | None = None
     error: str | None = None
+    dirty_values: int | None = None
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,13 @@ class RunRows:
 
     Attributes:
         rows: The window label and the stored columns.
-        by_window: They are already partitioned by window, so the write needs no shuffle.
         unique: Every row is dated within its window, and no key will read back twice there.
+        dirty: The values that didn't fit their type, with the window label.
     """
 
     rows: DataFrame
-    by_window: bool = False
     unique: bool = False
+    dirty: DataFrame | None = None
 
 
 def outcomes_of(windows: DataFrame) -> list[Outcome]:
@@ -74,49 +75,82 @@ def commit_run(
     dataset: EventDataset,
     outcomes: Sequence[Outcome],
     rows: RunRows,
-    emptied: Sequence[DateRange] = (),
+    *,
+    so_far: RunSummary | None = None,
     calls: DataFrame | None = None,
+    repair: bool = False,
 ) -> RunSummary:
-    """Replace the loaded windows, and then record the run and move the mark.
+    """Replace the loaded windows, and then record them and move the mark. Gives the run's totals.
 
     Args:
-        outcomes: The run's windows. None of them may follow a failed one.
-        emptied: Further windows whose stored rows are no longer wanted.
-        calls: The run's attempts to call a service, for the store's call log.
+        outcomes: The windows. None of them may follow a failed one.
+        so_far: The totals of the run's earlier commits, whose windows all came before these.
+        calls: The attempts to call a service, for the store's call log.
+        repair: The run mends chosen windows. It leaves the mark alone, and empties a window that
+            now splits, so that its old rows can't outrank its fresh first day.
     """
     state = store.state(dataset)
-    state = replace(state, run_seq=state.run_seq + 1)
+    so_far = so_far or RunSummary(dataset.name, run_seq=state.run_seq + 1)
+    state = replace(state, run_seq=so_far.run_seq)
     run = {
         "store_id": F.lit(store.store_id).cast("bigint"),
         "dataset": F.lit(dataset.name),
         "run_seq": F.lit(state.run_seq).cast("bigint"),
     }
-    loaded = with_status(outcomes, LOADED)
+    loaded, fetched = with_status(outcomes, LOADED), with_status(outcomes, LOADED, SPLIT)
     _warn_of_full_windows(dataset, loaded)
-    replaced = [*(outcome.window for outcome in loaded), *emptied]
+    replaced = [outcome.window.label for outcome in (fetched if repair else loaded)]
     sizes = _replace_windows(store, dataset, replaced, rows, run["run_seq"]) if replaced else {}
+    if replaced and rows.dirty is not None:
+        found = any(outcome.dirty_values for outcome in loaded)
+        quarantine_values(store, dataset, rows.dirty, replaced, found)
 
     covered = with_status(outcomes, LOADED, SKIPPED)
-    fetched = with_status(outcomes, LOADED, SPLIT)
-    if fetched:
+    row_count = so_far.row_count + sum(sizes.values())
+    if fetched and not repair:
         mark = max(outcome.window.end for outcome in fetched)
-        reached = sum(outcome.window.end <= mark for outcome in covered)
-        state = LoadState(state.run_seq, mark, reached, sum(sizes.values()))
+        reached = so_far.window_count + sum(outcome.window.end <= mark for outcome in covered)
+        state = LoadState(state.run_seq, mark, reached, row_count)
     entries = as_entries(_as_table(store.spark, outcomes, sizes).withColumns(run))
     store.manifest(dataset).write(entries, "append", state.to_notes())
     if calls is not None:
         store.call_log(dataset).write(as_call_lines(calls.withColumns(run)), "append")
-    return RunSummary(
-        dataset.name,
-        window_count=len(covered),
-        row_count=sum(sizes.values()),
-        file_count=len(loaded),
-        fetch_count=len(fetched),
-        run_seq=state.run_seq,
+    return replace(
+        so_far,
+        window_count=so_far.window_count + len(covered),
+        row_count=row_count,
+        file_count=so_far.file_count + len(loaded),
+        fetch_count=so_far.fetch_count + len(fetched),
         last_end_date=state.last_end_date,
     )
 
 
+def fill_store(
+    store: Store, dataset: EventDataset, rows: DataFrame, entries: DataFrame, mark: date | None
+) -> Store:
+    """Give a new store the history of runs that took place elsewhere, and return it.
+
+    ``rows`` are shaped like :meth:`Store.raw_windows`, and ``entries`` like :meth:`Store.entries`.
+    """
+    if store.manifest(dataset).recover().exists():
+        raise ValueError(f"{store.root} has loaded {dataset.name} already")
+    labelled = rows.withColumn(WINDOW_LABEL, F.concat_ws("_", *BOUNDS)).drop(*BOUNDS)
+    store.raw(dataset).write(labelled, "replace_partitions")
+    state = LoadState(entries.agg(F.max("run_seq")).first()[0] or 0, mark)
+    entries = entries.select(*store.entries(dataset).columns)
+    store.manifest(dataset).write(entries, "append", state.to_notes())
+    return store
+
+
+def quarantine_values(
+    store: Store, dataset: Dataset, dirty: DataFrame, partitions: Sequence[object], found: bool
+) -> None:
+    """Replace the dirty values of raw partitions. A store that never had any gets no such table."""
+    table = store.dirty_values(dataset)
+    if found or table.exists():
+        table.publish(table.stage(dirty), "replace_partitions", emptied=partitions)
+
+
 def _dated_key(dataset: EventDataset) -> list[str]:
     """The date column that places rows and the key that tells them apart, as noted on a table."""
     return [dataset.date_column, *dataset.key]
@@ -127,17 +161,16 @@ def _warn_of_full_windows(dataset: EventDataset, loaded: Sequence[Outcome]) -> N
         return
     full = [each.window.label for each in loaded if each.rows_fetched >= dataset.split_threshold]
     if full:
-        named = textwrap.shorten(", ".join(full), 300)
+        named = ", ".join(full)
         _log.warning("%s: %d stored window(s) may be truncated: %s", dataset.name, len(full), named)
 
 
 def _replace_windows(
-    store: Store, dataset: EventDataset, windows: Sequence[DateRange], new: RunRows, run_seq: Column
+    store: Store, dataset: EventDataset, labels: Sequence[str], new: RunRows, run_seq: Column
 ) -> dict[str, int]:
-    raw = replace(store.raw(dataset), rebalance=not new.by_window)
+    raw = store.raw(dataset)
     promise = {_UNIQUE_BY: _dated_key(dataset)}
     holds = new.unique and (not raw.exists() or raw.version().notes == promise)
-    labels = [window.label for window in windows]
     rows = new.rows.withColumn("run_seq", run_seq)
     return raw.replace_partitions(rows, labels, promise if holds else None)
 

@@ -13,8 +13,9 @@ from windrow.loads.commit import keys_follow_days
 from windrow.operators.dedup import available_key, keep_last
 from windrow.operators.union import union_by_name
 from windrow.plans.volumes import day_text
+from windrow.storage.history import partitions_only_added
 from windrow.storage.store import Store
-from windrow.storage.table import Notes, Version
+from windrow.storage.table import Notes
 
 
 def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
@@ -37,19 +38,20 @@ def consolidate(store: Store, dataset: EventDataset) -> int:
 
     A raw zone that is missing or has no rows leaves the curated table untouched, and gives 0.
     """
-    raw = store.raw(dataset).version()
-    if not raw.folders:
+    store.recover(dataset)
+    raw, windows = store.raw(dataset).version(), store.raw(dataset).partitions()
+    if not windows:
         return 0
     curated = store.curated(dataset)
     before = curated.version().notes
     rules = [store.file_format, dataset.date_column, [*dataset.key], [*dataset.order]]
-    settled = _settled_windows(raw, dataset)
+    settled = _lone_windows(windows) if keys_follow_days(raw, dataset) else set()
     can_add = before.get("rules") == rules
     added = _added_windows(store, dataset, before, settled) if can_add else None
     if added == set():
         return before["rows"]
 
-    rows = _winning_rows(store, dataset, added or raw.partitions, settled)
+    rows = _winning_rows(store, dataset, added or windows, settled)
     written = Observation()
     measures = [F.count("*").alias("rows"), F.max(_key_day(rows, dataset)).alias("last_day")]
     staged = curated.stage(rows.observe(written, *measures))
@@ -62,11 +64,9 @@ def consolidate(store: Store, dataset: EventDataset) -> int:
     return size
 
 
-def _settled_windows(raw: Version, dataset: EventDataset) -> set[str]:
-    """The windows whose keys occur nowhere else, and only once in them."""
-    if not keys_follow_days(raw, dataset):
-        return set()
-    windows = [DateRange.from_label(label) for label in sorted(raw.partitions)]
+def _lone_windows(labels: set[str]) -> set[str]:
+    """The windows that share no day with another."""
+    windows = [DateRange.from_label(label) for label in sorted(labels)]
     furthest = itertools.accumulate(windows, lambda *both: max(both, key=lambda each: each.end))
     overlapping = {
         window.label
@@ -74,14 +74,14 @@ def _settled_windows(raw: Version, dataset: EventDataset) -> set[str]:
         if later.start <= earlier.end
         for window in (earlier, later)
     }
-    return raw.partitions - overlapping
+    return labels - overlapping
 
 
 def _added_windows(
     store: Store, dataset: EventDataset, before: Notes, settled: set[str]
 ) -> set[str] | None:
     """The windows added since the last consolidation, if none of their keys can be curated yet."""
-    added = store.raw(dataset).partitions_added_since(before["raw_version"])
+    added = partitions_only_added(store.raw(dataset), before["raw_version"])
     if not added or added <= settled:
         return added
     rows = store.raw_windows(dataset, added - settled)

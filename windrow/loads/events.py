@@ -1,12 +1,13 @@
 """Load an event dataset by window: resume, skip, split, remove repeats, store, then move the mark.
 
-A run handles all its windows together, in three queries: one decides every window, one stores all
-rows, and one records the run. The rows themselves are read once.
+A run takes its windows in consecutive chunks, and commits each before it begins the next. A chunk is
+three queries: one decides its windows, one stores their rows, and one records them. The rows
+themselves are read once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from windrow.plans.windows import labelled_windows, split_into_days, tile
 from windrow.sources.base import Feed, Source, SourceError
 from windrow.storage.store import Store
 
-# A window of up to this many rows is a moment's work for one task, whatever its keys are.
-SMALL_WINDOW_ROWS = 100_000
+# Three years of weeks: what a killed run has to do again at most.
+WINDOWS_PER_COMMIT = 160
 
 
 def load_events(
@@ -33,6 +34,7 @@ def load_events(
     *,
     resume: bool = False,
     force: bool = False,
+    windows_per_commit: int = WINDOWS_PER_COMMIT,
 ) -> RunSummary:
     """Bring the windows of ``span`` into the store's raw zone.
 
@@ -41,55 +43,63 @@ def load_events(
     Args:
         resume: Begin the day after the saved mark, if that is later than the range's start.
         force: Fetch and replace windows that are already stored, instead of skipping them.
+        windows_per_commit: Save data and mark after this many windows of the dataset's grain.
 
     Raises:
         SourceError: A window failed on every attempt. The windows before it are committed and no
             later one is, so a resumed run continues exactly there.
     """
+    if windows_per_commit < 1:
+        raise ValueError("windows_per_commit must be at least 1")
+    store.recover(dataset)
     state = store.state(dataset)
     remaining = span.after(state.last_end_date) if resume else span
     if remaining is None:
         return RunSummary(dataset.name, last_end_date=state.last_end_date)
 
-    feed = source.feed(dataset, remaining)
-    can_skip = state.run_seq > 0 and not force
-    stored = _stored_bounds(store, dataset) if can_skip else None
-    planned = tile(store.spark, remaining, dataset.grain)
-    return _run(store, feed, dataset, planned, stored)
+    stored = _stored_bounds(store, dataset) if state.run_seq > 0 and not force else None
+    windows = [DateRange(*row) for row in tile(store.spark, remaining, dataset.grain).collect()]
+    summary = None
+    for first in range(0, len(windows), windows_per_commit):
+        chunk = windows[first : first + windows_per_commit]
+        summary = _load(store, source, dataset, chunk, stored, so_far=summary)
+    return summary
 
 
 def reload_windows(
     store: Store, source: Source, dataset: EventDataset, windows: Sequence[DateRange]
 ) -> RunSummary:
-    """Fetch and replace just these windows, in one run that moves the mark like any other.
+    """Fetch and replace just these windows, in one run that leaves the mark where it is.
 
     Unlike a forced load, it empties a window that now has to split, so that the window's old rows
     can't outrank its fresh first day. Failures are handled as by :func:`load_events`.
     """
+    store.recover(dataset)
     if not windows:
         return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
-    feed = source.feed(dataset, DateRange.around(windows))
-    planned = labelled_windows(store.spark, set(windows)).select(*BOUNDS)
-    return _run(store, feed, dataset, planned, empty_split_windows=True)
+    return _load(store, source, dataset, set(windows), repair=True)
 
 
-def _run(
+def _load(
     store: Store,
-    feed: Feed,
+    source: Source,
     dataset: EventDataset,
-    planned: DataFrame,
+    windows: Collection[DateRange],
     stored: DataFrame | None = None,
-    empty_split_windows: bool = False,
+    so_far: RunSummary | None = None,
+    repair: bool = False,
 ) -> RunSummary:
+    feed = source.feed(dataset, DateRange.around(windows))
+    planned = labelled_windows(store.spark, windows).select(*BOUNDS).coalesce(1)
     outcomes = outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
     failure = next(iter(with_status(outcomes, FAILED)), None)
     if failure:
         # Windows are fetched side by side, but those after a failure must not move the mark.
         outcomes = [*(each for each in outcomes if each.window.end < failure.window.end), failure]
 
-    emptied = [each.window for each in with_status(outcomes, SPLIT) if empty_split_windows]
     rows = _without_repeats(store, feed, dataset, with_status(outcomes, LOADED))
-    summary = commit_run(store, dataset, outcomes, rows, emptied, feed.calls())
+    manner = {"so_far": so_far, "calls": feed.calls(), "repair": repair}
+    summary = commit_run(store, dataset, outcomes, rows, **manner)
     if failure:
         where = f"{dataset.name}, {failure.window.start} to {failure.window.end}"
         raise SourceError(f"{where}: {failure.error}")
@@ -116,16 +126,9 @@ def _request_with_splits(
 def _without_repeats(
     store: Store, feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]
 ) -> RunRows:
-    """The last row per key of each loaded window.
-
-    If all windows are known to be small, one shuffle by window serves this step and the write. If
-    not, rows are reduced and shuffled by key, which spreads a large window and shrinks a hot key.
-    """
-    rows = feed.rows([outcome.window for outcome in loaded])
-    by_window = all(outcome.rows_fetched <= SMALL_WINDOW_ROWS for outcome in loaded)
-    if by_window:
-        rows = rows.repartition(WINDOW_LABEL)
-    rows = drop_repeats(rows, dataset.key, dataset.order, within=[WINDOW_LABEL])
+    """The last row per key of each window. Reducing by key spreads a large one and shrinks a hot key."""
+    windows = [outcome.window for outcome in loaded]
+    rows = drop_repeats(feed.rows(windows), dataset.key, dataset.order, within=[WINDOW_LABEL])
     # CSV reads empty text back as null, which can make two stored keys equal.
     keys_survive = store.file_format == "parquet" and set(dataset.key) <= set(rows.columns)
-    return RunRows(rows, by_window, unique=feed.places_by_date and keys_survive)
+    return RunRows(rows, feed.places_by_date and keys_survive, feed.dirty_values(windows))

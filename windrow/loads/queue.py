@@ -1,7 +1,7 @@
 """Carry out a queue of load requests for many stores at once.
 
 The outcome is that of running :func:`windrow.loads.events.load_events` for each request in order of
-submission, but a pass over the whole queue takes a fixed number of Spark jobs.
+submission, but the number of Spark jobs doesn't grow with the stores.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.functions.windows import BOUNDS, Grid, must_split
+from windrow.loads.commit import fill_store
 from windrow.loads.queue_order import sequence_requests
 from windrow.operators.dedup import keep_last
 from windrow.operators.intervals import explode_days
@@ -26,10 +27,12 @@ from windrow.plans.requests import preset_threshold, request_windows
 from windrow.plans.volumes import count_windows, dated_events, day_counts
 from windrow.session import materialize, side_by_side
 from windrow.storage.files import no_rows
+from windrow.storage.store import Store
 from windrow.storage.table import Table
 from windrow.storage.upsert import month_partition
 
 _STORED_WINDOW = [*TARGET, *BOUNDS]
+_LONGEST_WINDOW_DAYS = 31
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class SharedStores:
     @property
     def reports(self) -> Table:
         """One row per handled request. Publishing a pass's rows here commits the pass."""
-        return Table(self.spark, f"{self.root}/reports")
+        return Table(self.spark, f"{self.root}/reports", partition_by=["pass_no"], rebalance=False)
 
     @property
     def manifest(self) -> Table:
@@ -84,6 +87,13 @@ class SharedStores:
         placed = salted_join(rows, days, ["pass_no", "day"], spread_by=dataset.order)
         return placed.select("run_seq", *BOUNDS, *dataset.stored_columns)
 
+    def as_store(self, store: Store, dataset: EventDataset) -> Store:
+        """Fill a new store with what its ``store_id`` has here, to consolidate or export it."""
+        own = (F.col("store_id") == store.store_id) & (F.col("dataset") == dataset.name)
+        mark = self.state.read().where(own).agg(F.max("last_end_date")).first()[0]
+        rows = self.raw_windows(store.store_id, dataset)
+        return fill_store(store, dataset, rows, self.entries().where(own), mark)
+
 
 def run_queue(
     stores: SharedStores, requests: DataFrame, tables: Mapping[str, DataFrame]
@@ -96,25 +106,30 @@ def run_queue(
     Args:
         tables: The source table of each event preset, by name.
     """
+    stores.manifest.recover()
+    pass_no = stores.reports.recover().version().number + 1
     history = stores.entries()
-    pass_no = stores.reports.version().number + 1
     if stores.reports.exists():
         requests = requests.join(stores.reports.read(), "request_id", "left_anti")
     checked = check_requests(requests)
 
     inputs = {"day-counts": _counts_by_dataset(tables), "marks": manifest.high_water_marks(history)}
     counts, marks = side_by_side(stores.spark, lambda name: materialize(inputs[name], name), inputs)
-    runs = sequence_requests(checked.where(F.col("status") == OK), history, marks, counts)
-    runs = materialize(runs, "runs")
-    windows = materialize(_decide_windows(runs, history, counts), "windows")
+    filling = materialize(_filling_days(counts), "filling-days")
+    runs, windows = sequence_requests(
+        checked.where(F.col("status") == OK),
+        history,
+        marks,
+        lambda runs: _decide_windows(runs, history, filling),
+    )
 
     sized = _fetch_and_store(stores, tables, windows, counts, pass_no)
     entries = _write_pass(stores.manifest, manifest.as_entries(sized, "request_id"), pass_no)
-    staged = stores.reports.stage(_report(checked, runs, entries))
-    report = stores.reports.read_part(staged)
-    stores.state.write(_state_after(marks, report))
+    report = _report(checked, runs, entries).withColumn("pass_no", F.lit(pass_no))
+    staged = stores.reports.stage(report)
+    stores.state.write(_state_after(marks, stores.reports.read_staged(staged)))
     stores.reports.publish(staged, "append")
-    return report
+    return stores.reports.read([pass_no]).drop("pass_no")
 
 
 def _counts_by_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -123,7 +138,18 @@ def _counts_by_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _decide_windows(runs: DataFrame, history: DataFrame, counts: DataFrame) -> DataFrame:
+def _filling_days(counts: DataFrame) -> DataFrame:
+    """For each dataset and ``window_start``, the end from which a window is full, if there is one."""
+    earliest = F.date_sub("day", _LONGEST_WINDOW_DAYS - 1)
+    reaching = counts.withColumn("window_start", F.explode(F.sequence(earliest, "day")))
+    so_far = F.sum("row_count").over(Window.partitionBy("dataset", "window_start").orderBy("day"))
+    window_end = F.greatest("day", F.date_add("window_start", 1))
+    sized = reaching.withColumns({"row_count": so_far, "window_end": window_end})
+    full = sized.where(must_split("row_count", preset_threshold()))
+    return full.groupBy("dataset", "window_start").agg(F.min("window_end").alias("full_from"))
+
+
+def _decide_windows(runs: DataFrame, history: DataFrame, filling: DataFrame) -> DataFrame:
     """The ``status`` of every window of every run.
 
     A full window is never stored by this pass, so it splits unless an earlier pass stored it. Any
@@ -131,16 +157,15 @@ def _decide_windows(runs: DataFrame, history: DataFrame, counts: DataFrame) -> D
     """
     planned = request_windows(runs, "effective_start")
     planned = planned.select("request_id", *RUN, "force", *BOUNDS)
-    sizes = count_windows(planned.select("dataset", *BOUNDS).distinct(), counts)
-    full = materialize(sizes.where(must_split("row_count", preset_threshold())), "full-windows")
-    planned = planned.join(full, ["dataset", *BOUNDS], "left")
-    planned = planned.withColumn("is_full", F.isnotnull("row_count")).drop("row_count")
+    # The calendar bounds this broadcast.
+    planned = planned.join(F.broadcast(filling), ["dataset", "window_start"], "left")
+    is_full = (F.col("window_end") >= F.col("full_from")).eqNullSafe(True)
+    planned = planned.withColumn("is_full", is_full).drop("full_from")
 
     before = manifest.stored_windows(history).select(*_STORED_WINDOW, F.lit(True).alias("stored"))
     splits = F.col("force") | F.isnull("stored")
     parents = planned.where("is_full").join(before, _STORED_WINDOW, "left")
     parents = parents.withColumn("status", F.when(splits, SPLIT).otherwise(SKIPPED))
-    parents = materialize(parents, "parent-windows")
 
     days = explode_days(parents.where(has_status(SPLIT)), *BOUNDS)
     days = days.withColumns(dict.fromkeys(BOUNDS, F.col("day"))).select(*planned.columns)
@@ -188,7 +213,7 @@ def _write_pass(table: Table, rows: DataFrame, pass_no: int) -> DataFrame:
     """Publish a pass's rows in place of any that a stopped attempt left, and read them back."""
     staged = table.stage(rows.withColumn("pass_no", F.lit(pass_no)))
     table.publish(staged, "replace_partitions", emptied=[pass_no])
-    return table.read_part(staged)
+    return table.read([pass_no])
 
 
 def _state_after(marks: DataFrame, report: DataFrame) -> DataFrame:

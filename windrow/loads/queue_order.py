@@ -1,167 +1,91 @@
 """Where each queued request starts.
 
-A resuming request starts after the mark that the request before it left, and that start shifts its
-week grid. This one dependency is sequential within a store and dataset. It is resolved by a single
-ordered pass over request headers, which streams them and remembers one number per calendar day,
-however many requests and windows a store has.
+A resuming request starts after the mark that the requests before it left, and that start shifts its
+week grid. A run nearly always leaves the mark at the end of its range, so all starts are worked out
+at once from that guess, and all windows decided. Stores in which a run turns out to leave another
+mark, and so to shift a later start, are decided again with what is then known. Each pass puts right
+at least the first wrong start of every store.
 """
 
 from __future__ import annotations
 
-import itertools
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from windrow.datasets import EVENT_PRESETS
 from windrow.operators.union import union_by_name
-from windrow.plans.manifest import LOADED, TARGET, has_status
+from windrow.plans.manifest import SKIPPED, TARGET, has_status
+from windrow.session import materialize
 
-# Tasks receive the pass itself, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ROWS_PER_BATCH = 10_000
-_LONGEST_WINDOW_DAYS = 31
-
-# Of a dataset that splits: its threshold, the days that have rows, and the rows before each day.
-_Volume = tuple[int, np.ndarray, np.ndarray]
+_SUBMISSION = ("submitted_at", "request_id")
 
 
 def sequence_requests(
-    requests: DataFrame, history: DataFrame, marks: DataFrame, counts: DataFrame
-) -> DataFrame:
-    """Give valid requests an ``effective_start``, a ``run_seq`` and the mark they leave.
+    requests: DataFrame,
+    history: DataFrame,
+    marks: DataFrame,
+    decide_windows: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Valid requests as runs, and the windows that ``decide_windows`` gives for those runs.
 
-    A request that finds nothing past the mark is no run, and has a null ``run_seq``.
+    A run has an ``effective_start``, a ``run_seq``, and as ``last_end_date`` the mark after it. A
+    request that finds nothing past the mark has a null ``run_seq``.
 
     Args:
         history: The manifest so far.
         marks: Its high-water marks.
-        counts: The source's ``row_count`` per ``dataset`` and ``day``.
     """
-    headers = requests.select(
-        *TARGET,
-        *("submitted_at", "request_id", "grain", "resume"),
-        F.coalesce("force", F.lit(False)).alias("force"),
-        F.unix_date("range_start").alias("first"),
-        F.unix_date("range_end").alias("last"),
-    )
-    # An opening line has no time of submission, and so sorts before its store's requests.
-    lines = union_by_name([headers, _opening_lines(headers, history, marks)])
-    ordered = lines.repartition(*TARGET).sortWithinPartitions(*TARGET, "submitted_at", "request_id")
-    ordered = ordered.drop("submitted_at")
-    schema = ordered.drop("stored").schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    volumes = requests.sparkSession.sparkContext.broadcast(_volumes(counts))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in batch.to_pylist())
-        queues = itertools.groupby(lines, lambda line: (line["store_id"], line["dataset"]))
-        runs = itertools.chain.from_iterable(
-            _follow(next(queue), queue, volumes.value.get(name)) for (_, name), queue in queues
-        )
-        while chunk := list(itertools.islice(runs, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    return ordered.mapInArrow(walk, schema).select(
-        "request_id",
-        *TARGET,
-        *("run_seq", "grain", "force"),
-        F.date_from_unix_date("first").alias("effective_start"),
-        F.date_from_unix_date("last").alias("range_end"),
-        F.date_from_unix_date("mark").alias("last_end_date"),
+    last_runs = history.groupBy(*TARGET).agg(F.max("run_seq").alias("runs_before"))
+    saved = marks.select(*TARGET, F.col("last_end_date").alias("saved_mark"))
+    options = ("grain", "resume", "force", "range_start", "range_end")
+    guessed = (
+        requests.select(*TARGET, *_SUBMISSION, *options, F.col("range_end").alias("reached"))
+        .join(last_runs, list(TARGET), "left")
+        .join(saved, list(TARGET), "left")
+        .fillna({"resume": False, "force": False, "runs_before": 0})
     )
-
-
-def _opening_lines(headers: DataFrame, history: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per store and dataset with requests: the days they span, its last run, mark and windows.
-
-    ``stored`` has at most one element per calendar day. Its ``lengths`` has bit ``n`` set if a
-    stored window begins on that day and ends ``n`` days later.
+    unsettled, runs, windows = materialize(_follow_marks(guessed), "runs"), [], []
+    while not runs or not unsettled.isEmpty():
+        decided = materialize(decide_windows(unsettled), "windows")
+        checked = materialize(_check_starts(unsettled, decided), "runs")
+        unsettled = checked.where("shifted").drop("shifted")
+        runs.append(checked.where(~F.col("shifted")))
+        windows.append(decided.join(unsettled, "request_id", "left_anti"))
+    return union_by_name(runs), union_by_name(windows)
+
+
+def _check_starts(runs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The runs by the marks that they really reached, and whether that ``shifted`` their store's."""
+    fetched = windows.where(~has_status(SKIPPED))
+    ends = fetched.groupBy("request_id").agg(F.max("window_end").alias("reached"))
+    # A request that didn't run keeps its guess, in case it does once the mark before it has moved.
+    reached = F.nvl2("run_seq", "reached", "range_end")
+    tried = runs.drop("reached").join(ends, "request_id", "left")
+    tried = tried.withColumns({"reached": reached, "tried_start": F.col("effective_start")})
+    differs = F.bool_or(F.col("effective_start") != F.col("tried_start"))
+    shifted = differs.over(Window.partitionBy(*TARGET))
+    return _follow_marks(tried).withColumn("shifted", shifted).drop("tried_start")
+
+
+def _follow_marks(requests: DataFrame) -> DataFrame:
+    """Starts, run numbers and marks, given the last day that each request ``reached``, if any.
+
+    A resumed run can only move the mark forward. So the mark is the furthest day reached since the
+    last run that didn't resume, which set it wherever it ended.
     """
-    later = F.datediff("window_end", "window_start")
-    starts = (
-        history.where(has_status(LOADED) & later.between(0, _LONGEST_WINDOW_DAYS - 1))
-        .groupBy(*TARGET, F.unix_date("window_start").alias("day"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), later)).alias("lengths"))
-    )
-    facts = [
-        headers.select(*TARGET, "first", "last"),
-        history.select(*TARGET, "run_seq"),
-        marks.select(*TARGET, F.unix_date("last_end_date").alias("mark")),
-        starts.select(*TARGET, F.struct("day", "lengths").alias("stored")),
-    ]
+    in_turn = Window.partitionBy(*TARGET).orderBy(*_SUBMISSION)
+    since_reset = Window.partitionBy(*TARGET, "resets").orderBy(*_SUBMISSION)
+    saved = F.when(F.col("resets") == 0, F.col("saved_mark"))
+    mark_before = F.coalesce(F.lag("last_end_date").over(in_turn), "saved_mark")
+    start = F.greatest("range_start", F.when(F.col("resume"), F.date_add(mark_before, 1)))
+    is_run = F.col("effective_start") <= F.col("range_end")
+    run_seq = F.col("runs_before") + F.count_if(is_run).over(in_turn)
+    resets = F.count_if(~F.col("resume") & F.isnotnull("reached")).over(in_turn)
     return (
-        union_by_name(facts)
-        .groupBy(*TARGET)
-        .agg(
-            F.min("first").alias("first"),
-            *[F.max(name).alias(name) for name in ("last", "run_seq", "mark")],
-            F.collect_list("stored").alias("stored"),
-        )
-        .where(F.isnotnull("first"))
+        requests.withColumn("resets", resets)
+        .withColumn("last_end_date", F.greatest(F.max("reached").over(since_reset), saved))
+        .withColumn("effective_start", start)
+        .withColumn("run_seq", F.when(is_run, run_seq))
+        .drop("resets")
     )
-
-
-def _volumes(counts: DataFrame) -> dict[str, _Volume]:
-    """At most two numbers per calendar day and preset, which bounds the broadcast."""
-    days = counts.withColumn("day", F.unix_date("day")).toArrow().to_pandas().sort_values("day")
-    volumes = {}
-    for dataset in EVENT_PRESETS:
-        if dataset.split_threshold is not None:
-            own = days[days["dataset"] == dataset.name]
-            totals = np.append(0, own["row_count"].cumsum())
-            volumes[dataset.name] = (dataset.split_threshold, own["day"].to_numpy(np.int64), totals)
-    return volumes
-
-
-def _follow(opening: dict, requests: Iterable[dict], volume: _Volume | None) -> Iterator[dict]:
-    """Follow the mark of one store and dataset through its requests."""
-    run_seq, mark, origin = opening["run_seq"] or 0, opening["mark"], opening["first"]
-    lengths = np.zeros(opening["last"] - origin + 1, np.int64)
-    for start in opening["stored"]:
-        if origin <= start["day"] <= opening["last"]:
-            lengths[start["day"] - origin] = start["lengths"]
-
-    for request in requests:
-        if request["resume"] and mark is not None:
-            request["first"] = max(request["first"], mark + 1)
-        if request["first"] <= request["last"]:
-            request["run_seq"] = run_seq = run_seq + 1
-            own_days = lengths[request["first"] - origin : request["last"] - origin + 1]
-            fetched_ends = _carry_out(request, own_days, volume)
-            mark = int(fetched_ends[-1]) if len(fetched_ends) else mark
-        yield {**request, "mark": mark}
-
-
-def _carry_out(request: dict, lengths: np.ndarray, volume: _Volume | None) -> np.ndarray:
-    """Note what a run stores in the ``lengths`` of its days. Gives the ends of what it fetches."""
-    firsts = _window_starts(request["grain"], request["first"], request["last"])
-    lasts = np.append(firsts[1:] - 1, request["last"])
-    places, bits = firsts - request["first"], 1 << (lasts - firsts)
-    fetched = request["force"] | ((lengths[places] & bits) == 0)
-    as_days = fetched & (volume is not None and _is_full(firsts, lasts, volume))
-    lengths[places] |= np.where(fetched & ~as_days, bits, 0)
-    lengths |= np.repeat(as_days, lasts - firsts + 1)
-    return lasts[fetched]
-
-
-def _window_starts(grain: str, first: int, last: int) -> np.ndarray:
-    """The first day of each window of a range. Days count from 1970-01-01."""
-    if grain != "month":
-        return np.arange(first, last + 1, 7 if grain == "week" else 1)
-    months = np.array([first, last], "datetime64[D]").astype("datetime64[M]")
-    openings = np.arange(months[0], months[1] + 1).astype("datetime64[D]").astype(np.int64)
-    return np.maximum(openings, first)
-
-
-def _is_full(firsts: np.ndarray, lasts: np.ndarray, volume: _Volume) -> np.ndarray:
-    threshold, days, rows_before = volume
-    since, until = np.searchsorted(days, [firsts, lasts + 1])
-    return rows_before[until] - rows_before[since] >= threshold

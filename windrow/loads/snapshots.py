@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from windrow.datasets import SnapshotDataset
+from windrow.loads.commit import quarantine_values
 from windrow.loads.summary import RunSummary
 from windrow.operators.dedup import drop_repeats
 from windrow.operators.union import SHARD_NO
@@ -27,6 +28,8 @@ def store_snapshots(store: Store, dataset: SnapshotDataset, pulls: Snapshots) ->
     rows = drop_repeats(pulls.rows, dataset.key, [SHARD_NO, *dataset.order], within=["run_date"])
     raw = replace(store.raw(dataset), rebalance=len(pulls.run_dates) > 1)
     sizes = raw.replace_partitions(rows.drop(SHARD_NO), pulls.run_dates)
+    if pulls.dirty is not None:
+        quarantine_values(store, dataset, pulls.dirty, pulls.run_dates, not pulls.dirty.isEmpty())
 
     latest = max(pulls.run_dates)
     store.curated(dataset).write(raw.read([latest]))

@@ -63,7 +63,7 @@ def industry_from_profile(
 def _publish(predictions: DataFrame, path: str, score: Callable[[DataFrame], Notes]) -> DataFrame:
     table = Table(predictions.sparkSession, path)
     staged = table.stage(predictions)
-    scores = score(table.read_part(staged))
+    scores = score(table.read_staged(staged))
     _log.info("held-out scores of %s: %s", path, scores)
     table.publish(staged, notes=scores)
     return table.read()

@@ -24,10 +24,12 @@ class Snapshots:
     Attributes:
         run_dates: The market dates of the pulls, including pulls without rows.
         rows: The dataset's stored columns, with ``run_date`` and ``shard_no``.
+        dirty: The values that didn't fit their type, with ``run_date``; ``None`` if there can be none.
     """
 
     run_dates: list[date]
     rows: DataFrame
+    dirty: DataFrame | None = None
 
 
 class Feed(Protocol):
@@ -48,6 +50,9 @@ class Feed(Protocol):
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         """The window label and the stored columns of the rows in windows that were asked for."""
 
+    def dirty_values(self, windows: Sequence[DateRange]) -> DataFrame | None:
+        """The values of those rows that didn't fit their type; ``None`` if there can be none."""
+
     def calls(self) -> DataFrame | None:
         """The attempts that this feed made to call a service, by window; ``None`` without one."""
 

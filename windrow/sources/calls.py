@@ -1,26 +1,28 @@
-"""The part of a remote scan that runs inside a task: pacing, retries and typing of responses."""
+"""The part of a remote scan that runs inside a task: pacing, retries and saving of answers."""
 
 from __future__ import annotations
 
 import functools
+import hashlib
+import json
 import math
 import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
 
+from windrow.sources.responses import typed_rows
+from windrow.storage.task_files import SharedFolder
+
 # Tasks receive this module's code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_BATCH = 10_000
-
 
 class Clock:
     """Wall-clock time. Replace it to let waits pass without sleeping."""
@@ -43,8 +45,7 @@ class CallPolicy:
         attempts: How often a request is tried in all.
         base_delay: Seconds to wait after the first failure. Every further wait doubles.
         max_delay: The longest single wait, in seconds.
-        lanes: The number of tasks that call side by side.
-        requests_per_wave: Responses are made durable after this many requests.
+        lanes: The most tasks that call side by side. There are never more than cores.
         clock: Makes each task's clock.
     """
 
@@ -53,11 +54,10 @@ class CallPolicy:
     base_delay: float = 2
     max_delay: float = 60
     lanes: int = 8
-    requests_per_wave: int = 1000
     clock: Callable[[], Clock] = Clock
 
     def __post_init__(self) -> None:
-        for name in ("attempts", "lanes", "requests_per_wave"):
+        for name in ("attempts", "lanes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
@@ -73,9 +73,9 @@ class CallPolicy:
 
 
 class Call(NamedTuple):
-    """One attempt: when it began, in UTC, how long it took, and its error if it failed."""
+    """One attempt: when it began, in microseconds since the epoch, its duration and any error."""
 
-    started_at: datetime
+    started_at: int
     latency_ms: int
     error: str | None
 
@@ -100,7 +100,7 @@ class Lane:
 
     Time is cut into slots of one call each, and lane ``i`` of ``n`` owns every ``n``-th slot. Since
     slots are fixed on the wall clock, the lanes keep the budget together without talking to each
-    other, also across waves and repeated tasks.
+    other, also across fetches and repeated tasks.
     """
 
     def __init__(self, policy: CallPolicy, number: int) -> None:
@@ -129,7 +129,7 @@ class Lane:
         except Exception as failure:
             error = repr(failure)
         latency_ms = round((self._clock.now() - started) * 1000)
-        return response, Call(datetime.fromtimestamp(started, timezone.utc), latency_ms, error)
+        return response, Call(round(started * 1e6), latency_ms, error)
 
     def _await_slot(self) -> None:
         interval = self._policy.interval
@@ -142,62 +142,75 @@ class Lane:
         self._next_slot = slot + 1
 
 
-def answer_requests(
-    batches: Iterator[pa.RecordBatch],
-    *,
-    connect: Callable[[], Any],
-    method: str,
-    policy: CallPolicy,
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    """For each of a lane's requests, one line with its outcome and one line per received row."""
-    lane = Lane(policy, TaskContext.get().partitionId())
-    client = functools.cache(connect)
-    row_type = schema.field("row").type
-    fields = ",".join(field.name for field in row_type)
-    for request in (request for batch in batches for request in batch.to_pylist()):
-        keywords = dict(request.pop("parameters"), fields=fields)
-        answer = lane.ask(functools.partial(getattr(client(), method), **keywords))
+@dataclass(frozen=True, kw_only=True)
+class Caller:
+    """Works off the requests of one lane of a fetch.
+
+    Below ``folder``, ``answers`` has a Parquet file per answered request, with its outcome in the
+    footer. ``failures/FETCH`` names the requests that ran out of attempts, which stops other lanes.
+    """
+
+    connect: Callable[[], Any]
+    method: str
+    policy: CallPolicy
+    folder: str
+    fetch_id: str
+    stop_on_failure: bool
+    answer_schema: pa.Schema
+    outcome_schema: pa.Schema
+
+    def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A line with the outcome of each request, which come by ascending ``number``."""
+        lane, log = Lane(self.policy, TaskContext.get().partitionId()), SharedFolder(self.folder)
+        client, failures = functools.cache(self.connect), f"failures/{self.fetch_id}"
+        for key in (request for batch in batches for request in batch.to_pylist()):
+            number, parameters = key.pop("number"), dict(key.pop("parameters"))
+            if self.stop_on_failure and any(int(name) < number for name in log.names(failures)):
+                continue
+            identity = json.dumps([key, parameters], sort_keys=True, default=str)
+            name = f"answers/{hashlib.sha256(identity.encode()).hexdigest()}.parquet"
+            if log.has(name):
+                outcome = self._recall(log, name)
+            else:
+                outcome, rows = self._ask(lane, client, key, parameters)
+                if outcome["error"] is None:
+                    footer = {"fetch_id": self.fetch_id, "outcome": json.dumps(outcome)}
+                    with log.create(name) as stream:
+                        pq.write_table(rows.replace_schema_metadata(footer), stream)
+                elif self.stop_on_failure:
+                    with log.create(f"{failures}/{number}") as stream:
+                        stream.write(outcome["error"].encode())
+            yield pa.RecordBatch.from_pylist([key | outcome], self.outcome_schema)
+
+    def _recall(self, log: SharedFolder, name: str) -> dict:
+        """A saved outcome. Its calls count only for the fetch that made them."""
+        with log.open(name) as saved:
+            footer = pq.read_schema(saved).metadata
+        outcome = json.loads(footer[b"outcome"])
+        is_own = footer[b"fetch_id"].decode() == self.fetch_id
+        return outcome | {"calls": [Call(*call) for call in outcome["calls"] if is_own]}
+
+    def _ask(
+        self, lane: Lane, client: Callable[[], Any], key: dict, parameters: dict
+    ) -> tuple[dict, pa.Table]:
+        row_type = self.answer_schema.field("row").type
+        keywords = {**parameters, "fields": ",".join(field.name for field in row_type)}
+        answer = lane.ask(lambda: getattr(client(), self.method)(**keywords))
         try:
-            rows = typed_rows(answer.response, row_type)
+            rows, dirty = typed_rows(answer.response, row_type)
         except pa.ArrowException as mismatch:
-            # Failing the task instead would repeat every request that the lane has made.
-            rows, answer = typed_rows(None, row_type), replace(answer, error=repr(mismatch))
+            (rows, dirty), answer = typed_rows(None, row_type), replace(answer, error=repr(mismatch))
         outcome = {
             "attempts": answer.attempts,
             "backoff_seconds": answer.backoff_seconds,
             "rows_fetched": None if answer.error else len(rows),
+            "dirty_values": sum(len(texts) - texts.null_count for texts in dirty.flatten()),
             "error": answer.error,
             "calls": answer.calls,
         }
-        yield pa.RecordBatch.from_pylist([{**request, "outcome": outcome}], schema)
-        yield from _row_lines(request, rows, schema)
-
-
-def typed_rows(response: pd.DataFrame | pa.Table | None, row_type: pa.StructType) -> pa.Array:
-    """A response as structs of the declared type. Absent columns and pandas' NaN become null."""
-    size = 0 if response is None else len(response)
-    if not size:
-        return pa.array([], row_type)
-    if isinstance(response, pd.DataFrame):
-        wanted = [field.name for field in row_type if field.name in response.columns]
-        response = pa.Table.from_pandas(response[wanted], preserve_index=False)
-    columns = [
-        response[field.name].cast(field.type).combine_chunks()
-        if field.name in response.column_names
-        else pa.nulls(size, field.type)
-        for field in row_type
-    ]
-    return pa.StructArray.from_arrays(columns, fields=list(row_type))
-
-
-def _row_lines(request: dict, rows: pa.Array, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A response's rows beside their request, in batches that stay small however large it is."""
-    for done in range(0, len(rows), ROWS_PER_BATCH):
-        batch = rows.slice(done, ROWS_PER_BATCH)
         columns = {
-            name: pa.repeat(pa.scalar(value, schema.field(name).type), len(batch))
-            for name, value in {**request, "outcome": None}.items()
+            name: pa.repeat(pa.scalar(value, self.answer_schema.field(name).type), len(rows))
+            for name, value in key.items()
         }
-        positions = np.arange(len(batch)) + done + 1
-        yield pa.RecordBatch.from_pydict({**columns, "position": positions, "row": batch}, schema)
+        columns |= {"position": np.arange(1, len(rows) + 1), "row": rows, "dirty": dirty}
+        return outcome, pa.table(columns, self.answer_schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
@@ -19,8 +19,7 @@ from windrow.plans.windows import labelled_windows
 from windrow.session import scratch_folder
 from windrow.sources.base import Feed, Snapshots, SourceError
 from windrow.sources.calls import CallPolicy
-from windrow.sources.remote_scan import RemoteScan
-from windrow.storage.table import Table
+from windrow.sources.remote_scan import Fetched, RemoteScan
 
 
 @dataclass(frozen=True)
@@ -50,22 +49,21 @@ class ClientSource:
             (F.col("place") + 1).alias(SHARD_NO),
             F.create_map(F.lit(dataset.shard_column), "shard").alias("parameters"),
         )
-        scan = self._scan(dataset, [SHARD_NO])
-        failure = scan.fetch(requests).where(F.isnotnull("error")).first()
+        fetched = self._scan(dataset, [SHARD_NO]).fetch(requests, stop_on_failure=True)
+        failure = fetched.outcomes().where(F.isnotnull("error")).first()
         if failure:
             raise SourceError(f"{dataset.name}, shard {failure[SHARD_NO]}: {failure.error}")
         run_date = self.run_date or market_today()
-        rows = scan.rows().select(F.lit(run_date).alias("run_date"), SHARD_NO, *_stored(dataset))
-        return Snapshots([run_date], rows)
+        pull = [F.lit(run_date).alias("run_date"), SHARD_NO]
+        rows = fetched.rows().select(*pull, *_stored(dataset))
+        return Snapshots([run_date], rows, _dirty_values(fetched.rows(), dataset, pull))
 
     def feed(self, dataset: EventDataset, span: DateRange) -> Feed:
-        """A feed that logs its responses before anything reads them."""
-        kept_at = self.response_log and f"{self.response_log}/{dataset.name}"
-        scan = self._scan(dataset, BOUNDS, kept_at)
-        return _ClientFeed(scan, first_wave=scan.log.version().number)
+        """A feed that saves each response before it makes the next request."""
+        return _ClientFeed(self._scan(dataset, BOUNDS, self.response_log))
 
-    def _scan(self, dataset: Dataset, key: Sequence[str], kept_at: str | None = None) -> RemoteScan:
-        log = Table(self.spark, kept_at or scratch_folder(self.spark, "responses"))
+    def _scan(self, dataset: Dataset, key: Sequence[str], log: str | None = None) -> RemoteScan:
+        log = log or scratch_folder(self.spark, "responses")
         return RemoteScan(self.connect, dataset, key, log, self.policy)
 
 
@@ -80,27 +78,52 @@ def window_requests(windows: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class _ClientFeed:
     scan: RemoteScan
-    first_wave: int
+    fetches: list[Fetched] = field(default_factory=list)
 
     # What a window holds is the service's decision.
     places_by_date = False
 
     def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         if stored is None:
-            outcomes = self.scan.fetch(window_requests(windows), stop_on_failure=True)
-            return outcomes.select(*BOUNDS, "status", "rows_fetched", "error")
-        answered = self.request(windows.join(stored, list(BOUNDS), "left_anti"))
+            return self._fetch(windows)
+        answered = self._fetch(windows.join(stored, list(BOUNDS), "left_anti"))
         skipped = stored.join(windows, list(BOUNDS), "left_semi")
         return union_by_name([answered, skipped.withColumn("status", F.lit(SKIPPED))])
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
-        # One row per window of the run, so the calendar bounds the broadcast.
-        wanted = F.broadcast(labelled_windows(self.scan.log.spark, windows))
-        received = self.scan.rows().join(wanted, list(BOUNDS))
-        return received.select(WINDOW_LABEL, *_stored(self.scan.dataset))
+        return self._received(windows).select(WINDOW_LABEL, *_stored(self.scan.dataset))
+
+    def dirty_values(self, windows: Sequence[DateRange]) -> DataFrame:
+        return _dirty_values(self._received(windows), self.scan.dataset, [WINDOW_LABEL])
 
     def calls(self) -> DataFrame:
-        return self.scan.calls(self.first_wave)
+        return union_by_name(fetched.calls() for fetched in self.fetches)
+
+    def _fetch(self, windows: DataFrame) -> DataFrame:
+        """Ask for windows, but for none that lies past one that has failed."""
+        for earlier in self.fetches:
+            failed = earlier.outcomes().where(F.isnotnull("error")).agg(F.min("window_end")).scalar()
+            windows = windows.where(F.coalesce(F.col("window_end") < failed, F.lit(True)))
+        self.fetches.append(self.scan.fetch(window_requests(windows), stop_on_failure=True))
+        details = ("status", "rows_fetched", "error", "dirty_values")
+        return self.fetches[-1].outcomes().select(*BOUNDS, *details)
+
+    def _received(self, windows: Sequence[DateRange]) -> DataFrame:
+        rows = self.fetches[-1].rows()
+        # One row per window of the run, so the calendar bounds the broadcast.
+        return rows.join(F.broadcast(labelled_windows(rows.sparkSession, windows)), list(BOUNDS))
+
+
+def _dirty_values(received: DataFrame, dataset: Dataset, origin: list[Column | str]) -> DataFrame:
+    """A line per value that didn't fit its type: ``position`` and ``row``, ``column`` and ``text``."""
+    texts = [
+        F.struct(F.lit(name).alias("column"), F.col("dirty")[name].alias("text"))
+        for name in dataset.fields
+        if dataset.type_of(name) != "string"
+    ]
+    pairs = F.array(*texts).cast("array<struct<column: string, text: string>>")
+    dirty = F.filter(pairs, lambda pair: pair["text"].isNotNull())
+    return received.select(*origin, "position", "row", F.inline(dirty))
 
 
 def _stored(dataset: Dataset) -> list[Column]:

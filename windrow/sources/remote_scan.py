@@ -7,105 +7,115 @@ rows.
 
 from __future__ import annotations
 
-import functools
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow.datasets import Dataset
-from windrow.operators.dedup import keep_last
 from windrow.plans.manifest import FAILED, LOADED
-from windrow.sources.calls import CallPolicy, answer_requests
-from windrow.storage.table import Table
+from windrow.session import materialize
+from windrow.sources.calls import Caller, CallPolicy
+from windrow.storage.files import exists, no_rows, qualified, read_files
 
 _log = logging.getLogger(__name__)
 
-_OUTCOME_TYPE = (
-    "struct<attempts int, backoff_seconds double, rows_fetched bigint, error string, "
-    "calls array<struct<started_at timestamp_ntz, latency_ms bigint, error string>>>"
+_OUTCOME = (
+    "attempts int, backoff_seconds double, rows_fetched bigint, dirty_values bigint, error string, "
+    "calls array<struct<started_at timestamp_ntz, latency_ms bigint, error string>>"
 )
 
 
+@dataclass(frozen=True)
+class Fetched:
+    """What became of some requests, which the columns ``key`` identify."""
+
+    key: Sequence[str]
+    _lines: DataFrame
+    _answers: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """Each request's status, attempts, backoff seconds, rows, dirty values and last error."""
+        status = F.when(F.isnull("error"), LOADED).otherwise(FAILED)
+        return self._lines.drop("calls").withColumn("status", status)
+
+    def calls(self) -> DataFrame:
+        """Every attempt that this fetch made: key, ``attempt`` (from 1), time, latency and error."""
+        made = self._lines.select(*self.key, F.posexplode("calls").alias("index", "call"))
+        return made.select(*self.key, (F.col("index") + 1).alias("attempt"), "call.*")
+
+    def rows(self) -> DataFrame:
+        """All rows in the log: key, ``position`` in the response (from 1), ``row`` and ``dirty``.
+
+        ``dirty`` has the texts of the row's values that didn't fit their type and became null.
+        """
+        return self._answers
+
+
 @dataclass(frozen=True)
 class RemoteScan:
-    """Requests for one dataset, and the log of their responses.
+    """Requests for one dataset, and the folder ``log`` that keeps their answers.
 
-    Responses are written to ``log`` before anything reads them, so Spark never calls the service
-    again to recompute a result, and a scan that is restarted on the same log asks only for what is
-    still unanswered. Losing an executor repeats at most its lanes' share of one wave.
+    A task saves each answer under its request before it makes the next, and looks there before it
+    calls. So neither a repeated task nor a scan that is restarted on the same log asks again for
+    what was answered, and Spark never calls the service to recompute a result.
 
     Attributes:
-        connect: Makes the client. It is called once per task.
+        connect: Makes the client, once per task. If it fails, so does the attempt that needed it.
         request_key: The columns that identify a request, in the order in which requests are made.
     """
 
     connect: Callable[[], Any]
     dataset: Dataset
     request_key: Sequence[str]
-    log: Table
+    log: str
     policy: CallPolicy = CallPolicy()
 
-    def fetch(self, requests: DataFrame, stop_on_failure: bool = False) -> DataFrame:
-        """Make the requests that have no answer yet, and return the outcomes of all of them.
+    def fetch(self, requests: DataFrame, stop_on_failure: bool = False) -> Fetched:
+        """Make the requests that have no answer yet.
 
         Args:
             requests: The key columns and ``parameters``, a map of the client's keywords.
-            stop_on_failure: Begin no further wave once a request has run out of attempts.
+            stop_on_failure: Once a request has run out of attempts, leave out all later ones.
         """
-        if requests.sparkSession.conf.get("spark.speculation", "false") == "true":
-            _log.warning("spark.speculation is on, so slow lanes will repeat their requests")
-        key = list(self.request_key)
-        pending = requests.dropDuplicates(key)
-        if self.log.exists():
-            pending = pending.join(self.outcomes().where(F.isnull("error")), key, "left_anti")
-
-        wave_size = self.policy.requests_per_wave
-        total = pending.count()
-        # An empty first wave gives the log its schema.
-        for done in range(0, total if self.log.exists() else max(total, 1), wave_size):
-            wave = pending.orderBy(*key).offset(done).limit(wave_size)
-            wave_no = F.lit(self.log.version().number).alias("wave")
-            part = self.log.stage(self._call_in_lanes(wave).select("*", wave_no))
-            self.log.publish(part, "append")
-            if stop_on_failure and done + wave_size < total:
-                if not self.log.read_part(part).where(F.isnotnull("outcome.error")).isEmpty():
-                    break
-        return self.outcomes().join(requests, key, "left_semi")
-
-    def outcomes(self) -> DataFrame:
-        """Each request's status, attempts, backoff seconds, rows fetched and last error."""
-        logged = self.log.read().where(F.isnull("position"))
-        status = F.when(F.isnull("outcome.error"), LOADED).otherwise(FAILED)
-        latest = keep_last(logged, self.request_key, ["wave"])
-        return latest.select(*self.request_key, status.alias("status"), "outcome.*").drop("calls")
-
-    def calls(self, first_wave: int = 0) -> DataFrame:
-        """Every attempt from a wave on: request key, ``attempt`` (from 1), time, latency, error."""
-        logged = self.log.read().where(F.isnull("position") & (F.col("wave") >= first_wave))
-        made = logged.select("*", F.posexplode("outcome.calls").alias("index", "call"))
-        return made.select(*self.request_key, (F.col("index") + 1).alias("attempt"), "call.*")
-
-    def rows(self) -> DataFrame:
-        """The received rows: request key, ``position`` in the response (from 1) and ``row``."""
-        received = self.log.read().where(F.isnotnull("position"))
-        return received.select(*self.request_key, "position", "row")
-
-    def _call_in_lanes(self, requests: DataFrame) -> DataFrame:
-        row_type = f"struct<{self.dataset.schema(self.dataset.fields)}>"
-        logged = StructType.fromDDL(f"outcome {_OUTCOME_TYPE}, position bigint, row {row_type}")
-        schema = StructType([*requests.select(*self.request_key).schema, *logged])
-        call = functools.partial(
-            answer_requests,
+        spark, key = requests.sparkSession, list(self.request_key)
+        if spark.conf.get("spark.speculation", "false") == "true":
+            _log.warning("spark.speculation is on, so slow lanes may repeat their requests")
+        key_fields = requests.select(*key).schema.toNullable()
+        fields = self.dataset.schema(self.dataset.fields)
+        texts = ", ".join(f"`{name}` string" for name in self.dataset.fields)
+        received = StructType.fromDDL(f"position bigint, row struct<{fields}>, dirty struct<{texts}>")
+        answer_schema = StructType([*key_fields, *received])
+        outcome_schema = StructType([*key_fields, *StructType.fromDDL(_OUTCOME)])
+        # Answers to requests for other fields are no answers to these.
+        shape = hashlib.sha256(answer_schema.json().encode()).hexdigest()[:16]
+        folder = qualified(spark, f"{self.log}/{self.dataset.name}-{shape}")
+
+        # A lane that waits for a core would leave its share of the budget unused.
+        lanes = min(self.policy.lanes, spark.sparkContext.defaultParallelism)
+        caller = Caller(
             connect=self.connect,
             method=self.dataset.name,
-            policy=self.policy,
-            schema=to_arrow_schema(schema),
+            policy=replace(self.policy, lanes=lanes),
+            folder=folder,
+            fetch_id=uuid.uuid4().hex,
+            stop_on_failure=stop_on_failure,
+            answer_schema=to_arrow_schema(answer_schema),
+            outcome_schema=to_arrow_schema(outcome_schema),
         )
-        lanes = requests.repartition(self.policy.lanes).sortWithinPartitions(*self.request_key)
-        return lanes.select(*self.request_key, "parameters").mapInArrow(call, schema)
+        # One task numbers the requests. The call budget keeps them far fewer than it could take.
+        number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*key)) - 1
+        numbered = requests.dropDuplicates(key).select(*key, "parameters", number.alias("number"))
+        dealt = numbered.repartitionById(lanes, F.col("number") % lanes)
+        lines = dealt.sortWithinPartitions("number").mapInArrow(caller.answer_all, outcome_schema)
+        lines, answers = materialize(lines, "outcomes"), f"{folder}/answers"
+        if not exists(spark, answers):
+            return Fetched(key, lines, no_rows(spark, answer_schema))
+        return Fetched(key, lines, read_files(spark, answers, answer_schema))

@@ -91,5 +91,8 @@ class _TableFeed:
         dated = self.table.where(wanted).select(day_text(self.dataset).alias("_day_text"), *stored)
         return dated.join(F.broadcast(calendar), "_day_text").select(WINDOW_LABEL, *stored)
 
+    def dirty_values(self, windows: Sequence[DateRange]) -> None:
+        return None
+
     def calls(self) -> None:
         return None

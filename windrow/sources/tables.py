@@ -19,6 +19,7 @@ SCHEMAS = {
     "folder_files": (
         "file_id bigint, folder_id bigint, path string, modified_at timestamp_ntz, content string"
     ),
+    "folder_feed": f"{UNLOCKS.schema()}, folder_id bigint",
     "load_requests": (
         "request_id bigint, store_id bigint, dataset string, start_date string, end_date string, "
         "years int, grain string, resume boolean, force boolean, submitted_at timestamp_ntz"
@@ -34,10 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream of its files, present and future."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
+) -> DataFrame:
+    """One table as a stream of its files, present and future. A backlog comes in several batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def for_each_dataset(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from windrow.session import default_setting
+from windrow.session import default_setting, scratch_folder
 
 FORMATS = ("csv", "parquet")
 
@@ -54,16 +56,29 @@ def write_files(
     that shuffle, and can turn ``rebalance`` off.
     """
     if partition_by and rebalance:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = rebalanced(rows, partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    if not partition_by:
-        writer.save(path)
-        return
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+
+
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt out for a partitioned write: a task for a small partition, several for a hot one."""
     # Small partitions cost per file and not per byte, so they must not be gathered in one task.
-    default_setting(rows.sparkSession, _SMALLEST_TASK, "1k")
-    writer.partitionBy(*partition_by).save(path)
+    default_setting(rows.sparkSession, _SMALLEST_TASK, "16k")
+    return rows.hint("rebalance", *partition_by)
+
+
+@contextmanager
+def held_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``rows``, computed once into a new scratch folder that lasts as long as the block."""
+    path = scratch_folder(rows.sparkSession, label)
+    try:
+        write_files(rows, path)
+        yield read_files(rows.sparkSession, path, rows.schema)
+    finally:
+        remove_own(rows.sparkSession, path)
 
 
 def read_files(
@@ -110,11 +125,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, if it is still there. A folder is merged into an existing one."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(old):
+        return
+    if file_system.isDirectory(new):
+        names, taken = list_names(spark, source), set(list_names(spark, target))
+        for name in taken.intersection(names):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+        renames = [(old.suffix(f"/{n}"), new.suffix(f"/{n}")) for n in names if n not in taken]
+    else:
+        file_system.mkdirs(new.getParent())
+        renames = [(old, new)]
+    for before, after in renames:
+        if not file_system.rename(before, after):
+            raise OSError(f"{before} could not be moved to {after}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller has itself just made, under a name of its own."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -140,5 +179,10 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path for any location that Spark itself can reach."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@functools.cache
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

@@ -12,6 +12,7 @@ from windrow.datasets import Dataset, EventDataset
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, label_bounds
 from windrow.plans.manifest import CALL_LOG_SCHEMA, MANIFEST_SCHEMA
 from windrow.storage.files import FORMATS, no_rows
+from windrow.storage.history import read_as_of
 from windrow.storage.table import Notes, Table
 
 
@@ -43,6 +44,7 @@ class Store:
     - ``curated/DATASET``: one row per business key.
     - ``state/DATASET``: the manifest, with an entry per run and window, and the resume mark.
     - ``calls/DATASET``: a line per attempt to fetch a window from a service.
+    - ``dirty_values/DATASET``: the values of responses that didn't fit their type, laid out as raw.
 
     ``file_format`` applies to new raw and curated files; a store may hold both formats.
     ``store_id`` tells stores apart when their manifests are audited together.
@@ -74,6 +76,16 @@ class Store:
         """The dataset's log of service calls."""
         return Table(self.spark, f"{self.root}/calls/{dataset.name}")
 
+    def dirty_values(self, dataset: Dataset) -> Table:
+        """The quarantine of values that were stored as null, each with its row, column and text."""
+        path = f"{self.root}/dirty_values/{dataset.name}"
+        return Table(self.spark, path, partition_by=self.raw(dataset).partition_by)
+
+    def recover(self, dataset: EventDataset) -> None:
+        """Finish any publication that a killed run left half done."""
+        for table in (self.raw(dataset), self.manifest(dataset), self.curated(dataset)):
+            table.recover()
+
     def state(self, dataset: EventDataset) -> LoadState:
         """The saved load state."""
         return LoadState.from_notes(self.manifest(dataset).version().notes)
@@ -104,7 +116,7 @@ class Store:
         """
         raw = self.raw(dataset)
         if bookmark != 0 and raw.exists():
-            rows = raw.read(labels, bookmark)
+            rows = raw.read(labels) if bookmark is None else read_as_of(raw, bookmark, labels)
         else:
             stored = dataset.schema(dataset.stored_columns)
             rows = no_rows(self.spark, f"{stored}, run_seq bigint, {WINDOW_LABEL} string")

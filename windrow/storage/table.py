@@ -1,9 +1,10 @@
-"""A folder of CSV or Parquet files that can be replaced while it is being read.
+"""A plain folder of CSV or Parquet files that is written by staging and then publishing.
 
 Spark's own overwrite mode deletes before it writes: a failed job loses the table, a job can't
-replace the table it reads, and an empty partition leaves its old rows. So every write goes to a new
-folder, and a numbered JSON file then names the folders that make up the table. Nothing is deleted.
-A table has one writer at a time.
+replace the table it reads, and an empty partition leaves its old rows. So rows are first staged
+beside the table, in ``_windrow/NAME``. Publishing notes the moves to make, moves what is replaced
+out to there, and moves the staged files in. The table's own path only ever holds live rows, for any
+tool to read. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,64 +13,52 @@ import bisect
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from windrow.functions.values import value_counts
-from windrow.operators.union import union_by_name
 from windrow.session import side_by_side
 from windrow.storage import files
+from windrow.storage.layouts import Layout, layouts_after, read_entries
 
 Mode = Literal["replace", "append", "replace_partitions"]
 Notes = Mapping[str, Any]
 
-# Named like a partition, so that Spark reads the folders of many writes in one scan.
-_WRITE_PREFIX = "windrow_write=w"
+# In a list of a table's entries, the table's folder as a whole.
+WHOLE = ""
 
 
 @dataclass(frozen=True)
-class Part:
-    """Folders of a table that were written in one format and with one schema."""
+class Staged:
+    """Rows that are written but not yet part of a table."""
 
-    file_format: str
-    schema: dict
-    folders: list[str]
+    folder: str
+    layout: Layout
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds after a write, and the notes that were saved with that write."""
+    """One publication: its notes, and the files or partitions that it moved out and in."""
 
     number: int = 0
     notes: Notes = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
-    parts: list[Part] = field(default_factory=list)
-
-    @property
-    def folders(self) -> set[str]:
-        """The folders of all parts."""
-        return {folder for part in self.parts for folder in part.folders}
-
-    @property
-    def partitions(self) -> set[str]:
-        """The partition values of a table that is replaced by partition, as text."""
-        return set(map(_partition_value, self.folders))
-
-    def partitions_unlike(self, other: Version) -> set[str]:
-        """The partitions that were added, replaced or emptied between two versions."""
-        return set(map(_partition_value, self.folders ^ other.folders))
+    layouts: list[Layout] = field(default_factory=list)
+    staged: str = ""
+    retired: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, whose new files are laid out as by :func:`files.write_files`.
 
-    The first ``partition_by`` column is the unit of partial replacement.
+    The first ``partition_by`` column is the unit of partial replacement. Its values must need no
+    escaping in a folder's name, like numbers and dates.
     """
 
     spark: SparkSession
@@ -79,29 +68,36 @@ class Table:
     sort_by: Sequence[str] = ()
     rebalance: bool = True
 
+    def beside(self, name: str) -> str:
+        """A path that belongs to the table but lies outside it, hidden from readers above it."""
+        parent, slash, own = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_windrow/{own}/{name}"
+
     def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one. Version 0 is the table before any write."""
+        """The latest publication, or an earlier one. Version 0 is the table before any."""
         number = self._latest_number() if number is None else number
-        if not number:
-            return Version()
-        saved = json.loads(files.read_text(self.spark, self._version_file(number)))
-        return Version(**{**saved, "parts": [Part(**part) for part in saved["parts"]]})
+        return self._load(self._version_file(number)) if number else Version()
 
     def exists(self) -> bool:
         """Whether anything was ever published, even if it had no rows."""
         return files.exists(self.spark, self._version_file(1))
 
-    def read(
-        self, partitions: Iterable[object] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows of all or some partitions, now or in an earlier version, with all columns."""
-        parts = self.version(version).parts
-        if not parts:
+    def partitions(self) -> set[str]:
+        """The values of the first partition column that have rows, as text."""
+        return {name.partition("=")[2] for name in files.list_names(self.spark, self.path)}
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of all or some partitions, with the columns of all of them."""
+        current = self.version()
+        if files.exists(self.spark, self._version_file(current.number + 1, "pending")):
+            raise RuntimeError(f"{self.path} is half published; its writer must recover() it")
+        if not current.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        if partitions is not None:
-            wanted = self._partition_names(partitions)
-            parts = [self._select(part, lambda name: name in wanted) for part in parts]
-        return union_by_name(self.read_part(part) for part in parts)
+        if partitions is None and len(current.layouts) == 1:
+            return current.layouts[0].read(self.spark, self.path)
+        names = set(files.list_names(self.spark, self.path))
+        wanted = names if partitions is None else names & self.entry_names(partitions)
+        return read_entries(self.spark, current.layouts, dict.fromkeys(wanted, self.path))
 
     def write(self, rows: DataFrame, mode: Mode = "replace", notes: Notes | None = None) -> Table:
         """Stage and publish rows in one step. Returns the table, for reading it back."""
@@ -118,94 +114,94 @@ class Table:
         """
         sizes = dict.fromkeys(map(str, partitions), 0)
         if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = files.rebalanced(rows, self.partition_by)
         written = Observation()
         counts = value_counts(F.col(self.partition_by[0]).cast("string"), at_most=len(sizes))
         staged = replace(self, rebalance=False).stage(rows.observe(written, counts.alias("sizes")))
         found = dict(written.get["sizes"])
         if strays := found.keys() - sizes.keys():
             raise ValueError(f"{self.path} got rows for partitions not named: {sorted(strays)}")
-        sizes.update(found)
-        filled = sorted(self._partition_names(value for value, size in sizes.items() if size))
-        staged = replace(staged, folders=[f"{staged.folders[0]}/{name}" for name in filled])
         self.publish(staged, "replace_partitions", notes, emptied=sizes)
-        return sizes
+        return sizes | found
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write rows to a new folder, which readers don't see until it is published."""
-        folder = _WRITE_PREFIX + uuid.uuid4().hex[:16]
-        layout = (self.file_format, self.partition_by, self.sort_by, self.rebalance)
-        files.write_files(rows, f"{self.path}/{folder}", *layout)
-        return Part(self.file_format, rows.schema.toNullable().jsonValue(), [folder])
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows beside the table, where readers don't see them until they are published."""
+        folder = f"staged/{uuid.uuid4().hex[:16]}"
+        manner = (self.file_format, self.partition_by, self.sort_by, self.rebalance)
+        files.write_files(rows, self.beside(folder), *manner)
+        return Staged(folder, Layout(self.file_format, rows.schema.toNullable().jsonValue()))
 
-    def read_part(self, part: Part) -> DataFrame:
-        """The rows of one staged or published part."""
-        schema = StructType.fromJson(part.schema)
-        rows = files.read_files(self.spark, self.path, schema, part.file_format, part.folders)
-        return rows.select(*schema.names)
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Staged rows, until they are published."""
+        return staged.layout.read(self.spark, self.beside(staged.folder))
 
     def publish(
         self,
-        staged: Part,
+        staged: Staged,
         mode: Mode = "replace",
         notes: Notes | None = None,
         emptied: Iterable[object] = (),
     ) -> None:
-        """Make a staged part visible, together with ``notes``, in one step.
+        """Make staged rows part of the table, together with ``notes``.
 
-        ``replace_partitions`` replaces the partitions that the part has rows for, and also the
+        ``replace_partitions`` replaces the partitions that there are staged rows for, and also the
         ``emptied`` ones, whose new content is nothing.
         """
         if mode not in get_args(Mode):
             raise ValueError(f"mode {mode!r} is not one of {get_args(Mode)}")
-        current, partition_by = self.version(), list(self.partition_by)
-        kept = []
-        if mode != "replace":
-            if current.parts and current.partition_by != partition_by:
-                raise ValueError(f"{self.path} is partitioned by {current.partition_by}")
-            kept, staged = current.parts, self._by_partition(staged)
-        if mode == "replace_partitions":
-            gone = self._partition_names(emptied) | set(map(_last_name, staged.folders))
-            trimmed = [self._select(part, lambda name: name not in gone) for part in kept]
-            # A part that is replaced altogether takes its columns with it.
-            kept = [new for old, new in zip(kept, trimmed) if new.folders or not old.folders]
-        parts = _add_part(kept, staged)
-        published = Version(current.number + 1, dict(notes or {}), partition_by, parts)
-        content = json.dumps(asdict(published))
-        files.create_text(self.spark, self._version_file(published.number), content)
-
-    def partitions_added_since(self, number: int) -> set[str] | None:
-        """The partitions added after a version; ``None`` if anything else has changed too."""
-        then, now = self.version(number), self.version()
-        added = set(map(_partition_value, now.folders - then.folders))
-        same_columns = [part.schema for part in then.parts] == [part.schema for part in now.parts]
-        untouched = then.folders <= now.folders and added.isdisjoint(then.partitions)
-        return added if same_columns and untouched else None
+        current, partition_by = self.recover().version(), list(self.partition_by)
+        if not current.number and files.list_names(self.spark, self.path):
+            raise ValueError(f"{self.path} holds files that weren't published to it")
+        if mode == "replace":
+            retired, added, layouts = [WHOLE] * bool(current.number), [WHOLE], [staged.layout]
+        elif current.number and current.partition_by != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {current.partition_by}")
+        else:
+            live = set(files.list_names(self.spark, self.path))
+            added = files.list_names(self.spark, self.beside(staged.folder))
+            gone = {*added, *self.entry_names(emptied)} if mode == "replace_partitions" else set()
+            retired = sorted(live & gone)
+            layouts = layouts_after(current.layouts, live - gone, staged.layout, added)
+        moves = staged.folder, retired, added
+        version = Version(current.number + 1, dict(notes or {}), partition_by, layouts, *moves)
+        pending = self._version_file(version.number, "pending")
+        files.create_text(self.spark, pending, json.dumps(asdict(version)))
+        self._carry_out(version)
+        files.remove_own(self.spark, self.beside(staged.folder))
+
+    def recover(self) -> Table:
+        """Finish a publication that was interrupted. A writer does this before it reads."""
+        pending = self._version_file(self._latest_number() + 1, "pending")
+        if files.exists(self.spark, pending):
+            self._carry_out(self._load(pending))
+        return self
 
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind. Rows and notes stay."""
-        current = self.version()
-        replace(self, partition_by=current.partition_by).write(self.read(), notes=current.notes)
-
-    def live_folders(self) -> list[str]:
-        """The paths of the current version's files, for tools other than this library."""
-        return sorted(f"{self.path}/{folder}" for folder in self.version().folders)
-
-    def superseded_folders(self) -> list[str]:
-        """Paths that the current version does not use, for a retention job to expire."""
-        live = self.version().folders
-        partly_live = {folder.partition("/")[0] for folder in live} - live
-        candidates = [
-            f"{write}/{name}"
-            for write in partly_live
-            for name in files.list_names(self.spark, f"{self.path}/{write}")
-        ]
-        candidates += set(files.list_names(self.spark, self.path)) - partly_live
-        unused = set(candidates) - live
-        return sorted(f"{self.path}/{name}" for name in unused if name.startswith(_WRITE_PREFIX))
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
+        current = self.recover().version()
+        table = replace(self, partition_by=current.partition_by, rebalance=False)
+        table.write(files.rebalanced(self.read(), current.partition_by), notes=current.notes)
+
+    def entry_names(self, partitions: Iterable[object]) -> set[str]:
+        """The folder names of partition values."""
+        return {f"{self.partition_by[0]}={value}" for value in partitions}
+
+    def _carry_out(self, version: Version) -> None:
+        """Make the moves that haven't been made yet."""
+        for name in version.retired:
+            resting_place = self.beside(f"retired/{version.number}/{name}")
+            if not files.exists(self.spark, resting_place):
+                files.move(self.spark, f"{self.path}/{name}", resting_place)
+        files.move(self.spark, self.beside(version.staged), self.path)
+        pending = self._version_file(version.number, "pending")
+        files.move(self.spark, pending, self._version_file(version.number))
+
+    def _load(self, path: str) -> Version:
+        saved = json.loads(files.read_text(self.spark, path))
+        return Version(**{**saved, "layouts": [Layout(**layout) for layout in saved["layouts"]]})
+
+    def _version_file(self, number: int, extension: str = "json") -> str:
+        return self.beside(f"versions/{number:012d}.{extension}")
 
     def _latest_number(self) -> int:
         """Versions count from 1 without gaps, so the latest is found without listing them all."""
@@ -216,45 +212,10 @@ class Table:
         beyond = next(filter(is_missing, (2**power for power in itertools.count())))
         return bisect.bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _units(self, folder: str) -> list[str]:
-        """The separately replaceable folders in the folder of a write or of one partition."""
-        if "/" in folder or not self.partition_by:
-            return [folder]
-        names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names]
-
-    def _by_partition(self, part: Part) -> Part:
-        """The part with its partitions named singly. A table replaced only whole never needs it."""
-        units = [unit for folder in part.folders for unit in self._units(folder)]
-        return replace(part, folders=units)
-
-    def _select(self, part: Part, keeps: Callable[[str], bool]) -> Part:
-        units = self._by_partition(part).folders
-        return replace(part, folders=[unit for unit in units if keeps(_last_name(unit))])
-
-    def _partition_names(self, values: Iterable[object]) -> set[str]:
-        """Folder names for partition values that need no escaping: numbers, dates and labels."""
-        return {f"{self.partition_by[0]}={value}" for value in values}
-
 
 def write_together(*writes: tuple[Table, DataFrame]) -> None:
     """Replace several tables side by side. None is published until all are written."""
     tables = [table for table, _ in writes]
     staged = side_by_side(tables[0].spark, lambda write: Table.stage(*write), writes)
-    for table, part in zip(tables, staged):
-        table.publish(part)
-
-
-def _last_name(folder: str) -> str:
-    return folder.rpartition("/")[2]
-
-
-def _partition_value(folder: str) -> str:
-    return _last_name(folder).partition("=")[2]
-
-
-def _add_part(parts: list[Part], new: Part) -> list[Part]:
-    """Writes of one format and schema share a part, so that they are read in one scan."""
-    alike = [p for p in parts if (p.file_format, p.schema) == (new.file_format, new.schema)]
-    folders = [folder for part in (*alike, new) for folder in part.folders]
-    return [*(part for part in parts if part not in alike), replace(new, folders=folders)]
+    for table, rows in zip(tables, staged):
+        table.publish(rows)

@@ -6,17 +6,20 @@ depend on the order or size of batches.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.curation.merge import monthly_table, with_event_month
 from windrow.datasets import EventDataset, SnapshotDataset
 from windrow.folders.listing import raw_files
-from windrow.folders.records import RECORD_ORDER, read_records
+from windrow.folders.merging import keyed_folders, last_records
+from windrow.folders.records import RECORD_ORDER, Records, read_records
 from windrow.operators.dedup import keep_last, keep_last_with
 from windrow.plans.volumes import dated_events
 from windrow.storage.table import Table
-from windrow.storage.upsert import DEFAULT_BUCKETS, hash_partition
+from windrow.storage.upsert import COMPACT_EVERY, Merge
 from windrow.streaming.runner import RunningStream, Sink, start
 
 
@@ -30,7 +33,7 @@ def consolidate_events(
         Sink(
             monthly_table(spark, f"{output_dir}/curated"),
             prepare=lambda batch: with_event_month(batch, dataset),
-            merge=lambda rows: keep_last(rows, dataset.key, dataset.order),
+            merge=Merge(dataset.key, lambda rows: keep_last(rows, dataset.key, dataset.order)),
         ),
     ]
     dated = dated_events(events, dataset).select(*dataset.stored_columns)
@@ -42,24 +45,46 @@ def ingest_raw_files(
     dataset: EventDataset,
     output_dir: str,
     interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> RunningStream:
-    """Keep each folder's last CSV record per key in ``curated``, and bad ones in ``quarantine``."""
+    """Keep each folder's last CSV record per key in ``curated``, and bad ones in ``quarantine``.
+
+    A folder keeps all its records while none of its headers names a key column. A later file can
+    end that, so records of such files are stored one by one, and merged when the result is read.
+    """
     spark = files.sparkSession
-    bucket = hash_partition(["folder_id"], buckets)
-    sinks = [
-        Sink(
-            Table(spark, f"{output_dir}/quarantine"),
-            prepare=lambda batch: read_records(batch, dataset).malformed,
-        ),
-        Sink(
-            Table(spark, f"{output_dir}/curated", partition_by=["bucket"]),
-            prepare=lambda batch: read_records(batch, dataset).sound.withColumn("bucket", bucket),
-            merge=lambda rows: keep_last(rows, ["folder_id", *dataset.key], RECORD_ORDER),
-        ),
-    ]
-    raw = raw_files(files, [dataset]).select("folder_id", "path", "content")
-    return start(raw, sinks, output_dir, interval)
+    parsed = read_records(raw_files(files, [dataset]).select("folder_id", "path", "content"), dataset)
+    key = ["folder_id", *dataset.key, "own_place"]
+
+    def records_of(batch: DataFrame) -> Records:
+        return replace(parsed, lines=batch)
+
+    def placed(batch: DataFrame) -> DataFrame:
+        own_place = F.when(F.col("key_columns") == 0, F.struct(*RECORD_ORDER))
+        return records_of(batch.withColumn("own_place", own_place)).sound
+
+    quarantine = Sink(Table(spark, f"{output_dir}/quarantine"), lambda b: records_of(b).malformed)
+    folders = Sink(
+        Table(spark, f"{output_dir}/folders"),
+        lambda batch: keyed_folders(records_of(batch)),
+        Merge(["folder_id"], lambda rows: keep_last(rows, ["folder_id"], ["keyed"])),
+        compact_every,
+    )
+    curated = Sink(
+        Table(spark, f"{output_dir}/curated"),
+        placed,
+        Merge(key, lambda rows: keep_last(rows, key, RECORD_ORDER)),
+        compact_every,
+    )
+
+    def read() -> DataFrame:
+        rows = curated.read().drop("own_place")
+        no_key = F.coalesce(*[F.col(name).cast("string") for name in dataset.key]).isNull()
+        undecided = last_records(rows.where(no_key), folders.read(), dataset)
+        return rows.where(~no_key).unionByName(undecided)
+
+    running = start(parsed.lines, [quarantine, folders, curated], output_dir, interval)
+    return RunningStream(running.query, read)
 
 
 def track_dimension(
@@ -67,20 +92,21 @@ def track_dimension(
     dataset: SnapshotDataset,
     output_dir: str,
     interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> RunningStream:
     """Keep the last known row of every non-null key, with ``first_seen`` and ``last_seen``."""
     sightings = pulls.dropna(subset=list(dataset.key)).select(
         *dataset.stored_columns,
         F.col(dataset.pull_column).alias("first_seen"),
         F.col(dataset.pull_column).alias("last_seen"),
-        hash_partition(dataset.key, buckets).alias("bucket"),
-    )
-    order = ["last_seen", *dataset.order]
-    sink = Sink(
-        Table(pulls.sparkSession, f"{output_dir}/curated", partition_by=["bucket"]),
-        merge=lambda rows: keep_last_with(rows, dataset.key, order, first_seen=F.min("first_seen")),
     )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        order = ["last_seen", *dataset.order]
+        return keep_last_with(rows, dataset.key, order, first_seen=F.min("first_seen"))
+
+    table = Table(pulls.sparkSession, f"{output_dir}/curated")
+    sink = Sink(table, merge=Merge(dataset.key, merge), compact_every=compact_every)
     return start(sightings, [sink], output_dir, interval)
 
 

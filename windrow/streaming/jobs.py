@@ -28,8 +28,7 @@ def stream_raw_file_ingest(
 ) -> DataFrame:
     """Keep every folder's curated officer announcements current as its CSV files land."""
     files = stream_table(spark, data_dir, "folder_files")
-    running = curated.ingest_raw_files(files, OFFICERS, _output(spark, output_dir))
-    return running.finish().drop("record_no", "bucket")
+    return curated.ingest_raw_files(files, OFFICERS, _output(spark, output_dir)).finish()
 
 
 def stream_security_upsert(
@@ -57,7 +56,7 @@ def stream_load_progress(
     """Keep, per store, the day up to which its history has no hole."""
     entries = stream_table(spark, data_dir, "load_manifest")
     running = monitors.track_progress(entries, _output(spark, output_dir))
-    return running.finish().drop("bucket", "spans")
+    return running.finish().drop("spans")
 
 
 def stream_unlock_alerts(

@@ -18,13 +18,10 @@ from windrow.operators.intervals import merge_spans
 from windrow.operators.skew import salted_join
 from windrow.plans.manifest import LOADED, TARGET, has_status
 from windrow.plans.volumes import dated_events
-from windrow.session import setting
 from windrow.storage.table import Table
-from windrow.storage.upsert import DEFAULT_BUCKETS, hash_partition, month_partition, rows_beside
+from windrow.storage.upsert import COMPACT_EVERY, Merge, month_partition, rows_beside
 from windrow.streaming.runner import RunningStream, Sink, start
 
-_WEEK_STATE_STORES = "4"
-
 
 def count_weeks(
     events: DataFrame,
@@ -35,8 +32,7 @@ def count_weeks(
 ) -> RunningStream:
     """Count events per week of the grid that passes through ``anchor``, and flag full weeks.
 
-    The aggregation's state is one row per calendar week, so it needs no watermark, and only a few
-    state stores however many shuffle partitions the cluster uses otherwise.
+    The aggregation's state is one row per calendar week, so it needs no watermark.
     """
     week_start = F.date_sub("day", F.pmod(F.datediff("day", F.lit(anchor)), F.lit(7)))
     weeks = (
@@ -50,14 +46,17 @@ def count_weeks(
     # A batch holds the weeks that changed. Counts only grow, so the greatest is the newest.
     sink = Sink(
         Table(events.sparkSession, f"{output_dir}/weeks"),
-        merge=lambda rows: keep_last(rows, BOUNDS, ["row_count"]),
+        merge=Merge(BOUNDS, lambda rows: keep_last(rows, BOUNDS, ["row_count"])),
+        compact_every=1,
     )
-    with setting(events.sparkSession, "spark.sql.shuffle.partitions", _WEEK_STATE_STORES):
-        return start(weeks, [sink], output_dir, interval, output_mode="update")
+    return start(weeks, [sink], output_dir, interval, output_mode="update")
 
 
 def track_progress(
-    entries: DataFrame, output_dir: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+    entries: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> RunningStream:
     """Follow manifest entries, and keep each store's covered days and ``complete_through`` day.
 
@@ -66,10 +65,9 @@ def track_progress(
     """
 
     def merge(rows: DataFrame) -> DataFrame:
-        group = [*TARGET, "bucket"]
-        stretches = rows.select(*group, F.inline("spans"))
-        spans = merge_spans(stretches, group, *BOUNDS).toDF(*group, *BOUNDS)
-        return spans.groupBy(*group).agg(
+        stretches = rows.select(*TARGET, F.inline("spans"))
+        spans = merge_spans(stretches, TARGET, *BOUNDS).toDF(*TARGET, *BOUNDS)
+        return spans.groupBy(*TARGET).agg(
             F.min("window_start").alias("first_day"),
             F.max("window_end").alias("last_day"),
             F.min("window_end").alias("complete_through"),
@@ -77,13 +75,11 @@ def track_progress(
             F.collect_list(F.struct(*BOUNDS)).alias("spans"),
         )
 
-    loaded = entries.where(has_status(LOADED) & is_forward()).select(
-        *TARGET,
-        hash_partition(TARGET, buckets).alias("bucket"),
-        F.array(F.struct(*BOUNDS)).alias("spans"),
-    )
-    table = Table(entries.sparkSession, f"{output_dir}/progress", partition_by=["bucket"])
-    return start(loaded, [Sink(table, merge=merge)], output_dir, interval)
+    spans = F.array(F.struct(*BOUNDS)).alias("spans")
+    loaded = entries.where(has_status(LOADED) & is_forward()).select(*TARGET, spans)
+    table = Table(entries.sparkSession, f"{output_dir}/progress")
+    sink = Sink(table, merge=Merge(TARGET, merge), compact_every=compact_every)
+    return start(loaded, [sink], output_dir, interval)
 
 
 def alert_on_large_unlocks(
@@ -121,9 +117,7 @@ def watch_calls(lines: DataFrame, output_dir: str, interval: str | None = None)
         return _unseen(batch.distinct(), counted, ["call_id"])
 
     def in_windows(batch: DataFrame) -> DataFrame:
-        spread = new_calls(batch).withColumn(
-            "window", F.window("started_at", "5 minutes", "1 minute")
-        )
+        spread = batch.withColumn("window", F.window("started_at", "5 minutes", "1 minute"))
         return spread.select(
             "store_id",
             F.col("window.start").alias("window_start"),
@@ -147,10 +141,11 @@ def watch_calls(lines: DataFrame, output_dir: str, interval: str | None = None)
         month_partition(F.col("started_at").cast("date")).alias("month"),
     )
     sinks = [
-        Sink(windows, in_windows, add_up),
-        Sink(counted, lambda batch: new_calls(batch).select("call_id", "month")),
+        Sink(windows, in_windows, Merge(["store_id", "window_start"], add_up)),
+        Sink(counted, lambda batch: batch.select("call_id", "month")),
     ]
-    return RunningStream(start(calls, sinks, output_dir, interval).query, windows)
+    running = start(calls, sinks, output_dir, interval, prepare=new_calls)
+    return RunningStream(running.query, windows.read)
 
 
 def _unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.session import materialize
-from windrow.storage.files import read_text
+from windrow.storage.files import held_briefly, read_text
 from windrow.storage.table import Notes, Table
-from windrow.storage.upsert import upsert
+from windrow.storage.upsert import COMPACT_EVERY, LayeredTable, Merge, upsert
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -28,13 +27,15 @@ class Sink:
 
     Attributes:
         prepare: Turns the batch into rows for the table.
-        merge: Combines those with the stored rows of their partitions. Without it, they are
-            appended.
+        merge: Combines those with the stored rows of their keys; without it, they are appended. A
+            partitioned table rewrites the partitions concerned. Any other is a
+            :class:`LayeredTable` that is compacted every ``compact_every`` batches.
     """
 
     table: Table
     prepare: Transform | None = None
-    merge: Transform | None = None
+    merge: Merge | None = None
+    compact_every: int = COMPACT_EVERY
 
     def take(self, batch: DataFrame, notes: Notes) -> None:
         """Apply a batch, unless the table already has it."""
@@ -44,23 +45,34 @@ class Sink:
         if taken.get("batch_id", -1) >= notes["batch_id"]:
             return
         rows = self.prepare(batch) if self.prepare else batch
-        if self.merge:
+        if self._layered:
+            self._layered.upsert(rows, notes)
+        elif self.merge:
             upsert(self.table, rows, self.merge, notes)
         else:
             self.table.write(rows, "append", notes)
 
+    def read(self) -> DataFrame:
+        """What the table holds."""
+        return (self._layered or self.table).read()
+
+    @property
+    def _layered(self) -> LayeredTable | None:
+        is_layered = self.merge and not self.table.partition_by
+        return LayeredTable(self.table, self.merge, self.compact_every) if is_layered else None
+
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started query, and the table that holds its result."""
+    """A started query, and how to ``read`` its result so far."""
 
     query: StreamingQuery
-    result: Table
+    read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
         """Wait until the query ends, and read its result."""
         self.query.awaitTermination()
-        return self.result.read()
+        return self.read()
 
 
 def start(
@@ -69,23 +81,25 @@ def start(
     output_dir: str,
     interval: str | None = None,
     output_mode: str = "append",
+    prepare: Transform | None = None,
 ) -> RunningStream:
-    """Give each batch to the sinks in turn. The last sink holds the result.
+    """Compute each batch once, with ``prepare``, and give it to the sinks in turn.
 
-    With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it ends when it
-    has caught up, and the next start with the same ``output_dir`` continues from there.
+    The last sink holds the result. With an ``interval`` such as ``"1 minute"`` the query keeps
+    running. Without one it ends when it has caught up, and the next start with the same
+    ``output_dir`` continues from there.
     """
     checkpoint = f"{output_dir}/checkpoint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if output_mode != "append":
-            # An aggregation saves its state when the batch is computed. That must happen exactly
-            # once, also for a replayed batch that every sink skips.
-            batch = materialize(batch, "batch")
         identity = read_text(stream.sparkSession, f"{checkpoint}/metadata")
-        for sink in sinks:
-            sink.take(batch, {"stream": identity, "batch_id": batch_id})
+        # A replayed batch is computed even if all sinks skip it, so that aggregations save state.
+        with held_briefly(prepare(batch) if prepare else batch, "batch") as rows:
+            for sink in sinks:
+                sink.take(rows, {"stream": identity, "batch_id": batch_id})
 
+    for sink in sinks:
+        sink.table.recover()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return RunningStream(writer.foreachBatch(handle).trigger(**trigger).start(), sinks[-1].table)
+    return RunningStream(writer.foreachBatch(handle).trigger(**trigger).start(), sinks[-1].read)

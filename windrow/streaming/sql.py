@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from windrow.folders.sql import OFFICER_RECORDS
+from windrow.folders.sql import RANKED_OFFICERS
 from windrow.sql_parts import (
     COVERED_DAYS,
     DATED_UNLOCKS,
@@ -18,8 +18,8 @@ from windrow.sql_parts import (
 STREAM_CONSOLIDATE_SQL = f"SELECT row_seq, {UNLOCK_FIELDS} FROM {LAST_UNLOCKS}"
 
 STREAM_RAW_FILE_INGEST_SQL = f"""
-SELECT folder_id, path, {OFFICER_KEY}, gender, resume FROM {OFFICER_RECORDS}
-{last_per(f"folder_id, {OFFICER_KEY}", "path DESC, record_no DESC")}
+SELECT folder_id, path, record_no, {OFFICER_KEY}, gender, resume
+FROM {RANKED_OFFICERS} WHERE survives
 """
 
 STREAM_SECURITY_UPSERT_SQL = f"""

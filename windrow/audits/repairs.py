@@ -13,10 +13,13 @@ from windrow.plans.manifest import TARGET
 
 
 def plan_repairs(manifest: DataFrame) -> DataFrame:
-    """The options of one load request per gap and per thin window, with its ``reason``.
+    """One load request per gap and per thin window, with its ``reason``, ready for the queue.
 
     A gap is loaded in its dataset's usual grain. A thin window is already stored, so it needs
     ``force``, and a grain that gives its own bounds again for the new response to replace it.
+
+    A request counts as submitted at its store's latest run, and its id is a digest of all that it
+    says. Drafting again before anything has run thus gives the same requests.
     """
     gaps = find_gaps(manifest).select(
         *TARGET,
@@ -34,4 +37,15 @@ def plan_repairs(manifest: DataFrame) -> DataFrame:
         F.when(day_count(*BOUNDS) <= 7, "week").otherwise("month").alias("grain"),
         F.lit(True).alias("force"),
     )
-    return gaps.unionByName(thin_windows)
+    latest = manifest.groupBy(*TARGET).agg(F.max("run_at").alias("submitted_at"))
+    said = [*TARGET, "reason", "start_date", "end_date", F.col("submitted_at").cast("string")]
+    request_id = F.conv(F.md5(F.concat_ws("|", *said)).substr(1, 15), 16, 10).cast("bigint")
+    drafts = gaps.unionByName(thin_windows).join(latest, list(TARGET))
+    return drafts.select(
+        request_id.alias("request_id"),
+        *(*TARGET, "start_date", "end_date"),
+        F.lit(None).cast("int").alias("years"),
+        "grain",
+        F.lit(False).alias("resume"),
+        *("force", "submitted_at", "reason"),
+    )

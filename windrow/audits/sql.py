@@ -82,13 +82,22 @@ QUALIFY round(rows_per_day * 10 - median_per_day, 9) < 0
 """
 
 REPAIR_REQUESTS_SQL = f"""
-SELECT store_id, dataset, 'gap' AS reason, strftime(gap_start, '%Y%m%d') AS start_date,
-       strftime(gap_end, '%Y%m%d') AS end_date, NULL AS grain, false AS "force"
-FROM ({COVERAGE_GAPS_SQL})
-UNION ALL
-SELECT store_id, dataset, 'thin_window', strftime(window_start, '%Y%m%d'),
-       strftime(window_end, '%Y%m%d'), if(window_end - window_start < 7, 'week', 'month'), true
-FROM ({SUSPECT_WINDOWS_SQL})
+WITH drafts AS (
+    SELECT store_id, dataset, 'gap' AS reason, strftime(gap_start, '%Y%m%d') AS start_date,
+           strftime(gap_end, '%Y%m%d') AS end_date, NULL AS grain, false AS "force"
+    FROM ({COVERAGE_GAPS_SQL})
+    UNION ALL
+    SELECT store_id, dataset, 'thin_window', strftime(window_start, '%Y%m%d'),
+           strftime(window_end, '%Y%m%d'), if(window_end - window_start < 7, 'week', 'month'), true
+    FROM ({SUSPECT_WINDOWS_SQL})
+), latest AS (
+    SELECT store_id, dataset, max(run_at) AS submitted_at FROM load_manifest GROUP BY ALL
+)
+SELECT ('0x' || md5(concat_ws('|', store_id, dataset, reason, start_date, end_date, submitted_at))
+        [:15])::BIGINT AS request_id,
+       store_id, dataset, start_date, end_date, NULL::INT AS years, grain, false AS resume,
+       "force", submitted_at, reason
+FROM drafts JOIN latest USING (store_id, dataset)
 """
 
 RETRY_AUDIT_SQL = """

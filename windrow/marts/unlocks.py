@@ -14,6 +14,7 @@ from windrow.functions.dates import market_date, with_valid_day
 from windrow.functions.values import is_positive, positive_total
 from windrow.marts.securities import last_industries
 from windrow.operators.asof import asof_join
+from windrow.session import materialize
 
 
 def dated_unlocks(feed: DataFrame) -> DataFrame:
@@ -42,14 +43,13 @@ def with_details_of_the_day(feed: DataFrame, securities: DataFrame) -> DataFrame
         *("name", "industry", "list_status", "pulled_at", "row_seq"),
     )
     return asof_join(
-        dated_unlocks(feed).select("row_seq", "ts_code", "float_date"),
+        materialize(dated_unlocks(feed).select("row_seq", "ts_code", "float_date"), "unlock-days"),
         details,
         ["ts_code"],
         day="float_date",
         valid_from="snapshot_date",
         order=["pulled_at", "row_seq"],
         spread_by=["row_seq"],
-        asked=with_valid_day(feed, "float_date", "float_date"),
     )
 
 

@@ -7,7 +7,7 @@ whole text. Naive Bayes learns from them in one aggregation and predicts without
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ from windrow.marts.securities import last_industries, last_known
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 _LETTER_PAIRS = r"(?=(\p{L}\p{L}))"
-# The model has a weight per label and letter pair. Beyond this many, the rarest pairs get none.
-_MAX_WEIGHTS = 2**23
 
 
 def labelled_profiles(companies: DataFrame, securities: DataFrame) -> DataFrame:
@@ -40,10 +38,11 @@ def labelled_profiles(companies: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
-def classify(profiles: DataFrame) -> DataFrame:
+def classify(profiles: DataFrame, hash_buckets: int = 2**16) -> DataFrame:
     """Learn from the train rows, and give every row a ``predicted_industry`` and ``confidence``.
 
-    Both are null if there is nothing to learn from.
+    Both are null if there is nothing to learn from. Every letter pair counts, in one of
+    ``hash_buckets`` features, so the model's size doesn't depend on the texts.
     """
     kept = profiles.drop("description").columns
     is_train = F.col("subset") == TRAIN
@@ -55,14 +54,12 @@ def classify(profiles: DataFrame) -> DataFrame:
         )
 
     indexer = StringIndexer(inputCol="industry", outputCol="label").fit(profiles.where(is_train))
-    # One word that every text has keeps the vocabulary from being empty.
-    pairs = F.array_append(F.regexp_extract_all("description", F.lit(_LETTER_PAIRS), 1), "")
-    texts = profiles.withColumn("pairs", pairs)
-    vocabulary_size = max(_MAX_WEIGHTS // len(indexer.labels), 1)
-    counter = CountVectorizer(inputCol="pairs", outputCol="features", vocabSize=vocabulary_size)
-    features = counter.fit(texts.where(is_train)).transform(texts)
-
-    model = NaiveBayes().fit(indexer.transform(features.where(is_train)))
+    texts = profiles.withColumn("pairs", F.regexp_extract_all("description", F.lit(_LETTER_PAIRS)))
+    counter = HashingTF(inputCol="pairs", outputCol="features", numFeatures=hash_buckets)
+    features = counter.transform(texts)
+
+    # Most buckets are empty, and a whole count for each would outweigh a small industry's texts.
+    model = NaiveBayes(smoothing=0.05).fit(indexer.transform(features.where(is_train)))
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_industry", labels=indexer.labels
     )

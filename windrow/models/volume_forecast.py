@@ -20,10 +20,6 @@ from windrow.operators.skew import salted_join
 from windrow.plans.manifest import LOADED, SPLIT, TARGET, has_status
 from windrow.session import materialize
 
-# Limits, on the log scale, on one window's pull on the growth estimate and on the estimate itself.
-_MAX_RESIDUAL = 1.5
-_MAX_YEARLY_GROWTH = 0.5
-
 
 @dataclass(frozen=True)
 class VolumeModel:
@@ -33,10 +29,11 @@ class VolumeModel:
     seasons: DataFrame
     datasets: DataFrame
 
-    def predict(self, windows: DataFrame) -> DataFrame:
+    def predict(self, windows: DataFrame, row_cap: float = ROW_CAP) -> DataFrame:
         """Add ``predicted_rows``, from store, dataset and bounds alone.
 
-        An unseen store gets its dataset's typical level, and an unseen dataset gets 0.
+        An unseen store gets its dataset's typical level, and an unseen dataset gets 0. No
+        prediction exceeds both the source's ``row_cap`` and the dataset's largest response so far.
         """
         dated = _with_calendar(windows)
         known = (
@@ -45,7 +42,7 @@ class VolumeModel:
             .join(self.datasets, "dataset", "left")
         )
         rows = F.exp(F.coalesce("level", "typical_level") + _time_effect()) * day_count(*BOUNDS) - 1
-        predicted = F.least(F.greatest(rows, F.lit(0.0)), F.greatest("most_rows", F.lit(ROW_CAP)))
+        predicted = F.least(F.greatest(rows, F.lit(0.0)), F.greatest("most_rows", F.lit(row_cap)))
         return known.select(*windows.columns, predicted.alias("predicted_rows"))
 
 
@@ -54,15 +51,21 @@ def answered_windows(manifest: DataFrame) -> DataFrame:
     return manifest.where(has_status(LOADED, SPLIT) & (F.col("rows_fetched") >= 0) & is_forward())
 
 
-def fit(training: DataFrame) -> VolumeModel:
-    """Learn from :func:`answered_windows`: rough levels, then season and growth, then levels."""
+def fit(training: DataFrame, max_residual: float = 1.5, max_growth: float = 0.5) -> VolumeModel:
+    """Learn from :func:`answered_windows`: rough levels, then season and growth, then levels.
+
+    Args:
+        max_residual: A window pulls on season and growth as if its logarithmic rate were at most
+            this far from its store's level. Infinity lifts the limit.
+        max_growth: The greatest yearly change of that rate, up or down, to carry forward.
+    """
     log_rate = F.log((F.col("rows_fetched") + 1.0) / day_count(*BOUNDS))
     observed = _with_calendar(training).withColumn("log_rate", log_rate)
     rough = observed.groupBy(*TARGET).agg(
         _median(F.col("log_rate")).alias("level"), F.avg("years").alias("mean_years")
     )
 
-    residual = _clamp(F.col("log_rate") - F.col("level"), _MAX_RESIDUAL)
+    residual = _clamp(F.col("log_rate") - F.col("level"), max_residual)
     elapsed = F.col("years") - F.col("mean_years")
     months = (
         salted_join(observed, rough, TARGET, spread_by=["entry_id"])
@@ -78,7 +81,7 @@ def fit(training: DataFrame) -> VolumeModel:
     # added 1 pulls it to zero where history is too short to show any.
     twelve_months = Window.partitionBy("dataset")
     slope = F.sum("sxy").over(twelve_months) / (F.sum("sxx").over(twelve_months) + 1)
-    effects = months.withColumn("growth", _clamp(slope, _MAX_YEARLY_GROWTH))
+    effects = months.withColumn("growth", _clamp(slope, max_growth))
     season = F.col("residual") - F.col("growth") * F.col("elapsed")
     effects = materialize(
         effects.select("dataset", "month", "growth", season.alias("season")), "seasons"

@@ -19,7 +19,6 @@ def asof_join(
     valid_from: str,
     order: Sequence[str],
     spread_by: Sequence[str],
-    asked: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each fact the latest version of its key that is dated on or before its ``day``.
 
@@ -27,13 +26,13 @@ def asof_join(
     and day by carrying it forward along the calendar, so no fact meets more than one version.
 
     Args:
+        facts: Are read more than once, so they should be a stored table.
         valid_from: The date column of ``versions``.
         order: Decides among versions of one date; the greatest wins.
         spread_by: Columns of ``facts`` that spread a hot key and day over tasks.
-        asked: A cheaper table that holds the ``key`` and ``day`` of every fact.
     """
     place = [*key, day]
-    asked = (facts if asked is None else asked).select(*place)
+    asked = facts.select(*place)
     values = [name for name in versions.columns if name not in (*key, *order)]
     timeline = versions.select(
         *key,
@@ -46,5 +45,5 @@ def asof_join(
     )
     current = F.last("_version", ignorenulls=True).over(Window.partitionBy(*key).orderBy(day))
     answers = days.withColumn("_version", current).where("_asked").select(*place, "_version.*")
-    joined = salted_join(facts, answers, place, "left", spread_by=spread_by, counted_on=asked)
+    joined = salted_join(facts, answers, place, "left", spread_by=spread_by)
     return joined.select(*facts.columns, *values)

@@ -1,8 +1,8 @@
 """A generative model of how voters fire, given a hidden binary label.
 
-Each voter depends on the label and on one other voter. Those dependencies form the tree that
-explains the most of the voters' correlations (Chow and Liu, 1968), so voters that merely echo each
-other aren't counted twice. The tree and all firing rates are fitted by expectation maximisation
+Each voter depends on the label and on at most one other voter. Among strongly correlated voters,
+those dependencies form the trees that explain the most (Chow and Liu, 1968), so voters that merely
+echo each other aren't counted twice. Trees and firing rates are fitted by expectation maximisation
 over all documents. Known labels, where there are some, take the place of the hidden ones.
 """
 
@@ -21,6 +21,8 @@ from windrow.llm.runtime import Columns, map_tasks
 
 # How many documents a voter's overall rate counts for, in its rate given its parent's vote.
 _SMOOTHING = 2.0
+# Weaker dependencies are left out. If all were allowed, they could stand in for the hidden label.
+_LEAST_CORRELATION = 0.5
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class LabelModel:
 
     Attributes:
         shares: The share of each label among the documents.
-        parents: The voter that each voter depends on. The tree's root names itself.
+        parents: The voter that each voter depends on, or itself if there is none.
         rates: The chance to fire, by label, voter and the parent's vote.
         accuracies: The chance that a document is toxic when each voter fires.
         correlations: The correlation of each two voters' votes, by label.
@@ -108,30 +110,34 @@ def _co_firings(votes: np.ndarray, toxic: np.ndarray, docs: np.ndarray) -> np.nd
 def _maximise(co_firings: np.ndarray) -> LabelModel:
     both, fires, totals = co_firings[:, :-1, :-1], co_firings[:, :-1, -1], co_firings[:, -1, -1]
     first, second, total = fires[:, :, None], fires[:, None, :], totals[:, None, None]
+    overall = fires / totals[:, None]
+    deviation = np.sqrt(overall * (1 - overall))
+    covariance = both / total - overall[:, :, None] * overall[:, None, :]
+    correlations = covariance / (deviation[:, :, None] * deviation[:, None, :])
+
     # The documents by first voter's vote, second voter's vote, label, first voter, second voter.
     table = np.array([[total - first - second + both, second - both], [first - both, both]])
     table = np.maximum(table, 1e-9)
     independent = table.sum(axis=0, keepdims=True) * table.sum(axis=1, keepdims=True) / total
-    parents = _heaviest_tree((table * np.log(table / independent)).sum(axis=(0, 1, 2)))
+    information = (table * np.log(table / independent)).sum(axis=(0, 1, 2))
+    is_strong = np.abs(correlations).max(axis=0) >= _LEAST_CORRELATION
+    parents = _heaviest_forest(np.where(is_strong, information, 0))
 
-    voters, overall = np.arange(len(parents)), fires / totals[:, None]
+    voters = np.arange(len(parents))
     with_parent = table[:, :, :, voters, parents]
     given_parent = (with_parent[1] + _SMOOTHING * overall) / (with_parent.sum(axis=0) + _SMOOTHING)
-    rates = np.where(parents == voters, overall, given_parent).transpose(1, 2, 0)
-
-    deviation = np.sqrt(overall * (1 - overall))
-    covariance = both / total - overall[:, :, None] * overall[:, None, :]
-    correlations = covariance / (deviation[:, :, None] * deviation[:, None, :])
-    accuracies = fires[1] / fires.sum(axis=0)
-    rates = np.clip(rates, 1e-12, 1 - 1e-12)
-    return LabelModel(totals / totals.sum(), parents, rates, accuracies, correlations)
+    rates = np.clip(np.where(parents == voters, overall, given_parent), 1e-12, 1 - 1e-12)
+    shares, accuracies = totals / totals.sum(), fires[1] / fires.sum(axis=0)
+    return LabelModel(shares, parents, rates.transpose(1, 2, 0), accuracies, correlations)
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that is rooted at node 0."""
-    parents, joined = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in the maximum spanning forest of the positive weights."""
+    parents, joined = np.arange(len(weights)), np.arange(len(weights)) == 0
     while not joined.all():
         crossing = np.where(joined[:, None] & ~joined, weights, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        joined[child] = True
+        if weights[parent, child] > 0:
+            parents[child] = parent
     return parents

@@ -120,7 +120,7 @@ def score_toxicity(
     precisions = np.array([voter.precision for voter in voters])
     label_model = fit_label_model(ballots, precisions, options.iterations)
 
-    weights, intercept = _fit_classifier(kinds, cues, voters, label_model, options.penalty)
+    weights, intercept = _fit_classifier(kinds, cues, voters, label_model, options)
     model = ToxicityModel(voters, label_model, options.patterns, weights, intercept)
     return model.score_cues(found), model
 
@@ -181,7 +181,7 @@ def _fit_classifier(
     cues: list[str],
     voters: tuple[Voter, ...],
     label_model: LabelModel,
-    penalty: float,
+    options: ToxicityOptions,
 ) -> tuple[dict[str, float], float]:
     """Logistic regression in which each row counts as toxic and as clean by its posterior."""
     labelled = map_tasks(
@@ -192,12 +192,13 @@ def _fit_classifier(
         ),
         _TRAINING,
     )
-    # One imagined document per cue of a voter lets the cues that the corpus lacks count too.
-    imagined = [{"cues": [], "label": 0.01, "docs": float(len(cues))}] + [
-        {"cues": [cue], "label": accuracy, "docs": 1.0}
+    # An imagined document per cue of a voter makes it count even if the corpus never has it alone.
+    imagined = [
+        {"cues": [cue], "label": accuracy, "docs": float(options.label_weight)}
         for voter, accuracy in zip(voters, label_model.accuracies.tolist())
         for cue in voter.cues
     ]
+    imagined.append({"cues": [], "label": 0.0, "docs": sum(row["docs"] for row in imagined)})
     prior = kinds.sparkSession.createDataFrame(pa.Table.from_pylist(imagined), _TRAINING)
     sides = [
         F.struct(F.lit(side).alias("label"), (F.col("docs") * share).alias("weight"))
@@ -205,9 +206,9 @@ def _fit_classifier(
     ]
     rows = stage(labelled.union(prior).select("cues", F.inline(F.array(*sides))), "training")
 
-    total = rows.agg(F.sum("weight")).first()[0]
+    penalty = options.penalty / rows.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        weightCol="weight", regParam=penalty / total, standardization=False, maxIter=50, tol=1e-4
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
     vectors = CountVectorizerModel.from_vocabulary(cues, "cues", "features", binary=True)
     fitted = regression.fit(vectors.transform(rows))

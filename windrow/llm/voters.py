@@ -45,6 +45,8 @@ PATTERNS = {
 _HAND_WRITTEN_PRECISION = 0.8
 _WEAK_SIGNS = {"shouting": 0.2}
 _COVERS = 2
+# The least log-likelihood ratio of an induced cue. Among so many terms, less comes about by chance.
+_EVIDENCE = 10.0
 
 
 class Voter(NamedTuple):
@@ -80,12 +82,17 @@ def telling_cues(
     beyond what ``precision`` asks for. A clean example counts as ``clean_weight`` toxic ones.
     """
     counted = map_pieces(examples, _count_terms, "term string, level long, toxic long, texts long")
-    toxic = F.col("toxic")
-    gain = toxic - precision * (toxic + clean_weight * (F.col("texts") - toxic))
+    toxic, texts, clean = F.col("toxic"), F.col("texts"), F.col("texts") - F.col("toxic")
+    gain = toxic - precision * (toxic + clean_weight * clean)
+    usual = examples.agg(F.avg(toxic.cast("int"))).scalar()
+    evidence = sum(
+        F.zeroifnull(count * F.log(F.try_divide(count, texts * share)))
+        for count, share in ((toxic, usual), (clean, 1 - usual))
+    )
     best = (
         counted.groupBy("term", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((toxic >= support) & (gain > 0))
+        .where((toxic >= support) & (gain > 0) & (evidence >= _EVIDENCE))
         .orderBy(F.desc(gain), "term", "level")
         .limit(most)
     )
@@ -119,8 +126,8 @@ def induce_voters(
         fired = right + clean_weight * clean_with[cue]
         return right - precision * fired if right >= support else 0.0
 
-    # Of cues that gain alike, the one at the lowest level and with the longest stem is the safest.
-    candidates = sorted(toxic_with, key=lambda cue: (cue.partition("+")[2], -len(cue), cue))
+    # Of cues that gain alike, the one at the lowest level and with the most letters is the safest.
+    candidates = sorted(toxic_with, key=lambda c: (c.partition("+")[2], -len(_letters(c)), c))
     voters: list[Voter] = []
     found: set[int] = set()
     covers = 0
@@ -139,10 +146,14 @@ def induce_voters(
 
 def _related(one: str, other: str) -> bool:
     """Whether the letters of one cue begin those of the other."""
-    shorter, longer = sorted(cue.partition("+")[0].rstrip("*") for cue in (one, other))
+    shorter, longer = sorted(map(_letters, (one, other)))
     return longer.startswith(shorter)
 
 
+def _letters(cue: str) -> str:
+    return cue.partition("+")[0].rstrip("*")
+
+
 def _find(cues: tuple[str, ...], patterns: dict[str, str], piece: pa.RecordBatch) -> Columns:
     terms, cue_at = _cue_table(cues)
     rows, found, levels = _TermCounts(piece["text"]).levels(terms)

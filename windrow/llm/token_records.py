@@ -14,15 +14,14 @@ folder that has one is complete. Tasks reach the shards through PyArrow's file s
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import struct
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from windrow.llm.runtime import Columns, map_tasks
 from windrow.llm.tokenizing import TOKEN_LISTS, WordCache, read_tokenizer, splits_at_words
 from windrow.llm.words import whole_text
 from windrow.storage.files import qualified, read_files
+from windrow.storage.task_files import SharedFolder
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -40,6 +40,7 @@ _HEADER = struct.Struct("<q?B")
 # Added to a rotated CRC, so that data which embeds checksums is still checked well.
 _MASK_DELTA = 0xA282EAD8
 
+_SHARD = "shards/shard-{:06d}.rec"
 _INDEX = "doc_id long, shard int, offset long, length long, n_tokens long, start_in_shard long"
 _BYTES_PER_READ = 2 << 20
 
@@ -164,18 +165,13 @@ def _write_shard(
     folder: str, encoder: _Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Write a task's rows as one shard, and yield their index entries."""
-    batch = next(batches, None)
-    if batch is None:
+    first = next(batches, None)
+    if first is None:
         return
-    task = TaskContext.get()
-    shard = task.partitionId()
-    file_system, path = _locate(folder, shard)
-    parent, _, name = path.rpartition("/")
-    file_system.create_dir(parent)
-    draft = f"{parent}/_{name}.{task.taskAttemptId()}"
+    shard = TaskContext.get().partitionId()
     written = tokens_before = 0
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        while batch is not None:
+    with SharedFolder(folder).create(_SHARD.format(shard)) as stream:
+        for batch in itertools.chain([first], batches):
             tokens = list(encoder.encode(batch["text"]))
             records = list(map(frame_record, batch["doc_id"].to_pylist(), tokens))
             stream.write(b"".join(records))
@@ -183,43 +179,30 @@ def _write_shard(
             *offsets, written = (written + offsets_of(lengths)).tolist()
             *starts, tokens_before = (tokens_before + offsets_of(counts)).tolist()
             yield batch["doc_id"], [shard] * len(batch), offsets, lengths, counts, starts
-            batch = next(batches, None)
-    file_system.move(draft, path)
 
 
 def _read_entries(
     folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    shards = SharedFolder(folder)
     for batch in batches:
         portion = offsets_of(batch["length"].to_numpy())[:-1] // _BYTES_PER_READ
         for rows in np.split(np.arange(len(batch)), np.flatnonzero(changes(portion))[1:]):
             entries = batch.take(rows)
-            doc_ids, tokens = zip(*map(parse_record, _fetch(folder, entries)))
+            doc_ids, tokens = zip(*map(parse_record, _fetch(shards, entries)))
             counts = list(map(len, tokens))
             ids = np.concatenate(tokens).astype(np.int32)
             column = (to_binaries if packed else to_lists)(ids, offsets_of(counts))
             yield list(doc_ids), entries["start"], counts, column
 
 
-def _fetch(folder: str, entries: pa.RecordBatch) -> Iterator[bytes]:
+def _fetch(folder: SharedFolder, entries: pa.RecordBatch) -> Iterator[bytes]:
     """The records of index entries. Those that follow each other in a shard take one read."""
     shards, offsets, lengths = (entries[name].to_numpy() for name in ("shard", "offset", "length"))
     ends = offsets + lengths
     jumps = changes(shards) | (offsets != np.roll(ends, 1))
     for run in np.split(np.arange(len(entries)), np.flatnonzero(jumps)[1:]):
-        file_system, path = _locate(folder, shards[run[0]])
         origin = offsets[run[0]]
-        with file_system.open_input_file(path) as shard:
+        with folder.open(_SHARD.format(shards[run[0]])) as shard:
             content = shard.read_at(ends[run[-1]] - origin, origin)
         yield from (content[offsets[row] - origin : ends[row] - origin] for row in run)
-
-
-def _locate(folder: str, shard: int) -> tuple[pa.fs.FileSystem, str]:
-    file_system, root = _file_system(folder)
-    return file_system, f"{root}/shards/shard-{shard:06d}.rec"
-
-
-@functools.cache
-def _file_system(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """PyArrow's view of a qualified Hadoop path, which isn't escaped and calls S3 ``s3a``."""
-    return pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))

@@ -219,7 +219,7 @@ def test_many_folders_resume_each_from_its_own_mark(spark, tmp_path, caplog):
 
 def test_missing_days_are_flagged_if_the_mark_has_passed_them(spark):
     stems = ["20240101_20240103", "20240106_20240107", "20240110_20240110"]
-    contents = [(f, f"raw/share_float/share_float_{stem}.csv", "") for stem in stems for f in (1, 2)]
+    contents = [(f, f"raw/share_float/share_float_{s}.csv", "") for s in stems for f in (1, 2)]
     contents += [
         (folder, "state/share_float.json", f'{{"last_end_date": "{mark}"}}')
         for folder, mark in ((1, "20240107"), (2, "20240112"))

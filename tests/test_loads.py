@@ -234,7 +234,8 @@ def test_an_emptied_dimension_keeps_its_path_and_columns(spark, tmp_path, file_f
     for rows, expected in ((table, [("SZSE",)]), (table.limit(0), [])):
         path = publish_current(store, rows, COMPANIES)
         plain = spark.read.format(file_format).load(path, header=True)
-        assert (tuple(plain.columns), tuples(plain, "exchange")) == (COMPANIES.stored_columns, expected)
+        assert tuple(plain.columns) == COMPANIES.stored_columns
+        assert tuples(plain, "exchange") == expected
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -256,7 +257,6 @@ def test_a_refresh_reloads_only_what_changed_and_equals_a_fresh_load(spark, tmp_
     fetched = tuples(reloaded, "window_end", "rows_fetched")
     assert fetched == [(jan(1), 1), (jan(4), 5), (jan(21), 1)]
     assert refresh(store, new.table, READINGS).isEmpty()
-    assert load_events(store, new, READINGS, january(1, 28), resume=True).fetch_count == 0
 
     load_events(fresh, new, READINGS, january(1, 28))
     assert consolidate(store, READINGS) == consolidate(fresh, READINGS) == 5
@@ -264,6 +264,14 @@ def test_a_refresh_reloads_only_what_changed_and_equals_a_fresh_load(spark, tmp_
     assert tables[0] == tables[1]
 
 
+def test_a_resume_after_a_refresh_fetches_nothing(spark, store):
+    load_events(store, readings(spark, ("A", 2, "old")), READINGS, january(1, 28))
+    corrected = readings(spark, ("A", 2, "new"))
+    assert refresh(store, corrected.table, READINGS).count() == 1
+    resumed = load_events(store, corrected, READINGS, january(1, 28), resume=True)
+    assert (resumed.window_count, resumed.last_end_date) == (0, jan(28))
+
+
 def test_an_emptied_raw_zone_leaves_the_curated_table_alone(spark, store):
     assert consolidate(store, READINGS) == 0
     assert store.raw_windows(READINGS).isEmpty() and not store.curated(READINGS).exists()

@@ -162,7 +162,8 @@ def test_a_restarted_scan_repeats_no_answered_request(spark, service, tmp_path):
     scan = RemoteScan(service.connect, UNLOCKS, BOUNDS, str(tmp_path / "log"), policy)
     requests = window_requests(tile(spark, january(1, 6), "day"))
 
-    stopped = tuples(scan.fetch(requests, stop_on_failure=True).outcomes(), "window_start", "status")
+    outcomes = scan.fetch(requests, stop_on_failure=True).outcomes()
+    stopped = tuples(outcomes, "window_start", "status")
     assert max(stopped) == (jan(3), "failed")
     service.failures.clear()
     fetched = scan.fetch(requests)
@@ -221,7 +222,7 @@ def test_a_dirty_value_is_stored_as_null_and_quarantined_once(service, source, s
     dirty = tuples(store.dirty_values(UNLOCKS).read(), "row.float_date", "column", "text")
     assert dirty == [("20240101", "float_share", "many")]
 
-    service.answers["SSE"] = [{"ts_code": "A", "employees": "--"}, {"ts_code": "B", "employees": 7.0}]
+    service.answers["SSE"] = [{"ts_code": str(n), "employees": n} for n in ("--", 7.0)]
     load_snapshot(store, source, COMPANIES)
     assert tuples(store.curated(COMPANIES).read(), "employees") == [(None,), (7,)]
     assert tuples(store.dirty_values(COMPANIES).read(), "position", "text") == [(1, "--")]

@@ -81,7 +81,7 @@ def test_an_interrupted_publication_is_never_read_and_can_be_finished(
         made.append(arguments)
         move(*arguments)
 
-    old, new = ([(value, part) for part in parts] for value, parts in (("a", (1, 2)), ("b", (2, 3))))
+    old, new = [("a", 1), ("a", 2)], [("b", 2), ("b", 3)]
     table = Table(spark, str(tmp_path), partition_by=["p"])
     table.write(frame(spark, "v string, p int", old))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -89,7 +89,7 @@ def _changes(arguments: argparse.Namespace) -> None:
     bookmark = store.bookmark(dataset)
     _deliver(changes_since(store, dataset, arguments.since, bookmark), arguments)
     # A preview shows only some changes, and whoever went on from its bookmark would lose the rest.
-    print(f"bookmark: {bookmark}" if arguments.save else "a preview; --save gives all and a bookmark")
+    print(f"bookmark: {bookmark}" if arguments.save else "--save gives all changes and a bookmark")
 
 
 def _audit(arguments: argparse.Namespace) -> None:

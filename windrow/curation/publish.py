@@ -24,5 +24,6 @@ def publish_current(store: Store, table: DataFrame, dataset: Dataset) -> str:
         current = drop_repeats(pull, dataset.key, [SHARD_NO, *dataset.order])
         curated.write(current.select(*dataset.stored_columns))
     elif not table.isEmpty():
-        curated.write(drop_repeats(table.select(*dataset.stored_columns), dataset.key, dataset.order))
+        rows = table.select(*dataset.stored_columns)
+        curated.write(drop_repeats(rows, dataset.key, dataset.order))
     return curated.path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
-from windrow.folders.listing import format_of, raw_files, snapshot_files
+from windrow.folders.listing import raw_files, snapshot_files
 from windrow.folders.records import RECORD_ORDER, Records, read_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
@@ -66,12 +66,13 @@ def current_snapshots(files: DataFrame, dataset: SnapshotDataset, output_dir: st
 
 
 def keyed_folders(parsed: Records) -> DataFrame:
-    """Whether each folder is ``keyed``: some header names a key column, even one without records."""
-    return parsed.lines.groupBy("folder_id").agg((F.zeroifnull(F.max("key_columns")) > 0).alias("keyed"))
+    """Whether each folder is ``keyed``: any of its headers names a key column."""
+    keyed = F.zeroifnull(F.max("key_columns")) > 0
+    return parsed.lines.groupBy("folder_id").agg(keyed.alias("keyed"))
 
 
 def last_records(records: DataFrame, folders: DataFrame, dataset: EventDataset) -> DataFrame:
-    """The last record per folder and key, and all records of the ``folders`` that aren't ``keyed``."""
+    """The last record per folder and key, and all records of ``folders`` that aren't ``keyed``."""
     # Such folders are rare. Once their list's size is known, records need no shuffle to meet it.
     keyless = materialize(folders.where(~F.col("keyed")).select("folder_id", "keyed"), "keyless")
     own_place = F.when(~F.col("keyed"), F.struct(*RECORD_ORDER))

@@ -30,7 +30,7 @@ UNREADABLE_FILE = "unreadable_file"
 def decode_files(
     files: DataFrame, types: Mapping[str, str], headings: Sequence[str], key: Sequence[str]
 ) -> DataFrame:
-    """The lines of :class:`Records`, where ``headings`` are the files' own names for the columns."""
+    """The lines of :class:`Records`. ``headings`` are the files' own names for the columns."""
     described = files.drop("content")
     record_type = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
     decoded = f"key_columns int, records array<struct<{record_type}>>, fault string"

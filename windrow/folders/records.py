@@ -45,7 +45,7 @@ class Records:
 
     @property
     def malformed(self) -> DataFrame:
-        """CSV records with too many fields or an open quote, and Parquet files that can't be read."""
+        """CSV records with too many fields or an open quote, and unreadable Parquet files."""
         return self.lines.where(F.isnotnull("fault")).drop("key_columns", *self.fields)
 
     def parsed_once(self) -> Records:
@@ -128,5 +128,6 @@ def _parse_csv(
     ]
     record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
     typed = {name: csv_text.to_declared_type(F.col(name), name, types[name]) for name in types}
-    lines = records.select(*described, "key_columns", record_no, *texts, fault.alias("fault"), "record")
+    details = ["key_columns", record_no, *texts, fault.alias("fault"), "record"]
+    lines = records.select(*described, *details)
     return lines.withColumns(typed | {"record": F.when(F.isnotnull("fault"), F.col("record"))})

@@ -117,8 +117,8 @@ class FolderStores:
         grid = Grid(self.dataset.grain, F.col("start"), F.lit(span.end))
 
         dated = dated_events(feed, self.dataset, span)
-        days = dated.groupBy(*_DAY).agg(F.count("*").alias("rows_fetched")).join(starts, "folder_id")
-        days = days.where(F.col("day") >= F.col("start"))
+        counts = dated.groupBy(*_DAY).agg(F.count("*").alias("rows_fetched"))
+        days = counts.join(starts, "folder_id").where(F.col("day") >= F.col("start"))
         days = materialize(days.withColumns(grid.bounds(grid.index_of("day"))), "folder-days")
         planned = explode_windows(starts, grid).select(*_WINDOW)
         windows = materialize(self._decide(planned, days), "folder-windows")
@@ -168,7 +168,7 @@ class FolderStores:
         )
 
     def _decide(self, planned: DataFrame, days: DataFrame) -> DataFrame:
-        """The planned windows that aren't stored and the days of full ones, with their ``status``."""
+        """The ``status`` of the planned windows that aren't stored, and of full ones' days."""
         entries = self._committed(self.manifest).where(has_status(LOADED))
         stored = entries.select("store_id", *BOUNDS).toDF(*_WINDOW)
         as_window = dict.fromkeys(BOUNDS, F.col("day"))
@@ -181,7 +181,8 @@ class FolderStores:
 
         windows = request(planned, days)
         single_days = explode_days(windows.where(has_status(SPLIT)), *BOUNDS).withColumns(as_window)
-        return windows.unionByName(request(single_days.select(*_WINDOW), days.withColumns(as_window)))
+        of_days = request(single_days.select(*_WINDOW), days.withColumns(as_window))
+        return windows.unionByName(of_days)
 
     def _fetch(
         self, dated: DataFrame, days: DataFrame, windows: DataFrame, file_format: str

@@ -207,7 +207,8 @@ _FEED_TEXTS = ", ".join(f"nullif({name}, '') AS {name}" for name in UNLOCK_KEY.s
 FOLDER_RESUME_LOAD_SQL = f"""
 WITH marks AS (
     SELECT folder_id, try_cast(content AS JSON) AS state,
-           if(json_type(state, 'last_end_date') = 'VARCHAR', state ->> 'last_end_date', NULL) AS mark
+           if(json_type(state, 'last_end_date') = 'VARCHAR', state ->> 'last_end_date', NULL)
+               AS mark
     FROM folder_files WHERE path = 'state/share_float.json'
 ), starts AS (
     SELECT folder_id, greatest(DATE '2019-01-01', {valid_day("mark")} + 1) AS start
@@ -225,7 +226,8 @@ WITH marks AS (
         SELECT folder_id, day, if(sum(n) OVER (PARTITION BY folder_id, opening) >= 5500,
                                   {_WINDOW_PATH.format("day", "day")}, path) AS path
         FROM calendar ANTI JOIN folder_files USING (folder_id, path)
-        LEFT JOIN (SELECT folder_id, day, count(*) AS n FROM feed GROUP BY ALL) USING (folder_id, day)
+        LEFT JOIN (SELECT folder_id, day, count(*) AS n FROM feed GROUP BY ALL)
+            USING (folder_id, day)
     ) ANTI JOIN folder_files USING (folder_id, path)
 ), records AS (
     SELECT folder_id, path, 'old' AS origin, record_no, {UNLOCK_FIELDS},

@@ -34,7 +34,8 @@ def check_state_files(files: DataFrame) -> DataFrame:
 def mark_findings(files: DataFrame, dataset: EventDataset) -> DataFrame:
     """Every folder's saved ``last_end_date`` if it can be read at all, and a ``finding`` or null.
 
-    The finding is ``damaged_state``, or else ``mark_ahead`` or ``mark_behind`` of ``last_file_end``.
+    The finding is ``damaged_state``, or else ``mark_ahead`` or ``mark_behind`` of
+    ``last_file_end``.
     """
     ends = window_files(files, [dataset]).select("folder_id", "window_end")
     facts = union_by_name([files.select("folder_id"), ends, _read_states(files, [dataset])])

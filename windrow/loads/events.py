@@ -1,7 +1,7 @@
 """Load an event dataset by window: resume, skip, split, remove repeats, store, then move the mark.
 
-A run takes its windows in consecutive chunks, and commits each before it begins the next. A chunk is
-three queries: one decides its windows, one stores their rows, and one records them. The rows
+A run takes its windows in consecutive chunks, and commits each before it begins the next. A chunk
+is three queries: one decides its windows, one stores their rows, and one records them. The rows
 themselves are read once.
 """
 
@@ -126,7 +126,7 @@ def _request_with_splits(
 def _without_repeats(
     store: Store, feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]
 ) -> RunRows:
-    """The last row per key of each window. Reducing by key spreads a large one and shrinks a hot key."""
+    """The last row per key of each window. That spreads a large window and shrinks a hot key."""
     windows = [outcome.window for outcome in loaded]
     rows = drop_repeats(feed.rows(windows), dataset.key, dataset.order, within=[WINDOW_LABEL])
     # CSV reads empty text back as null, which can make two stored keys equal.

@@ -139,7 +139,7 @@ def _counts_by_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _filling_days(counts: DataFrame) -> DataFrame:
-    """For each dataset and ``window_start``, the end from which a window is full, if there is one."""
+    """For each dataset and ``window_start``, the end from which a window is full, if any."""
     earliest = F.date_sub("day", _LONGEST_WINDOW_DAYS - 1)
     reaching = counts.withColumn("window_start", F.explode(F.sequence(earliest, "day")))
     so_far = F.sum("row_count").over(Window.partitionBy("dataset", "window_start").orderBy("day"))

@@ -56,7 +56,7 @@ def sequence_requests(
 
 
 def _check_starts(runs: DataFrame, windows: DataFrame) -> DataFrame:
-    """The runs by the marks that they really reached, and whether that ``shifted`` their store's."""
+    """The runs by the marks really reached, and whether a start in their store has ``shifted``."""
     fetched = windows.where(~has_status(SKIPPED))
     ends = fetched.groupBy("request_id").agg(F.max("window_end").alias("reached"))
     # A request that didn't run keeps its guess, in case it does once the mark before it has moved.

@@ -24,7 +24,7 @@ class Snapshots:
     Attributes:
         run_dates: The market dates of the pulls, including pulls without rows.
         rows: The dataset's stored columns, with ``run_date`` and ``shard_no``.
-        dirty: The values that didn't fit their type, with ``run_date``; ``None`` if there can be none.
+        dirty: The values that didn't fit their type, with ``run_date``, if there can be any.
     """
 
     run_dates: list[date]

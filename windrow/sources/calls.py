@@ -199,7 +199,8 @@ class Caller:
         try:
             rows, dirty = typed_rows(answer.response, row_type)
         except pa.ArrowException as mismatch:
-            (rows, dirty), answer = typed_rows(None, row_type), replace(answer, error=repr(mismatch))
+            rows, dirty = typed_rows(None, row_type)
+            answer = replace(answer, error=repr(mismatch))
         outcome = {
             "attempts": answer.attempts,
             "backoff_seconds": answer.backoff_seconds,

@@ -102,7 +102,8 @@ class _ClientFeed:
     def _fetch(self, windows: DataFrame) -> DataFrame:
         """Ask for windows, but for none that lies past one that has failed."""
         for earlier in self.fetches:
-            failed = earlier.outcomes().where(F.isnotnull("error")).agg(F.min("window_end")).scalar()
+            failures = earlier.outcomes().where(F.isnotnull("error"))
+            failed = failures.agg(F.min("window_end")).scalar()
             windows = windows.where(F.coalesce(F.col("window_end") < failed, F.lit(True)))
         self.fetches.append(self.scan.fetch(window_requests(windows), stop_on_failure=True))
         details = ("status", "rows_fetched", "error", "dirty_values")
@@ -115,7 +116,7 @@ class _ClientFeed:
 
 
 def _dirty_values(received: DataFrame, dataset: Dataset, origin: list[Column | str]) -> DataFrame:
-    """A line per value that didn't fit its type: ``position`` and ``row``, ``column`` and ``text``."""
+    """Each value that didn't fit its type: ``position``, ``row``, ``column`` and ``text``."""
     texts = [
         F.struct(F.lit(name).alias("column"), F.col("dirty")[name].alias("text"))
         for name in dataset.fields

@@ -47,7 +47,7 @@ class Fetched:
         return self._lines.drop("calls").withColumn("status", status)
 
     def calls(self) -> DataFrame:
-        """Every attempt that this fetch made: key, ``attempt`` (from 1), time, latency and error."""
+        """Every attempt of this fetch: key, ``attempt`` (from 1), time, latency and error."""
         made = self._lines.select(*self.key, F.posexplode("calls").alias("index", "call"))
         return made.select(*self.key, (F.col("index") + 1).alias("attempt"), "call.*")
 
@@ -91,8 +91,8 @@ class RemoteScan:
         key_fields = requests.select(*key).schema.toNullable()
         fields = self.dataset.schema(self.dataset.fields)
         texts = ", ".join(f"`{name}` string" for name in self.dataset.fields)
-        received = StructType.fromDDL(f"position bigint, row struct<{fields}>, dirty struct<{texts}>")
-        answer_schema = StructType([*key_fields, *received])
+        received = f"position bigint, row struct<{fields}>, dirty struct<{texts}>"
+        answer_schema = StructType([*key_fields, *StructType.fromDDL(received)])
         outcome_schema = StructType([*key_fields, *StructType.fromDDL(_OUTCOME)])
         # Answers to requests for other fields are no answers to these.
         shape = hashlib.sha256(answer_schema.json().encode()).hexdigest()[:16]

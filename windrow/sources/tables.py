@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """One table as a stream of its files, present and future. A backlog comes in several batches."""
+    """One table as a stream of its files, present and future. A backlog takes several batches."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

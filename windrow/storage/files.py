@@ -64,7 +64,7 @@ def write_files(
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows dealt out for a partitioned write: a task for a small partition, several for a hot one."""
+    """Rows dealt out for a partitioned write: one task per partition, several for a hot one."""
     # Small partitions cost per file and not per byte, so they must not be gathered in one task.
     default_setting(rows.sparkSession, _SMALLEST_TASK, "16k")
     return rows.hint("rebalance", *partition_by)

@@ -46,7 +46,7 @@ def read_entries(
 def layouts_after(
     layouts: Sequence[Layout], kept: Collection[str], new: Layout, added: Collection[str]
 ) -> list[Layout]:
-    """The layouts once entries are added to those kept. One that loses all takes its columns along."""
+    """The layouts after a write. One that keeps no entry goes, and takes its columns along."""
     others = [old for old in _with_entries(layouts, kept) if old != new and old.entries]
     if mixed := {name for old in others for name in old.entries}.intersection(added):
         raise ValueError(f"{sorted(mixed)} would hold files of different formats or columns")

@@ -54,7 +54,8 @@ def test_a_corpus_of_pasted_pieces_loses_exactly_the_repeated_words(spark, min_w
         words, start = rng.choice(shared), rng.randrange(60)
         pasted = " ".join(words[start : start + rng.choice([min_words - 1, min_words, 70])])
         similar = edited(" ".join(words), rng.sample(range(130), rng.randint(1, 3)), tag)
-        return rng.choice([pasted, pasted.upper(), f"\n{similar}\n", prose(tag, 30), prose(tag, 80)])
+        own = prose(tag, 30), prose(tag, 80)
+        return rng.choice([pasted, pasted.upper(), f"\n{similar}\n", *own])
 
     texts = [rng.choice(" \n").join(part(f"{n}.{k}") for k in range(3)) for n in range(50)]
     found = find_repeats(documents(spark, enumerate(texts)), SubstringOptions(min_words))

@@ -68,7 +68,7 @@ def test_induced_voters_cover_the_examples_twice_with_unrelated_terms():
 
 def test_a_few_labels_teach_a_stem_that_no_lexicon_has(spark):
     def text(n):
-        abuse = f"zorv{prose(n, 1)} and zorv{prose(-n, 1)}" if n % 6 == 0 else ""
+        abuse = f"zorv{prose(n, 1)} zorv{prose(-n, 1)}" if n % 6 == 0 else ""
         return f"{prose(n, 40 + n)} {abuse}"
 
     docs = documents(spark, [(n, text(n)) for n in range(300)])

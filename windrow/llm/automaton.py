@@ -7,8 +7,9 @@ state with an arc for every symbol, and applies one gadget per merge ``left + ri
 * ``left`` arcs are redirected to a fresh copy of their target that has no ``right`` arc.
 
 All arcs of one label end in the same state, so the transition table needs only that target, and for
-each state the labels that it lacks. A state that lacks a label also lacks all that later merges grow
-from it. Labels are numbered so that these form one interval, which keeps the table at megabytes.
+each state the labels that it lacks. A state that lacks a label also lacks all that later merges
+grow from it. Labels are numbered so that these form one interval, which keeps the table at
+megabytes.
 """
 
 from __future__ import annotations

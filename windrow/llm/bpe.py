@@ -1,8 +1,8 @@
 """BPE encoding and decoding of documents with a tokenization automaton.
 
-The merges are compiled once and broadcast; their tables are bounded by the vocabulary. Documents are
-then encoded where they are read, without a shuffle. The ``tokenizers`` library only normalizes and
-pre-splits words, so that both follow the file's own rules. It applies no merge.
+The merges are compiled once and broadcast; their tables are bounded by the vocabulary. Documents
+are then encoded where they are read, without a shuffle. The ``tokenizers`` library only normalizes
+and pre-splits words, so that both follow the file's own rules. It applies no merge.
 """
 
 from __future__ import annotations

@@ -71,12 +71,12 @@ class LanguageModel:
     floors: np.ndarray
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, the ``nearest`` language, its cosine as ``score``, and ``lang``.
+        """Each row's ``doc_id``, ``nearest`` language, its cosine as ``score``, and ``lang``.
 
         ``lang`` is the nearest language, or ``und`` if the text is ``rejected`` as too far from it.
-        Only the whole ``text`` is read. If it is null or has no letter, or nothing was learned, both
-        are ``und`` and the score is 0. Ties go to the language that sorts first. Every row gives
-        one row, whatever its id. Other columns are ignored, and no rows give no rows.
+        Only the whole ``text`` is read. If it is null or has no letter, or nothing was learned,
+        both are ``und`` and the score is 0. Ties go to the language that sorts first. Every row
+        gives one row, whatever its id. Other columns are ignored, and no rows give no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         readable = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)).alias("readable")
@@ -97,7 +97,8 @@ def fit_languages(docs: DataFrame, options: LanguageOptions = LanguageOptions())
     most = options.max_model_bytes // (4 * features * options.centroids)
     # Copies of a text are sampled together and count once, so shares are taken of distinct texts.
     texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"), texts).limit(most + 1).collect()
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("docs"), texts)
+    sizes = counted.limit(most + 1).collect()
     if len(sizes) > most:
         raise ValueError(f"more than {most} languages would exceed max_model_bytes")
     if not sizes:
@@ -158,14 +159,15 @@ def _cluster_languages(
         centroids, cosines = _spherical_k_means([vector for _, vector in pairs], len(idf), options)
         nearest = cosines.argmax(axis=1)
         for cluster in np.unique(nearest).tolist():
-            floor = options.tolerance * float(np.quantile(cosines[nearest == cluster, cluster], 0.01))
+            members = cosines[nearest == cluster, cluster]
+            floor = options.tolerance * float(np.quantile(members, 0.01))
             yield [language], [cluster], [floor], [centroids[:, cluster].astype("<f4").tobytes()]
 
 
 def _spherical_k_means(
     vectors: list[_Vector], features: int, options: LanguageOptions
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids, and each vector's cosine with each. Clusters start as bands of text length."""
+    """Unit centroids, and each vector's cosine with each. Clusters start as bands of length."""
     rank = np.argsort(np.argsort([len(present) for present, _ in vectors], kind="stable"))
     nearest = rank * options.centroids // len(vectors)
     for _ in range(options.iterations):
@@ -213,11 +215,12 @@ def _count_ngrams(
     for extra in range(min(options.longest_ngram, len(codes))):
         hashes = (hashes[:-1] + codes[extra:]) * _MULTIPLIER
         first = rows[: len(hashes)]
-        np.copyto(keys[extra, : len(hashes)], first | hashes >> 32 - bits, where=first == rows[extra:])
+        own_keys = first | (hashes >> (32 - bits))
+        np.copyto(keys[extra, : len(hashes)], own_keys, where=first == rows[extra:])
     keys = keys.reshape(-1)
     keys.sort()
     keys = keys[: np.searchsorted(keys, np.uint32(_DROPPED))]
     firsts = np.flatnonzero(changes(keys))
     distinct = keys[firsts].astype(np.int64)
     offsets = np.searchsorted(distinct, np.arange(len(bounds)) << bits)
-    return distinct & (1 << bits) - 1, np.diff(firsts, append=len(keys)), offsets
+    return distinct & ((1 << bits) - 1), np.diff(firsts, append=len(keys)), offsets

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source is a queue that holds its documents once per epoch, shuffled anew each time. A copy
-*finishes* at the words that its source has sent with it, divided by the source's weight. Merging the
-queues by finish time keeps every prefix of the stream at the target weights, and when a source runs
-dry the others take over its share. The mix is the stream up to the budget.
+*finishes* at the words that its source has sent with it, divided by the source's weight. Merging
+the queues by finish time keeps every prefix of the stream at the target weights, and when a source
+runs dry the others take over its share. The mix is the stream up to the budget.
 
 Everything here is a built-in Spark expression; no Python runs in tasks.
 """
@@ -64,7 +64,7 @@ class Mix:
         return self._stream.select("doc_id", "queue.source", "epoch", "size", "finish", start)
 
     def report(self) -> DataFrame:
-        """A row per document: its ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
+        """Each document's ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
         joined = salted_join(self._sized, self._sources, ["queue"], spread_by=["identity"])
         copies = self._copies()
         taken = (copies * F.col("size")).alias("taken")

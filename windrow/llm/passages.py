@@ -2,8 +2,8 @@
 
 Every window of ``length`` words has an *anchor*: the least hash among its half-length shingles, a
 MinHash with one register. Equal windows have equal anchors, and neighbouring windows mostly share
-theirs, so the corpus-wide shuffle carries about four anchors per ``length`` words. Only windows whose
-anchor occurs in two documents are then compared by a hash of all their words.
+theirs, so the corpus-wide shuffle carries about four anchors per ``length`` words. Only windows
+whose anchor occurs in two documents are then compared by a hash of all their words.
 
 Both steps are plain aggregations that report back to the single document which owns a hash. A
 passage that a third of all documents share is thus reduced before each shuffle and never joined on.
@@ -34,7 +34,8 @@ def with_window_owners(texts: DataFrame, length: int) -> DataFrame:
     """
     named = texts.where(F.isnotnull("doc_id"))
     anchors = map_pieces(named, functools.partial(_anchors, length), _HASHES)
-    ends = anchors.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    extremes = F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+    ends = anchors.groupBy("hash").agg(*extremes)
     own_anchors = _per_document(ends.where(F.col("doc_id") == F.col("last")), "own_anchors")
 
     anchored = named.join(own_anchors, "doc_id", "left")

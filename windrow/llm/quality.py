@@ -73,10 +73,10 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every row of (``doc_id``, ``text``, ``lang``, ``source``) among its like.
 
-    Returns ``doc_id``, the counts of :func:`measure`, ``base_failed``, ``kept`` and the names of the
-    signals that are ``outliers``. Fences aren't fixed percentiles, so a clean group loses nothing.
-    The ratios of a short text are noisy, so its fences widen with the square root of how much
-    shorter than the group's median it is.
+    Returns ``doc_id``, the counts of :func:`measure`, ``base_failed``, ``kept`` and the names of
+    the signals that are ``outliers``. Fences aren't fixed percentiles, so a clean group loses
+    nothing. The ratios of a short text are noisy, so its fences widen with the square root of how
+    much shorter than the group's median it is.
 
     A null or blank text counts 0 everywhere and fails the base rules. A null language or source is
     a group like any other. Ids play no part, and each repeated row is counted and judged. Other
@@ -143,7 +143,7 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each ``group``'s ``quartiles``. Tasks sketch their own rows, and only sketches are shuffled."""
+    """Each ``group``'s ``quartiles``. Tasks sketch their rows, and only sketches are shuffled."""
     values = {"n_words": F.col("n_words")} | {s.name: s.value for s in rules.signals}
     sketches = [
         F.percentile_approx(value, _QUARTILES, rules.accuracy).alias(name)
@@ -180,14 +180,15 @@ def _is_outlier(signal: Signal, reach: float) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows by hash to find those with an equal neighbour, and add up what they cover."""
+    """Sort the windows by hash to find those with an equal neighbour, and count their words."""
 
     def window(first: Column, at: Column) -> Column:
         return F.xxhash64(first, *[words[at + step] for step in range(1, _WINDOW_WORDS)])
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
-            return entry["hash"].isin(F.get(ranked, rank - 1)["hash"], F.get(ranked, rank + 1)["hash"])
+            before, after = F.get(ranked, rank - 1), F.get(ranked, rank + 1)
+            return entry["hash"].isin(before["hash"], after["hash"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 

@@ -104,7 +104,7 @@ def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int
 
 
 class _Tile:
-    """A block of queries and a block of rows, in the fastest number type that keeps scores exact."""
+    """A block of queries and one of rows, in the fastest number type that keeps scores exact."""
 
     def __init__(self, queries: pa.Table, rows: pa.Table, lists: int) -> None:
         self.queries, self.lists = queries, lists
@@ -124,7 +124,7 @@ class _Tile:
             yield from enumerate(partial, first)
 
     def resolve(self, query: int, entries: np.ndarray, cutoff: int, most: int) -> tuple:
-        """The query's id, and the ids and exact scores of the best entries that reach the cutoff."""
+        """The query's id, and the ids and exact scores of the best entries from the cutoff up."""
         entries = entries[self.ids[entries] != self.query_ids[query]]
         scores = self._vectors[entries] @ self._asked[query]
         scores = np.clip(scores, _LOWEST, _HIGHEST).astype(np.int64)

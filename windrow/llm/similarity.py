@@ -44,7 +44,7 @@ def text_key(text_hash: Column) -> Column:
 def similarity_classes(
     texts: DataFrame, sketcher: Sketcher, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """For each row (``doc_id``, ``text``): its ``key``, its ``n_shingles`` and its class's ``first``.
+    """For each ``doc_id`` and ``text``: its ``key``, ``n_shingles`` and its class's ``first``.
 
     ``key`` is the row's :func:`text_key`, and ``first`` the least key among the texts that chains
     of links reach from it. A text without words is linked with nothing.
@@ -57,7 +57,8 @@ def similarity_classes(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
     key = text_key(F.col("text_hash")).alias("key")
-    sketched = stage(map_pieces(hashed, functools.partial(_sketch, sketcher), _SKETCHED), "sketches")
+    sketched = map_pieces(hashed, functools.partial(_sketch, sketcher), _SKETCHED)
+    sketched = stage(sketched, "sketches")
     nodes = stage(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint")

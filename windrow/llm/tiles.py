@@ -30,9 +30,9 @@ class _Member(NamedTuple):
 def link_tiles(members: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Edges (``left``, ``right``) that connect the labels of all similar texts within each tile.
 
-    ``members`` has ``tile``, ``side``, ``label`` and ``text``. Texts on side 0 are all compared with
-    each other, and those on side 1 only with those on side 2. Texts of one label are known to be
-    connected. A tile gives a spanning forest, so fewer edges than it has members.
+    ``members`` has ``tile``, ``side``, ``label`` and ``text``. Texts on side 0 are all compared
+    with each other, and those on side 1 only with those on side 2. Texts of one label are known to
+    be connected. A tile gives a spanning forest, so fewer edges than it has members.
     """
     # Comparing costs far more than reading, so small partitions must not be merged.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -100,7 +100,8 @@ def judge_urls(
 
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
     ruled = hot.join(parsed, _rules_by_host(parsed, rules), ["host"], "left", spread_by=spread)
-    ruled = stage(ruled.select("page_id", "host", "path", F.array_max(fitting).alias("fit")), "ruled")
+    fit = F.array_max(fitting).alias("fit")
+    ruled = stage(ruled.select("page_id", "host", "path", fit), "ruled")
 
     links = parsed.where(F.col("host") != "").select("host", F.explode("links").alias("target"))
     hosts = score_hosts(links, _seeds(ruled, links, propagation), propagation)

@@ -64,7 +64,7 @@ def hand_written_voters(lexicons: Mapping[str, str], patterns: Mapping[str, str]
     """A voter for each lexicon, whose terms are separated by spaces, and for each pattern."""
     cues = {name: tuple(terms.split()) for name, terms in lexicons.items()}
     cues |= {name: (f"/{name}",) for name in patterns}
-    return [Voter(n, found, _WEAK_SIGNS.get(n, _HAND_WRITTEN_PRECISION)) for n, found in cues.items()]
+    return [Voter(n, own, _WEAK_SIGNS.get(n, _HAND_WRITTEN_PRECISION)) for n, own in cues.items()]
 
 
 def find_cues(texts: DataFrame, cues: Sequence[str], patterns: Mapping[str, str]) -> DataFrame:
@@ -221,5 +221,6 @@ class _TermCounts:
         pairs = (owners(self._lengths)[places] * len(terms) + found)[found >= 0]
         pairs, counts = np.unique(pairs, return_counts=True)
         rows, found = np.divmod(pairs, max(len(terms), 1))
-        reached = sum((counts >= n) & (counts >= share * self._lengths[rows]) for n, share in LEVELS)
+        words = self._lengths[rows]
+        reached = sum((counts >= least) & (counts >= share * words) for least, share in LEVELS)
         return np.repeat(rows, reached), np.repeat(found, reached), ranges(0, reached)

@@ -50,14 +50,27 @@ def test_loose_families_and_chains_lose_no_link_in_any_block_size(spark, block_s
     assert tuples(found, "doc_id", "component_id") == list(enumerate(expected))
 
 
-def test_a_huge_family_is_split_into_blocks_and_never_compared_in_pairs(spark, monkeypatch):
-    link_tiles, tile_sizes = similarity.link_tiles, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts in every tile that gets compared."""
+    link_tiles, sizes = similarity.link_tiles, []
 
     def measure_tiles(members, sketcher):
-        tile_sizes.extend(size for (size,) in tuples(members.groupBy("tile").count(), "count"))
+        sizes.extend(size for (size,) in tuples(members.groupBy("tile").count(), "count"))
         return link_tiles(members, sketcher)
 
     monkeypatch.setattr(similarity, "link_tiles", measure_tiles)
+    return sizes
+
+
+def test_texts_that_only_share_a_passage_are_never_compared_across_blocks(spark, tile_sizes):
+    docs = documents(spark, [(n, f"{prose('shared', 120)} {prose(n, 40)}") for n in range(1000)])
+    found = find_near_duplicates(docs, NearDedupOptions(block_shingles=20_000))
+    assert found.where("kept").count() == 1000
+    assert 1000 < sum(tile_sizes) <= 2 * 1000
+
+
+def test_a_huge_family_is_split_into_blocks_and_never_compared_in_pairs(spark, tile_sizes):
     original = prose("hot", 200)
     texts = [original] * 1000 + [f"{original} tail{n}" for n in range(1000)]
     docs = documents(spark, enumerate(texts))

@@ -6,14 +6,16 @@
 3. Groups are cut into blocks of bounded size, in which tasks verify links on the full sets. A group
    of several blocks is cut in two independent ways. That connects a large family of near copies
    with work in proportion to its size.
-4. In such groups, the nodes still outside the largest component are then compared with every
-   block. Nothing is capped, so no link between colliding texts is lost.
+4. Such groups then lose the nodes that have too many shingles of their own to be linked with any,
+   like the many texts that merely share a passage. The others that are still outside the largest
+   component are compared with every block. Nothing is capped, so no link is lost here.
 """
 
 from __future__ import annotations
 
 import functools
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def similarity_classes(
     candidates = stage(
         hashed.select(key, "text")
         .join(grouped, "key")
-        .select("node", "groups", weight.alias("weight"), "text")
+        .select("node", "groups", "n_shingles", weight.alias("weight"), "text")
         .dropDuplicates(["node"]),
         "candidates",
     )
@@ -125,7 +127,7 @@ def _groups(nodes: DataFrame, banding: Banding) -> DataFrame:
 
 def _link(candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The ``component`` of every ``node`` that has a verified link."""
-    members = candidates.select("node", F.explode("groups").alias("group"), "weight", "text")
+    members = candidates.withColumn("group", F.explode("groups")).drop("groups")
     hot = hot_keys(members, ["group"])
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks"))
     large = stage(sizes.where(F.col("blocks") > 1), "large-groups")
@@ -148,11 +150,34 @@ def _link(candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
     crowded = hot.join(members, large, ["group"], "left_semi", spread_by=["node"])
     label = F.coalesce("component", "node").alias("label")
     labelled = crowded.join(components, "node", "left").select(*members.columns, label)
-    tiles = _tiles_across_blocks(stage(labelled, "crowded"), hot)
+    tiles = _tiles_across_blocks(_linkable(stage(labelled, "crowded"), sketcher), hot)
     merged = connected_components(link_tiles(tiles, sketcher))
     return components if merged.isEmpty() else _compose(components, merged)
 
 
+def _linkable(members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The members that share enough shingles with all others together to reach the threshold."""
+    holders = map_pieces(
+        members.select("node", "text"),
+        functools.partial(_shingle_holders, sketcher.shingle_words),
+        "shingle long, node long, last long",
+    )
+    ends = holders.groupBy("shingle").agg(F.min("node").alias("node"), F.max("last").alias("last"))
+    own = ends.where(F.col("node") == F.col("last")).groupBy("node").agg(F.count("*").alias("own"))
+    size, threshold = F.col("n_shingles"), sketcher.exact_threshold
+    enough = (size - F.zeroifnull("own")) * threshold.denominator >= size * threshold.numerator
+    return members.join(stage(own, "own-shingles"), "node", "left").where(enough).drop("own")
+
+
+def _shingle_holders(shingle_words: int, piece: pa.RecordBatch) -> Columns:
+    """Each shingle of a piece, with the least and the greatest node that has it."""
+    sets = Words(piece["text"]).shingle_sets(shingle_words)
+    nodes = np.repeat(piece["node"].to_numpy(), sets.sizes)
+    held = pa.table({"shingle": sets.values.view(np.int64), "node": nodes})
+    ends = held.group_by("shingle", use_threads=False).aggregate([("node", "min"), ("node", "max")])
+    return [ends[name].combine_chunks() for name in ("shingle", "node_min", "node_max")]
+
+
 def _tiles_across_blocks(members: DataFrame, hot: HotKeys) -> DataFrame:
     """Pair each block of a group's loose nodes with every block of the group.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -64,7 +65,7 @@ def write_token_records(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = map_tasks(in_order, lambda batches: _write_shard(folder, encoder.value, batches), _INDEX)
+    index = map_tasks(in_order, lambda rows: _write_shard(folder, encoder.value, rows), _INDEX)
     index.write.parquet(f"{folder}/index")
 
 
@@ -85,7 +86,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_records(
     spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
 ) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of all records, with checksums verified.
+    """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of all records, checksums verified.
 
     Args:
         shuffle_seed: Read in a random order that this seed fixes, and not in the order written.
@@ -130,7 +131,7 @@ def _masked_crc(data: bytes) -> bytes:
 
 
 class _Encoder:
-    """The library's tokenizer, loaded once per Python worker, and behind a cache where that is safe."""
+    """The library's tokenizer, loaded once per Python worker, behind a cache if that is safe."""
 
     def __init__(self, definition: str, end_id: int | None) -> None:
         self._definition = definition
@@ -151,14 +152,16 @@ class _Encoder:
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, but the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts], TOKEN_LISTS)
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], TOKEN_LISTS)
 
 
 def _write_shard(

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from windrow.llm.arrays import from_strings
@@ -17,7 +18,7 @@ from windrow.storage.files import read_text
 TOKEN_LISTS = pa.list_(pa.int32())
 
 # What an encoder remembers of words and their tokens, per Python worker.
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 20_000
 
 # Split patterns none of whose matches holds white space after another character.
@@ -79,31 +80,47 @@ def splits_at_words(spec: dict) -> bool:
 class WordCache:
     """Encodes texts for a tokenizer that :func:`splits_at_words`, each distinct word only once.
 
-    When the cache is full, the older half stays, as common words are the first to be met.
+    When the cache is full, it keeps the two thirds of its words that the most batches have had.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode_words = encode_words
         self._words = pa.array([], pa.large_string())
         self._tokens = pa.array([], TOKEN_LISTS)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words, firsts = _cut_after_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        new = [
-            self._encode_words(self._words.slice(start, _WORDS_PER_CALL).to_pylist())
-            for start in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._tokens = pa.concat_arrays([self._tokens, *new])
-        encoded = join_lists(self._tokens.take(coded.indices[known:]), firsts)
+        coded = words.dictionary_encode()
+        places = self._learn(coded.dictionary)
+        encoded = join_lists(self._tokens.take(places).take(coded.indices), firsts)
         while self._words.nbytes + self._tokens.nbytes > _CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._tokens = self._words[:half], self._tokens[:half]
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+            self._words, self._tokens = self._words.take(kept), self._tokens.take(kept)
+            self._uses = self._uses[kept]
         return encoded
 
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in the cache, after adding those that it lacks."""
+        found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(found >= 0)
+        places = np.full(len(distinct), -1)
+        places[found[hits]] = hits
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        tokens = [
+            self._encode_words(new.slice(start, _WORDS_PER_CALL).to_pylist())
+            for start in range(0, len(new), _WORDS_PER_CALL)
+        ]
+        self._words = pa.concat_arrays([self._words, new])
+        self._tokens = pa.concat_arrays([self._tokens, *tokens])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        return places
+
 
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Join the lists from each offset up to the next into one."""

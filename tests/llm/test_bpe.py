@@ -25,7 +25,7 @@ _PARTS = [
     *("the", "THE", "ing", "aaa", "'s", "'LL", "'", "12", "²", "!!", "...", "<|endoftext|>", "<|"),
     *("<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "é", "e\u0301", "\u0301", "İ", "ΣΑΣ", "ß", "股票"),
     *("한", "🙂", "\u200d", "\x00", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "—", "«"),
-    *(" ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b"),
+    *(" ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", ",", ";", "(", "$"),
 ]
 
 
@@ -59,10 +59,12 @@ def test_the_automaton_accepts_just_what_merging_gives(seed):
     automaton = compile_merges(len(spelling), [0, 1], merges)
 
     words = [word for length in range(10) for word in itertools.product((0, 1), repeat=length)]
+    words += [rng.choices((0, 1), k=900), (1, *[0] * 600), (0, *[1] * 600)]
     symbols = np.array([symbol for word in words for symbol in word])
-    tokens, offsets = automaton.encode(symbols, offsets_of(list(map(len, words))))
-    encoded = [part.tolist() for part in np.split(tokens, offsets[1:-1])]
-    assert encoded == [_merge_plainly(word, merges) for word in words]
+    for stretch in (1, 3, 256):
+        tokens, offsets = automaton.encode(symbols, offsets_of(list(map(len, words))), stretch)
+        encoded = [part.tolist() for part in np.split(tokens, offsets[1:-1])]
+        assert encoded == [_merge_plainly(word, merges) for word in words]
     for sequence in itertools.product(range(len(spelling)), repeat=3):
         word = [symbol for token in sequence for symbol in spelling[token]]
         assert automaton.accepts(sequence) == (_merge_plainly(word, merges) == list(sequence))

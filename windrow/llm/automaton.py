@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from windrow.llm.arrays import offsets_of
+from windrow.llm.arrays import offsets_of, ranges
 
 Merge = tuple[int, int, int]
 
@@ -64,20 +64,53 @@ class TokenAutomaton:
         states = np.append(_START, self.target[tokens])[:-1]
         return bool((np.isin(tokens, self.trie_token) & self.has_arc(states, tokens)).all())
 
-    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, symbols: np.ndarray, offsets: np.ndarray, stretch: int = 256
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words that lie end to end in ``symbols``, and each word's offset in them.
 
-        All words advance together, a symbol per step. A *run* has left a state and has read part of
-        a label. Every prefix of a word has one accepted spelling, so at each step exactly one of
-        its runs completes an arc, and a new run leaves that arc's target. The path is then read
-        backwards from the word's end. Time is linear in the symbols.
+        All words are walked side by side, and so are the ``stretch``-long parts of a longer one.
+        Where two parts don't join in an arc, ever more tokens around the joint are walked again.
+        A word has only one accepted spelling, so the result doesn't depend on ``stretch``.
+        """
+        parts = -(-np.diff(offsets) // stretch)
+        cuts = np.append(np.repeat(offsets[:-1], parts) + stretch * ranges(0, parts), len(symbols))
+        starts, stops, reach = cuts[:-1], cuts[1:], 1
+        token_ending = np.empty(len(symbols), np.int64)
+        while len(starts):
+            covered = ranges(starts, stops - starts)
+            token_ending[covered] = self._walk(symbols[covered], offsets_of(stops - starts))
+            if parts.max() == 1:
+                break
+            starts, stops = self._around_breaks(token_ending, offsets, reach := 2 * reach)
+        on_path = token_ending != _NO_TOKEN
+        return token_ending[on_path], offsets_of(on_path)[offsets]
+
+    def _around_breaks(
+        self, token_ending: np.ndarray, offsets: np.ndarray, reach: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The spans, each in one word, of the tokens within ``reach`` of a missing arc."""
+        bounds = np.append(0, np.flatnonzero(token_ending != _NO_TOKEN) + 1)
+        tokens, in_word = token_ending[bounds[1:] - 1], ~np.isin(bounds[1:-1], offsets)
+        broken = in_word & ~self.has_arc(self.target[tokens[:-1]], tokens[1:])
+        breaks_before = np.pad(offsets_of(broken), reach, mode="edge")
+        near = breaks_before[2 * reach :] > breaks_before[: -2 * reach]
+        joined = np.pad(near[:-1] & near[1:] & in_word, 1)
+        return bounds[:-1][near & ~joined[:-1]], bounds[1:][near & ~joined[1:]]
+
+    def _walk(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For words that aren't empty, the token that ends at each symbol, if any does.
+
+        A *run* has left a state and has read part of a label. Every prefix of a word has one
+        accepted spelling, so at each symbol exactly one of its runs completes an arc, and a new run
+        leaves that arc's target. The path is then read backwards from the word's end.
         """
         last_token, last_start = np.empty((2, len(symbols)), np.int64)
-        ends = offsets[1:][np.diff(offsets) > 0] - 1
+        ends = offsets[1:] - 1
         is_end = np.zeros(len(symbols), bool)
         is_end[ends] = True
 
-        at = start = offsets[:-1][np.diff(offsets) > 0]
+        at = start = offsets[:-1]
         state, node = np.full(len(at), _START), np.full(len(at), _ROOT)
         while len(at):
             wanted = node * self.width + symbols[at]
@@ -99,7 +132,7 @@ class TokenAutomaton:
             before = last_start[ends] - 1
             ends = before[~is_end[before]]
             on_path[ends] = True
-        return last_token[on_path], offsets_of(on_path)[offsets]
+        return np.where(on_path, last_token, _NO_TOKEN)
 
 
 def compile_merges(size: int, symbols: Sequence[int], merges: Sequence[Merge]) -> TokenAutomaton:

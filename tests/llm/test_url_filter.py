@@ -36,6 +36,7 @@ def test_odd_urls_are_cut_and_ruled_by_whole_labels(spark):
         "x://É.net?/en/": ("É.net", "", None, "allow"),
         "x://a.net:80/": ("a.net:80", "/", None, "allow"),
         "\n://org/fr/\n://net/": ("org", "/fr/\n://net/", "org/fr/", "allow"),
+        f"x://{'a.' * 50_000}net/": ("a." * 50_000 + "net", "/", "net/", "block"),
         "x://casino.org/fr/": ("casino.org", "/fr/", "org/fr/", "allow"),
         "x://casino.org/": ("casino.org", "/", None, "block"),
         "x://roads.org/" + "a" * 99_999: ("roads.org", "/" + "a" * 99_999, None, "allow"),

@@ -155,10 +155,8 @@ def score_hosts(
 
 def _rules_by_host(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rules`` of each ``host`` and its parent domains, as structs that sort by precedence."""
-    labels = F.split("host", r"\.")
-    domains = F.transform(
-        labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), ".")
-    )
+    most_labels = rules.agg(F.max(F.array_size(F.split("host", r"\.")))).first()[0] or 1
+    domains = F.array(*[F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)])
     hosts = parsed.select("host").distinct().select("host", F.explode(domains).alias("domain"))
     domain = _lower(F.col("host"))
     name = F.concat(domain, "path")

@@ -41,7 +41,7 @@ class RunRows:
 
     Attributes:
         rows: The window label and the stored columns.
-        unique: Every row is dated within its window, and no key will read back twice there.
+        unique: Every row is dated within its window, and no key occurs twice there.
         dirty: The values that didn't fit their type, with the window label.
     """
 
@@ -66,7 +66,7 @@ def with_status(outcomes: Sequence[Outcome], *statuses: str) -> list[Outcome]:
 
 
 def keys_follow_days(raw: Version, dataset: EventDataset) -> bool:
-    """Whether a key occurs only in the windows that hold its day, and at most once in each."""
+    """Whether a key occurs only in the windows that hold its day, and was written once to each."""
     return dataset.date_column in dataset.key and raw.notes.get(_UNIQUE_BY) == _dated_key(dataset)
 
 

@@ -95,8 +95,14 @@ def _winning_rows(
     parts = []
     if contested := windows - settled:
         parts.append(consolidated_rows(store.raw_windows(dataset, contested), dataset))
-    if copied := windows & settled:
-        parts.append(store.raw_windows(dataset, copied))
+    if lone := windows & settled:
+        rows = store.raw_windows(dataset, lone)
+        if any(layout.file_format == "csv" for layout in store.raw(dataset).version().layouts):
+            # CSV reads empty text back as null, so keys that hold a null may have become equal.
+            has_null = F.array_contains(F.array(*map(F.isnull, dataset.key)), True)
+            parts.append(consolidated_rows(rows.where(has_null), dataset))
+            rows = rows.where(~has_null)
+        parts.append(rows)
     return union_by_name(parts)
 
 

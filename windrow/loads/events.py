@@ -97,7 +97,7 @@ def _load(
         # Windows are fetched side by side, but those after a failure must not move the mark.
         outcomes = [*(each for each in outcomes if each.window.end < failure.window.end), failure]
 
-    rows = _without_repeats(store, feed, dataset, with_status(outcomes, LOADED))
+    rows = _without_repeats(feed, dataset, with_status(outcomes, LOADED))
     manner = {"so_far": so_far, "calls": feed.calls(), "repair": repair}
     summary = commit_run(store, dataset, outcomes, rows, **manner)
     if failure:
@@ -123,12 +123,9 @@ def _request_with_splits(
     return windows.withColumn("status", status).unionByName(days)
 
 
-def _without_repeats(
-    store: Store, feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]
-) -> RunRows:
+def _without_repeats(feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]) -> RunRows:
     """The last row per key of each window. That spreads a large window and shrinks a hot key."""
     windows = [outcome.window for outcome in loaded]
     rows = drop_repeats(feed.rows(windows), dataset.key, dataset.order, within=[WINDOW_LABEL])
-    # CSV reads empty text back as null, which can make two stored keys equal.
-    keys_survive = store.file_format == "parquet" and set(dataset.key) <= set(rows.columns)
-    return RunRows(rows, feed.places_by_date and keys_survive, feed.dirty_values(windows))
+    unique = feed.places_by_date and set(dataset.key) <= set(rows.columns)
+    return RunRows(rows, unique, feed.dirty_values(windows))

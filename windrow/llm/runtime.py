@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import functools
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +79,12 @@ def prepare_workers(spark: SparkSession) -> None:
 
 @functools.cache
 def _ship_package(spark: SparkSession) -> None:
-    package = __package__.partition(".")[0]
+    package, context = __package__.partition(".")[0], spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        # Workers on this machine can import the package from where it lies.
+        roots = str(Path(__file__).parents[2]), context.environment.get("PYTHONPATH")
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, roots))
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         pending = [(package, resources.files(package))]
@@ -89,4 +96,4 @@ def _ship_package(spark: SparkSession) -> None:
                 archive.writestr(name, entry.read_bytes())
     path = qualified(spark, f"{scratch_folder(spark, 'code')}.zip")
     create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    context.addPyFile(path)

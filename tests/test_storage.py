@@ -68,8 +68,10 @@ def test_partitions_are_replaced_even_by_nothing(spark, tmp_path, file_format):
     assert tuples(history.read_as_of(table, 1)) == [("old", 1), ("old", 2), ("old", 3)]
 
 
-@pytest.mark.parametrize("mode", ["replace", "replace_partitions", "append"])
-@pytest.mark.parametrize("moves_made", [0, 1, 2])
+_MOVES = {"replace": 3, "replace_partitions": 3, "append": 2}
+
+
+@pytest.mark.parametrize(("mode", "moves_made"), [(m, n) for m in _MOVES for n in range(_MOVES[m])])
 def test_an_interrupted_publication_is_never_read_and_can_be_finished(
     spark, tmp_path, monkeypatch, mode, moves_made
 ):

@@ -9,6 +9,7 @@ from windrow.audits.coverage import find_gaps
 from windrow.audits.thin_windows import find_thin_windows
 from windrow.functions.dates import day_count, format_day
 from windrow.functions.windows import BOUNDS
+from windrow.operators.skew import salted_join
 from windrow.plans.manifest import TARGET
 
 
@@ -40,8 +41,9 @@ def plan_repairs(manifest: DataFrame) -> DataFrame:
     latest = manifest.groupBy(*TARGET).agg(F.max("run_at").alias("submitted_at"))
     said = [*TARGET, "reason", "start_date", "end_date", F.col("submitted_at").cast("string")]
     request_id = F.conv(F.md5(F.concat_ws("|", *said)).substr(1, 15), 16, 10).cast("bigint")
-    drafts = gaps.unionByName(thin_windows).join(latest, list(TARGET))
-    return drafts.select(
+    drafts = gaps.unionByName(thin_windows)
+    dated = salted_join(drafts, latest, TARGET, spread_by=["start_date"], counted_on=manifest)
+    return dated.select(
         request_id.alias("request_id"),
         *(*TARGET, "start_date", "end_date"),
         F.lit(None).cast("int").alias("years"),

@@ -37,6 +37,8 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST"}, "parquet": {}}
 
+_HIDDEN = ("_", ".")
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -122,25 +124,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, if it is still there. A folder is merged into an existing one."""
-    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    if not file_system.exists(old):
-        return
-    if file_system.isDirectory(new):
-        names, taken = list_names(spark, source), set(list_names(spark, target))
-        for name in taken.intersection(names):
-            move(spark, f"{source}/{name}", f"{target}/{name}")
-        renames = [(old.suffix(f"/{n}"), new.suffix(f"/{n}")) for n in names if n not in taken]
-    else:
-        file_system.mkdirs(new.getParent())
-        renames = [(old, new)]
-    for before, after in renames:
-        if not file_system.rename(before, after):
-            raise OSError(f"{before} could not be moved to {after}")
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+
+    def merge(old: Any, new: Any) -> None:
+        if file_system.isDirectory(new):
+            for child in (status.getPath() for status in file_system.listStatus(old)):
+                if not (name := child.getName()).startswith(_HIDDEN):
+                    merge(child, new.suffix(f"/{name}"))
+        elif not file_system.rename(old, new):
+            raise OSError(f"{old} could not be moved to {new}")
+
+    if file_system.exists(origin):
+        file_system.mkdirs(destination.getParent())
+        merge(origin, destination)
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:

@@ -157,7 +157,8 @@ class Table:
         elif current.number and current.partition_by != partition_by:
             raise ValueError(f"{self.path} is partitioned by {current.partition_by}")
         else:
-            live = set(files.list_names(self.spark, self.path))
+            adds_alike = mode == "append" and current.layouts == [staged.layout]
+            live = set() if adds_alike else set(files.list_names(self.spark, self.path))
             added = files.list_names(self.spark, self.beside(staged.folder))
             gone = {*added, *self.entry_names(emptied)} if mode == "replace_partitions" else set()
             retired = sorted(live & gone)

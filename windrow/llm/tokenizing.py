@@ -21,7 +21,12 @@ TOKEN_LISTS = pa.list_(pa.int32())
 _CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 20_000
 
-# Split patterns none of whose matches holds white space after another character.
+# Cut off from the letter before them, so that a word is met once and not once with each of them.
+_PUNCTUATION = "!\"#$%&()*,.:;?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+
+# Split patterns whose matches never hold white space after another character, or such punctuation
+# after a letter.
 _WORDWISE_PATTERNS = (
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
@@ -66,7 +71,8 @@ def splits_at_words(spec: dict) -> bool:
 
     def stands_alone(token: dict) -> bool:
         options = ("single_word", "lstrip", "rstrip", "normalized")
-        return not any(map(token.get, options)) and token["content"].split() == [token["content"]]
+        may_be_cut = any(sign.isspace() or sign in _PUNCTUATION for sign in token["content"])
+        return not any(map(token.get, options)) and not may_be_cut
 
     pre_tokenizers = steps_of(spec["pre_tokenizer"])
     return (
@@ -128,7 +134,7 @@ def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every word with the white space before it, and each text's offset among these words."""
+    """Words, each with the white space before it, their punctuation, and each text's offset."""
     data, bounds = from_strings(texts)
     blank = is_space(data)
     cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
@@ -136,6 +142,9 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    after_letters = np.flatnonzero(is_letter[:-1] & ~(is_letter | blank)[1:]) + 1
+    is_cut[after_letters[_IS_PUNCTUATION[data[after_letters]]]] = True
     is_cut[bounds] = True
     offsets = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

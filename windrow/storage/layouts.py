@@ -44,10 +44,11 @@ def read_entries(
 
 
 def layouts_after(
-    layouts: Sequence[Layout], kept: Collection[str], new: Layout, added: Collection[str]
+    layouts: Sequence[Layout], live: set[str], gone: set[str], new: Layout, added: Collection[str]
 ) -> list[Layout]:
-    """The layouts after a write. One that keeps no entry goes, and takes its columns along."""
-    others = [old for old in _with_entries(layouts, kept) if old != new and old.entries]
+    """The layouts after a write. One that loses its last entry takes its columns along."""
+    shares = zip(_with_entries(layouts, live), _with_entries(layouts, live - gone))
+    others = [now for then, now in shares if now != new and (now.entries or not then.entries)]
     if mixed := {name for old in others for name in old.entries}.intersection(added):
         raise ValueError(f"{sorted(mixed)} would hold files of different formats or columns")
     return [*others, new]

@@ -162,7 +162,7 @@ class Table:
             added = files.list_names(self.spark, self.beside(staged.folder))
             gone = {*added, *self.entry_names(emptied)} if mode == "replace_partitions" else set()
             retired = sorted(live & gone)
-            layouts = layouts_after(current.layouts, live - gone, staged.layout, added)
+            layouts = layouts_after(current.layouts, live, gone, staged.layout, added)
         moves = staged.folder, retired, added
         version = Version(current.number + 1, dict(notes or {}), partition_by, layouts, *moves)
         pending = self._version_file(version.number, "pending")

@@ -59,11 +59,12 @@ def drop_near_duplicates(
     It is the row with the least id. Rows that tie are told apart by their content, so reruns agree.
     """
     classes = _classes(docs, options)
-    firsts = stage(classes.where(F.col("key") == F.col("first")).select("key"), "survivors")
+    firsts = classes.where(F.col("key") == F.col("first")).select("key").distinct()
     keyed = docs.select(text_key(F.xxhash64("text")).alias("key"), F.struct("*").alias("row"))
     by_content = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     once = keyed.withColumn("rank", F.row_number().over(by_content)).where(F.col("rank") == 1)
-    return once.join(firsts, "key", "left_semi").select("row.*")
+    # Spark would move a semi join below the window, where a much repeated row is still hot.
+    return once.join(stage(firsts, "survivors"), "key").select("row.*")
 
 
 def _classes(docs: DataFrame, options: NearDedupOptions) -> DataFrame:

@@ -89,7 +89,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     rejected = _judge(docs, rules).where(~F.col("kept")).select("key").distinct()
     keyed = docs.select(_row_key(), F.struct("*").alias("row"))
-    return keyed.join(stage(rejected, "rejected"), "key", "left_anti").select("row.*")
+    # A partition's rejected keys are tiny beside its texts, so hash them and don't sort the texts.
+    lookup = stage(rejected, "rejected").hint("shuffle_hash")
+    return keyed.join(lookup, "key", "left_anti").select("row.*")
 
 
 def measure(text: Column) -> Column:

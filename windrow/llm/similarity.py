@@ -37,10 +37,9 @@ _SKETCHED = "doc_id long, text_hash long, n_shingles long, fingerprint binary, s
 
 def text_key(text_hash: Column) -> Column:
     """What tells texts apart and ranks them: the id, null last, and then a hash of the text."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash")
-    )
+    # With the nullable type that it has once stored, joins need no cast, and so no new shuffle.
+    key = F.struct(F.isnull("doc_id"), "doc_id", text_hash)
+    return key.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>")
 
 
 def similarity_classes(

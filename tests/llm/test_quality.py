@@ -44,6 +44,13 @@ def test_odd_and_repetitive_texts_count_as_the_statement(spark):
     _assert_counts(judge_quality(docs), docs)
 
 
+def test_characters_are_counted_by_class_and_only_ascii_space_parts_words(spark):
+    text = "Ab\x0bÉé\x0c#1\x1c中\x85e\u0301\u2003Ж\t|.\rz\n"
+    counts = documents(spark, [(1, text)]).select(measure(F.col("text"))).first()[0]
+    assert (counts.n_words, counts.word_chars) == (5, 16)
+    assert (counts.n_symbols, counts.n_capitals, counts.n_non_letters) == (2, 3, 7)
+
+
 def test_the_same_text_is_an_outlier_in_one_group_and_usual_in_another(spark):
     rows = [(n, prose(n, 60), "en", "news") for n in range(200)]
     rows += [(n, _table_row(n), None, None) for n in range(200, 260)]
@@ -72,5 +79,5 @@ def test_filtering_keeps_whole_rows_with_their_repeats(odd_documents, no_documen
 
 def test_a_text_is_split_into_words_once_and_without_python(sample_documents):
     plan = physical_plan(sample_documents.select(F.inline(F.array(measure(F.col("text"))))))
-    assert len(re.findall(r"regexp_extract_all\(coalesce\(text#\d+, \), \[\^\\x20", plan)) == 1
+    assert len(re.findall(r"regexp_extract_all\(coalesce\(text#\d+, \), \\S\+", plan)) == 1
     assert not re.search("Python|Arrow|Pandas", plan)

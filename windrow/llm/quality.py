@@ -103,22 +103,28 @@ def measure(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
         named = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}\s]")),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in named.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
+    all_parts = F.struct(
+        # In the JVM this matches what WORD does, and faster.
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # One pass drops what none of the three character counts looks for: most of a text.
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    return _let(all_parts, counts)
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -30,21 +30,23 @@ def convert_folders(
     empty ones included, with the folder as ``store_id``, so the planning jobs and the request queue
     take it as it is. ``share_total`` is a control sum of ``float_share``.
 
-    The raw zone is laid out by folder, dataset and window. A window holds one response, a few
-    thousand rows at most, so by default the windows of a partition lie in order in shared files,
-    where Parquet statistics find them. ``file_per_window`` gives each a partition of its own.
+    The raw zone is laid out by folder, dataset and window. Most folders and windows are small, so
+    by default they lie in order in their dataset's shared files, where Parquet statistics find
+    them. The number of files then follows the bytes and not the folders. ``file_per_window`` gives
+    each folder, dataset and window a partition of its own.
     """
     spark = files.sparkSession
     windows = window_files(files).select(*_WINDOW, "content")
     records = read_records(windows, *EVENT_PRESETS, undeclared=True).parsed_once()
     quarantine = Table(spark, f"{output_dir}/quarantine")
-    raw = Table(
-        spark,
-        f"{output_dir}/raw",
-        partition_by=_WINDOW if file_per_window else _ZONE,
-        sort_by=["record_no"] if file_per_window else [*BOUNDS, "record_no"],
-    )
-    write_together((quarantine, records.malformed), (raw, records.sound))
+    raw_path, rows = f"{output_dir}/raw", records.sound
+    if file_per_window:
+        raw = Table(spark, raw_path, partition_by=_WINDOW, sort_by=["record_no"])
+    else:
+        order = ["folder_id", *BOUNDS, "record_no"]
+        raw = Table(spark, raw_path, partition_by=["dataset"], sort_by=order, rebalance=False)
+        rows = rows.repartitionByRange(*order)
+    write_together((quarantine, records.malformed), (raw, rows))
 
     lines = union_by_name(
         [

@@ -13,6 +13,7 @@ from windrow.functions.windows import BOUNDS, is_forward
 from windrow.loads.commit import fill_store
 from windrow.operators.union import union_by_name
 from windrow.plans.manifest import FAILED, LOADED, as_entries, has_status
+from windrow.sizing import fit_tasks
 from windrow.storage.store import Store
 from windrow.storage.table import Table, write_together
 
@@ -39,7 +40,7 @@ def convert_folders(
     windows = window_files(files).select(*_WINDOW, "content")
     records = read_records(windows, *EVENT_PRESETS, undeclared=True).parsed_once()
     quarantine = Table(spark, f"{output_dir}/quarantine")
-    raw_path, rows = f"{output_dir}/raw", records.sound
+    raw_path, rows = f"{output_dir}/raw", fit_tasks(records.sound)
     if file_per_window:
         raw = Table(spark, raw_path, partition_by=_WINDOW, sort_by=["record_no"])
     else:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.sizing import fit_tasks
+
 _log = logging.getLogger(__name__)
 
 _WHOLE_NUMBERS = ("int", "bigint")
@@ -18,12 +20,13 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     """One whole row per ``key``: the greatest by ``order``, in which null is least.
 
     Spark applies the aggregate or the rank limit on both sides of the shuffle, so each task sends
-    at most one row per key, however many copies of it there are.
+    at most one row per key, however many copies of it there are. :func:`fit_tasks` bounds the keys
+    that one task holds.
     """
     if _fits_hash_aggregate(rows, [name for name in rows.columns if name not in key], order):
         return keep_last_with(rows, key, order)
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    ranked = fit_tasks(rows).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -36,7 +39,7 @@ def keep_last_with(
     """
     kept = [name for name in rows.columns if name not in measures]
     winner = last_values(rows, [name for name in kept if name not in key], order)
-    grouped = rows.groupBy(*key).agg(
+    grouped = fit_tasks(rows).groupBy(*key).agg(
         winner.alias("_winner"), *[measure.alias(name) for name, measure in measures.items()]
     )
     return grouped.select(*key, "_winner.*", *measures).select(*kept, *measures)
@@ -63,7 +66,7 @@ def distinct_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         for name, kind in rows.dtypes
         if name not in order
     ]
-    first = rows.groupBy(*compared).agg(F.min(F.struct(*order)).alias("_first"))
+    first = fit_tasks(rows).groupBy(*compared).agg(F.min(F.struct(*order)).alias("_first"))
     return first.select("*", "_first.*").select(*rows.columns)
 
 

@@ -66,6 +66,7 @@ def assert_spread(session, count_rows, expected):
     ("name", "rows"),
     [
         ("dedup_keep_last", _ROWS),
+        ("curated_upsert", _ROWS),
     ],
 )
 def test_a_job_cuts_its_tasks_by_the_size_of_its_input(session, tables, name, rows):

@@ -78,3 +78,12 @@ def test_an_input_that_fits_one_task_changes_no_setting(session, tables):
     before = session.conf.getAll
     all_jobs()["dedup_keep_last"](session, tables)
     assert session.conf.getAll == before
+
+
+def test_publishing_cuts_its_tasks_by_the_size_of_its_input(session, tables, tmp_path):
+    def publish():
+        unlocks = read_table(session, tables, UNLOCKS.name)
+        path = publish_current(Store(session, str(tmp_path), "parquet"), unlocks, UNLOCKS)
+        return session.read.parquet(path).count()
+
+    assert_spread(session, publish, _ROWS)

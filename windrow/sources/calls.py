@@ -8,8 +8,10 @@ import json
 import math
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -17,13 +19,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
 
-from windrow.sources.responses import typed_rows
+from windrow.sources.responses import pages_of, typed_rows
 from windrow.storage.task_files import SharedFolder
 
 # Tasks receive this module's code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class SavingError(RuntimeError):
+    """An answer could not be saved. That fails the task, as the service is not to blame."""
+
+
 class Clock:
     """Wall-clock time. Replace it to let waits pass without sleeping."""
 
@@ -126,6 +132,8 @@ class Lane:
         started, response, error = self._clock.now(), None, None
         try:
             response = request()
+        except SavingError:
+            raise
         except Exception as failure:
             error = repr(failure)
         latency_ms = round((self._clock.now() - started) * 1000)
@@ -172,12 +180,8 @@ class Caller:
             if log.has(name):
                 outcome = self._recall(log, name)
             else:
-                outcome, rows = self._ask(lane, client, key, parameters)
-                if outcome["error"] is None:
-                    footer = {"fetch_id": self.fetch_id, "outcome": json.dumps(outcome)}
-                    with log.create(name) as stream:
-                        pq.write_table(rows.replace_schema_metadata(footer), stream)
-                elif self.stop_on_failure:
+                outcome = self._ask(lane, client, key, parameters, log, name)
+                if outcome["error"] is not None and self.stop_on_failure:
                     with log.create(f"{failures}/{number}") as stream:
                         stream.write(outcome["error"].encode())
             yield pa.RecordBatch.from_pylist([key | outcome], self.outcome_schema)
@@ -185,33 +189,94 @@ class Caller:
     def _recall(self, log: SharedFolder, name: str) -> dict:
         """A saved outcome. Its calls count only for the fetch that made them."""
         with log.open(name) as saved:
-            footer = pq.read_schema(saved).metadata
+            footer = pq.read_metadata(saved).metadata
         outcome = json.loads(footer[b"outcome"])
         is_own = footer[b"fetch_id"].decode() == self.fetch_id
         return outcome | {"calls": [Call(*call) for call in outcome["calls"] if is_own]}
 
     def _ask(
-        self, lane: Lane, client: Callable[[], Any], key: dict, parameters: dict
-    ) -> tuple[dict, pa.Table]:
+        self,
+        lane: Lane,
+        client: Callable[[], Any],
+        key: dict,
+        parameters: dict,
+        log: SharedFolder,
+        name: str,
+    ) -> dict:
+        """Make a request, save its answer as ``name`` if it gets one, and give its outcome."""
         row_type = self.answer_schema.field("row").type
         keywords = {**parameters, "fields": ",".join(field.name for field in row_type)}
-        answer = lane.ask(lambda: getattr(client(), self.method)(**keywords))
-        try:
-            rows, dirty = typed_rows(answer.response, row_type)
-        except pa.ArrowException as mismatch:
-            rows, dirty = typed_rows(None, row_type)
-            answer = replace(answer, error=repr(mismatch))
-        outcome = {
-            "attempts": answer.attempts,
-            "backoff_seconds": answer.backoff_seconds,
-            "rows_fetched": None if answer.error else len(rows),
-            "dirty_values": sum(len(texts) - texts.null_count for texts in dirty.flatten()),
-            "error": answer.error,
-            "calls": answer.calls,
-        }
+        with closing(_Draft(log, name, key, self.answer_schema)) as draft:
+            answer = lane.ask(lambda: draft.take(getattr(client(), self.method)(**keywords)))
+            error = answer.error or draft.mismatch
+            outcome = {
+                "attempts": answer.attempts,
+                "backoff_seconds": answer.backoff_seconds,
+                "rows_fetched": None if error else draft.rows,
+                "dirty_values": 0 if error else draft.dirty_values,
+                "error": error,
+                "calls": answer.calls,
+            }
+            if error is None:
+                draft.publish({"fetch_id": self.fetch_id, "outcome": json.dumps(outcome)})
+        return outcome
+
+
+class _Draft:
+    """An answer's file, written page by page. It gets its name only when it is whole."""
+
+    def __init__(self, log: SharedFolder, name: str, key: dict, schema: pa.Schema) -> None:
+        self._files, self._path = log.file_system, f"{log.path}/{name}"
+        self._folder, _, own = self._path.rpartition("/")
+        self._draft = f"{self._folder}/_{own}.{uuid.uuid4().hex}"
+        self._key, self._schema = key, schema
+        self._opened, self._writer = ExitStack(), None
+        self.rows, self.dirty_values, self.mismatch = 0, 0, None
+
+    def take(self, response: Any) -> None:
+        """Write a response, in place of any pages that a broken attempt delivered."""
+        self.close()
+        self.rows, self.dirty_values = 0, 0
+        for page in pages_of(response):
+            try:
+                rows, dirty = typed_rows(page, self._schema.field("row").type)
+            except pa.ArrowException as mismatch:
+                self.mismatch = repr(mismatch)
+                return
+            try:
+                self._append(rows, dirty)
+            except OSError as failure:
+                raise SavingError(f"{self._path} could not be written") from failure
+
+    def publish(self, footer: dict[str, str]) -> None:
+        """Finish the file and give it its name."""
+        self._open().add_key_value_metadata(footer)
+        self._opened.close()
+        self._files.move(self._draft, self._path)
+        self._writer = None
+
+    def close(self) -> None:
+        """Discard what this draft has written and not published."""
+        self._opened.close()
+        if self._writer is not None:
+            self._files.delete_file(self._draft)
+            self._writer = None
+
+    def _append(self, rows: pa.Array, dirty: pa.Array) -> None:
         columns = {
-            name: pa.repeat(pa.scalar(value, self.answer_schema.field(name).type), len(rows))
-            for name, value in key.items()
+            name: pa.repeat(pa.scalar(value, self._schema.field(name).type), len(rows))
+            for name, value in self._key.items()
         }
-        columns |= {"position": np.arange(1, len(rows) + 1), "row": rows, "dirty": dirty}
-        return outcome, pa.table(columns, self.answer_schema)
+        positions = self.rows + np.arange(1, len(rows) + 1)
+        columns |= {"position": positions, "row": rows, "dirty": dirty}
+        self._open().write_table(pa.table(columns, self._schema))
+        self.rows += len(rows)
+        self.dirty_values += sum(len(texts) - texts.null_count for texts in dirty.flatten())
+
+    def _open(self) -> pq.ParquetWriter:
+        if self._writer is None:
+            self._files.create_dir(self._folder)
+            stream = self._files.open_output_stream(self._draft, compression=None)
+            self._opened.enter_context(stream)
+            self._writer = self._opened.enter_context(pq.ParquetWriter(stream, self._schema))
+        return self._writer

@@ -2,7 +2,7 @@
 
 The client has one method per dataset. It takes the request's parameters and ``fields`` (names with
 commas between) as keywords, and returns a pandas DataFrame, an Arrow table, or ``None`` for no
-rows.
+rows. For a large response it can return an iterator of such pages, which are saved as they come.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +15,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Response = pd.DataFrame | pa.Table | None
 
+PAGE_ROWS = 1 << 16
+
+
+def pages_of(response: Response | Iterator[Response]) -> Iterator[Response]:
+    """A response, whole or in pages, as pages of at most :data:`PAGE_ROWS` rows."""
+    for page in response if isinstance(response, Iterator) else [response]:
+        for first in range(0, 0 if page is None else len(page), PAGE_ROWS):
+            by_position = page.iloc if isinstance(page, pd.DataFrame) else page
+            yield by_position[first : first + PAGE_ROWS]
+
 
 def typed_rows(response: Response, row_type: pa.StructType) -> tuple[pa.Array, pa.Array]:
     """A response as structs of the declared type, and structs of the texts that didn't fit it.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from windrow.session import default_setting, scratch_folder
+from windrow.sizing import SMALL_ROW_GROUPS
 
 FORMATS = ("csv", "parquet")
 
@@ -33,7 +34,7 @@ _WRITE_OPTIONS = {
         # A file with quoted line breaks can't be split, so its size is the size of a reading task.
         "maxRecordsPerFile": "1000000",
     },
-    "parquet": {},
+    "parquet": SMALL_ROW_GROUPS,
 }
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST"}, "parquet": {}}
 

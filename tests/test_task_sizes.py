@@ -68,6 +68,7 @@ def assert_spread(session, count_rows, expected):
         ("dedup_keep_last", _ROWS),
         ("curated_upsert", _ROWS),
         ("stream_consolidate", _ROWS),
+        ("dedup_available_keys", 5),
     ],
 )
 def test_a_job_cuts_its_tasks_by_the_size_of_its_input(session, tables, name, rows):

@@ -43,11 +43,13 @@ class RunRows:
         rows: The window label and the stored columns.
         unique: Every row is dated within its window, and no key occurs twice there.
         dirty: The values that didn't fit their type, with the window label.
+        dealt: The rows lie in tasks by window already, so writing them needs no shuffle.
     """
 
     rows: DataFrame
     unique: bool = False
     dirty: DataFrame | None = None
+    dealt: bool = False
 
 
 def outcomes_of(windows: DataFrame) -> list[Outcome]:
@@ -168,7 +170,7 @@ def _warn_of_full_windows(dataset: EventDataset, loaded: Sequence[Outcome]) -> N
 def _replace_windows(
     store: Store, dataset: EventDataset, labels: Sequence[str], new: RunRows, run_seq: Column
 ) -> dict[str, int]:
-    raw = store.raw(dataset)
+    raw = replace(store.raw(dataset), rebalance=not new.dealt)
     promise = {_UNIQUE_BY: _dated_key(dataset)}
     holds = new.unique and (not raw.exists() or raw.version().notes == promise)
     rows = new.rows.withColumn("run_seq", run_seq)

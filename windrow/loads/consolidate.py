@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS, DateRange
+from windrow.loads.by_day import keep_last_by_day
 from windrow.loads.commit import keys_follow_days
 from windrow.operators.dedup import available_key, keep_last
 from windrow.operators.union import union_by_name
@@ -25,7 +26,7 @@ def consolidated_rows(raw_rows: DataFrame, dataset: EventDataset) -> DataFrame:
     of the key columns that any window has. If there is none, every row stays.
     """
     key = available_key(dataset.key, raw_rows.columns)
-    return keep_last(raw_rows, key, [*BOUNDS, *dataset.order]) if key else raw_rows
+    return keep_last_by_day(raw_rows, dataset, key, [*BOUNDS, *dataset.order]) if key else raw_rows
 
 
 def consolidate(store: Store, dataset: EventDataset) -> int:
@@ -100,7 +101,7 @@ def _winning_rows(
         if any(layout.file_format == "csv" for layout in store.raw(dataset).version().layouts):
             # CSV reads empty text back as null, so keys that hold a null may have become equal.
             has_null = F.array_contains(F.array(*map(F.isnull, dataset.key)), True)
-            parts.append(consolidated_rows(rows.where(has_null), dataset))
+            parts.append(keep_last(rows.where(has_null), dataset.key, [*BOUNDS, *dataset.order]))
             rows = rows.where(~has_null)
         parts.append(rows)
     return union_by_name(parts)

@@ -16,6 +16,7 @@ from windrow.datasets import EventDataset
 from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange, must_split
 from windrow.loads.commit import Outcome, RunRows, commit_run, outcomes_of, with_status
 from windrow.loads.summary import RunSummary
+from windrow.operators.dealing import TASK, deal_groups
 from windrow.operators.dedup import drop_repeats
 from windrow.plans.manifest import FAILED, LOADED, SPLIT, has_status
 from windrow.plans.windows import labelled_windows, split_into_days, tile
@@ -124,8 +125,12 @@ def _request_with_splits(
 
 
 def _without_repeats(feed: Feed, dataset: EventDataset, loaded: Sequence[Outcome]) -> RunRows:
-    """The last row per key of each window. That spreads a large window and shrinks a hot key."""
+    """The last row per key of each window, from the same shuffle that lays out its files."""
     windows = [outcome.window for outcome in loaded]
-    rows = drop_repeats(feed.rows(windows), dataset.key, dataset.order, within=[WINDOW_LABEL])
+    rows, within = feed.rows(windows), [WINDOW_LABEL]
+    if key := [name for name in dataset.key if name in rows.columns]:
+        sizes = {outcome.window.label: outcome.rows_fetched for outcome in loaded}
+        rows, within = deal_groups(rows, F.col(WINDOW_LABEL), sizes, key), [*within, TASK]
+    rows = drop_repeats(rows, dataset.key, dataset.order, within).drop(TASK)
     unique = feed.places_by_date and set(dataset.key) <= set(rows.columns)
-    return RunRows(rows, unique, feed.dirty_values(windows))
+    return RunRows(rows, unique, feed.dirty_values(windows), dealt=bool(key))

@@ -34,7 +34,7 @@ _WRITE_OPTIONS = {
         # A file with quoted line breaks can't be split, so its size is the size of a reading task.
         "maxRecordsPerFile": "1000000",
     },
-    "parquet": SMALL_ROW_GROUPS,
+    "parquet": {**SMALL_ROW_GROUPS, "compression": "zstd"},
 }
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST"}, "parquet": {}}
 

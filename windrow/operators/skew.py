@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.sizing import shuffle_partitions
+
 # A hot key is cut into this many pieces per fair share, so that pieces which meet in one partition
 # don't overload it.
 _PIECES_PER_SHARE = 4
@@ -56,7 +58,7 @@ class HotKeys:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Find the keys that would overload a task, in one pass over the key columns."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     buckets = partitions * _BUCKETS_PER_PARTITION
     counts = rows.groupBy(_bucket(key, buckets).alias("bucket")).count()
     with_total = counts.rollup("bucket").agg(F.sum("count").alias("count"))

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.sizing import SMALL_ROW_GROUPS
+
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
@@ -112,7 +114,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

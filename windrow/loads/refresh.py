@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from windrow.datasets import EventDataset
 from windrow.functions.values import empty_as_null, fingerprint
 from windrow.functions.windows import BOUNDS, DateRange
+from windrow.loads.by_day import keep_last_by_day
 from windrow.loads.events import reload_windows
 from windrow.operators.dedup import keep_last
 from windrow.operators.intervals import explode_days
@@ -41,7 +42,8 @@ def find_stale_windows(store: Store, table: DataFrame, dataset: EventDataset) ->
     digest = [F.count("*").alias("rows"), _checksum(dataset, store.file_format).alias("checksum")]
 
     dated = dated_events(table, dataset).select("day", *dataset.stored_columns)
-    per_day = keep_last(dated, dataset.key, dataset.order).groupBy("day").agg(*digest)
+    current = keep_last_by_day(dated, dataset, dataset.key, dataset.order)
+    per_day = current.groupBy("day").agg(*digest)
     source = (
         explode_days(_current_windows(store, dataset), *BOUNDS)
         .join(F.broadcast(per_day), "day", "left")

@@ -71,6 +71,7 @@ def assert_spread(session, count_rows, expected):
         ("dedup_available_keys", 5),
         ("unlocks_point_in_time", _ROWS),
         ("unlock_pressure", 5),
+        ("top_holders", 50),
     ],
 )
 def test_a_job_cuts_its_tasks_by_the_size_of_its_input(session, tables, name, rows):

@@ -7,13 +7,14 @@ submission, but the number of Spark jobs doesn't grow with the stores.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.datasets import EVENT_PRESETS, EventDataset
 from windrow.functions.windows import BOUNDS, Grid, must_split
+from windrow.loads.by_day import keep_last_by_day
 from windrow.loads.commit import fill_store
 from windrow.loads.queue_order import sequence_requests
 from windrow.operators.dedup import keep_last
@@ -204,9 +205,10 @@ def _store_days(
     loaded = fetched.where(has_status(LOADED) & (F.col("dataset") == dataset.name))
     calendar_days = explode_days(loaded, *BOUNDS).select("day").distinct()
     rows = dated_events(table, dataset).join(F.broadcast(calendar_days), "day", "left_semi")
-    rows = keep_last(rows.select("day", *dataset.stored_columns), dataset.key, dataset.order)
+    rows = rows.select("day", *dataset.stored_columns)
+    rows = keep_last_by_day(rows, dataset, dataset.key, dataset.order)
     by_month = rows.withColumn("month", month_partition(F.col("day")))
-    return _write_pass(stores.shared_rows(dataset), by_month, pass_no)
+    return _write_pass(replace(stores.shared_rows(dataset), rebalance=False), by_month, pass_no)
 
 
 def _write_pass(table: Table, rows: DataFrame, pass_no: int) -> DataFrame:

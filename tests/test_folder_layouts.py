@@ -35,3 +35,10 @@ def test_converted_folders_lie_in_order_in_shared_files(spark, tables, tmp_path)
     assert totals == [(folder, 3, 7.0) for folder in _FOLDERS]
     (path,) = tmp_path.glob("raw/**/*.parquet")
     assert places(path) == [(folder, record) for folder in _FOLDERS for record in (1, 2, 3)]
+
+
+def test_compacted_folders_share_a_file_per_month_with_undated_ones_apart(spark, tables, tmp_path):
+    assert jobs.raw_zone_compaction(spark, tables, str(tmp_path)).count() == 2 * len(_FOLDERS)
+    dated, undated = sorted(tmp_path.glob("compacted/**/*.parquet"))
+    assert places(dated) == [(folder, 2) for folder in _FOLDERS]
+    assert places(undated) == [(folder, 3) for folder in _FOLDERS]

@@ -25,17 +25,28 @@ def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str
     return _publish(_curated(files, output_dir), kept, parsed, output_dir)
 
 
-def compact_folders(files: DataFrame, dataset: EventDataset, output_dir: str) -> DataFrame:
+def compact_folders(
+    files: DataFrame, dataset: EventDataset, output_dir: str, file_per_folder: bool = False
+) -> DataFrame:
     """Write the records that consolidation would keep to ``compacted``, by folder and month.
 
     They keep their path and position, so consolidating them, alone or with newer files, gives the
     same rows as before. Returns the records and files per folder and month, before and after.
+
+    Each month is a partition, and so are the undated records. A folder's month is often a handful
+    of rows, so by default the folders lie in order in the month's files, where Parquet statistics
+    find them. ``file_per_folder`` gives each folder and month a partition of its own.
     """
     parsed = _parse(files, dataset)
     month = ["folder_id", "month_start"]
     month_start = F.trunc(parse_day(dataset.date_column), "month")
     records = parsed.sound.withColumn("month_start", month_start)
-    compacted = Table(files.sparkSession, f"{output_dir}/compacted", partition_by=month)
+    compacted = Table(
+        files.sparkSession,
+        f"{output_dir}/compacted",
+        partition_by=month if file_per_folder else ["month_start"],
+        sort_by=RECORD_ORDER if file_per_folder else ["folder_id", *RECORD_ORDER],
+    )
     kept = last_records(records, keyed_folders(parsed), dataset)
     survivors = _publish(compacted, kept, parsed, output_dir)
 

@@ -72,6 +72,7 @@ def assert_spread(session, count_rows, expected):
         ("unlocks_point_in_time", _ROWS),
         ("unlock_pressure", 5),
         ("top_holders", 50),
+        ("unlock_calendar", 3),
     ],
 )
 def test_a_job_cuts_its_tasks_by_the_size_of_its_input(session, tables, name, rows):

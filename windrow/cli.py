@@ -63,7 +63,7 @@ def _backfill(arguments: argparse.Namespace) -> None:
     else:
         tables = {d.name: read_table(spark, arguments.data_dir, d.name) for d in datasets}
         sources = {name: TableSource(table) for name, table in tables.items()}
-    store = Store(spark, arguments.store, arguments.format)
+    store = Store(spark, arguments.store, arguments.format, gzip_csv=arguments.gzip_csv)
     summary_table(spark, backfill(store, sources, options)).show(truncate=False)
     for dataset in datasets:
         if store.curated(dataset).exists():
@@ -188,6 +188,7 @@ def _describe_backfill(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_backfill)
     parser.add_argument("store", help=_STORE_HELP)
     parser.add_argument("--format", choices=FORMATS, default="csv")
+    parser.add_argument("--gzip-csv", action="store_true", help="compress new CSV files")
 
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="load from the NAME.parquet tables of this folder")

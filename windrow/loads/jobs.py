@@ -75,9 +75,14 @@ def backfill_all(
     output_dir: str | None = None,
     options: BackfillOptions = _SIX_YEAR_BACKFILL,
     file_format: str = "csv",
+    gzip_csv: bool = True,
 ) -> DataFrame:
-    """Load both dimensions and six years of both event tables, consolidate, and report the run."""
-    store = _store(spark, output_dir, file_format)
+    """Load both dimensions and six years of both event tables, consolidate, and report the run.
+
+    Every row is stored twice, raw and curated, and plain CSV is ten times the size of Parquet. So
+    CSV files are compressed, unless ``gzip_csv`` is off.
+    """
+    store = replace(_store(spark, output_dir, file_format), gzip_csv=gzip_csv)
     sources = {d.name: _source(spark, data_dir, d) for d in options.chosen_datasets()}
     return summary_table(spark, backfill(store, sources, options)).select(
         "dataset", "window_count", "row_count", "file_count", "curated_rows", "last_end_date"

@@ -36,6 +36,8 @@ _WRITE_OPTIONS = {
     },
     "parquet": {**SMALL_ROW_GROUPS, "compression": "zstd"},
 }
+# The fastest level gains most of what any level does on CSV, in a fraction of the time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST"}, "parquet": {}}
 
 _HIDDEN = ("_", ".")
@@ -51,18 +53,24 @@ def write_files(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     rebalance: bool = True,
+    gzip_csv: bool = False,
 ) -> None:
     """Write rows to a folder that does not exist yet, each file in the order of ``sort_by``.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one is
     spread over as many tasks as its size calls for. Rows that are all of one partition don't need
     that shuffle, and can turn ``rebalance`` off.
+
+    With ``gzip_csv``, CSV files are compressed and end in ``.csv.gz``. Readers go by that ending,
+    so one folder may hold both kinds. Parquet is always compressed.
     """
     if partition_by and rebalance:
         rows = rebalanced(rows, partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    if gzip_csv and file_format == "csv":
+        writer = writer.options(**_GZIP)
     (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
 

@@ -48,12 +48,14 @@ class Store:
 
     ``file_format`` applies to new raw and curated files; a store may hold both formats.
     ``store_id`` tells stores apart when their manifests are audited together.
+    ``gzip_csv`` compresses new CSV files; a store may hold plain ones beside them.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "csv"
     store_id: int = 0
+    gzip_csv: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -62,11 +64,11 @@ class Store:
     def raw(self, dataset: Dataset) -> Table:
         """The dataset's raw windows or dated snapshots."""
         unit = WINDOW_LABEL if isinstance(dataset, EventDataset) else "run_date"
-        return Table(self.spark, f"{self.root}/raw/{dataset.name}", self.file_format, [unit])
+        return self._rows_table("raw", dataset, unit)
 
     def curated(self, dataset: Dataset) -> Table:
         """The dataset's current table."""
-        return Table(self.spark, f"{self.root}/curated/{dataset.name}", self.file_format)
+        return self._rows_table("curated", dataset)
 
     def manifest(self, dataset: EventDataset) -> Table:
         """The dataset's manifest. The load state is saved in its notes, so both change together."""
@@ -127,3 +129,7 @@ class Store:
         """The curated rows, shaped like :meth:`raw_windows`; none if none were published."""
         curated = self.curated(dataset)
         return curated.read() if curated.exists() else self.raw_windows(dataset).limit(0)
+
+    def _rows_table(self, zone: str, dataset: Dataset, *partition_by: str) -> Table:
+        path = f"{self.root}/{zone}/{dataset.name}"
+        return Table(self.spark, path, self.file_format, [*partition_by], gzip_csv=self.gzip_csv)

@@ -67,6 +67,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    gzip_csv: bool = False
 
     def beside(self, name: str) -> str:
         """A path that belongs to the table but lies outside it, hidden from readers above it."""
@@ -127,7 +128,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows beside the table, where readers don't see them until they are published."""
         folder = f"staged/{uuid.uuid4().hex[:16]}"
-        manner = (self.file_format, self.partition_by, self.sort_by, self.rebalance)
+        manner = (self.file_format, self.partition_by, self.sort_by, self.rebalance, self.gzip_csv)
         files.write_files(rows, self.beside(folder), *manner)
         return Staged(folder, Layout(self.file_format, rows.schema.toNullable().jsonValue()))
 

@@ -32,7 +32,7 @@ from windrow.plans.volumes import dated_events
 from windrow.plans.windows import explode_windows
 from windrow.session import materialize, side_by_side
 from windrow.storage.store import Store
-from windrow.storage.table import Table
+from windrow.storage.table import SmallPartitionsTable, Table
 
 _log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class FolderStores:
     @property
     def curated(self) -> Table:
         """A partition for each folder that has records."""
-        return self._zone("curated", partition_by=["folder_id"])
+        return self._zone("curated", SmallPartitionsTable, partition_by=["folder_id"])
 
     @property
     def quarantine(self) -> Table:
@@ -140,11 +140,15 @@ class FolderStores:
     def consolidate(self) -> DataFrame:
         """Publish and return each folder's last record per key, by path and then by position.
 
-        ``origin`` tells ``old`` records, which were adopted, from ``new`` ones.
+        ``origin`` tells ``old`` records, which were adopted, from ``new`` ones. The rows are
+        computed once, and both published and returned from there, so using them doesn't open a file
+        per folder.
         """
         origin = F.when(F.col("run_seq") == _ADOPTION, "old").otherwise("new")
         kept = last_records(self._committed(self.raw), self.marks.read(), self.dataset)
-        return self.curated.write(kept.withColumn("origin", origin)).read()
+        rows = materialize(kept.withColumn("origin", origin), "curated-records")
+        self.curated.write(rows)
+        return rows
 
     def as_store(self, folder_id: int, root: str, file_format: str = "parquet") -> Store:
         """Copy one folder's windows, manifest and mark into a new store at ``root``.
@@ -223,5 +227,5 @@ class FolderStores:
     def _committed(self, table: Table) -> DataFrame:
         return table.recover().read(range(self.marks.version().number + 1))
 
-    def _zone(self, name: str, **layout: object) -> Table:
-        return Table(self.spark, f"{self.root}/{name}/{self.dataset.name}", **layout)
+    def _zone(self, name: str, kind: type[Table] = Table, **layout: object) -> Table:
+        return kind(self.spark, f"{self.root}/{name}/{self.dataset.name}", **layout)

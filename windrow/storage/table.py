@@ -24,6 +24,7 @@ from windrow.functions.values import value_counts
 from windrow.session import side_by_side
 from windrow.storage import files
 from windrow.storage.layouts import Layout, layouts_after, read_entries
+from windrow.storage.small_partitions import write_small_partitions
 
 Mode = Literal["replace", "append", "replace_partitions"]
 Notes = Mapping[str, Any]
@@ -128,8 +129,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows beside the table, where readers don't see them until they are published."""
         folder = f"staged/{uuid.uuid4().hex[:16]}"
-        manner = (self.file_format, self.partition_by, self.sort_by, self.rebalance, self.gzip_csv)
-        files.write_files(rows, self.beside(folder), *manner)
+        self._write_files(rows, self.beside(folder))
         return Staged(folder, Layout(self.file_format, rows.schema.toNullable().jsonValue()))
 
     def read_staged(self, staged: Staged) -> DataFrame:
@@ -188,6 +188,10 @@ class Table:
         """The folder names of partition values."""
         return {f"{self.partition_by[0]}={value}" for value in partitions}
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        manner = (self.file_format, self.partition_by, self.sort_by, self.rebalance, self.gzip_csv)
+        files.write_files(rows, path, *manner)
+
     def _carry_out(self, version: Version) -> None:
         """Make the moves that haven't been made yet."""
         for name in version.retired:
@@ -215,6 +219,13 @@ class Table:
         return bisect.bisect_left(range(1, beyond), True, key=is_missing)
 
 
+class SmallPartitionsTable(Table):
+    """A Parquet table with very many small partitions, by one column of whole numbers."""
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        write_small_partitions(rows, path, *self.partition_by)
+
+
 def write_together(*writes: tuple[Table, DataFrame]) -> None:
     """Replace several tables side by side. None is published until all are written."""
     tables = [table for table, _ in writes]

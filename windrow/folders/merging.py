@@ -11,7 +11,7 @@ from windrow.folders.records import RECORD_ORDER, Records, read_records
 from windrow.functions.dates import parse_day
 from windrow.operators.dedup import keep_last
 from windrow.session import materialize
-from windrow.storage.table import SmallPartitionsTable, Table, write_together
+from windrow.storage.table import Table, write_together
 
 
 def consolidate_folders(files: DataFrame, dataset: EventDataset, output_dir: str) -> DataFrame:
@@ -106,4 +106,4 @@ def _publish(table: Table, rows: DataFrame, parsed: Records, output_dir: str) ->
 
 def _curated(files: DataFrame, output_dir: str) -> Table:
     path = f"{output_dir}/curated"
-    return SmallPartitionsTable(files.sparkSession, path, partition_by=["folder_id"])
+    return Table(files.sparkSession, path, partition_by=["folder_id"])

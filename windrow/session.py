killed_load_recovery: read each saved answer once

Symptom: A service load of 6 million share unlocks read 39,529,344 rows, in 76 scans and 163 stages.
Evidence: Every commit scanned its whole response log twice, for rows and for dirty values, discarded answers of split weeks included (22.2 million rows), and re-read its outcomes and the manifest in several plan branches.
Fix: Open only the answers to be stored, keep dirty rows in row groups that a pushed-down filter finds, and collect each request's outcomes and skipped windows once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1715 -> 1688 s, shuffle 3.51 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 3.08 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7443 -> 6924 s, shuffle 22.24 -> 22.26 GB, spill 0.00 -> 0.00 GB, read 43.93 -> 18.19 GB, longest task 61 -> 64 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1882 -> 1566 s, shuffle 4.09 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 3.32 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -118,6 +118,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def collected(rows: DataFrame) -> DataFrame:
+    """Compute a table with a row per day or window once, and continue from it on the driver."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
+
+
 @functools.cache
 def _single_machine_scratch() -> tempfile.TemporaryDirectory:
     """This process's own scratch folder for local mode. It goes away when the process ends."""

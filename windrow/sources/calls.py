@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
 
@@ -176,7 +177,8 @@ class Caller:
             if self.stop_on_failure and any(int(name) < number for name in log.names(failures)):
                 continue
             identity = json.dumps([key, parameters], sort_keys=True, default=str)
-            name = f"answers/{hashlib.sha256(identity.encode()).hexdigest()}.parquet"
+            file = f"{hashlib.sha256(identity.encode()).hexdigest()}.parquet"
+            name = f"answers/{file}"
             if log.has(name):
                 outcome = self._recall(log, name)
             else:
@@ -184,7 +186,7 @@ class Caller:
                 if outcome["error"] is not None and self.stop_on_failure:
                     with log.create(f"{failures}/{number}") as stream:
                         stream.write(outcome["error"].encode())
-            yield pa.RecordBatch.from_pylist([key | outcome], self.outcome_schema)
+            yield pa.RecordBatch.from_pylist([key | outcome | {"file": file}], self.outcome_schema)
 
     def _recall(self, log: SharedFolder, name: str) -> dict:
         """A saved outcome. Its calls count only for the fetch that made them."""
@@ -269,7 +271,13 @@ class _Draft:
         }
         positions = self.rows + np.arange(1, len(rows) + 1)
         columns |= {"position": positions, "row": rows, "dirty": dirty}
-        self._open().write_table(pa.table(columns, self._schema))
+        page = pa.table(columns, self._schema)
+        is_dirty = functools.reduce(pc.or_, (texts.is_valid() for texts in dirty.flatten()))
+        if is_dirty.true_count and is_dirty.false_count:
+            # In a row group of their own, dirty rows can be found without reading the clean ones.
+            self._open().write_table(page.filter(pc.invert(is_dirty)))
+            page = page.filter(is_dirty)
+        self._open().write_table(page)
         self.rows += len(rows)
         self.dirty_values += sum(len(texts) - texts.null_count for texts in dirty.flatten())
 

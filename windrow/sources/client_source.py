@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.datasets import Dataset, EventDataset, SnapshotDataset
@@ -16,7 +18,7 @@ from windrow.functions.windows import BOUNDS, WINDOW_LABEL, DateRange
 from windrow.operators.union import SHARD_NO, union_by_name
 from windrow.plans.manifest import SKIPPED
 from windrow.plans.windows import labelled_windows
-from windrow.session import scratch_folder
+from windrow.session import collected, scratch_folder
 from windrow.sources.base import Feed, Snapshots, SourceError
 from windrow.sources.calls import CallPolicy
 from windrow.sources.remote_scan import Fetched, RemoteScan
@@ -79,6 +81,7 @@ def window_requests(windows: DataFrame) -> DataFrame:
 class _ClientFeed:
     scan: RemoteScan
     fetches: list[Fetched] = field(default_factory=list)
+    outcomes: dict[DateRange, Row] = field(default_factory=dict)
 
     # What a window holds is the service's decision.
     places_by_date = False
@@ -86,45 +89,51 @@ class _ClientFeed:
     def request(self, windows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         if stored is None:
             return self._fetch(windows)
-        answered = self._fetch(windows.join(stored, list(BOUNDS), "left_anti"))
-        skipped = stored.join(windows, list(BOUNDS), "left_semi")
-        return union_by_name([answered, skipped.withColumn("status", F.lit(SKIPPED))])
+        skipped = stored.withColumn("status", F.lit(SKIPPED))
+        marked = collected(windows.select(*BOUNDS).join(skipped, list(BOUNDS), "left"))
+        answered = self._fetch(marked.where(F.isnull("status")))
+        return union_by_name([answered, marked.where(F.isnotnull("status"))])
 
     def rows(self, windows: Sequence[DateRange]) -> DataFrame:
         return self._received(windows).select(WINDOW_LABEL, *_stored(self.scan.dataset))
 
     def dirty_values(self, windows: Sequence[DateRange]) -> DataFrame:
-        return _dirty_values(self._received(windows), self.scan.dataset, [WINDOW_LABEL])
+        affected = [window for window in windows if self.outcomes[window].dirty_values]
+        return _dirty_values(self._received(affected), self.scan.dataset, [WINDOW_LABEL])
 
     def calls(self) -> DataFrame:
         return union_by_name(fetched.calls() for fetched in self.fetches)
 
     def _fetch(self, windows: DataFrame) -> DataFrame:
         """Ask for windows, but for none that lies past one that has failed."""
-        for earlier in self.fetches:
-            failures = earlier.outcomes().where(F.isnotnull("error"))
-            failed = failures.agg(F.min("window_end")).scalar()
-            windows = windows.where(F.coalesce(F.col("window_end") < failed, F.lit(True)))
+        if failed := [each.window_end for each in self.outcomes.values() if each.error is not None]:
+            windows = windows.where(F.col("window_end") < min(failed))
         self.fetches.append(self.scan.fetch(window_requests(windows), stop_on_failure=True))
         details = ("status", "rows_fetched", "error", "dirty_values")
-        return self.fetches[-1].outcomes().select(*BOUNDS, *details)
+        lines = self.fetches[-1].outcomes().select(*BOUNDS, *details, "file").toArrow()
+        for line in lines.to_pylist():
+            self.outcomes[DateRange(line["window_start"], line["window_end"])] = Row(**line)
+        return windows.sparkSession.createDataFrame(lines).drop("file").coalesce(1)
 
     def _received(self, windows: Sequence[DateRange]) -> DataFrame:
-        rows = self.fetches[-1].rows()
+        """The answers to these windows. The log also holds others, such as those that split."""
+        rows = self.fetches[-1].rows([self.outcomes[window].file for window in windows])
         # One row per window of the run, so the calendar bounds the broadcast.
         return rows.join(F.broadcast(labelled_windows(rows.sparkSession, windows)), list(BOUNDS))
 
 
 def _dirty_values(received: DataFrame, dataset: Dataset, origin: list[Column | str]) -> DataFrame:
     """Each value that didn't fit its type: ``position``, ``row``, ``column`` and ``text``."""
+    typed = [name for name in dataset.fields if dataset.type_of(name) != "string"]
     texts = [
-        F.struct(F.lit(name).alias("column"), F.col("dirty")[name].alias("text"))
-        for name in dataset.fields
-        if dataset.type_of(name) != "string"
+        F.struct(F.lit(name).alias("column"), F.col("dirty")[name].alias("text")) for name in typed
     ]
     pairs = F.array(*texts).cast("array<struct<column: string, text: string>>")
     dirty = F.filter(pairs, lambda pair: pair["text"].isNotNull())
-    return received.select(*origin, "position", "row", F.inline(dirty))
+    # This filter reaches the scan, which then skips the row groups of clean rows.
+    has_text = (F.col("dirty")[name].isNotNull() for name in typed)
+    affected = received.where(functools.reduce(operator.or_, has_text, F.lit(False)))
+    return affected.select(*origin, "position", "row", F.inline(dirty))
 
 
 def _stored(dataset: Dataset) -> list[Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -29,7 +29,7 @@ _log = logging.getLogger(__name__)
 
 _OUTCOME = (
     "attempts int, backoff_seconds double, rows_fetched bigint, dirty_values bigint, error string, "
-    "calls array<struct<started_at timestamp_ntz, latency_ms bigint, error string>>"
+    "calls array<struct<started_at timestamp_ntz, latency_ms bigint, error string>>, file string"
 )
 
 
@@ -42,7 +42,10 @@ class Fetched:
     _answers: DataFrame
 
     def outcomes(self) -> DataFrame:
-        """Each request's status, attempts, backoff seconds, rows, dirty values and last error."""
+        """Each request's status, attempts, backoff seconds, rows, dirty values and last error.
+
+        ``file`` is the name under which the log keeps its answer, if it got one.
+        """
         status = F.when(F.isnull("error"), LOADED).otherwise(FAILED)
         return self._lines.drop("calls").withColumn("status", status)
 
@@ -51,12 +54,17 @@ class Fetched:
         made = self._lines.select(*self.key, F.posexplode("calls").alias("index", "call"))
         return made.select(*self.key, (F.col("index") + 1).alias("attempt"), "call.*")
 
-    def rows(self) -> DataFrame:
+    def rows(self, files: Collection[str] | None = None) -> DataFrame:
         """All rows in the log: key, ``position`` in the response (from 1), ``row`` and ``dirty``.
 
         ``dirty`` has the texts of the row's values that didn't fit their type and became null.
+        With ``files``, only the answers of those names are opened.
         """
-        return self._answers
+        if files is None:
+            return self._answers
+        if not files:
+            return self._answers.limit(0)
+        return self._answers.where(F.col("_metadata.file_name").isin(*files))
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,10 @@ from dataclasses import replace
 import pytest
 
 from tests.fake_service import FakeClock, FakeService
-from tests.helpers import january, tuples
-from windrow import UNLOCKS, CallPolicy, ClientSource, Store, load_events
+from tests.helpers import frame, jan, january, tuples
+from windrow import UNLOCKS, CallPolicy, ClientSource, Store, TableSource, load_events
 from windrow.session import setting
+from windrow.sources.tables import SCHEMAS, read_table
 
 SMALL_UNLOCKS = replace(UNLOCKS, split_threshold=20)
 
@@ -30,6 +31,18 @@ def client(spark, service):
     return ClientSource(spark, service.connect, CallPolicy(clock=FakeClock, lanes=2))
 
 
+@pytest.fixture
+def table(spark, tmp_path):
+    """Two versions of a null, an empty and a named holder per day. The second week is full."""
+    days = [f"202401{day:02d}" for day in (7, 8, 9, 13, 14, 22)] + [None, "", "2024010x"]
+    rows = [
+        {"row_seq": n, "float_date": day, "holder_name": holder}
+        for n, (day, holder, _) in enumerate(itertools.product(days, (None, "", "h"), range(2)))
+    ]
+    frame(spark, SCHEMAS[UNLOCKS.name], rows).write.parquet(f"{tmp_path}/share_float.parquet")
+    return TableSource(read_table(spark, str(tmp_path), UNLOCKS.name))
+
+
 def rows_scanned(spark, work, path):
     """How many rows each scan gave that ``work`` ran over files with ``path`` in their location."""
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -96,3 +109,17 @@ def test_null_keys_repeats_and_empty_answers_keep_their_order_beside_dirty_rows(
         (4, "float_ratio", "?"),
     ]
     assert store.calls(UNLOCKS).count() == len(service.calls()) == 4
+
+
+def test_a_table_is_counted_once_however_often_the_run_commits(spark, store, table):
+    def load():
+        load_events(store, table, SMALL_UNLOCKS, january(1, 28), force=True, windows_per_commit=2)
+
+    assert len(rows_scanned(spark, load, "share_float.parquet")) == 1 + 2
+    marks = [store.manifest(UNLOCKS).version(n).notes["last_end_date"] for n in (1, 2)]
+    assert marks == ["2024-01-14", "2024-01-28"]
+    statuses = store.entries(UNLOCKS).groupBy("status").count()
+    assert tuples(statuses) == [("loaded", 10), ("split", 1)]
+    assert tuples(store.raw_windows(UNLOCKS), "row_seq") == [(n,) for n in range(1, 36, 2)]
+    starts = tuples(store.raw_windows(UNLOCKS).select("window_start").distinct())
+    assert starts == [(jan(day),) for day in (1, 8, 9, 13, 14, 22)]

@@ -1,8 +1,8 @@
 """Load an event dataset by window: resume, skip, split, remove repeats, store, then move the mark.
 
-A run takes its windows in consecutive chunks, and commits each before it begins the next. A chunk
-is three queries: one decides its windows, one stores their rows, and one records them. The rows
-themselves are read once.
+A run takes its windows in consecutive chunks, and commits each before it begins the next: one query
+stores the chunk's rows, and one records them. A table's windows are decided beforehand, by one
+count for the whole run. A service is asked chunk by chunk.
 """
 
 from __future__ import annotations
@@ -60,10 +60,13 @@ def load_events(
 
     stored = _stored_bounds(store, dataset) if state.run_seq > 0 and not force else None
     windows = [DateRange(*row) for row in tile(store.spark, remaining, dataset.grain).collect()]
+    ahead = _decide(store, source, dataset, windows, stored) if source.sizes_ahead else None
     summary = None
     for first in range(0, len(windows), windows_per_commit):
         chunk = windows[first : first + windows_per_commit]
-        summary = _load(store, source, dataset, chunk, stored, so_far=summary)
+        feed, outcomes = ahead or _decide(store, source, dataset, chunk, stored)
+        own = [each for each in outcomes if chunk[0].start <= each.window.start <= chunk[-1].end]
+        summary = _load(store, feed, dataset, own, so_far=summary)
     return summary
 
 
@@ -78,21 +81,31 @@ def reload_windows(
     store.recover(dataset)
     if not windows:
         return RunSummary(dataset.name, last_end_date=store.state(dataset).last_end_date)
-    return _load(store, source, dataset, set(windows), repair=True)
+    feed, outcomes = _decide(store, source, dataset, set(windows))
+    return _load(store, feed, dataset, outcomes, repair=True)
 
 
-def _load(
+def _decide(
     store: Store,
     source: Source,
     dataset: EventDataset,
     windows: Collection[DateRange],
     stored: DataFrame | None = None,
+) -> tuple[Feed, list[Outcome]]:
+    """What becomes of each window, and the feed that has the rows of those to store."""
+    feed = source.feed(dataset, DateRange.around(windows))
+    planned = labelled_windows(store.spark, windows).select(*BOUNDS).coalesce(1)
+    return feed, outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
+
+
+def _load(
+    store: Store,
+    feed: Feed,
+    dataset: EventDataset,
+    outcomes: Sequence[Outcome],
     so_far: RunSummary | None = None,
     repair: bool = False,
 ) -> RunSummary:
-    feed = source.feed(dataset, DateRange.around(windows))
-    planned = labelled_windows(store.spark, windows).select(*BOUNDS).coalesce(1)
-    outcomes = outcomes_of(_request_with_splits(feed, planned, stored, dataset.split_threshold))
     failure = next(iter(with_status(outcomes, FAILED)), None)
     if failure:
         # Windows are fetched side by side, but those after a failure must not move the mark.

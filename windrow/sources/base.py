@@ -58,7 +58,14 @@ class Feed(Protocol):
 
 
 class Source(Protocol):
-    """Delivers dimensions whole and events by window."""
+    """Delivers dimensions whole and events by window.
+
+    Attributes:
+        sizes_ahead: Whether windows are sized without fetching them, so that a run can ask for all
+            of its windows at once and still commit them chunk by chunk.
+    """
+
+    sizes_ahead: bool
 
     def snapshots(self, dataset: SnapshotDataset) -> Snapshots:
         """The pulls to store, at most one per market date."""

@@ -43,6 +43,8 @@ class ClientSource:
     run_date: date | None = None
     response_log: str | None = None
 
+    sizes_ahead = False
+
     def snapshots(self, dataset: SnapshotDataset) -> Snapshots:
         """One pull, with a request per shard. If any request fails, so does the pull."""
         shards = F.posexplode(F.lit(list(dataset.shards or ("",)))).alias("place", "shard")

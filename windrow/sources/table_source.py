@@ -31,6 +31,8 @@ class TableSource:
     table: DataFrame
     every_pull: bool = False
 
+    sizes_ahead = True
+
     def published_before(self, moment: datetime) -> TableSource:
         """The source as it stood at a UTC clock time."""
         return replace(self, table=self.table.where(F.col("published_at") < utc_time(moment)))

@@ -9,7 +9,7 @@ import pytest
 
 from tests.fake_service import FakeClock, FakeService
 from tests.helpers import frame, jan, january, tuples
-from windrow import UNLOCKS, CallPolicy, ClientSource, Store, TableSource, load_events
+from windrow import UNLOCKS, CallPolicy, ClientSource, Store, TableSource, consolidate, load_events
 from windrow.session import setting
 from windrow.sources.tables import SCHEMAS, read_table
 
@@ -123,3 +123,18 @@ def test_a_table_is_counted_once_however_often_the_run_commits(spark, store, tab
     assert tuples(store.raw_windows(UNLOCKS), "row_seq") == [(n,) for n in range(1, 36, 2)]
     starts = tuples(store.raw_windows(UNLOCKS).select("window_start").distinct())
     assert starts == [(jan(day),) for day in (1, 8, 9, 13, 14, 22)]
+
+
+def test_an_overlapping_load_looks_up_the_stored_windows_once(spark, store, table):
+    unsplit = replace(UNLOCKS, split_threshold=None)
+    twice = TableSource(table.table.union(table.table))
+    load_events(store, twice, unsplit, january(3, 28))
+
+    def load():
+        load_events(store, twice, unsplit, january(1, 28), windows_per_commit=2)
+
+    assert len(rows_scanned(spark, load, "/state/")) == 1
+    assert consolidate(store, UNLOCKS) == 18
+    starts = [jan(day) for day in (3, 8, 8, 10, 10, 22)]
+    curated = tuples(store.curated_events(UNLOCKS), "row_seq", "window_start")
+    assert curated == [(n, starts[n // 6]) for n in range(1, 36, 2)]
